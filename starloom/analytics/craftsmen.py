@@ -106,7 +106,7 @@ def overdue_orders(spark: SparkSession, folder: str, today: date = LAST_LOAD_DAY
         F.col("order_status").isin(*OPEN_STATUSES) & F.isnull("order_completion_date")
     ).withColumn("waiting_days", F.datediff(F.lit(today), "order_created_date"))
     return (
-        star.look_up(waiting, CRAFTSMEN, medians)
+        star.look_up(waiting, medians)
         .where("waiting_days > median_days")
         .select(
             "order_id", "craftsman_id", "customer_id", "order_status", "waiting_days", "median_days"

@@ -48,8 +48,13 @@ def check_constraints(rows: DataFrame, required: Sequence[str], key: Sequence[st
 def enforce_constraints(
     rows: DataFrame, required: Sequence[str], key: Sequence[str], table_name: str
 ) -> None:
-    """Raise ``ConstraintError`` if any row breaks a rule of ``check_constraints``."""
-    broken = sorted(check_constraints(rows, required, key).collect())
-    if broken:
+    """Raise ``ConstraintError`` if any row breaks a rule of ``check_constraints``.
+
+    Sound rows cost a single pass. The faults are only itemized if there are any.
+    """
+    incomplete = F.bool_or(any_null([*key, *required]))
+    faulty = incomplete | (F.count("*") > 1) if key else incomplete
+    if rows.groupBy(*key).agg(faulty.alias("faulty")).where("faulty").count():
+        broken = sorted(check_constraints(rows, required, key).collect())
         details = "; ".join(f"{count} break {rule}({column})" for rule, column, count in broken)
         raise ConstraintError(f"rows refused for {table_name}: {details}")

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import DataFrame
@@ -20,21 +20,31 @@ class Lookup:
     how: str = "inner"
     nulls_match: bool = False
 
+    @cached_property
+    def is_small(self) -> bool:
+        """Whether Spark will broadcast the table, so that the rows need no shuffle."""
+        return is_small(self.table)
+
+
+def shuffles_first(lookups: Iterable[Lookup]) -> list[Lookup]:
+    """The order in which to join: rows are shuffled before the small lookups make them wider."""
+    return sorted(lookups, key=lambda lookup: lookup.is_small)
+
 
 def join_lookups(
     rows: DataFrame, lookups: Sequence[Lookup], spread_by: Sequence[str] = ()
 ) -> DataFrame:
-    """Join ``rows`` to each lookup in turn. All keys must be columns of ``rows``.
+    """Join ``rows`` to each lookup. All keys must be columns of ``rows``.
 
     Spark broadcasts a lookup that is small enough. For the others, the hot keys of ``rows`` are
     found and split by the ``spread_by`` columns, which must tell a key's rows apart. Rows that are
     read from Parquet need none: their position in the file splits even exact copies.
     """
-    shuffled = [tuple(lookup.key) for lookup in lookups if not is_small(lookup.table)]
+    shuffled = [tuple(lookup.key) for lookup in lookups if not lookup.is_small]
     hot = dict(zip(shuffled, find_hot_keys(rows, shuffled)))
     if any(hot.values()) and not spread_by:
         rows, spread_by = rows.withColumn("_position", F.col("_metadata.row_index")), ["_position"]
-    for lookup in lookups:
+    for lookup in shuffles_first(lookups):
         rows = join_salted(rows, lookup, hot.get(tuple(lookup.key)), spread_by)
     return rows.drop("_position")
 

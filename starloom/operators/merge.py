@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.columns import stamp_load_time
-from starloom.operators.joins import Lookup, join_lookups
+from starloom.operators.joins import Lookup, join_lookups, join_salted, union_all
 from starloom.operators.numbering import assign_identity, highest_id
 from starloom.operators.ranking import top_per_group
+from starloom.operators.skew import find_hot_keys
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -81,12 +82,18 @@ def plan_upsert(
     winners = pick_winners(source.select(*needed), key, rule.prefer).select(*key, *rule.attributes)
 
     previous = F.struct(*[name for name in target.columns if name not in (rule.id_column, *key)])
-    stored = target.select(rule.id_column, *key, previous.alias("previous"))
-    matches = join_lookups(stored, [Lookup(winners, key)], spread_by=[rule.id_column])
-    updates = matches.where(_overwrites(rule, on_match)).withColumn("action", F.lit(UPDATED))
+    stored = target.dropna(subset=key).select(rule.id_column, *key, previous.alias("previous"))
+    (hot,) = find_hot_keys(stored, [key])
+    if hot:
+        # An outer join cannot be salted, so matches and inserts are found separately.
+        matches = join_salted(stored, Lookup(winners, key), hot, spread_by=[rule.id_column])
+        paired = union_all([matches, unmatched(winners, stored, key)], fill_missing=True)
+    else:
+        paired = winners.join(stored, key, "left")
 
-    inserts = unmatched(winners, target, key).withColumn("action", F.lit(INSERTED))
-    return updates.unionByName(inserts, allowMissingColumns=True)
+    is_new = F.isnull(rule.id_column)
+    changes = paired.where(is_new | _overwrites(rule, on_match))
+    return changes.withColumn("action", F.when(is_new, INSERTED).otherwise(UPDATED))
 
 
 def complete_changes(
@@ -94,7 +101,7 @@ def complete_changes(
 ) -> DataFrame:
     """Give the inserts of a change set the ids after ``last_id``, and stamp all of its rows."""
     order = rule.key if rule.ordered_ids else ()
-    return stamp_load_time(assign_identity(changes, rule.id_column, last_id, order), run_ts)
+    return stamp_load_time(assign_identity(changes, rule.id_column, last_id, order).rows, run_ts)
 
 
 def differs_from_previous(columns: Sequence[str]) -> Column:
@@ -129,7 +136,7 @@ def insert_rows(
 ) -> DataFrame:
     """Add ``rows`` under new ids, in ``order_by`` if given. Columns that they lack are null."""
     blank = rows.withColumn(id_column, F.lit(None).cast("long"))
-    numbered = assign_identity(blank, id_column, highest_id(target, id_column), order_by)
+    numbered = assign_identity(blank, id_column, highest_id(target, id_column), order_by).rows
     return target.unionByName(numbered, allowMissingColumns=True).select(target.columns)
 
 

@@ -6,6 +6,7 @@ The rows are written to a work folder in between, so a retried task cannot shift
 
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,6 +18,13 @@ from starloom.storage.scratch import materialize
 _PLACE_BITS = 33
 
 
+class Identified(NamedTuple):
+    """Rows whose missing ids were filled, and how many ids that took."""
+
+    rows: DataFrame
+    new_ids: int
+
+
 def highest_id(rows: DataFrame, id_column: str) -> int:
     """The greatest id in use, or 0 if there is none."""
     return rows.agg(F.max(id_column)).first()[0] or 0
@@ -24,7 +32,7 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
     """Add a column that numbers all rows from 1, without gaps, in the given order."""
-    return assign_identity(rows.withColumn(name, F.lit(None).cast("long")), name, 0, order_by)
+    return assign_identity(rows.withColumn(name, F.lit(None).cast("long")), name, 0, order_by).rows
 
 
 def assign_identity(
@@ -33,7 +41,7 @@ def assign_identity(
     last_id: int,
     order_by: Sequence[Column | str] = (),
     eligible: Column | None = None,
-) -> DataFrame:
+) -> Identified:
     """Fill the null ids, of ``eligible`` rows if given, with the numbers after ``last_id``.
 
     Ids have no gaps, and those already present stay. With ``order_by`` they follow that order,
@@ -51,7 +59,7 @@ def assign_identity(
     earlier = accumulate((sizes.get(t, 0) for t in range(max(sizes, default=0))), initial=last_id)
     offsets = F.expr(f"array({', '.join(f'{offset}L' for offset in earlier)})")
     ids = F.when(wanted, F.get(offsets, task) + place + 1).otherwise(F.col(id_column))
-    return slotted.withColumn(id_column, ids).drop("_slot")
+    return Identified(slotted.withColumn(id_column, ids).drop("_slot"), sum(sizes.values()))
 
 
 def running_totals(

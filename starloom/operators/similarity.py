@@ -1,9 +1,9 @@
 """Find all texts that are at most two edits apart, without comparing each with every other.
 
-Cut a text into three pieces: two edits leave one of them intact, and move it by one character at
-most. So only texts that share a piece need comparing (Li et al., "Pass-Join", 2011). Where too many
-share one, such as a common first name, the piece is taken out and what remains is cut in the same
-way, until the groups are small. No pair is lost at any step.
+Cut a text into three pieces: two edits leave one of them intact and hardly move it. So only texts
+that share a piece need comparing (Li et al., "Pass-Join", 2011). Where too many share one, such as
+a common first name, the piece is taken out and what remains is cut in the same way, until the
+groups are small. No pair is lost at any step.
 """
 
 from pyspark.sql import DataFrame
@@ -14,30 +14,28 @@ from starloom.storage.scratch import materialize
 
 MAX_EDITS = 2
 
-# Where a text looks for each piece of a partner that is shorter by 0 to 2 characters, as
-# (piece, shorter, shift): the first piece at the start, the last at the end, and the middle one in
-# its place or after one insertion.
-_PROBES = [
-    *((0, shorter, 0) for shorter in (0, 1, 2)),
-    *((1, shorter, 0) for shorter in (0, 1)),
-    *((1, shorter, 1) for shorter in (0, 1, 2)),
-    *((2, shorter, shorter) for shorter in (0, 1, 2)),
-]
-
 
 def similar_texts(rows: DataFrame, block: str, text: str, group_limit: int = 128) -> DataFrame:
     """Pairs of different texts within a block: ``block``, ``text``, ``other`` and ``distance``.
 
-    Each pair comes once, the lesser text first. An edit inserts, deletes or replaces a code
-    point. Groups above ``group_limit`` are cut again; the limit affects speed, never the result.
+    Each pair comes once, the lesser text first. An edit inserts, deletes or replaces a code point.
+    Groups above ``group_limit`` are cut again; the limit affects speed, never the result.
     """
     texts = materialize(rows.select(block, text).dropna().distinct().toDF("block", "text"))
-    members = texts.withColumns({"group": F.xxhash64("block"), "rest": F.col("text")})
+    # A text seeks partners of its own length, to whom it offers its `own` pieces, and shorter ones.
+    members = texts.select(
+        "*",
+        F.xxhash64("block").alias("group"),
+        F.col("text").alias("rest"),
+        F.explode(F.sequence(F.lit(0), F.lit(MAX_EDITS))).alias("shorter"),
+    ).withColumn("own", F.col("shorter") == 0)
+
     found = []
     while True:
-        pieces = _pieces(members)
+        pieces = _cut(members)
         crowded = materialize(
-            pieces.groupBy("group")
+            pieces.where(F.length("rest") - F.col("shorter") > MAX_EDITS)
+            .groupBy("group")
             .agg(F.count("*").alias("size"), F.bool_or("own").alias("owned"))
             .where(F.col("size") > group_limit)
         )
@@ -45,36 +43,38 @@ def similar_texts(rows: DataFrame, block: str, text: str, group_limit: int = 128
             return union_all([*found, _compare(pieces)]).distinct()
         pieces = join_lookups(pieces, [Lookup(crowded, ["group"], "left")], spread_by=["text"])
         found.append(_compare(pieces.where("size IS NULL")))
-        members = materialize(pieces.where("owned").select(members.columns))
+        members = materialize(pieces.where("owned").select(members.columns).distinct())
         # Texts that are all alike stay together however often they are cut, so the limit rises.
         group_limit *= 2
 
 
-def _pieces(members: DataFrame) -> DataFrame:
-    """One row per member and probe: its new ``group``, and the ``rest`` without the piece.
+def _cut(members: DataFrame) -> DataFrame:
+    """Move each member to the groups of the pieces that it may share, with the ``rest`` of it.
 
-    ``own`` marks the three probes that are the member's own pieces.
+    A partner's first piece is sought at the start and its last at the end. The middle one is sought
+    in its place and after one insertion; a deletion there is an insertion from the other side.
     """
     piece, shorter, shift, rest = map(F.col, ("piece", "shorter", "shift", "rest"))
+    places = F.expr("inline(array((0, 0), (1, 0), (1, 1), (2 AS col1, shorter AS col2)))")
     length = F.length(rest) - shorter
-    start = F.floor(length * piece / 3).cast("int") + shift
-    end = F.floor(length * (piece + 1) / 3).cast("int") + shift
-    probes = F.inline(F.expr(f"array({', '.join(map(str, _PROBES))})"))
+    start = (length * piece / 3).cast("int") + shift
+    end = (length * (piece + 1) / 3).cast("int") + shift
     return (
-        members.select("*", probes.alias("piece", "shorter", "shift"))
-        .where(length >= 0)
+        members.where(length >= 0)
+        .select("*", places.alias("piece", "shift"))
         .select(
             "block",
             "text",
             F.xxhash64("group", length, piece, rest.substr(start + 1, end - start)).alias("group"),
             F.concat(F.left(rest, start), F.substr(rest, end + 1)).alias("rest"),
-            ((shorter == 0) & (shift == 0)).alias("own"),
+            "shorter",
+            (F.col("own") & (shift == 0)).alias("own"),
         )
     )
 
 
 def _compare(pieces: DataFrame) -> DataFrame:
-    """The true pairs among the texts that find a piece of another."""
+    """The true pairs among the texts that have found a piece of another."""
     owners = pieces.where("own").select("group", "block", F.col("text").alias("other"))
     return (
         pieces.select("group", "block", "text")

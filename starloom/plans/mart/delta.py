@@ -20,7 +20,7 @@ from starloom.plans.warehouse.model import (
     PRODUCTS,
     Entity,
 )
-from starloom.plans.warehouse.star import Star, star_join, stamped_orders
+from starloom.plans.warehouse.star import Star, stamped_orders, star_join
 from starloom.storage.scratch import materialize
 
 
@@ -34,7 +34,7 @@ def flag_existing(star: Star, orders: DataFrame, reported: DataFrame) -> DataFra
     """Add ``exist_customer_id``: the order's customer if ``reported`` has them, otherwise null."""
     known = reported.select("customer_id").distinct()
     marked = known.withColumn("exist_customer_id", F.col("customer_id"))
-    return star.look_up(orders, CUSTOMERS, Lookup(marked, CUSTOMER_KEY, "left"))
+    return star.look_up(orders, Lookup(marked, CUSTOMER_KEY, "left"))
 
 
 def split_new_existing(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -52,7 +52,7 @@ def restrict_to_keys(star: Star, keys: DataFrame) -> Star:
     """The star with all orders of the given customers, or customer-months, and no others."""
     orders = star.orders.withColumn("report_period", report_period())
     wanted = Lookup(keys, keys.columns, "left_semi", nulls_match=True)
-    return star.with_orders(star.look_up(orders, CUSTOMERS, wanted).select(ORDERS.table.columns))
+    return star.with_orders(star.look_up(orders, wanted).select(ORDERS.table.columns))
 
 
 def changed_report_keys(star: Star, mark: datetime) -> DataFrame:

@@ -9,14 +9,14 @@ from dataclasses import dataclass
 from datetime import UTC, date, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
-from starloom.functions.nulls import any_null
+from starloom.functions.nulls import any_null, sum_or_zero
 from starloom.operators.constraints import incomplete_rows
 from starloom.operators.joins import join_null_safe
-from starloom.operators.numbering import assign_identity, highest_id
+from starloom.operators.numbering import assign_identity
 from starloom.plans.mart.delta import changed_since, restrict_to_keys
 from starloom.plans.mart.log import FIRST_MARK, log_load, next_watermark, read_watermark
 from starloom.plans.mart.model import (
@@ -108,20 +108,11 @@ class ReportMart:
         star, mark_date = star.as_of(run_ts), _mark_date(mart, log)
         with temporary_work(self.spark):
             if mark_date == FIRST_MARK:
-                keys = _changed_keys(stamped_orders(star), grain)
+                delta, keys = _build(mart, grain, star, run_ts)
             else:
-                keys = materialize(_changed_keys(changed_since(star, midnight(mark_date)), grain))
-                star = restrict_to_keys(star, keys.select(*grain.key))
-            delta = keys.agg(
-                F.coalesce(F.sum("orders"), F.lit(0)).alias("orders"),
-                F.count("*").alias("keys"),
-                next_watermark(run_ts).alias("next_mark"),
-                F.collect_set(grain.table.partition_label()).alias("partitions"),
-            ).first()
-            if delta.keys:
-                merge_report_rows(mart, grain, grain.compute(star), delta.partitions)
+                delta, keys = _update(mart, grain, star, run_ts, midnight(mark_date))
         log_id = log_load(log, delta.next_mark)
-        summary = RefreshSummary(log_id, mark_date, delta.orders, delta.keys, delta.next_mark)
+        summary = RefreshSummary(log_id, mark_date, delta.orders, keys, delta.next_mark)
         return PreparedRefresh(summary, mart, log)
 
     def _drafts(self) -> tuple[Draft, Draft]:
@@ -143,21 +134,21 @@ def refresh_report(
 
 
 def merge_report_rows(
-    draft: Draft, grain: Grain, computed: DataFrame, partitions: Collection[str]
-) -> None:
-    """Merge recomputed rows, which all lie in ``partitions``, into the mart and its quarantine.
+    draft: Draft, grain: Grain, computed: DataFrame, partitions: Collection[str] | None = None
+) -> DataFrame:
+    """Merge recomputed rows into the mart and its quarantine, and return them with their ids.
 
     A complete row replaces the stored one under its id, or gets a new id. An incomplete row
-    replaces its key's entry in the quarantine, and leaves it again once it is complete.
+    replaces its key's entry in the quarantine, and leaves it again once it is complete. If all
+    rows lie in ``partitions``, only those are read and rewritten.
     """
     table, key = grain.table, list(grain.key)
     stored = draft.read(table, partitions)
     complete = ~any_null(table.required)
 
-    last_id = draft.last_id(table)
     matched = computed.join(stored.select(*key, "id"), key, "left")
-    rows = assign_identity(matched, "id", last_id, eligible=complete)
-    draft.reserve_ids(table, max(highest_id(rows, "id") - last_id, 0))
+    rows, new_ids = assign_identity(matched, "id", draft.last_id(table), eligible=complete)
+    draft.reserve_ids(table, new_ids)
 
     accepted = rows.where(complete)
     outdated = accepted if grain.keeps_last_good_row else rows
@@ -171,6 +162,7 @@ def merge_report_rows(
             partial(draft.replace, REJECTED_ROWS, rejected),
         ],
     )
+    return rows
 
 
 def _mark_date(mart: Snapshot, log: Snapshot) -> date:
@@ -180,6 +172,31 @@ def _mark_date(mart: Snapshot, log: Snapshot) -> date:
     return read_watermark(log.read(LOAD_LOG)).first().mark_date
 
 
-def _changed_keys(delta: DataFrame, grain: Grain) -> DataFrame:
+def _build(mart: Draft, grain: Grain, star: Star, run_ts: datetime) -> tuple[Row, int]:
+    """Compute every row. Return the totals of the delta, which is all orders, and the row count."""
+    totals = stamped_orders(star).agg(
+        F.count("*").alias("orders"), next_watermark(run_ts).alias("next_mark")
+    )
+    merge = partial(merge_report_rows, mart, grain, grain.compute(star))
+    delta, rows = in_parallel(mart.store.spark, [totals.first, merge])
+    return delta, rows.count()
+
+
+def _update(
+    mart: Draft, grain: Grain, star: Star, run_ts: datetime, mark: datetime
+) -> tuple[Row, int]:
+    """Recompute the rows with a changed order. Return the delta's totals and the row count."""
     newest = [F.max(stamp).alias(stamp) for stamp in DIMENSION_STAMPS]
-    return delta.groupBy(*grain.key).agg(F.count("*").alias("orders"), *newest)
+    keys = materialize(
+        changed_since(star, mark).groupBy(*grain.key).agg(F.count("*").alias("orders"), *newest)
+    )
+    delta = keys.agg(
+        sum_or_zero("orders").alias("orders"),
+        next_watermark(run_ts).alias("next_mark"),
+        F.count("*").alias("keys"),
+        F.collect_set(grain.table.partition_label()).alias("partitions"),
+    ).first()
+    if delta.keys:
+        affected = restrict_to_keys(star, keys.select(*grain.key))
+        merge_report_rows(mart, grain, grain.compute(affected), delta.partitions)
+    return delta, delta.keys

@@ -62,5 +62,5 @@ def _collapse(draft: Draft, entity: Entity, rows: DataFrame, *precedence) -> Dat
 def _repoint(star: Star, orders: DataFrame, dimension: Entity, replaced: DataFrame) -> DataFrame:
     id_column = dimension.id_column
     moves = replaced.select(F.col("removed_id").alias(id_column), "surviving_id")
-    moved = star.look_up(orders, dimension, Lookup(moves, [id_column], "left"))
+    moved = star.look_up(orders, Lookup(moves, [id_column], "left"))
     return moved.withColumn(id_column, F.coalesce("surviving_id", id_column)).drop("surviving_id")

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import completion_days, instant, latest_stamp, report_period
-from starloom.operators.joins import Lookup, join_salted
-from starloom.operators.skew import HotKeys, find_hot_keys, is_small
+from starloom.operators.joins import Lookup, join_salted, shuffles_first
+from starloom.operators.skew import HotKeys, find_hot_keys
 from starloom.plans.warehouse.model import DIMENSIONS, ENTITIES, ORDERS, Entity
 from starloom.sources.tables import read_table
 from starloom.storage.store import Table
@@ -66,10 +66,12 @@ class Star:
         written = F.col("load_dttm") <= instant(moment)
         return replace(self, _read=lambda table: self._read(table).where(written))
 
-    def look_up(self, orders: DataFrame, dimension: Entity, lookup: Lookup) -> DataFrame:
-        """Join orders to a table keyed by a dimension's id, splitting hot ids if it is large."""
-        hot = None if is_small(lookup.table) else self.hot(dimension)
-        return join_salted(orders, lookup, hot, spread_by=[ORDERS.id_column])
+    def look_up(self, orders: DataFrame, *lookups: Lookup) -> DataFrame:
+        """Join orders to tables whose keys start with a dimension's id, splitting hot ids."""
+        for lookup in shuffles_first(lookups):
+            hot = None if lookup.is_small else self._hot_ids()[lookup.key[0]]
+            orders = join_salted(orders, lookup, hot, spread_by=[ORDERS.id_column])
+        return orders
 
 
 def star_join(star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIONS) -> DataFrame:
@@ -78,13 +80,15 @@ def star_join(star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIO
     Every order also gets its ``report_period`` and its duration in days, ``diff_order_date``.
     Each table's ``load_dttm`` goes by the name in ``Entity.stamp``.
     """
-    orders = star.orders.withColumnRenamed("load_dttm", ORDERS.stamp)
-    for dimension in dimensions:
+
+    def lookup(dimension: Entity) -> Lookup:
         table = star[dimension].withColumnRenamed("load_dttm", dimension.stamp)
         wanted = [name for name in columns if name in (*dimension.table.columns, dimension.stamp)]
         key = [dimension.id_column]
-        lookup = Lookup(table.select(*key, *wanted), key, "inner" if wanted else "left_semi")
-        orders = star.look_up(orders, dimension, lookup)
+        return Lookup(table.select(*key, *wanted), key, "inner" if wanted else "left_semi")
+
+    orders = star.orders.withColumnRenamed("load_dttm", ORDERS.stamp)
+    orders = star.look_up(orders, *map(lookup, dimensions))
     return orders.withColumns(
         {"report_period": report_period(), "diff_order_date": completion_days()}
     )
@@ -98,8 +102,5 @@ def stamped_orders(star: Star, *columns: str) -> DataFrame:
 
 def orders_with_attributes(star: Star) -> DataFrame:
     """Every order with all attributes of its dimensions, null where a dimension lacks the row."""
-    orders = star.orders
-    for dimension in DIMENSIONS:
-        lookup = Lookup(star[dimension].drop("load_dttm"), [dimension.id_column], "left")
-        orders = star.look_up(orders, dimension, lookup)
-    return orders
+    lookups = [Lookup(star[d].drop("load_dttm"), [d.id_column], "left") for d in DIMENSIONS]
+    return star.look_up(star.orders, *lookups)

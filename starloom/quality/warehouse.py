@@ -69,7 +69,7 @@ def repriced_order_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """
     star = Star.from_folder(spark, folder)
     repriced = Lookup(_repriced_products(star[PRODUCTS]), ["product_id"])
-    orders = star.look_up(star.orders.dropna(subset="order_created_date"), PRODUCTS, repriced)
+    orders = star.look_up(star.orders.dropna(subset="order_created_date"), repriced)
     same_order = "customer_id", "craftsman_id", "order_created_date", "product_name"
     first_price = F.min_by("product_price", "order_id")
     return (
@@ -130,7 +130,7 @@ def _order_faults(star: Star) -> DataFrame:
     for dimension in DIMENSIONS:
         found = f"has_{dimension.name}"
         ids = star[dimension].select(dimension.id_column, F.lit(True).alias(found))
-        orders = star.look_up(orders, dimension, Lookup(ids, [dimension.id_column], "left"))
+        orders = star.look_up(orders, Lookup(ids, [dimension.id_column], "left"))
         rules[f"missing_{dimension.name}"] = F.isnull(found)
     return _faults(orders, ORDERS, rules)
 

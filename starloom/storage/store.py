@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 from starloom.errors import ConcurrentWriteError
 from starloom.operators.constraints import enforce_constraints
 from starloom.operators.numbering import highest_id
+from starloom.operators.skew import is_small
 from starloom.storage.files import Files
 
 _PART = "part"
@@ -170,8 +171,8 @@ class Draft(Snapshot):
     ) -> None:
         """Make ``rows`` the contents of the table, or of the given partitions.
 
-        Other partitions keep their folders. Adopted data has no folder per partition yet, so the
-        first replacement splits it.
+        Other partitions keep their folders. Adopted data and small writes have no folder per
+        partition, so their remaining rows are written again along with ``rows``.
         """
         kept = []
         if partitions is not None:
@@ -209,7 +210,7 @@ class Draft(Snapshot):
     def _write(self, table: Table, rows: DataFrame) -> list[str]:
         folder = self.new_folder(table)
         rows = rows.select(table.columns)
-        if table.partition is None:
+        if table.partition is None or is_small(rows):
             rows.write.parquet(folder)
             return [folder]
         # Rebalancing splits a large partition over many tasks and packs small ones together.

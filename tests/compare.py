@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -46,6 +47,24 @@ class Duck:
         ((value,),) = self.rows(query)
         return value
 
+    def load(self) -> None:
+        """Run a load in SQL. ``old_<table>`` and ``merged_<table>`` show each merge's two ends."""
+        merges = "upsert_craftsmen", "upsert_products", "upsert_customers", "upsert_orders"
+        for table, merge in zip(STAR_TABLES, merges):
+            self.replace(f"old_{table.name}", f"FROM {table.name}")
+            self.replace(f"merged_{table.name}", sql_definition(merge))
+            columns = table.columns
+            if table.id_column == "order_id":
+                new_id = "coalesce(max(old_id) OVER (), 0) + row_number() OVER ()"
+                columns[0] = f"coalesce(old_id, {new_id}) AS order_id"
+            self.replace(table.name, f"SELECT {', '.join(columns)} FROM merged_{table.name}")
+
+    def forget_after(self, moment: datetime) -> "Duck":
+        """Drop the warehouse rows that were written after ``moment``."""
+        for table in STAR_TABLES:
+            self.run(f"DELETE FROM {table.name} WHERE load_dttm > '{moment}'")
+        return self
+
     def register(self, name: str, rows: DataFrame) -> None:
         self._connection.register(name, rows.toArrow())
 
