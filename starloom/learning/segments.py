@@ -26,8 +26,8 @@ def segment_customers(
 ) -> DataFrame:
     """Each customer's recency, order count and spend, and a ``segment`` found by k-means on them.
 
-    Count and spend are taken as logarithms, so that a wholesale buyer does not fill a segment alone.
-    Segments are numbered from the lowest spend to the highest.
+    Count and spend are taken as logarithms, so that a wholesale buyer does not fill a segment
+    alone. Segments are numbered from the lowest spend to the highest.
     """
     star = Star.from_folder(spark, folder)
     customers = materialize(
@@ -39,11 +39,11 @@ def segment_customers(
             sum_or_zero("product_price").alias("customer_money"),
         )
     )
-    if customers.isEmpty():
-        return customers.withColumn("segment", F.lit(0))
-
     spend = F.greatest("customer_money", F.lit(0))
     point = F.array("recency_days", F.log1p("count_order"), F.log1p(spend))
+    if not customers.agg(F.min(point) < F.max(point)).first()[0]:
+        return customers.withColumn("segment", F.lit(0))
+
     points = customers.withColumn("point", array_to_vector(point))
     scaler = StandardScaler(inputCol="point", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)

@@ -10,20 +10,22 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# No result depends on these settings, so the library also works in a session of your own.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Unlike Spark's default encoding, this one lets a refresh skip files by their load stamps.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A load or a stream runs many similar plans; these two make building and compiling them cheaper.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
-def build_session(app_name: str = "starloom") -> SparkSession:
-    """A session for the command line. Master, memory and folders come from ``spark-submit``.
 
-    No result depends on these settings, so the library also works in a session of your own.
-    """
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-        .config("spark.ui.enabled", "false")
-        .getOrCreate()
-    )
+def build_session(app_name: str = "starloom") -> SparkSession:
+    """A session with ``SETTINGS``. Master, memory and folders come from ``spark-submit``."""
+    return SparkSession.builder.appName(app_name).config(map=SETTINGS).getOrCreate()
 
 
 def in_parallel(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

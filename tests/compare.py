@@ -73,7 +73,7 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, nulls last, with timestamps in UTC."""
     if isinstance(table, DataFrame):
         table = table.toArrow()
-    values = [table[name].to_pylist() for name in columns or table.column_names]
+    values = [table[column].to_pylist() for column in columns or range(table.num_columns)]
     return sorted(zip(*values), key=lambda row: [(value is None, value) for value in row])
 
 
