@@ -47,18 +47,20 @@ CRAFTSMAN_REPORT = StructType(
 def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, fee, buyers, median completion time and top category per craftsman and month."""
     star = Star.from_folder(spark, folder)
-    measures = [
+    totals = [
         F.count("*").alias("count_order"),
         total_spend().alias("gross_money"),
         platform_fee(total_spend()).alias("platform_money"),
         avg_order_price().alias("avg_price_order"),
-        median_completion_days().alias("median_time_order_completed"),
-        favourite_category().alias("top_product_category"),
         *status_counts("done", "not_done"),
     ]
+    statistics = {
+        "median_time_order_completed": median_completion_days(),
+        "top_product_category": favourite_category(),
+    }
     buyers = distinct_count("customer_id", "count_customers")
     key = "craftsman_id", "report_period"
-    months = summarize(_sales(star), key, star.hot(CRAFTSMEN), measures, buyers)
+    months = summarize(_sales(star), key, star.hot(CRAFTSMEN), totals, statistics, buyers)
     return cast_to_schema(months.join(star[CRAFTSMEN], "craftsman_id"), CRAFTSMAN_REPORT)
 
 

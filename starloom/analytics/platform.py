@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import QUANTILES, platform_fee, quantile_columns, total_spend
+from starloom.functions.nulls import sum_or_zero
+from starloom.operators.joins import union_all
+from starloom.plans.report.customers import by_customer
 from starloom.plans.warehouse.model import PRODUCTS
 from starloom.plans.warehouse.star import Star, star_join
+from starloom.schemas import MONEY_TOTAL
 
 # The levels of a cube over period and type, in the order of their grouping ids.
 _LEVELS = ["period_type", "period", "type", "total"]
@@ -13,15 +17,29 @@ _LEVELS = ["period_type", "period", "type", "total"]
 
 def platform_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, buyers, spend and fee by month and category, with subtotals and a grand total."""
-    orders = star_join(Star.from_folder(spark, folder), "product_type", "product_price")
-    totals = orders.cube("report_period", "product_type").agg(
-        F.count("*").alias("count_order"),
-        F.count_distinct("customer_id").alias("count_customers"),
-        total_spend().alias("gross_money"),
-        platform_fee(total_spend()).alias("platform_money"),
+    star = Star.from_folder(spark, folder)
+    key = "report_period", "product_type"
+    measures = F.count("*").alias("orders"), total_spend().alias("money")
+    # The join leaves each customer's rows in one task, so the cube's copies collapse right there.
+    cells = by_customer(star, ["customer_id", *key], *measures)
+    groups = cells.cube(*key).agg(
         F.get(F.lit(_LEVELS), F.grouping_id().cast("int")).alias("level"),
+        F.sum("orders").alias("orders"),
+        F.count_distinct("customer_id").alias("customers"),
+        F.sum("money").alias("money"),
+    )
+    # A cube of no rows has no grand total, so a blank one is added to it.
+    blank_total = spark.sql("SELECT 'total' AS level")
+    return (
+        union_all([groups, blank_total], fill_missing=True)
+        .groupBy("level", *key)
+        .agg(
+            sum_or_zero("orders").alias("count_order"),
+            sum_or_zero("customers").alias("count_customers"),
+            F.sum("money").cast(MONEY_TOTAL).alias("gross_money"),
+        )
+        .withColumn("platform_money", platform_fee(F.col("gross_money")))
     )
-    return totals.select("level", *totals.columns[:-1])
 
 
 def completion_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Group rows when most groups are tiny and a few are enormous."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import join_null_safe
@@ -15,7 +15,8 @@ from starloom.operators.skew import HotKeys
 class WideMeasure:
     """A measure whose working state grows with a group's distinct values, in its two forms."""
 
-    in_one_task: Column
+    name: str
+    in_one_task: Callable[[WindowSpec], Column]
     across_tasks: Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
@@ -27,37 +28,48 @@ def most_frequent(column: str, name: str) -> WideMeasure:
         best = top_per_group(counts, key, [F.desc("_count"), column])
         return best.select(*key, F.col(column).alias(name))
 
-    return WideMeasure(F.mode(column, deterministic=True).alias(name), across_tasks)
+    return WideMeasure(name, F.mode(column, deterministic=True).over, across_tasks)
 
 
 def distinct_count(column: str, name: str) -> WideMeasure:
-    """The exact number of a group's distinct non-null values of ``column``."""
+    """The exact number of a group's distinct values of ``column``, which is never null."""
+
+    def in_one_task(group: WindowSpec) -> Column:
+        return F.max(F.dense_rank().over(group.orderBy(column))).over(group).cast("long")
 
     def across_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
         return rows.groupBy(*key).agg(F.count_distinct(column).alias(name))
 
-    return WideMeasure(F.size(F.collect_set(column)).cast("long").alias(name), across_tasks)
+    return WideMeasure(name, in_one_task, across_tasks)
 
 
 def summarize(
     rows: DataFrame,
     key: Sequence[str],
     hot: HotKeys,
-    measures: Sequence[Column],
+    totals: Sequence[Column],
+    statistics: Mapping[str, Column],
     wide: WideMeasure,
 ) -> DataFrame:
-    """Aggregate by ``key``, which includes the columns of ``hot``. ``measures`` keep little state.
+    """Aggregate by ``key``, which includes the columns of ``hot``.
+
+    ``totals`` are sums and counts, and ``statistics`` are medians or modes of few distinct values.
 
-    An ordinary group's few rows are cheaper to shuffle than its half-built medians and modes, so
-    they move first and are aggregated in one place. A hot group is pre-aggregated where its rows
-    lie, and its ``wide`` measure is counted across tasks. Both ways give the same values.
+    An ordinary group is smaller than half a task, and its rows are cheaper to shuffle than its
+    half-built statistics, so they move first and are aggregated in one place. A hot group is
+    pre-aggregated where its rows lie, and its ``wide`` measure is counted across tasks.
     """
-    ordinary = rows.where(~hot.matches()).repartition(*hot.columns)
-    groups = ordinary.groupBy(*key).agg(*measures, wide.in_one_task)
+    group = Window.partitionBy(*key)
+    in_place = {name: statistic.over(group) for name, statistic in statistics.items()}
+    in_place[wide.name] = wide.in_one_task(group)
+    ordinary = rows.where(~hot.matches()).repartition(*hot.columns).withColumns(in_place)
+    groups = ordinary.groupBy(*key, *in_place).agg(*totals)
     if not hot:
         return groups
+
     heavy = rows.where(hot.matches())
-    heavy_groups = heavy.groupBy(*key).agg(*measures)
+    named = [statistic.alias(name) for name, statistic in statistics.items()]
+    heavy_groups = heavy.groupBy(*key).agg(*totals, *named)
     return groups.unionByName(
         join_null_safe(heavy_groups, wide.across_tasks(heavy, key), key, "left")
     )

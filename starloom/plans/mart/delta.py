@@ -1,6 +1,5 @@
 """Find what has changed in the warehouse since a mark, and which report rows depend on it."""
 
-from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from operator import or_

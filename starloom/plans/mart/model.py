@@ -30,7 +30,9 @@ REPORT_TABLE = Table(
     partition=lambda: F.col("report_period"),
 )
 REJECTED_ROWS = Table(
-    "rejected_report_rows", StructType(CUSTOMER_REPORT.fields + fields(missing_columns=TEXT))
+    "rejected_report_rows",
+    StructType(CUSTOMER_REPORT.fields + fields(missing_columns=TEXT)),
+    partition=REPORT_TABLE.partition,
 )
 LOAD_LOG = Table("load_log", StructType(fields(id=BIGINT, load_dttm=DATE)), "id", ("load_dttm",))
 
@@ -49,6 +51,11 @@ class Grain:
     compute: Callable[[Star], DataFrame]
     keeps_last_good_row: bool = False
 
+    @property
+    def quarantine(self) -> Table:
+        """The table of incomplete rows, split into the same partitions as the mart."""
+        return replace(REJECTED_ROWS, partition=self.table.partition)
+
 
 MONTHLY = Grain("monthly", REPORT_TABLE, REPORT_KEY, customer_report)
 

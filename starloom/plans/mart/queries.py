@@ -77,14 +77,18 @@ def refresh_report_series(
     """Refresh at each of ``run_times`` and return the load log, with what each run found."""
     star = Star.from_folder(spark, folder)
     mart = ReportMart(spark, work_folder(spark)).reset()
-    runs = []
-    for run_ts in run_times:
-        run = mart.refresh(star, run_ts)
-        runs.append(
-            (run.log_id, in_utc(run_ts).date(), run.mark_date, run.delta_orders, run.delta_keys)
+    runs = [(run_ts, mart.refresh(star, run_ts)) for run_ts in run_times]
+    findings = [
+        F.struct(
+            F.lit(in_utc(run_ts).date()).alias("run_date"),
+            F.lit(run.mark_date).alias("mark_date"),
+            F.lit(run.delta_orders).cast("long").alias("delta_orders"),
+            F.lit(run.delta_keys).cast("long").alias("delta_keys"),
         )
-    schema = "id long, run_date date, mark_date date, delta_orders long, delta_keys long"
-    return spark.createDataFrame(runs, schema).join(mart.log(), "id")
+        for run_ts, run in runs
+    ]
+    of_entry = F.element_at(F.array(*findings), F.col("id").cast("int"))
+    return mart.log().withColumn("run", of_entry).select("id", "run.*", "load_dttm")
 
 
 def refresh_customer_snapshot(
@@ -186,4 +190,5 @@ def _reader_view(moment: str, snapshot: Snapshot) -> DataFrame:
             F.count("*").alias("log_rows"), F.max("load_dttm").alias("mark_date")
         ),
     )
-    return totals.select(F.lit(moment).alias("moment"), F.lit(snapshot.version).alias("version"), "*")
+    version = F.lit(snapshot.version).alias("version")
+    return totals.select(F.lit(moment).alias("moment"), version, "*")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import midnight
 from starloom.functions.nulls import any_null, sum_or_zero
-from starloom.operators.constraints import incomplete_rows
+from starloom.operators.constraints import enforce_constraints, incomplete_rows
 from starloom.operators.joins import join_null_safe
-from starloom.operators.numbering import assign_identity
+from starloom.operators.numbering import assign_identity, highest_id
 from starloom.plans.mart.delta import changed_since, restrict_to_keys
 from starloom.plans.mart.log import FIRST_MARK, log_load, next_watermark, read_watermark
 from starloom.plans.mart.model import (
@@ -84,6 +84,22 @@ class ReportMart:
         """One row per finished refresh."""
         return self.log_store.read(LOAD_LOG)
 
+    def mark(self) -> datetime:
+        """The moment after which the next refresh looks for changes."""
+        return midnight(_mark_date(self.store.snapshot(), self.log_store.snapshot()))
+
+    def write_batch(self, batch: DataFrame) -> None:
+        """Make rows that were computed elsewhere, ids included, the mart's contents.
+
+        Nothing is quarantined: one missing value or repeated id raises ``ConstraintError`` before
+        anything is written, and the mart stays as it was.
+        """
+        enforce_constraints(batch, REPORT_TABLE.required, ["id"], REPORT_TABLE.name)
+        with self.store.begin() as draft:
+            table = _grain(draft).table
+            draft.replace(table, batch)
+            draft.reserve_ids(table, max(highest_id(batch, "id") - draft.last_id(table), 0))
+
     def reset(self, grain: Grain = MONTHLY) -> "ReportMart":
         """Drop the mart and its log and create both empty, so that the next refresh builds all."""
         mart, log = self._drafts()
@@ -104,8 +120,7 @@ class ReportMart:
     def prepare_refresh(self, star: Star, run_ts: datetime) -> PreparedRefresh:
         """Do all the work of ``refresh`` except for publishing it."""
         mart, log = self._drafts()
-        grain = GRAINS[mart.notes.get("grain", MONTHLY.name)]
-        star, mark_date = star.as_of(run_ts), _mark_date(mart, log)
+        star, grain, mark_date = star.as_of(run_ts), _grain(mart), _mark_date(mart, log)
         with temporary_work(self.spark):
             if mark_date == FIRST_MARK:
                 delta, keys = _build(mart, grain, star, run_ts)
@@ -153,18 +168,23 @@ def merge_report_rows(
     accepted = rows.where(complete)
     outdated = accepted if grain.keeps_last_good_row else rows
     merged = stored.join(outdated.select("id"), "id", "left_anti").unionByName(accepted)
-    still_rejected = join_null_safe(draft.read(REJECTED_ROWS), rows.select(key), key, "left_anti")
+    quarantined = draft.read(grain.quarantine, partitions)
+    still_rejected = join_null_safe(quarantined, rows.select(key), key, "left_anti")
     rejected = still_rejected.unionByName(incomplete_rows(rows.drop("id"), table.required))
     in_parallel(
         draft.store.spark,
         [
             partial(draft.replace, table, merged, partitions),
-            partial(draft.replace, REJECTED_ROWS, rejected),
+            partial(draft.replace, grain.quarantine, rejected, partitions),
         ],
     )
     return rows
 
 
+def _grain(mart: Snapshot) -> Grain:
+    return GRAINS[mart.notes.get("grain", MONTHLY.name)]
+
+
 def _mark_date(mart: Snapshot, log: Snapshot) -> date:
     """The logged mark. A mart that does not exist yet starts afresh, whatever the log says."""
     if not mart.version or not log.folders(LOAD_LOG):

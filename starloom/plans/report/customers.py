@@ -25,6 +25,7 @@ from starloom.schemas import CUSTOMER_REPORT
 
 CUSTOMER_KEY = ("customer_id",)
 REPORT_KEY = ("customer_id", "report_period")
+_FAVOURITES = ("top_product_category", "top_craftsman_id")
 
 
 def customer_report(star: Star, favourites: Literal["period", "customer"] = "period") -> DataFrame:
@@ -33,18 +34,18 @@ def customer_report(star: Star, favourites: Literal["period", "customer"] = "per
     The favourite category and craftsman are those with the most orders in that month, or with
     ``favourites="customer"`` in all months. The least value wins a tie.
     """
-    months = _with_favourites(
-        star,
-        REPORT_KEY,
+    totals = [
         total_spend().alias("customer_money"),
         platform_fee(total_spend()).alias("platform_money"),
         F.count("*").alias("count_order"),
         avg_order_price().alias("avg_price_order"),
-        median_completion_days().alias("median_time_order_completed"),
         *status_counts(),
+    ]
+    months = _with_favourites(
+        star, REPORT_KEY, totals, median_time_order_completed=median_completion_days()
     )
     if favourites == "customer":
-        months = attach_favourites(months.drop("top_product_category", "top_craftsman_id"), star)
+        months = attach_favourites(months.drop(*_FAVOURITES), star)
     return cast_to_schema(months.join(star[CUSTOMERS], "customer_id"), CUSTOMER_REPORT)
 
 
@@ -56,7 +57,8 @@ def customer_snapshot(star: Star) -> DataFrame:
 
 def attach_favourites(rows: DataFrame, star: Star) -> DataFrame:
     """Add to rows about customers each one's favourite category and craftsman of all time."""
-    return rows.join(_with_favourites(star, CUSTOMER_KEY), "customer_id")
+    customers = _with_favourites(star, CUSTOMER_KEY, [F.count("*")])
+    return rows.join(customers.select("customer_id", *_FAVOURITES), "customer_id")
 
 
 def priced_orders(star: Star) -> DataFrame:
@@ -98,6 +100,7 @@ def craftsman_counts(star: Star) -> DataFrame:
 def rank_categories(star: Star) -> DataFrame:
     """``category_counts``, numbered within each customer from the most ordered category down."""
     order = [F.desc("count_product"), "product_type"]
+    # Categories are few, so even the busiest customer's rows fit in one task.
     counts = category_counts(star)
     return rank_within(counts, CUSTOMER_KEY, order, "rank_count_product", split=False)
 
@@ -109,9 +112,10 @@ def rank_craftsmen(star: Star) -> DataFrame:
     return rank_within(counts, CUSTOMER_KEY, order, "rank_count_craftsman_orders", split)
 
 
-def _with_favourites(star: Star, key: Sequence[str], *measures: Column) -> DataFrame:
+def _with_favourites(
+    star: Star, key: Sequence[str], totals: Sequence[Column], **statistics: Column
+) -> DataFrame:
     """Group the orders by a key that includes the customer, adding both favourites."""
-    category = favourite_category().alias("top_product_category")
+    statistics["top_product_category"] = favourite_category()
     craftsman = most_frequent("craftsman_id", "top_craftsman_id")
-    orders = priced_orders(star)
-    return summarize(orders, key, star.hot(CUSTOMERS), [*measures, category], craftsman)
+    return summarize(priced_orders(star), key, star.hot(CUSTOMERS), totals, statistics, craftsman)

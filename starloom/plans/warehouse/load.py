@@ -7,7 +7,7 @@ therefore finished by running it again, and the ids that it has already given st
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,12 +48,20 @@ class Warehouse(Store):
     """The store that holds the star schema, with the load's quarantine and change log."""
 
     def adopt(self, folder: str, entities: Sequence[Entity] = ENTITIES) -> "Warehouse":
-        """Start from the plain Parquet tables in ``folder``, which are read but never changed."""
+        """Start from the plain Parquet tables in ``folder``, which are read but never changed.
+
+        New ids will lie above all that are in use, also by an order whose dimension row is gone.
+        Such an order would otherwise be credited to a newcomer.
+        """
         with self.begin() as draft:
             if draft.version:
                 raise WarehouseStateError(f"{self.location} already holds a warehouse")
             for entity in entities:
                 draft.adopt(entity.table, table_path(folder, entity.table))
+            rows = union_all((draft.read(entity.table) for entity in entities), fill_missing=True)
+            highest = rows.agg(*[F.max(entity.id_column) for entity in entities]).first()
+            for entity, last_id in zip(entities, highest):
+                draft.reserve_ids(entity.table, max(last_id or 0, 0))
         return self
 
     def star(self) -> Star:
@@ -100,23 +108,32 @@ class Load:
     ) -> dict[str, MergeCounts]:
         """Merge the records into each dimension, and quarantine those with a null in a key."""
         draft.notes[_ORDERS_PENDING] = True
-        set_aside = partial(quarantine_records, draft, self.records, RECORD_KEY)
-        return self._merge(draft, dimensions, set_aside)
+        return self._merge(draft, dimensions, partial(self.quarantine, draft))
 
     def merge_orders(self, draft: Draft) -> dict[str, MergeCounts]:
         """Merge the records whose people and product the dimensions know into the orders."""
         draft.notes[_ORDERS_PENDING] = False
         return self._merge(draft, [ORDERS])
 
+    def quarantine(self, draft: Draft, key: Sequence[str] = RECORD_KEY) -> None:
+        """Add the records with a null in ``key`` to the quarantine, unless it has them already."""
+        months = self._months if draft.folders(REJECTED_RECORDS) else None
+        known = draft.read(REJECTED_RECORDS, months)
+        draft.append(REJECTED_RECORDS, new_rows(incomplete_rows(self.records, key), known))
+
     def change_set(self, draft: Draft, entity: Entity) -> DataFrame:
         """The rows that the records insert or overwrite in one table, with ids and stamp."""
         table, incoming, months = entity.table, self.records, None
         if entity is ORDERS:
-            incoming = resolve_keys(self.records, Star.of(draft.read))
-            months = table.partitions_of(self.records)
+            incoming, months = resolve_keys(self.records, Star.of(draft.read)), self._months
         planned = plan_upsert(draft.read(table, months), incoming, entity.rule, self.on_match)
         return complete_changes(planned, entity.rule, draft.last_id(table), self.run_ts)
 
+    @cached_property
+    def _months(self) -> list[str]:
+        """The months of the records. Stored rows of other months cannot match, and are not read."""
+        return ORDERS.table.partitions_of(self.records)
+
     def _merge(
         self, draft: Draft, entities: Sequence[Entity], *alongside: Callable[[], None]
     ) -> dict[str, MergeCounts]:
@@ -158,12 +175,6 @@ def stage(
     return materialize(all_records(spark, source_location, systems))
 
 
-def quarantine_records(draft: Draft, records: DataFrame, key: Sequence[str]) -> None:
-    """Add the records with a null in ``key`` to the quarantine, unless it has them already."""
-    rejected = incomplete_rows(records, key)
-    draft.append(REJECTED_RECORDS, new_rows(rejected, draft.read(REJECTED_RECORDS)))
-
-
 def id_lookup(star: Star, dimension: Entity, how: str = "inner") -> Lookup:
     """The lookup from a dimension's natural key to its id, the lowest if the key is repeated."""
     lowest = F.min(dimension.id_column).alias(dimension.id_column)

@@ -98,7 +98,9 @@ ENTITIES = (*DIMENSIONS, ORDERS)
 RECORD_KEY = ("order_created_date", *CRAFTSMEN.key, *PRODUCTS.key, *CUSTOMERS.key)
 
 REJECTED_RECORDS = Table(
-    "rejected_records", StructType(ORDER_RECORD.fields + fields(missing_columns=TEXT))
+    "rejected_records",
+    StructType(ORDER_RECORD.fields + fields(missing_columns=TEXT)),
+    partition=report_period,
 )
 CHANGE_LOG = Table(
     "change_log",

@@ -4,6 +4,7 @@ Each runs the real job against a warehouse in a work folder and returns what was
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +37,8 @@ from starloom.plans.warehouse.model import (
 from starloom.plans.warehouse.repair import repair_duplicates
 from starloom.plans.warehouse.star import Star, orders_with_attributes, stamped_orders
 from starloom.schemas import ORDER_RECORD
-from starloom.sources.staging import staged_records
+from starloom.session import in_parallel
+from starloom.sources.staging import all_records, staged_records
 from starloom.sources.systems import EXT, EXT_CUSTOMERS, SYSTEMS
 from starloom.sources.tables import read_table
 from starloom.storage.scratch import materialize, temporary_work, work_folder
@@ -104,7 +106,7 @@ def load_warehouse_restart(
 def add_external_source(
     spark: SparkSession, folder: str, run_ts: datetime = EXTRACT_TIME
 ) -> DataFrame:
-    """Load without the external system and, a day later, with it; count what it adds and changes."""
+    """Load without the external system, then a day later with it, and count its effect."""
     warehouse = Warehouse(spark, work_folder(spark)).adopt(folder)
     established = [system for system in SYSTEMS if system is not EXT]
     load.load_warehouse(spark, folder, warehouse.location, run_ts, established)
@@ -181,7 +183,7 @@ def assign_identity(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the staged records that can match nothing, with their null key columns."""
     with Warehouse(spark, work_folder(spark)).begin() as draft:
-        load.quarantine_records(draft, staged_records(spark, folder), RECORD_KEY)
+        Load(all_records(spark, folder), EXTRACT_TIME).quarantine(draft)
     return draft.read(REJECTED_RECORDS)
 
 
@@ -222,11 +224,12 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
 
 def _merge_one(spark: SparkSession, folder: str, entity: Entity, run_ts: datetime) -> DataFrame:
     """Merge one table alone; return its stored rows with their ``old_id`` and ``action``."""
-    warehouse = Warehouse(spark, work_folder(spark)).adopt(folder)
+    tables, key = (ENTITIES, RECORD_KEY) if entity is ORDERS else ([entity], entity.key)
+    warehouse = Warehouse(spark, work_folder(spark)).adopt(folder, tables)
     run = Load(load.stage(spark, folder), run_ts)
     with warehouse.begin() as draft:
-        load.quarantine_records(draft, run.records, RECORD_KEY if entity is ORDERS else entity.key)
-        changes = run.change_set(draft, entity)
+        steps = partial(run.change_set, draft, entity), partial(run.quarantine, draft, key)
+        changes, _ = in_parallel(spark, steps)
         load.apply_changes(draft, entity, changes)
 
     id_column, *values = entity.table.columns

@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Lookup, join_lookups, union_all
@@ -35,7 +35,7 @@ def repair_duplicates(warehouse: Warehouse) -> None:
         draft.append(REPLACED_IDS, union_all(replaced))
 
 
-def _collapse(draft: Draft, entity: Entity, rows: DataFrame, *precedence) -> DataFrame:
+def _collapse(draft: Draft, entity: Entity, rows: DataFrame, *precedence: Column) -> DataFrame:
     """Store the first row of each key, by ``precedence`` and then id. Return the replaced ids."""
     id_column = entity.id_column
     survivor = F.min(F.struct(*precedence, id_column))[id_column].alias("surviving_id")
@@ -50,7 +50,6 @@ def _collapse(draft: Draft, entity: Entity, rows: DataFrame, *precedence) -> Dat
         .where(F.col(id_column) != F.col("surviving_id"))
         .select(id_column, "surviving_id")
     )
-    draft.last_id(entity.table)
     draft.replace(entity.table, rows.join(replaced, id_column, "left_anti"))
     return replaced.select(
         F.lit(entity.table.name).alias("table_name"),

@@ -1,19 +1,25 @@
 """Checks of the warehouse tables in ``folder``, and of the report that they give."""
 
+from contextlib import suppress
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from starloom.errors import ConstraintError
 from starloom.functions.dates import completion_days, report_period
 from starloom.functions.measures import PLATFORM_FEE_RATE, STATUSES
 from starloom.functions.nulls import any_null, sum_or_zero
 from starloom.operators.constraints import missing_values
 from starloom.operators.joins import Lookup, join_lookups, union_all
+from starloom.operators.numbering import number_rows
 from starloom.plans.mart.model import REQUIRED_COLUMNS
+from starloom.plans.mart.refresh import ReportMart
 from starloom.plans.report.customers import REPORT_KEY, customer_report
 from starloom.plans.warehouse.model import DIMENSIONS, ENTITIES, ORDERS, PRODUCTS, Entity
 from starloom.plans.warehouse.star import Star
 from starloom.schemas import MONEY_TOTAL
+from starloom.storage.scratch import work_folder
 
 
 def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,12 +34,15 @@ def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_report_constraints(spark: SparkSession, folder: str) -> DataFrame:
-    """Each null that the customer report has in a column that the mart requires.
+    """Offer the whole customer report to a trial mart, and list each null that makes it refuse.
 
-    A refresh quarantines these rows. Written as they are, the mart's table would refuse the batch.
+    These are the rows that a refresh quarantines. A report that is accepted gives no rows.
     """
     report = customer_report(Star.from_folder(spark, folder))
-    return missing_values(report, REQUIRED_COLUMNS, REPORT_KEY)
+    batch = number_rows(report, order_by=(), name="id")
+    with suppress(ConstraintError):
+        ReportMart(spark, work_folder(spark)).reset().write_batch(batch)
+    return missing_values(batch, REQUIRED_COLUMNS, REPORT_KEY)
 
 
 def reconcile_report(spark: SparkSession, folder: str) -> DataFrame:

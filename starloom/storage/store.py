@@ -24,7 +24,6 @@ from pyspark.sql.types import StructType
 
 from starloom.errors import ConcurrentWriteError
 from starloom.operators.constraints import enforce_constraints
-from starloom.operators.numbering import highest_id
 from starloom.operators.skew import is_small
 from starloom.storage.files import Files
 
@@ -125,12 +124,7 @@ class Snapshot:
 
     def last_id(self, table: Table) -> int:
         """The highest id ever given in the table, so that ids of removed rows are not reused."""
-        if table.name not in self._last_ids:
-            stored = self.folders(table)
-            self._last_ids[table.name] = (
-                highest_id(self.read(table), table.id_column) if stored else 0
-            )
-        return self._last_ids[table.name]
+        return self._last_ids.get(table.name, 0)
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         spark = self.store.spark
@@ -156,7 +150,10 @@ class Draft(Snapshot):
         self._last_ids.pop(table.name, None)
 
     def adopt(self, table: Table, path: str) -> None:
-        """Make existing Parquet data the table's contents, without copying or changing it."""
+        """Make existing Parquet data the table's contents, without copying or changing it.
+
+        If the data has ids, reserve them afterwards.
+        """
         self.recreate(table)
         self._folders[table.name] = [Files(self.store.spark, path).qualified(path)]
 

@@ -50,14 +50,15 @@ class Duck:
     def load(self) -> None:
         """Run a load in SQL. ``old_<table>`` and ``merged_<table>`` show each merge's two ends."""
         merges = "upsert_craftsmen", "upsert_products", "upsert_customers", "upsert_orders"
-        for table, merge in zip(STAR_TABLES, merges):
+        for entity, merge in zip(ENTITIES, merges):
+            table = entity.table
             self.replace(f"old_{table.name}", f"FROM {table.name}")
             self.replace(f"merged_{table.name}", sql_definition(merge))
-            columns = table.columns
-            if table.id_column == "order_id":
-                new_id = "coalesce(max(old_id) OVER (), 0) + row_number() OVER ()"
-                columns[0] = f"coalesce(old_id, {new_id}) AS order_id"
-            self.replace(table.name, f"SELECT {', '.join(columns)} FROM merged_{table.name}")
+            id_column, *others = table.columns
+            in_use = f"greatest(max(old_id) OVER (), (SELECT max({id_column}) FROM f_order), 0)"
+            place = f"row_number() OVER (PARTITION BY old_id ORDER BY {', '.join(entity.key)})"
+            columns = ", ".join([f"coalesce(old_id, {in_use} + {place}) AS {id_column}", *others])
+            self.replace(table.name, f"SELECT {columns} FROM merged_{table.name}")
 
     def forget_after(self, moment: datetime) -> "Duck":
         """Drop the warehouse rows that were written after ``moment``."""

@@ -15,7 +15,8 @@ _HUGE = 2**63 - 1_000_000
 def roughen(sample: str, folder: Path) -> str:
     """Copy the tables with ids near the end of their range, more nulls, and heavy repeats.
 
-    A third of the rows of each order table and each dimension become copies of a single row.
+    A third of the rows of each order table and each dimension become copies of a single row. The
+    last rows are left out, so that some orders refer to ids above all that their dimension has.
     """
     chance = random.Random(7)
     tables = {}
@@ -23,12 +24,13 @@ def roughen(sample: str, folder: Path) -> str:
         rows = pq.read_table(f"{sample}/{table.name}.parquet").to_pylist()
         model = next(row for row in rows if None not in row.values())
         in_star = table in STAR_TABLES
+        own_columns = (table.id_column, "load_dttm") if in_star else ()
         copied = 1 / 3 if in_star or "order_id" in table.columns else 0.05
 
         tables[table.name] = []
-        for row in rows:
+        for row in rows[:-2]:
             if chance.random() < copied:
-                row = model | {name: row[name] for name in (table.id_column, "load_dttm") if in_star}
+                row = model | {name: row[name] for name in own_columns}
             row = {k: v + _HUGE if k.endswith("_id") and v else v for k, v in row.items()}
             for name in row:
                 if chance.random() < 0.02 and not (in_star and name in _NEVER_NULL):

@@ -6,7 +6,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from starloom.definitions import sql_definition
 from starloom.errors import SourceSchemaError, WarehouseStateError
 from starloom.operators.merge import OnMatch
 from starloom.plans.warehouse import queries
@@ -138,6 +137,12 @@ def test_reload_clears_completion_keeps_ids_and_deletes_nothing(load, warehouse)
     ]
 
 
+def test_newcomer_does_not_inherit_the_orders_of_a_deleted_customer(load, warehouse, tmp_path):
+    warehouse.adopt(star_tables(tmp_path / "given", [order(1, customer_id=2)]))
+    load(record(order(1), customer(7)))
+    assert rows_of(warehouse.star()[CUSTOMERS], "customer_id") == [(1,), (3,)]
+
+
 def test_new_price_makes_a_new_product_and_a_new_order(load):
     load(record(order(1), product(1, "10.00")))
     counts = load(record(order(1), product(1, "12.00")), run_ts=NEXT_RUN)

@@ -3,9 +3,11 @@
 from datetime import UTC, date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.defaults import EXTRACT_TIME, LAST_REFRESH, MONTHLY_REFRESHES
 from starloom.definitions import sql_definition
+from starloom.errors import ConstraintError, WarehouseStateError
 from starloom.operators.merge import OnMatch
 from starloom.plans.mart import queries, steps
 from starloom.plans.mart.model import SNAPSHOT
@@ -171,6 +173,25 @@ def test_reset_leaves_empty_tables_and_restarts_the_ids(mart, star):
     assert rows_of(mart.rows(), "id") == rows_of(mart.log(), "id") == [(1,)]
 
 
+def test_nightly_run_with_a_stamp_that_the_mart_would_miss_is_refused(spark, tmp_path, mart, star):
+    mart.refresh(star(), march(5))
+    with pytest.raises(WarehouseStateError, match="would miss"):
+        run_nightly(spark, str(tmp_path), str(tmp_path), mart.store.location, march(5, hour=0))
+
+
+def test_batch_with_a_null_or_a_repeated_id_is_refused_whole(mart, star):
+    mart.refresh(star(order(1)), march(1))
+    sound = mart.rows().withColumn("id", F.lit(7).cast("long"))
+    mart.write_batch(sound)
+    nameless = sound.withColumn("customer_name", F.lit(None).cast("string"))
+    for batch in nameless, sound.union(sound):
+        with pytest.raises(ConstraintError):
+            mart.write_batch(batch)
+    assert_same(mart.rows(), sound)
+    mart.refresh(star(order(1), order(2, "2022-02-03")), march(2))
+    assert rows_of(mart.rows(), "id") == [(7,), (8,)]
+
+
 def test_four_nights_of_a_small_marketplace(spark, tmp_path_factory, mart):
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
     ada, bo = craftsman(1), craftsman(2)

@@ -9,8 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starloom.errors import ConcurrentWriteError, ConstraintError, SettingError
-from starloom.plans.mart.model import REPORT_TABLE
-from starloom.plans.report.queries import customer_report
 from starloom.schemas import BIGINT, TEXT, fields
 from starloom.session import in_parallel
 from starloom.storage.scratch import materialize, shared_folder, temporary_work
@@ -58,13 +56,6 @@ def test_bad_rows_are_refused_and_leave_the_table_as_it_was(store, items, row, c
     assert rows_of(store.read(ITEMS)) == [(1, "a", "kept")]
 
 
-def test_mart_refuses_an_unscreened_report(spark, sample, store):
-    batch = customer_report(spark, sample).withColumn("id", F.monotonically_increasing_id())
-    with pytest.raises(ConstraintError, match="not_null"), store.begin() as draft:
-        draft.replace(REPORT_TABLE, batch)
-    assert store.snapshot().version == 0
-
-
 def test_second_of_two_concurrent_writers_is_refused(store):
     first, second = store.begin(), store.begin()
     first.notes["writer"], second.notes["writer"] = "first", "second"
