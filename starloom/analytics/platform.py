@@ -78,6 +78,7 @@ def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
             F.sum("count_order").alias("count_order"),
         )
     )
+    # A product now has one row per price, however often it was ordered or inserted.
     history = Window.partitionBy("product_name", "product_description").orderBy(
         "first_ordered", "product_price"
     )

@@ -1,5 +1,6 @@
 """Periods, durations, ages and load stamps. None depends on the session's time zone."""
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -11,6 +12,15 @@ def report_period(day: Column | str = "order_created_date") -> Column:
     return F.date_format(day, "yyyy-MM")
 
 
+def in_periods(periods: Iterable[str | None], day: str = "order_created_date") -> Column:
+    """Whether a date's ``report_period`` is in ``periods``, in a form that skips Parquet files."""
+    ranges = [
+        f"{day} BETWEEN DATE '{period}' AND last_day('{period}')" if period else f"{day} IS NULL"
+        for period in periods
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def month_number(day: Column | str = "order_created_date") -> Column:
     """A number that rises by one with each calendar month."""
     return F.year(day) * 12 + F.month(day)

@@ -39,7 +39,7 @@ def order_count_distinct() -> Column:
 def avg_order_price(price: Column | str = "product_price") -> Column:
     """The mean of the known prices, not yet rounded.
 
-    ``avg`` would round to six places first, and rounding twice can be off by a cent.
+    The result of ``avg`` is already rounded to six places, and rounding twice can cost a cent.
     """
     return F.try_divide(F.sum(price), F.count(price))
 

@@ -17,7 +17,7 @@ _YEAR_DAYS = 365.25
 # Enough waves per year to follow a peak of two weeks.
 _HARMONICS = 12
 
-# History starts where this share of the orders has passed, so a stray early date adds no empty years.
+# History starts after this share of the orders, so that a stray early date adds no empty years.
 _STRAY_SHARE = 0.001
 
 

@@ -29,7 +29,9 @@ def infer_product_type(spark: SparkSession, folder: str, folds: int = 4) -> Data
         F.pmod(F.xxhash64(_text()), F.lit(folds)).alias("fold"),
         _clues().alias("clues"),
     )
-    hasher = HashingTF(numFeatures=_WORD_BUCKETS, binary=True, inputCol="clues", outputCol="features")
+    hasher = HashingTF(
+        numFeatures=_WORD_BUCKETS, binary=True, inputCol="clues", outputCol="features"
+    )
     products = materialize(hasher.transform(products).drop("clues"))
     labels = products.select("fold", "product_type").dropna().distinct().collect()
     any_type = min((label.product_type for label in labels), default=None)
@@ -49,7 +51,9 @@ def infer_product_type(spark: SparkSession, folder: str, folds: int = 4) -> Data
 def _classify(examples: DataFrame, products: DataFrame, types: list[str]) -> DataFrame:
     names = F.lit(types)
     label = F.array_position(names, F.col("product_type")) - 1
-    model = NaiveBayes(smoothing=0.1).fit(examples.withColumn("label", label))
+    # The complement variant keeps the large categories from swallowing the small ones.
+    learner = NaiveBayes(modelType="complement", smoothing=0.1)
+    model = learner.fit(examples.withColumn("label", label))
     predicted = F.get(names, F.col("prediction").cast("int"))
     return model.transform(products).withColumn("predicted_type", predicted)
 

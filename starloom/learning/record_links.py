@@ -34,13 +34,13 @@ _RULES = (
     ("address", "name_first"),
 )
 _BY_CHANCE = len(_RULES)
-_IDENTITY = ("source", "customer_id", "customer_name", "customer_email")
+_SHOWN = ("source", "customer_id", "customer_name", "customer_email")
 _FIT_STEPS = 50
 
 
 @dataclass(frozen=True)
 class _Model:
-    """The log odds that two records are one person, and what each field's agreement adds to them."""
+    """The log odds that two records are one person, and what each field's agreement adds."""
 
     prior: float
     weights: np.ndarray
@@ -66,13 +66,15 @@ def link_customers_across_sources(
     pairs = materialize(_candidate_pairs(records, record_count))
     model = _fit(pairs.groupBy("rule", "pattern").count().collect(), record_count)
 
-    sides = {f"{side}_{name}": F.col(side)[name] for side in ("left", "right") for name in _IDENTITY}
+    sides = [
+        F.col(side)[name].alias(f"{side}_{name}") for side in ("left", "right") for name in _SHOWN
+    ]
     matched_by_load = (
         "left.customer_name = right.customer_name AND left.customer_email = right.customer_email"
     )
     return (
         pairs.where((F.col("rule") != _BY_CHANCE) & F.expr(f"({matched_by_load}) IS NOT TRUE"))
-        .groupBy(*[column.alias(name) for name, column in sides.items()])
+        .groupBy(sides)
         .agg(F.max(model.log_odds(F.col("pattern"))).alias("match_weight"))
         .withColumn("probability", 1 / (1 + F.exp(-F.col("match_weight"))))
         .where(F.col("probability") >= min_probability)
@@ -80,14 +82,14 @@ def link_customers_across_sources(
 
 
 def _records(spark: SparkSession, folder: str, system: SourceSystem) -> DataFrame:
-    """A system's distinct customer records, with the fields in the form in which they are compared."""
+    """A system's distinct customer records, with the fields simplified for comparison."""
     customers = read_table(spark, folder, system.table_with("customer_name"))
     return (
         customers.select("customer_id", *[f"customer_{field}" for field in _FIELDS])
         .distinct()
         .withColumn("source", F.lit(system.name))
         .select(
-            *_IDENTITY,
+            *_SHOWN,
             *[simplified(F.col(f"customer_{f}").cast("string")).alias(f) for f in _FIELDS],
         )
     )
@@ -96,6 +98,7 @@ def _records(spark: SparkSession, folder: str, system: SourceSystem) -> DataFram
 def _candidate_pairs(records: DataFrame, record_count: int) -> DataFrame:
     """Pairs from different sources, each with the ``rule`` that found it and its ``pattern``."""
     blocks = [F.when(~any_null(rule), F.xxhash64(*rule)) for rule in _RULES]
+    # A last block throws about ten arbitrary records together, to see what agrees by chance.
     blocks.append(F.pmod(F.xxhash64(*records.columns), F.lit(record_count // 10 + 1)))
     members = (
         records.withColumn("record", F.struct(*records.columns))
@@ -133,11 +136,12 @@ def _fit(pattern_counts: list[Row], record_count: int) -> _Model:
     pattern_counts = sorted(pattern_counts)
     rule = np.array([row["rule"] for row in pattern_counts], dtype=int)
     count = np.array([row["count"] for row in pattern_counts], dtype=float)
-    levels = np.array([row["pattern"] for row in pattern_counts], dtype=int).reshape(-1, len(_FIELDS))
+    levels = np.array([row["pattern"] for row in pattern_counts]).reshape(-1, len(_FIELDS))
 
     # A field that a rule has forced to agree says nothing about that rule's pairs.
-    forced = [[any(part.startswith(f) for part in parts) for f in _FIELDS] for parts in (*_RULES, ())]
-    levels = np.where(np.array(forced)[rule], _UNKNOWN, levels)
+    fields_of = [{part.partition("_")[0] for part in parts} for parts in (*_RULES, ())]
+    forced = np.array([[field in used for field in _FIELDS] for used in fields_of])
+    levels = np.where(forced[rule], _UNKNOWN, levels)
     seen = levels[:, :, None] == np.arange(_UNKNOWN)
 
     def level_shares(pair_weights: np.ndarray, head_start: Sequence[float]) -> np.ndarray:

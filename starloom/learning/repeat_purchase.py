@@ -28,7 +28,10 @@ def predict_repeat_purchase(
         Star.from_folder(spark, folder)
         .orders.dropna(subset="order_created_date")
         .groupBy("customer_id")
-        .agg(_habits(first - length, first).alias("then"), _habits(first, first + length).alias("now"))
+        .agg(
+            _habits(first - length, first).alias("then"),
+            _habits(first, first + length).alias("now"),
+        )
     )
     examples, current = (
         customers.select("customer_id", f"{view}.*")
@@ -37,12 +40,13 @@ def predict_repeat_purchase(
         for view in ("then", "now")
     )
     if examples.isEmpty():
-        scored = current.withColumn("probability", F.lit(0.5))
+        scored, probability = current, F.lit(0.5)
     else:
         labelled = examples.withColumn("label", F.col("ordered_again").cast("double"))
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(labelled)
-        scored = model.transform(current).withColumn("probability", vector_to_array("probability")[1])
-    return scored.select("customer_id", "past_orders", "recency_days", "ordered_again", "probability")
+        scored, probability = model.transform(current), vector_to_array("probability")[1]
+    facts = "customer_id", "past_orders", "recency_days", "ordered_again"
+    return scored.select(*facts, probability.alias("probability"))
 
 
 def _habits(start: date, end: date) -> Column:

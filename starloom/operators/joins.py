@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from operator import and_
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,13 +38,12 @@ def join_lookups(
     """Join ``rows`` to each lookup. All keys must be columns of ``rows``.
 
     Spark broadcasts a lookup that is small enough. For the others, the hot keys of ``rows`` are
-    found and split by the ``spread_by`` columns, which must tell a key's rows apart. Rows that are
-    read from Parquet need none: their position in the file splits even exact copies.
+    found and split, by the ``spread_by`` columns if some are known to tell a key's rows apart.
     """
     shuffled = [tuple(lookup.key) for lookup in lookups if not lookup.is_small]
     hot = dict(zip(shuffled, find_hot_keys(rows, shuffled)))
     if any(hot.values()) and not spread_by:
-        rows, spread_by = rows.withColumn("_position", F.col("_metadata.row_index")), ["_position"]
+        rows, spread_by = _with_position(rows), ["_position"]
     for lookup in shuffles_first(lookups):
         rows = join_salted(rows, lookup, hot.get(tuple(lookup.key)), spread_by)
     return rows.drop("_position")
@@ -75,9 +75,9 @@ def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
 
     Unlike ``subtract``, this collapses copies before the shuffle, however many there are.
     """
-    both = rows.withColumn("_known", F.lit(False)).unionByName(known.withColumn("_known", F.lit(True)))
-    seen = both.groupBy(rows.columns).agg(F.bool_or("_known").alias("_known"))
-    return seen.where("NOT _known").drop("_known")
+    both = union_all([rows, known.withColumn("_known", F.lit(True))], fill_missing=True)
+    seen = both.groupBy(rows.columns).agg(F.count("_known").alias("_known"))
+    return seen.where("_known = 0").drop("_known")
 
 
 def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -89,3 +89,11 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     """Combine one-row results that have different columns into a single row."""
     stacked = union_all(totals, fill_missing=True)
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
+
+
+def _with_position(rows: DataFrame) -> DataFrame:
+    """Add each row's position in its Parquet file, which splits even exact copies, else a hash."""
+    try:
+        return rows.withColumn("_position", rows.metadataColumn("_metadata")["row_index"])
+    except AnalysisException:
+        return rows.withColumn("_position", F.xxhash64(*rows.columns))

@@ -31,7 +31,7 @@ def highest_id(rows: DataFrame, id_column: str) -> int:
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str], name: str) -> DataFrame:
-    """Add a column that numbers all rows from 1, without gaps, in the given order."""
+    """Add a column that numbers all rows from 1 without gaps, in the given order if any."""
     return assign_identity(rows.withColumn(name, F.lit(None).cast("long")), name, 0, order_by).rows
 
 
@@ -77,6 +77,7 @@ def running_totals(
         rows.repartitionByRange(*key, *order_by).withColumn("_range", F.spark_partition_id())
     )
     piece = [*key, "_range"]
+    # This window sees a group's subtotals only, one for each range that the group spans.
     before = Window.partitionBy(*key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         ranges.groupBy(piece)

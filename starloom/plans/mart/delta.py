@@ -1,8 +1,6 @@
 """Find what has changed in the warehouse since a mark, and which report rows depend on it."""
 
 from datetime import datetime
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +9,7 @@ from starloom.functions.dates import instant, report_period
 from starloom.operators.joins import Lookup
 from starloom.operators.skew import is_small
 from starloom.plans.report.customers import CUSTOMER_KEY, REPORT_KEY
-from starloom.plans.warehouse.model import (
-    CRAFTSMEN,
-    CUSTOMERS,
-    DIMENSIONS,
-    ORDERS,
-    PRODUCTS,
-    Entity,
-)
+from starloom.plans.warehouse.model import CRAFTSMEN, CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS
 from starloom.plans.warehouse.star import Star, stamped_orders, star_join
 from starloom.storage.scratch import materialize
 
@@ -51,7 +42,7 @@ def restrict_to_keys(star: Star, keys: DataFrame) -> Star:
     """The star with all orders of the given customers, or customer-months, and no others."""
     orders = star.orders.withColumn("report_period", report_period())
     wanted = Lookup(keys, keys.columns, "left_semi", nulls_match=True)
-    return star.with_orders(star.look_up(orders, wanted).select(ORDERS.table.columns))
+    return star.narrowed_to(star.look_up(orders, wanted))
 
 
 def changed_report_keys(star: Star, mark: datetime) -> DataFrame:
@@ -86,18 +77,15 @@ def _candidates(star: Star, mark: datetime) -> Star:
     Spark cannot push a condition on four tables below their join. The ids of changed dimension
     rows are usually few, though, and can then be broadcast even when the dimensions cannot.
     """
-    if all(is_small(star[d].select(d.id_column, "load_dttm")) for d in DIMENSIONS):
+    stamps = {d.id_column: star[d].select(d.id_column, "load_dttm") for d in DIMENSIONS}
+    if all(map(is_small, stamps.values())):
         return star
-    orders, changed = star.orders, [_after("load_dttm", mark)]
-    for dimension in DIMENSIONS:
-        ids = _changed_ids(star, dimension, mark)
+    orders, changed = star.orders, _after("load_dttm", mark)
+    for id_column, rows in stamps.items():
+        ids = materialize(rows.where(_after("load_dttm", mark)).select(id_column))
         if not is_small(ids):
             return star
-        flag = f"{dimension.name}_changed"
-        orders = orders.join(ids.withColumn(flag, F.lit(True)), dimension.id_column, "left")
-        changed.append(F.col(flag))
-    return star.with_orders(orders.where(reduce(or_, changed)).select(ORDERS.table.columns))
-
-
-def _changed_ids(star: Star, dimension: Entity, mark: datetime) -> DataFrame:
-    return materialize(star[dimension].where(_after("load_dttm", mark)).select(dimension.id_column))
+        flag = f"{id_column}_changed"
+        orders = orders.join(ids.withColumn(flag, F.lit(True)), id_column, "left")
+        changed |= F.col(flag)
+    return star.narrowed_to(orders.where(changed))

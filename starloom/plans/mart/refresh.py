@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.dates import midnight
+from starloom.functions.dates import in_periods, midnight
 from starloom.functions.nulls import any_null, sum_or_zero
 from starloom.operators.constraints import enforce_constraints, incomplete_rows
 from starloom.operators.joins import join_null_safe
@@ -31,7 +31,7 @@ from starloom.plans.warehouse.load import Warehouse
 from starloom.plans.warehouse.star import DIMENSION_STAMPS, Star, stamped_orders
 from starloom.session import in_parallel
 from starloom.storage.scratch import materialize, temporary_work
-from starloom.storage.store import Draft, Snapshot, Store
+from starloom.storage.store import NULL_PARTITION, Draft, Snapshot, Store
 
 
 @dataclass(frozen=True)
@@ -216,6 +216,9 @@ def _update(
         F.count("*").alias("keys"),
         F.collect_set(grain.table.partition_label()).alias("partitions"),
     ).first()
+    if "report_period" in grain.key:
+        months = [None if label == NULL_PARTITION else label for label in delta.partitions]
+        star = star.with_orders(star.orders.where(in_periods(months)))
     if delta.keys:
         affected = restrict_to_keys(star, keys.select(*grain.key))
         merge_report_rows(mart, grain, grain.compute(affected), delta.partitions)

@@ -1,4 +1,4 @@
-"""The refresh's stages, each run by itself on ``folder``, to preview a refresh that follows ``mark``.
+"""The refresh's stages, each run by itself on ``folder``, to preview the refresh after ``mark``.
 
 The mart is taken to hold what a refresh at the mark has seen: the orders with no later stamp.
 """

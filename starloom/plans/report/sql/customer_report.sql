@@ -10,7 +10,7 @@ SELECT
     sum(product_price)::DECIMAL(15, 2) AS customer_money,
     round(sum(product_price) * 0.1)::BIGINT AS platform_money,
     count(*) AS count_order,
-    -- Whole thousandths are enough to round exactly; avg would go through floating point.
+    -- Whole thousandths are enough for exact rounding; avg would go through floating point.
     round((sum(product_price) * 1000)::BIGINT // count(product_price) * 0.001, 2)::DECIMAL(10, 2)
         AS avg_price_order,
     median(diff_order_date)::DECIMAL(10, 1) AS median_time_order_completed,

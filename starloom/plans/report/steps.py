@@ -1,4 +1,4 @@
-"""The report's parts, each computed by itself from ``folder``, to trace where a figure comes from."""
+"""The report's parts, each computed by itself from ``folder``, to trace a figure to its origin."""
 
 from datetime import date
 
@@ -109,7 +109,8 @@ def top_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_favourites(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's monthly spend beside their favourite category and craftsman of all time."""
-    return customers.attach_favourites(monthly_spend(spark, folder), Star.from_folder(spark, folder))
+    star = Star.from_folder(spark, folder)
+    return customers.attach_favourites(monthly_spend(spark, folder), star)
 
 
 def order_by_period(spark: SparkSession, folder: str) -> DataFrame:

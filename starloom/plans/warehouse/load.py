@@ -37,7 +37,7 @@ from starloom.plans.warehouse.star import Star
 from starloom.session import in_parallel
 from starloom.sources.staging import all_records, check_sources
 from starloom.sources.systems import SYSTEMS, SourceSystem
-from starloom.sources.tables import table_path
+from starloom.sources.tables import folder_reader, table_path
 from starloom.storage.scratch import materialize, temporary_work
 from starloom.storage.store import Draft, Store
 
@@ -71,7 +71,7 @@ class Warehouse(Store):
             raise WarehouseStateError(f"{self.location} holds no warehouse")
         if snapshot.notes.get(_ORDERS_PENDING):
             raise WarehouseStateError(f"the last load of {self.location} has not finished")
-        return Star.of(snapshot.read)
+        return Star(snapshot.read)
 
 
 @dataclass(frozen=True)
@@ -125,7 +125,7 @@ class Load:
         """The rows that the records insert or overwrite in one table, with ids and stamp."""
         table, incoming, months = entity.table, self.records, None
         if entity is ORDERS:
-            incoming, months = resolve_keys(self.records, Star.of(draft.read)), self._months
+            incoming, months = resolve_keys(self.records, Star(draft.read)), self._months
         planned = plan_upsert(draft.read(table, months), incoming, entity.rule, self.on_match)
         return complete_changes(planned, entity.rule, draft.last_id(table), self.run_ts)
 
@@ -170,9 +170,12 @@ def load_warehouse(
 def stage(
     spark: SparkSession, source_location: str, systems: Sequence[SourceSystem] = SYSTEMS
 ) -> DataFrame:
-    """Check the sources and compute their records once, since every step of a load reads them."""
+    """Check the sources and compute their records once, since every step of a load reads them.
+
+    Repeats stay in: each step keeps one row per key, so dropping them would only add a shuffle.
+    """
     check_sources(spark, source_location, systems)
-    return materialize(all_records(spark, source_location, systems))
+    return materialize(all_records(folder_reader(spark, source_location), systems))
 
 
 def id_lookup(star: Star, dimension: Entity, how: str = "inner") -> Lookup:
@@ -182,7 +185,7 @@ def id_lookup(star: Star, dimension: Entity, how: str = "inner") -> Lookup:
 
 
 def resolve_keys(records: DataFrame, star: Star) -> DataFrame:
-    """Swap the natural keys of stored records for warehouse ids. Unknown keys drop out."""
+    """Swap the records' natural keys for warehouse ids. Records with an unknown key drop out."""
     lookups = [id_lookup(star, dimension) for dimension in DIMENSIONS]
     resolved = join_lookups(records.select(*RECORD_KEY, *ORDERS.rule.attributes), lookups)
     return resolved.select(*ORDERS.key, *ORDERS.rule.attributes)
@@ -211,7 +214,7 @@ def apply_changes(draft: Draft, entity: Entity, changes: DataFrame) -> MergeCoun
 
 
 def changed_values(entity: Entity, changes: DataFrame) -> DataFrame:
-    """Change log entries: one per stored row and attribute to which a change set gives a new value."""
+    """One change log entry per stored row and attribute to which ``changes`` give a new value."""
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),

@@ -40,7 +40,7 @@ from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
 from starloom.sources.staging import all_records, staged_records
 from starloom.sources.systems import EXT, EXT_CUSTOMERS, SYSTEMS
-from starloom.sources.tables import read_table
+from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.scratch import materialize, temporary_work, work_folder
 
 WAREHOUSE_IDS = ("order_id", "product_id", "craftsman_id", "customer_id")
@@ -162,7 +162,7 @@ def upsert_orders(spark: SparkSession, folder: str, run_ts: datetime = EXTRACT_T
 
 def resolve_order_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The staged orders whose people and product the warehouse knows, under the warehouse's ids."""
-    records = materialize(staged_records(spark, folder).select(*RECORD_VALUES))
+    records = materialize(staged_records(folder_reader(spark, folder)).select(*RECORD_VALUES))
     return load.resolve_keys(records, Star.from_folder(spark, folder))
 
 
@@ -183,7 +183,7 @@ def assign_identity(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_null_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Store and return the staged records that can match nothing, with their null key columns."""
     with Warehouse(spark, work_folder(spark)).begin() as draft:
-        Load(all_records(spark, folder), EXTRACT_TIME).quarantine(draft)
+        Load(all_records(folder_reader(spark, folder)), EXTRACT_TIME).quarantine(draft)
     return draft.read(REJECTED_RECORDS)
 
 

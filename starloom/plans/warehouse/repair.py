@@ -23,7 +23,7 @@ def repair_duplicates(warehouse: Warehouse) -> None:
     """
     spark = warehouse.spark
     with temporary_work(spark), warehouse.begin() as draft:
-        star = Star.of(draft.read)
+        star = Star(draft.read)
         steps = [partial(_collapse, draft, dimension, star[dimension]) for dimension in DIMENSIONS]
         replaced = in_parallel(spark, steps)
 

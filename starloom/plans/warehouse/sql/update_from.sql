@@ -1,5 +1,6 @@
 WITH catalogue AS (
-    SELECT product_name, product_description, product_price, max(product_type) AS type, true AS listed
+    SELECT
+        product_name, product_description, product_price, max(product_type) AS type, true AS listed
     FROM src2_catalogue
     GROUP BY ALL
 )

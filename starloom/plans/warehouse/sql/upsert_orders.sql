@@ -1,10 +1,5 @@
 -- All but order_id, since the ids of inserted orders are arbitrary.
-WITH winners AS (
-    SELECT DISTINCT ON (product_id, craftsman_id, customer_id, order_created_date) *, true AS arrived
-    FROM ${resolve_order_keys}
-    WHERE order_created_date IS NOT NULL
-    ORDER BY order_completion_date DESC, order_status
-)
+WITH winners AS (SELECT *, true AS arrived FROM ${resolve_keys})
 SELECT
     order_id AS old_id, product_id, craftsman_id, customer_id, order_created_date,
     if(arrived, w.order_completion_date, o.order_completion_date) AS order_completion_date,

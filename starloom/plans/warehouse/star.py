@@ -1,46 +1,33 @@
 """The four warehouse tables as DataFrames, and the join of orders to their dimensions."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Sequence
 from datetime import datetime
-from functools import cache, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import completion_days, instant, latest_stamp, report_period
 from starloom.operators.joins import Lookup, join_salted, shuffles_first
-from starloom.operators.skew import HotKeys, find_hot_keys
+from starloom.operators.skew import HotKeys, find_hot_keys, is_small
 from starloom.plans.warehouse.model import DIMENSIONS, ENTITIES, ORDERS, Entity
-from starloom.sources.tables import read_table
-from starloom.storage.store import Table
+from starloom.sources.tables import TableReader, folder_reader
+from starloom.storage.scratch import materialize
 
 STAMPS = tuple(entity.stamp for entity in ENTITIES)
 DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
 
 
-@dataclass(frozen=True)
 class Star:
     """Orders and their dimensions. Tables are opened, and hot ids looked for, on first use."""
 
-    _read: Callable[[Table], DataFrame]
-    _hot_ids: Callable[[], dict[str, HotKeys]]
-
-    @classmethod
-    def of(cls, read: Callable[[Table], DataFrame]) -> "Star":
-        """The star whose tables ``read`` supplies, for instance ``lambda t: spark.table(t.name)``."""
-
-        @cache
-        def hot_ids() -> dict[str, HotKeys]:
-            ids = [dimension.id_column for dimension in DIMENSIONS]
-            return dict(zip(ids, find_hot_keys(read(ORDERS.table), [[name] for name in ids])))
-
-        return cls(read, hot_ids)
+    def __init__(self, read: TableReader):
+        self._read = read
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "Star":
         """The star in a folder of plain Parquet tables."""
-        return cls.of(partial(read_table, spark, folder))
+        return cls(folder_reader(spark, folder))
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self._read(entity.table)
@@ -51,28 +38,34 @@ class Star:
 
     def hot(self, dimension: Entity) -> HotKeys:
         """The ids of ``dimension`` that have too many orders for one task."""
-        return self._hot_ids()[dimension.id_column]
-
-    def with_orders(self, orders: DataFrame) -> "Star":
-        """The same dimensions around some of the orders."""
-        return replace(self, _read=lambda t: orders if t is ORDERS.table else self._read(t))
-
-    def around(self, orders: DataFrame) -> "Star":
-        """The same dimensions around other orders, which have hot ids of their own."""
-        return Star.of(self.with_orders(orders)._read)
+        return self._hot_ids[dimension.id_column]
 
     def as_of(self, moment: datetime) -> "Star":
         """Only the rows that were last written at or before ``moment``."""
         written = F.col("load_dttm") <= instant(moment)
-        return replace(self, _read=lambda table: self._read(table).where(written))
+        return Star(lambda table: self._read(table).where(written))
+
+    def with_orders(self, orders: DataFrame) -> "Star":
+        """The same dimensions around other orders."""
+        return Star(lambda table: orders if table is ORDERS.table else self._read(table))
+
+    def narrowed_to(self, selection: DataFrame) -> "Star":
+        """The star with only some of its orders. If it is large, they are written out once."""
+        selection = selection.select(ORDERS.table.columns)
+        return self.with_orders(selection if is_small(self.orders) else materialize(selection))
 
     def look_up(self, orders: DataFrame, *lookups: Lookup) -> DataFrame:
         """Join orders to tables whose keys start with a dimension's id, splitting hot ids."""
         for lookup in shuffles_first(lookups):
-            hot = None if lookup.is_small else self._hot_ids()[lookup.key[0]]
+            hot = None if lookup.is_small else self._hot_ids[lookup.key[0]]
             orders = join_salted(orders, lookup, hot, spread_by=[ORDERS.id_column])
         return orders
 
+    @cached_property
+    def _hot_ids(self) -> dict[str, HotKeys]:
+        ids = [dimension.id_column for dimension in DIMENSIONS]
+        return dict(zip(ids, find_hot_keys(self.orders, [[name] for name in ids])))
+
 
 def star_join(star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIONS) -> DataFrame:
     """The orders that have a row in each of ``dimensions``, with the named dimension columns.

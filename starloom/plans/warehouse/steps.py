@@ -1,4 +1,4 @@
-"""The load's building blocks, each run by itself on the tables in ``folder``. Nothing is stored."""
+"""The load's building blocks, each run by itself on the tables in ``folder``."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -7,25 +7,40 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.defaults import EXTRACT_TIME
 from starloom.operators import columns, constraints, merge
-from starloom.plans.warehouse import star
+from starloom.plans.warehouse import load, star
 from starloom.plans.warehouse.model import CRAFTSMEN, CUSTOMERS, ORDERS, PRODUCTS, Entity
 from starloom.plans.warehouse.queries import RECORD_VALUES, resolve_order_keys
 from starloom.schemas import ORDER_RECORD
-from starloom.sources.staging import all_records
+from starloom.sources import staging
 from starloom.sources.systems import EXT_CUSTOMERS, SRC2_CATALOGUE, SRC3_CRAFTSMEN
-from starloom.sources.tables import read_table
+from starloom.sources.tables import folder_reader, read_table
+from starloom.storage.scratch import work_folder
+from starloom.storage.store import Store
 
 
 def distinct_dimension(
     spark: SparkSession, folder: str, dimension: Entity = CUSTOMERS
 ) -> DataFrame:
     """Every version of a dimension's rows that the sources offer, before one per key is picked."""
-    return all_records(spark, folder).select(*dimension.key, *dimension.rule.attributes).distinct()
+    records = staging.all_records(folder_reader(spark, folder))
+    return records.select(*dimension.key, *dimension.rule.attributes).distinct()
+
+
+def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """What the order merge takes in: the winning state of each order, under warehouse ids."""
+    resolved = load.resolve_keys(load.stage(spark, folder), star.Star.from_folder(spark, folder))
+    return merge.pick_winners(resolved, ORDERS.key, ORDERS.rule.prefer)
 
 
 def stamp_load_time(spark: SparkSession, folder: str, run_ts: datetime = EXTRACT_TIME) -> DataFrame:
-    """The staged orders under warehouse ids, with the stamp that a load would give them."""
-    return columns.stamp_load_time(resolve_order_keys(spark, folder), run_ts)
+    """The staged records with the stamp that a load would give them."""
+    return columns.stamp_load_time(staging.staged_records(folder_reader(spark, folder)), run_ts)
+
+
+def stage_table(spark: SparkSession, folder: str, run_ts: datetime = EXTRACT_TIME) -> DataFrame:
+    """Store and return a staging table of the orders, under warehouse ids and with their stamp."""
+    orders = columns.stamp_load_time(resolve_order_keys(spark, folder), run_ts)
+    return staging.stage_table(orders, Store(spark, work_folder(spark)), "resolved_orders")
 
 
 def upsert(spark: SparkSession, folder: str, run_ts: datetime = EXTRACT_TIME) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import report_period
 from starloom.functions.measures import order_count_distinct
 from starloom.functions.nulls import any_null
-from starloom.operators.joins import join_lookups, union_all
+from starloom.operators.joins import Lookup, join_lookups, union_all
 from starloom.operators.merge import UPDATED, pick_winners, plan_upsert
 from starloom.plans.warehouse.load import id_lookup, resolve_keys
 from starloom.plans.warehouse.model import CUSTOMERS, DIMENSIONS, ORDERS, RECORD_KEY, Entity
@@ -16,7 +16,7 @@ from starloom.plans.warehouse.star import Star, star_join
 from starloom.schemas import DATE, MONEY
 from starloom.sources.staging import all_records, source_records, staged_records
 from starloom.sources.systems import SYSTEMS, SourceSystem
-from starloom.sources.tables import read_table
+from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.scratch import materialize
 
 _STATE = ORDERS.rule.attributes
@@ -42,7 +42,7 @@ def merge_conflicts(
 
     key = "dimension", "key_name", "key_detail", "key_price"
     return (
-        staged_records(spark, folder, systems)
+        staged_records(folder_reader(spark, folder), systems)
         .select(F.inline(F.array(*map(mention, DIMENSIONS))))
         .where("NOT null_key")
         .groupBy(*key, "text", "day")
@@ -57,10 +57,14 @@ def order_key_collisions(
     spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
 ) -> DataFrame:
     """Staged records that become one order: same-day repeats, mirrored copies, older versions."""
+    key = [*(name for dimension in DIMENSIONS for name in dimension.key), "order_created_date"]
+    staged = staged_records(folder_reader(spark, folder), systems).dropna(subset=key)
+    records = materialize(staged.select(*key, "order_id", *_STATE, F.xxhash64(*key).alias("hash")))
+    # Few records collide. Their hashes find them without moving the text of all the others.
+    suspects = records.groupBy("hash").count().where("count > 1")
     return (
-        staged_records(spark, folder, systems)
-        .dropna(subset=RECORD_KEY)
-        .groupBy(*[name for dimension in DIMENSIONS for name in dimension.key], "order_created_date")
+        join_lookups(records, [Lookup(materialize(suspects), ["hash"], "left_semi")])
+        .groupBy(key)
         .agg(
             F.count("*").alias("records"),
             order_count_distinct().alias("source_order_ids"),
@@ -75,8 +79,8 @@ def order_status_transitions(
 ) -> DataFrame:
     """How a load would move stored orders between statuses, and set or clear completion dates."""
     star = Star.from_folder(spark, folder)
-    records = materialize(all_records(spark, folder, systems).select(*RECORD_KEY, *_STATE))
-    changes = plan_upsert(star.orders, resolve_keys(records, star), ORDERS.rule)
+    records = all_records(folder_reader(spark, folder), systems).select(*RECORD_KEY, *_STATE)
+    changes = plan_upsert(star.orders, resolve_keys(materialize(records), star), ORDERS.rule)
     before, after = F.col("previous.order_completion_date"), F.col("order_completion_date")
     return (
         changes.where(F.col("action") == UPDATED)
@@ -102,7 +106,7 @@ def reconcile_warehouse(
         winners = pick_winners(orders.select(*RECORD_KEY, *_STATE), RECORD_KEY, ORDERS.rule.prefer)
         return winners.select(*RECORD_KEY, F.struct(*_STATE).alias(side))
 
-    delivered = states(all_records(spark, folder, systems), "source")
+    delivered = states(all_records(folder_reader(spark, folder), systems), "source")
     stored = states(star_join(Star.from_folder(spark, folder), *RECORD_KEY), "warehouse")
     source, warehouse = F.col("source"), F.col("warehouse")
     return (
@@ -121,11 +125,10 @@ def source_id_crosswalk(
     spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
 ) -> DataFrame:
     """Map each source's own ids, which a load discards, to the warehouse's ids, null if unknown."""
-    star = Star.from_folder(spark, folder)
+    read = folder_reader(spark, folder)
     own_ids = [F.col(d.id_column).alias(f"source_{d.id_column}") for d in DIMENSIONS]
     records = union_all(
-        source_records(spark, folder, system).withColumn("source", F.lit(system.name))
-        for system in systems
+        source_records(read, system).withColumn("source", F.lit(system.name)) for system in systems
     )
     keyed = materialize(records.distinct().select("source", *own_ids, *RECORD_KEY))
     mentions = [
@@ -137,7 +140,7 @@ def source_id_crosswalk(
         for dimension in DIMENSIONS
     ]
     return (
-        join_lookups(keyed, [id_lookup(star, dimension, "left") for dimension in DIMENSIONS])
+        join_lookups(keyed, [id_lookup(Star(read), dimension, "left") for dimension in DIMENSIONS])
         .select("source", F.inline(F.array(*mentions)))
         .dropna(subset="source_id")
         .groupBy("source", "entity", "source_id", "warehouse_id")

@@ -14,7 +14,7 @@ from starloom.operators.joins import Lookup, join_lookups, union_all
 from starloom.schemas import BIGINT, DATE, MONEY, ORDER_RECORD, TEXT
 from starloom.sources.staging import source_records
 from starloom.sources.systems import SYSTEMS, LookupTable, SourceSystem
-from starloom.sources.tables import read_table
+from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.store import Table
 
 # A profiled value keeps its type in the slot for that type, so that it is ordered by type.
@@ -117,8 +117,9 @@ def source_load_audit(
             sum_or_zero(combinations).alias("joined_records"),
         )
 
+    read = folder_reader(spark, folder)
     tagged = union_all(
-        source_records(spark, folder, system).withColumn("source_bit", F.lit(1 << position))
+        source_records(read, system).withColumn("source_bit", F.lit(1 << position))
         for position, system in enumerate(systems)
     )
     names = F.posexplode(F.lit([system.name for system in systems])).alias("position", "source")

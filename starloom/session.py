@@ -16,7 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike Spark's default encoding, this one lets a refresh skip files by their load stamps.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A load or a stream runs many similar plans; these two make building and compiling them cheaper.
+    # A load or a stream runs many similar plans. These two cut the cost of preparing them.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

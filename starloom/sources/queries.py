@@ -4,36 +4,37 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources.staging import check_sources, source_records, stage_table, staged_records
 from starloom.sources.systems import EXT, SRC1, SRC2, SRC3
+from starloom.sources.tables import folder_reader
 from starloom.storage.scratch import work_folder
 from starloom.storage.store import Store
 
 
 def source_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the system that delivers one wide table."""
-    return source_records(spark, folder, SRC1)
+    return source_records(folder_reader(spark, folder), SRC1)
 
 
 def source_two_table(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the system that delivers orders and a catalogue."""
-    return source_records(spark, folder, SRC2)
+    return source_records(folder_reader(spark, folder), SRC2)
 
 
 def source_three_table(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the system that delivers orders, craftsmen and customers."""
-    return source_records(spark, folder, SRC3)
+    return source_records(folder_reader(spark, folder), SRC3)
 
 
 def source_external(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the external system, which delivers orders and customers."""
-    return source_records(spark, folder, EXT)
+    return source_records(folder_reader(spark, folder), EXT)
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct records of all systems, without storing them."""
-    return staged_records(spark, folder)
+    return staged_records(folder_reader(spark, folder))
 
 
 def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Check the sources, store their distinct records as a staging table and return it."""
     check_sources(spark, folder)
-    return stage_table(staged_records(spark, folder), Store(spark, work_folder(spark)))
+    return stage_table(union_sources(spark, folder), Store(spark, work_folder(spark)), "records")

@@ -10,11 +10,9 @@ from starloom.operators.joins import Lookup, join_lookups, union_all
 from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
 from starloom.sources.systems import SYSTEMS, SourceSystem
-from starloom.sources.tables import read_table, require_columns
+from starloom.sources.tables import TableReader, require_columns
 from starloom.storage.store import Store, Table
 
-STAGED_ORDERS = Table("staged_orders", ORDER_RECORD)
-
 
 def check_sources(
     spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
@@ -25,43 +23,31 @@ def check_sources(
 
 
 def source_records(
-    spark: SparkSession, folder: str, system: SourceSystem, orders: DataFrame | None = None
+    read: TableReader, system: SourceSystem, orders: DataFrame | None = None
 ) -> DataFrame:
     """A system's order rows, or the given ``orders``, completed from its lookup tables.
 
     An order gives one record per combination of distinct lookup rows, and none without a match.
     Repeated lookup rows are dropped first, so that they do not multiply the orders.
     """
-    if orders is None:
-        orders = read_table(spark, folder, system.orders)
-    lookups = [
-        Lookup(read_table(spark, folder, lookup.table).distinct(), lookup.key)
-        for lookup in system.lookups
-    ]
-    return join_lookups(orders, lookups).select(ORDER_RECORD.fieldNames())
-
+    lookups = [Lookup(read(lookup.table).distinct(), lookup.key) for lookup in system.lookups]
+    records = join_lookups(read(system.orders) if orders is None else orders, lookups)
+    return cast_to_schema(records, ORDER_RECORD)
 
-def union_sources(*records: DataFrame) -> DataFrame:
-    """The distinct records of all inputs. Nulls are equal, and text is compared exactly."""
-    return union_all(cast_to_schema(part, ORDER_RECORD) for part in records).distinct()
 
+def all_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) -> DataFrame:
+    """The records of all systems with repeats left in, for jobs to which repeats do not matter."""
+    return union_all(source_records(read, system) for system in systems)
 
-def staged_records(
-    spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
-) -> DataFrame:
-    """The distinct order records of the systems whose tables lie in ``folder``."""
-    return union_sources(*[source_records(spark, folder, system) for system in systems])
 
-
-def all_records(
-    spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
-) -> DataFrame:
-    """``staged_records`` with repeats left in. Where they do not matter, this saves a shuffle."""
-    return union_all(source_records(spark, folder, system) for system in systems)
+def staged_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) -> DataFrame:
+    """The distinct records of all systems. Nulls are equal, and text is compared exactly."""
+    return all_records(read, systems).distinct()
 
 
-def stage_table(records: DataFrame, store: Store) -> DataFrame:
-    """Replace the store's staging table with ``records`` and return the stored rows."""
+def stage_table(rows: DataFrame, store: Store, name: str) -> DataFrame:
+    """Replace the store's staging table of that name with ``rows`` and return the stored rows."""
+    table = Table(name, rows.schema)
     with store.begin() as draft:
-        draft.replace(STAGED_ORDERS, records)
-    return draft.read(STAGED_ORDERS)
+        draft.replace(table, rows)
+    return draft.read(table)

@@ -1,13 +1,19 @@
-"""Read tables from a folder that holds one ``<name>.parquet`` file or folder for each."""
+"""Where input tables come from: a folder of Parquet tables, or any other reader."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import SourceSchemaError
 from starloom.storage.store import Table
 
+# Supplies the rows of a declared table, for instance ``lambda table: spark.table(table.name)``.
+TableReader = Callable[[Table], DataFrame]
+
 
 def table_path(folder: str, table: Table) -> str:
-    """Where a table lies in ``folder``."""
+    """Where a table lies in ``folder``, as one Parquet file or as a folder of them."""
     return f"{folder}/{table.name}.parquet"
 
 
@@ -16,6 +22,11 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(folder, table))
 
 
+def folder_reader(spark: SparkSession, folder: str) -> TableReader:
+    """The reader of the tables in ``folder``."""
+    return partial(read_table, spark, folder)
+
+
 def require_columns(spark: SparkSession, folder: str, table: Table) -> None:
     """Refuse a table that lacks a declared column, which Parquet would read as all nulls."""
     present = {name.lower() for name in spark.read.parquet(table_path(folder, table)).columns}

@@ -27,6 +27,7 @@ from starloom.operators.constraints import enforce_constraints
 from starloom.operators.skew import is_small
 from starloom.storage.files import Files
 
+NULL_PARTITION = "none"
 _PART = "part"
 
 
@@ -52,7 +53,7 @@ class Table:
         """The name of the partition to which a row belongs."""
         if self.partition is None:
             return F.lit("all")
-        return F.coalesce(self.partition().cast("string"), F.lit("none"))
+        return F.coalesce(self.partition().cast("string"), F.lit(NULL_PARTITION))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The names of the partitions that ``rows`` fall into, such as their months."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.warehouse.model import ORDERS, PRODUCTS
 from starloom.sources.systems import SRC2_CATALOGUE, SRC2_ORDERS, SRC3_ORDERS, SYSTEMS
-from starloom.sources.tables import read_table
+from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.scratch import work_folder
 from starloom.storage.store import Store, Table
 from starloom.streaming import monitors, staging
@@ -18,7 +18,8 @@ from starloom.streaming.batches import StreamJob, read_stream
 def stream_stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct records of the four order streams, completed from fixed lookup tables."""
     orders = {system: read_stream(spark, folder, system.orders) for system in SYSTEMS}
-    return _stored(spark, staging.staging_job(orders, folder), staging.STAGED_RECORDS)
+    job = staging.staging_job(orders, folder_reader(spark, folder))
+    return _stored(spark, job, staging.STAGED_RECORDS)
 
 
 def stream_catalogue_join(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,7 @@ from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
 from starloom.sources.staging import source_records
 from starloom.sources.systems import SRC2, SourceSystem
+from starloom.sources.tables import TableReader
 from starloom.storage.store import Draft, Table
 from starloom.streaming.batches import StreamJob
 
@@ -24,18 +25,14 @@ STAGED_RECORDS = Table("staged_records", ORDER_RECORD, partition=report_period)
 MATCHED_ORDERS = Table("matched_orders", ORDER_RECORD)
 
 
-def staging_job(orders: Mapping[SourceSystem, DataFrame], lookup_folder: str) -> StreamJob:
+def staging_job(orders: Mapping[SourceSystem, DataFrame], lookups: TableReader) -> StreamJob:
     """Append each distinct record of the systems' order streams to ``STAGED_RECORDS``, once.
 
     A batch is compared only with the stored records of its own months.
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        spark = draft.store.spark
-        records = [
-            source_records(spark, lookup_folder, system, _part(batch, system.orders))
-            for system in orders
-        ]
+        records = [source_records(lookups, s, _part(batch, s.orders)) for s in orders]
         stored = draft.read(STAGED_RECORDS, STAGED_RECORDS.partitions_of(batch))
         draft.append(STAGED_RECORDS, new_rows(union_all(records), stored))
 

@@ -27,7 +27,8 @@ def load_job(records: DataFrame) -> StreamJob:
     """Merge a stream of order records into a warehouse: dimensions, then orders, batch by batch.
 
     A record overwrites a stored row only if it would also have won within one batch, so the result
-    does not depend on the order of arrival.
+    does not depend on the order of arrival. A batch load does not note the winning dates, so the
+    dimension rows that it leaves yield to any dated record.
     """
     dimensions = [_with_winning_date(dimension) for dimension in DIMENSIONS]
 
@@ -51,9 +52,10 @@ def report_job(orders: DataFrame, dimensions: Star) -> StreamJob:
         draft.append(RECEIVED_ORDERS, batch)
         months = RECEIVED_ORDERS.partitions_of(batch)
         keys = batch.select("customer_id", report_period().alias("report_period")).distinct()
-        touched = restrict_to_keys(dimensions.around(draft.read(RECEIVED_ORDERS, months)), keys)
+        received = dimensions.with_orders(draft.read(RECEIVED_ORDERS, months))
+        touched = restrict_to_keys(received, keys)
         latest = top_per_group(touched.orders, [ORDERS.id_column], [F.desc("load_dttm")])
-        merge_report_rows(draft, MONTHLY, MONTHLY.compute(touched.with_orders(latest)), months)
+        merge_report_rows(draft, MONTHLY, MONTHLY.compute(touched.narrowed_to(latest)), months)
 
     return StreamJob("report", orders, refresh)
 

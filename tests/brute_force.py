@@ -9,7 +9,8 @@ def edit_distance(one: str, other: str) -> int:
     for row, letter in enumerate(one, start=1):
         above, costs = costs, [row]
         for column, rival in enumerate(other):
-            costs.append(min(above[column] + (letter != rival), above[column + 1] + 1, costs[-1] + 1))
+            replaced = above[column] + (letter != rival)
+            costs.append(min(replaced, above[column + 1] + 1, costs[-1] + 1))
     return costs[-1]
 
 

@@ -22,7 +22,8 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
         path = folder / f"{table.name}.parquet"
         if table.name in rows or not path.exists():
             path.mkdir(parents=True, exist_ok=True)
-            data = pa.Table.from_pylist(list(rows.get(table.name, ())), to_arrow_schema(table.schema))
+            schema = to_arrow_schema(table.schema)
+            data = pa.Table.from_pylist(list(rows.get(table.name, ())), schema)
             pq.write_table(data, path / f"{uuid4().hex}.parquet")
     return str(folder)
 
@@ -78,7 +79,7 @@ def order(
 
 
 def record(placed: dict, *parts: dict) -> dict:
-    """A wide source record of an order, with the first of each dimension unless ``parts`` differ."""
+    """An order as a wide record, with the first of each dimension unless ``parts`` differ."""
     merged = placed | craftsman(1) | product(1) | customer(1)
     for part in parts:
         merged |= part

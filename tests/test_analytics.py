@@ -8,6 +8,7 @@ import pytest
 
 from starloom.analytics import craftsmen, customers, duplicates, estimates
 from starloom.quality.sources import check_source_keys, profile_source_columns
+from starloom.sources.systems import SRC2_CATALOGUE
 from tests import brute_force
 from tests.compare import SOURCE_TABLES, Duck, rows_of
 from tests.made_up import customer, order, product, star_tables
@@ -36,9 +37,10 @@ def test_similar_names_are_all_found(spark, tables):
 
 
 def test_similar_names_with_odd_spellings(spark, tmp_path):
-    names = ["Zoé Ray", "Zoé Ray", " ZOÉ RAY ", "\tzoé ray", "Ян", "я", "A", "", " ", None]
+    names = ["Zoé Ray", "Zoe\u0301 Ray", " ZOÉ RAY ", "\tzoé ray", "Ян", "я", "A", "", " ", None]
     rows = [customer(number, name=name) for number, name in enumerate(names)]
-    rows += [customer(20, name="A", birthday=None), customer(21, name="A", birthday=date(1900, 1, 1))]
+    rows.append(customer(20, name="A", birthday=None))
+    rows.append(customer(21, name="A", birthday=date(1900, 1, 1)))
     folder = star_tables(tmp_path, [], d_customer=rows)
     assert rows_of(duplicates.similar_customer_names(spark, folder)) == similar_pairs(Duck(folder))
 
@@ -126,14 +128,15 @@ def test_source_profile(spark, tables):
                 extremes = None, None, max(map(len, values), default=None)
             else:
                 extremes = str(min(values)), str(max(values)), None
-            expected.append((table.name, name, len(cells), cells.count(None), len(values), *extremes))
+            counts = len(cells), cells.count(None), len(values)
+            expected.append((table.name, name, *counts, *extremes))
     assert rows_of(profile_source_columns(spark, tables)) == sorted(expected)
 
 
 def test_source_key_check(spark, tables):
     duck, expected = Duck(tables), []
     for table in SOURCE_TABLES:
-        key = ["product_id", "craftsman_id"] if table.name == "src2_catalogue" else table.columns[:1]
+        key = ["product_id", "craftsman_id"] if table is SRC2_CATALOGUE else table.columns[:1]
         rows = rows_of(duck.query(f"FROM {table.name}"), *key, *table.columns)
         keyed = [row for row in rows if None not in row[: len(key)]]
         shared = [

@@ -25,7 +25,7 @@ AWKWARD_TEXTS = [
     *('"', '""', '"quoted"', 'a "b", c', '",', ',"', ",", "'"),
     *("\\", 'back\\"slash', "ends with \\", "\\n"),
     *("\n", "two\nlines", "\n\nblank\n\n", "\r", "dos\r\nline", "old\rmac", '"\n"'),
-    *("Зоя 😀", "é", "﻿mark", " ", "\u0085", "nul\0byte", "\0", "long, " * 5000),
+    *("Зоя 😀", "e\u0301", "\ufeffmark", "\u2028", "\u0085", "nul\0byte", "\0", "long, " * 5000),
 ]
 
 
@@ -49,7 +49,7 @@ def test_every_value_survives_writing_and_ingesting(spark, tmp_path, store):
 
 
 def test_unreadable_rows_are_quarantined_once_with_their_text(tmp_path, store):
-    # Deliberately corrupted rows: a word for an id, an impossible date, and a row that is cut short.
+    # Deliberately corrupted rows: a word for an id, an impossible date, and a row cut short.
     damaged = ["one" + "," * 18, '2,2022-02-30,,"two\nlines"' + "," * 15, "3,2022-01-03"]
     file = tmp_path / "orders.csv"
     file.write_text("\n".join([HEADER, *damaged, "4" + "," * 18]) + "\n")

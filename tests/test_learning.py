@@ -106,7 +106,8 @@ def test_segments_are_tight(spark, folder):
 def test_most_product_types_are_recovered(spark, folder, duck):
     duck.register("result", infer_product_type(spark, folder))
     assert duck.value("SELECT avg((product_type = predicted_type)::INT) FROM result") >= 0.6
-    assert duck.value("SELECT count(predicted_type) FROM result") == len(duck.query("FROM d_product"))
+    predictions = duck.value("SELECT count(predicted_type) FROM result")
+    assert predictions == len(duck.query("FROM d_product"))
 
 
 def test_forecast_beats_the_mean(spark, data_dir):
@@ -161,7 +162,7 @@ def test_record_links_recover_people_who_signed_up_again(spark, tmp_path):
     people = [made_up_person(n, f"{word()}é {word()}") for n in range(400)]
     slips = [
         lambda name: {"customer_name": f" {name.upper()} "},
-        lambda name: {"customer_name": name.replace("é", "é")},
+        lambda name: {"customer_name": name.replace("é", "e\u0301")},
         lambda name: {"customer_name": name[1:], "customer_address": None},
         lambda name: {"customer_name": f"{name.split()[0]} {word()}"},
         lambda name: {"customer_email": f"{word()}@post.example"},

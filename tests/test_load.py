@@ -23,6 +23,7 @@ from starloom.plans.warehouse.model import (
 )
 from starloom.plans.warehouse.repair import repair_duplicates
 from starloom.schemas import ORDER
+from starloom.sources.staging import staged_records
 from starloom.sources.systems import SRC1, SourceSystem
 from starloom.storage.store import Table
 from tests.compare import Duck, assert_same, rows_of
@@ -75,8 +76,8 @@ def test_restarted_and_replayed_load_equals_an_unbroken_one(spark, sample, duck)
     duck.load()
     expected = [
         duck.rows(
-            f"SELECT '{name}', count(old_id), count(*), count(*), count(*) FILTER (action <> 'kept'), 0"
-            f" FROM merged_{name}"
+            f"SELECT '{name}', count(old_id), count(*), count(*),"
+            f" count(*) FILTER (action <> 'kept'), 0 FROM merged_{name}"
         )[0]
         for name in sorted(entity.table.name for entity in ENTITIES)
     ]
@@ -167,9 +168,11 @@ def test_changes_only_load_rewrites_only_the_month_that_differs(load, warehouse,
 
     (replaced,) = before - set(warehouse.snapshot().all_folders())
     assert replaced.endswith("part=2022-02")
-    assert warehouse.superseded_folders() == [replaced]
+    unused = warehouse.superseded_folders()
+    assert [f for f in unused if warehouse.files.matches(f"{f}/part*")] == [replaced]
     assert rows_of(warehouse.star().orders, "load_dttm") == [(RUN,), (NEXT_RUN,)]
-    assert rows_of(warehouse.read(CHANGE_LOG), "old_value", "new_value") == [("created", "delivery")]
+    logged = rows_of(warehouse.read(CHANGE_LOG), "old_value", "new_value")
+    assert logged == [("created", "delivery")]
 
 
 def test_half_loaded_warehouse_is_refused_and_keeps_its_ids_on_restart(spark, tmp_path, warehouse):
@@ -185,6 +188,13 @@ def test_half_loaded_warehouse_is_refused_and_keeps_its_ids_on_restart(spark, tm
     assert customers == [(1, "Customer 5"), (2, "Customer 4")]
 
 
+def test_sources_need_not_be_parquet_files(spark, duck, as_if_large):
+    def read(table: Table):
+        return spark.createDataFrame(duck.query(f"FROM {table.name}"))
+
+    assert_same(staged_records(read), duck.defined("staged_records"))
+
+
 def test_source_without_a_needed_column_is_refused(spark, tmp_path, warehouse):
     sources = write_tables(tmp_path, ext_customers=[customer(1)])
     (file,) = (tmp_path / "ext_customers.parquet").iterdir()

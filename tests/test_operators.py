@@ -129,4 +129,5 @@ def test_pagerank_with_a_hub_on_each_side(spark, as_if_large, iterations):
     ties = {(1, n): n for n in range(1, 20)} | {(n, 1): 2 for n in range(2, 12)} | {(30, 30): 1}
     edges = spark.createDataFrame([(*k, w) for k, w in ties.items()], "a long, b long, weight long")
     scores = bipartite_pagerank(edges, "a", "b", "weight", iterations)
-    assert dict(rows_of(scores, "a", "score")) == pytest.approx(brute_force.pagerank(ties, iterations))
+    expected = brute_force.pagerank(ties, iterations)
+    assert dict(rows_of(scores, "a", "score")) == pytest.approx(expected)

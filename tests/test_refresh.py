@@ -70,8 +70,16 @@ def test_incremental_refresh_equals_a_full_build(spark, tables):
     changed = set(rows_of(duck.defined("changed_report_keys"), *KEY))
     stored = set(rows_of(duck.forget_after(LAST_REFRESH).defined("complete_report_rows"), *KEY))
     for action, *key in rows_of(result, "action", *KEY):
-        key = tuple(key)
-        assert action == ("inserted" if key not in stored else "updated" if key in changed else "kept")
+        if_stored = "updated" if tuple(key) in changed else "kept"
+        assert action == (if_stored if tuple(key) in stored else "inserted")
+
+
+def test_changed_ids_narrow_the_scan_when_only_they_fit_a_broadcast(spark, data_dir, configure):
+    folder = str(data_dir / "sf0.01")
+    configure("spark.sql.autoBroadcastJoinThreshold", "4k")
+    changed = steps.changed_since(spark, folder)
+    assert not [file for file in changed.inputFiles() if "f_order" in file]
+    assert_same(changed, Duck(folder).defined("changed_since"))
 
 
 def test_restarted_refresh_equals_a_full_build(spark, sample, duck):
@@ -196,7 +204,8 @@ def test_four_nights_of_a_small_marketplace(spark, tmp_path_factory, mart):
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
     ada, bo = craftsman(1), craftsman(2)
     cy, di, ed = customer(1), customer(2), customer(3)
-    mug, scarf, vase = product(1, "100.00"), product(2, "25.00", type="textile"), product(3, "40.00")
+    mug, vase = product(1, "100.00"), product(3, "40.00")
+    scarf = product(2, "25.00", type="textile")
     orders = {
         1: (order(1, "2022-01-03", "2022-01-05", "done"), cy, ada, mug),
         2: (order(2, "2022-01-10", "2022-01-15", "done"), cy, ada, vase),

@@ -68,7 +68,8 @@ def test_second_of_two_concurrent_writers_is_refused(store):
 @pytest.mark.parametrize("size_limits", [("-1", "-1"), ("-1", "10MB"), ("10MB", "-1")])
 def test_replacing_partitions_keeps_all_other_rows(store, items, tmp_path, configure, size_limits):
     given = str(tmp_path / "given")
-    items((1, "a/b", "old"), (2, "c", "old"), (3, None, "old"), (4, "d", "old")).write.parquet(given)
+    rows = items((1, "a/b", "old"), (2, "c", "old"), (3, None, "old"), (4, "d", "old"))
+    rows.write.parquet(given)
     with store.begin() as draft:
         draft.adopt(ITEMS, given)
         configure("spark.sql.autoBroadcastJoinThreshold", size_limits[0])

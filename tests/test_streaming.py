@@ -9,7 +9,7 @@ from starloom.plans.warehouse.model import ENTITIES, ORDERS, PRODUCTS, REJECTED_
 from starloom.plans.warehouse.queries import WAREHOUSE_IDS
 from starloom.plans.warehouse.star import Star, orders_with_attributes
 from starloom.sources.systems import SRC1_ORDERS, SRC2, SRC3_ORDERS, SYSTEMS
-from starloom.sources.tables import read_table
+from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.store import Draft, Snapshot
 from starloom.streaming import monitors, staging
 from starloom.streaming.batches import read_stream
@@ -58,9 +58,9 @@ def deliver(spark, tmp_path, duck, monkeypatch, as_if_large):
     return run
 
 
-def test_staging_emits_each_record_once(deliver, duck, rough):
+def test_staging_emits_each_record_once(spark, deliver, duck, rough):
     def job(*streams):
-        return staging.staging_job(dict(zip(SYSTEMS, streams)), rough)
+        return staging.staging_job(dict(zip(SYSTEMS, streams)), folder_reader(spark, rough))
 
     _, stored = deliver(job, *[system.orders for system in SYSTEMS])
     assert_same(stored.read(staging.STAGED_RECORDS), duck.defined("staged_records"))
@@ -93,7 +93,7 @@ def test_streamed_load_equals_one_batch_load_and_keeps_ids(deliver, duck):
     for table in SOURCE_TABLES[1:] + STAR_TABLES:
         duck.run(f"DELETE FROM {table.name}")
     assert_same(
-        orders_with_attributes(Star.of(last.read)),
+        orders_with_attributes(Star(last.read)),
         duck.defined("load_warehouse"),
         ignore=[*WAREHOUSE_IDS, "old_order_id", "load_dttm"],
     )
