@@ -23,6 +23,7 @@ MONTHLY_ACTIVITY = Table(
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
+_SKETCHES_PER_MERGE = 1000
 
 
 def monthly_activity(orders: DataFrame) -> DataFrame:
@@ -74,14 +75,22 @@ def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01) -> Da
     """The customers, craftsmen and products that hold an outsized part of all orders.
 
     Every id with ``share`` of the orders is listed, and none with less than half of that. The
-    summaries are sized so that counts are off by a few hundredths of ``share`` at most.
+    summaries are sized so that counts are off by a tenth of ``share`` at most. They are merged in
+    two steps, so that no task receives those of all the others.
     """
     ids = [dimension.id_column for dimension in DIMENSIONS]
-    listed, tracked = F.lit(int(2 / share)), F.lit(int(100 / share))
-    summaries = [F.call_function("approx_top_k", name, listed, tracked).alias(name) for name in ids]
+    listed, tracked = int(2 / share), int(30 / share)
+    sketches = [F.expr(f"approx_top_k_accumulate({name}, {tracked}) AS {name}") for name in ids]
+    heaviest = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine({name}), {listed}) AS {name}")
+        for name in ids
+    ]
     return (
         Star.from_folder(spark, folder)
-        .orders.agg(F.count("*").alias("total_orders"), *summaries)
+        .orders.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .agg(F.count("*").alias("orders"), *sketches)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("orders").alias("total_orders"), *heaviest)
         .unpivot("total_orders", ids, "column_name", "heaviest")
         .select(
             "column_name", F.inline("heaviest").alias("key_value", "approx_orders"), "total_orders"

@@ -7,11 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Bounds the summary that finds hot keys. A key with a smaller share is handled like any other.
+# A key with a smaller share than one in so many is left to Spark's adaptive skew handling.
 _MOST_HOT_KEYS = 10_000
-_COUNTERS_PER_HOT_KEY = 16
 _SALTS_PER_TASK = 8
 
+# In a table above this size, hot keys are recognized by a small share of their rows.
+_SAMPLE_ABOVE_BYTES = 8 * 2**20
+_SAMPLE_SHARE = 0.01
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -45,26 +48,37 @@ class HotKeys:
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(rows) <= limit
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
     """For each key, the values that would fill more than half a shuffle partition.
 
-    All keys share one pass over their columns, with a summary of fixed size and no shuffle of
-    rows. A small table is not read at all.
+    All keys share one pass over their columns. A small table is not read at all.
     """
     if not keys or is_small(rows):
         return [HotKeys(tuple(key)) for key in keys]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    most = min(2 * tasks, _MOST_HOT_KEYS)
-    sizes = F.lit(most), F.lit(most * _COUNTERS_PER_HOT_KEY)
-    summaries = [F.call_function("approx_top_k", F.xxhash64(*key), *sizes) for key in keys]
-    total, *heaviest = rows.agg(F.count("*"), *summaries).first()
+    if _estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES:
+        rows = rows.sample(_SAMPLE_SHARE, seed=0)
+
+    hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("key", "hash")
+    counts = rows.select(hashes).groupBy("key", "hash").count()
+    row_count = counts.agg(F.sum("count") / len(keys)).scalar()
+    heavy = (
+        counts.withColumn("share", F.col("count") / row_count)
+        .where(F.col("share") > 1 / min(2 * tasks, _MOST_HOT_KEYS))
+        .collect()
+    )
 
     found = []
-    for key, counts in zip(keys, heaviest):
-        shares = {value: count / total for value, count in counts if count * most > total}
+    for position, key in enumerate(keys):
+        shares = {row.hash: row.share for row in heavy if row.key == position}
         salts = math.ceil(max(shares.values(), default=0) * tasks * _SALTS_PER_TASK)
-        found.append(HotKeys(tuple(key), tuple(shares), max(salts, 1)))
+        found.append(HotKeys(tuple(key), tuple(sorted(shares)), max(salts, 1)))
     return found
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The size that ``explain("cost")`` shows, for which PySpark has no public accessor."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -15,6 +15,11 @@ from starloom.storage.store import Draft
 FIRST_MARK = date(1900, 1, 1)
 
 
+def create_load_log(draft: Draft) -> None:
+    """Drop the log and create it empty."""
+    draft.recreate(LOAD_LOG)
+
+
 def read_watermark(log: DataFrame) -> DataFrame:
     """One row with the greatest logged date, ``mark_date``. The mark is that day's midnight UTC."""
     return log.agg(default_if_null(F.max("load_dttm"), FIRST_MARK).alias("mark_date"))

@@ -18,7 +18,13 @@ from starloom.operators.constraints import enforce_constraints, incomplete_rows
 from starloom.operators.joins import join_null_safe
 from starloom.operators.numbering import assign_identity, highest_id
 from starloom.plans.mart.delta import changed_since, restrict_to_keys
-from starloom.plans.mart.log import FIRST_MARK, log_load, next_watermark, read_watermark
+from starloom.plans.mart.log import (
+    FIRST_MARK,
+    create_load_log,
+    log_load,
+    next_watermark,
+    read_watermark,
+)
 from starloom.plans.mart.model import (
     GRAINS,
     LOAD_LOG,
@@ -103,13 +109,11 @@ class ReportMart:
     def reset(self, grain: Grain = MONTHLY) -> "ReportMart":
         """Drop the mart and its log and create both empty, so that the next refresh builds all."""
         mart, log = self._drafts()
-        log.recreate(LOAD_LOG)
+        create_load_log(log)
         if log is not mart:
             # The log goes first: an old mark beside an empty mart would skip all earlier orders.
             log.publish()
-        mart.recreate(grain.table)
-        mart.recreate(REJECTED_ROWS)
-        mart.notes["grain"] = grain.name
+        create_report_table(mart, grain)
         mart.publish()
         return self
 
@@ -148,6 +152,13 @@ def refresh_report(
     return ReportMart(spark, mart_location, log_location).refresh(star, run_ts or datetime.now(UTC))
 
 
+def create_report_table(draft: Draft, grain: Grain) -> None:
+    """Drop the mart and its quarantine, and create them empty for rows of the given grain."""
+    draft.recreate(grain.table)
+    draft.recreate(grain.quarantine)
+    draft.notes["grain"] = grain.name
+
+
 def merge_report_rows(
     draft: Draft, grain: Grain, computed: DataFrame, partitions: Collection[str] | None = None
 ) -> DataFrame:

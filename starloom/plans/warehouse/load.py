@@ -207,9 +207,9 @@ def apply_changes(draft: Draft, entity: Entity, changes: DataFrame) -> MergeCoun
     counts = MergeCounts(sum(p.inserted for p in partitions), sum(p.changed for p in partitions))
     if partitions:
         labels = [partition.label for partition in partitions]
-        merged = replace_rows(draft.read(table, labels), changes, entity.id_column)
+        stored, due = draft.read(table, labels), changes.where(table.partition_label().isin(labels))
         draft.reserve_ids(table, counts.inserted)
-        draft.replace(table, merged.where(table.partition_label().isin(labels)), labels)
+        draft.replace(table, replace_rows(stored, due, entity.id_column), labels)
     return counts
 
 

@@ -2,7 +2,9 @@
 
 import math
 from collections.abc import Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -78,6 +80,13 @@ def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return sorted(zip(*values), key=lambda row: [(value is None, value) for value in row])
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def assert_same(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Sequence[str] = ()
 ) -> None:

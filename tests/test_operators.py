@@ -20,7 +20,7 @@ from starloom.operators.ranking import top_per_group
 from starloom.operators.similarity import similar_texts
 from starloom.storage.scratch import materialize
 from tests import brute_force
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, plan_of, rows_of
 
 THEN, NOW = datetime(2022, 1, 1, tzinfo=UTC), datetime(2022, 2, 1, tzinfo=UTC)
 
@@ -45,9 +45,9 @@ def test_salted_join_spreads_even_exact_copies(spark, skewed, as_if_large):
     assert max(rows_per_task.values()) < 6000 / 4
 
 
-def test_top_rows_are_picked_before_the_shuffle(skewed, capsys):
-    top_per_group(skewed.withColumn("value", -F.col("key")), ["key"], ["value"]).explain()
-    below_shuffle = capsys.readouterr().out.partition("Exchange")[2]
+def test_top_rows_are_picked_before_the_shuffle(skewed):
+    best = top_per_group(skewed.withColumn("value", -F.col("key")), ["key"], ["value"])
+    below_shuffle = plan_of(best).partition("Exchange")[2]
     assert "WindowGroupLimit" in below_shuffle
 
 

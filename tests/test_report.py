@@ -14,7 +14,7 @@ from starloom.functions.dates import customer_age
 from starloom.plans.report import queries
 from starloom.plans.report.export import EXPORTED_REPORT, export_report
 from starloom.storage.store import Store
-from tests.compare import assert_same, rows_of
+from tests.compare import assert_same, plan_of, rows_of
 from tests.made_up import craftsman, order, product, star_tables
 
 
@@ -77,9 +77,8 @@ def test_age_counts_completed_years(spark, born, today, age):
     assert spark.range(1).select(customer_age(F.lit(born), today)).first()[0] == age
 
 
-def test_report_reads_no_text_that_it_does_not_show(spark, sample, capsys):
-    queries.customer_report(spark, sample).explain("formatted")
-    plan = capsys.readouterr().out
+def test_report_reads_no_text_that_it_does_not_show(spark, sample):
+    plan = plan_of(queries.customer_report(spark, sample), "formatted")
     assert "product_description" not in plan and "craftsman_address" not in plan
     assert plan.count("hashpartitioning") == 1
 
