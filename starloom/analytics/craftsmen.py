@@ -46,7 +46,7 @@ CRAFTSMAN_REPORT = StructType(
 
 def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, fee, buyers, median completion time and top category per craftsman and month."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     totals = [
         F.count("*").alias("count_order"),
         total_spend().alias("gross_money"),
@@ -66,7 +66,7 @@ def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_craftsmen_by_category(spark: SparkSession, folder: str, places: int = 10) -> DataFrame:
     """The best-selling craftsmen of each month and category; the lowest id wins a tie."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     market = "report_period", "product_type"
     totals = (
         _sales(star)
@@ -83,7 +83,7 @@ def top_craftsmen_by_category(spark: SparkSession, folder: str, places: int = 10
 
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Each craftsman's unfinished orders at the end of every day on which one opens or closes."""
-    orders = Star.from_folder(spark, folder).orders.dropna(subset="order_created_date")
+    orders = Star.open(spark, folder).orders.dropna(subset="order_created_date")
     days = (
         orders.where(F.isnull("order_completion_date") | (completion_days() >= 0))
         .unpivot("craftsman_id", ["order_created_date", "order_completion_date"], "event", "day")
@@ -101,7 +101,7 @@ def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
 
 def overdue_orders(spark: SparkSession, folder: str, today: date = LAST_LOAD_DAY) -> DataFrame:
     """Open orders that have waited longer than their craftsman's median completion time."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     median = median_completion_days(completion_days()).cast(MEDIAN_DAYS).alias("median_days")
     medians = Lookup(star.orders.groupBy("craftsman_id").agg(median), ["craftsman_id"])
     waiting = star.orders.where(
@@ -118,7 +118,7 @@ def overdue_orders(spark: SparkSession, folder: str, today: date = LAST_LOAD_DAY
 
 def craftsman_network_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Each craftsman's PageRank in the network of who buys from whom, weighted by orders."""
-    ties = Star.from_folder(spark, folder).orders.groupBy("craftsman_id", "customer_id").count()
+    ties = Star.open(spark, folder).orders.groupBy("craftsman_id", "customer_id").count()
     ranks = bipartite_pagerank(ties, "craftsman_id", "customer_id", "count")
     return ranks.withColumnRenamed("neighbours", "count_customers")
 

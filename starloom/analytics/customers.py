@@ -23,7 +23,7 @@ from starloom.storage.scratch import materialize
 def customer_spend_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's monthly spend beside the month before, the last three and all so far."""
     months = by_customer(
-        Star.from_folder(spark, folder),
+        Star.open(spark, folder),
         REPORT_KEY,
         sum_or_zero("product_price").alias("customer_money"),
         month_number(F.max("order_created_date")).alias("month"),
@@ -47,7 +47,7 @@ def customer_spend_trend(spark: SparkSession, folder: str) -> DataFrame:
 def customer_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """All customers by lifetime spend, with the share of income that the first so many bring."""
     spend = by_customer(
-        Star.from_folder(spark, folder),
+        Star.open(spark, folder),
         CUSTOMER_KEY,
         sum_or_zero("product_price").alias("customer_money"),
     )
@@ -68,7 +68,7 @@ def customer_spend_ranking(spark: SparkSession, folder: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """For each month's new customers, how many order again one, two or more months later."""
     active_months = (
-        Star.from_folder(spark, folder)
+        Star.open(spark, folder)
         .orders.dropna(subset="order_created_date")
         .groupBy("customer_id", F.trunc("order_created_date", "month").alias("month"))
         .count()
@@ -93,7 +93,7 @@ def frequent_category_sets(
     spark: SparkSession, folder: str, min_support: Fraction = Fraction(1, 100)
 ) -> DataFrame:
     """The sets of categories that at least ``min_support`` of all customer-months contain."""
-    orders = star_join(Star.from_folder(spark, folder), "product_type", dimensions=[PRODUCTS])
+    orders = star_join(Star.open(spark, folder), "product_type", dimensions=[PRODUCTS])
     baskets = materialize(
         orders.dropna(subset=["order_created_date", "product_type"])
         .groupBy(*REPORT_KEY)

@@ -19,7 +19,7 @@ def similar_customer_names(spark: SparkSession, folder: str) -> DataFrame:
     The search runs over distinct spellings. Customers are only paired up for its matches.
     """
     customers = (
-        Star.from_folder(spark, folder)[CUSTOMERS]
+        Star.open(spark, folder)[CUSTOMERS]
         .select(
             "customer_id",
             F.col("customer_birthday").alias("block"),
@@ -51,7 +51,7 @@ def customer_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
     Each customer gets the lowest id that it can reach, with that cluster's size and order count.
     """
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     components = connected_components(_identity_links(star[CUSTOMERS]))
     members = materialize(
         star[CUSTOMERS]

@@ -56,13 +56,13 @@ def activity_by_period(months: DataFrame) -> DataFrame:
 def approx_active_customers(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct buyers and sellers per month, year and overall, from stored monthly sketches."""
     with Store(spark, work_folder(spark)).begin() as draft:
-        draft.replace(MONTHLY_ACTIVITY, monthly_activity(Star.from_folder(spark, folder).orders))
+        draft.replace(MONTHLY_ACTIVITY, monthly_activity(Star.open(spark, folder).orders))
     return activity_by_period(draft.read(MONTHLY_ACTIVITY))
 
 
 def approx_price_quantiles(spark: SparkSession, folder: str, accuracy: int = 1000) -> DataFrame:
     """Median and tail order price per month, each off by at most ``1 / accuracy`` in rank."""
-    orders = star_join(Star.from_folder(spark, folder), "product_price", dimensions=[PRODUCTS])
+    orders = star_join(Star.open(spark, folder), "product_price", dimensions=[PRODUCTS])
     quantiles = F.percentile_approx("product_price", list(QUANTILES.values()), accuracy)
     return (
         orders.dropna(subset="product_price")
@@ -86,7 +86,7 @@ def approx_hot_keys(spark: SparkSession, folder: str, share: float = 0.01) -> Da
         for name in ids
     ]
     return (
-        Star.from_folder(spark, folder)
+        Star.open(spark, folder)
         .orders.groupBy(F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
         .agg(F.count("*").alias("orders"), *sketches)
         .groupBy(F.lit("all"))

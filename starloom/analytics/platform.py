@@ -17,7 +17,7 @@ _LEVELS = ["period_type", "period", "type", "total"]
 
 def platform_revenue_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, buyers, spend and fee by month and category, with subtotals and a grand total."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     key = "report_period", "product_type"
     measures = F.count("*").alias("orders"), total_spend().alias("money")
     # The join leaves each customer's rows in one task, so the cube's copies collapse right there.
@@ -47,7 +47,7 @@ def completion_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
     Tasks exchange one counter per distinct number of days, not the orders.
     """
-    orders = star_join(Star.from_folder(spark, folder), "product_type", dimensions=[PRODUCTS])
+    orders = star_join(Star.open(spark, folder), "product_type", dimensions=[PRODUCTS])
     percentiles = F.percentile("diff_order_date", list(QUANTILES.values()))
     return (
         orders.dropna(subset="diff_order_date")
@@ -58,7 +58,7 @@ def completion_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's prices in the order of their first sale. Every price is a row of its own."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     sales = (
         star.orders.dropna(subset="order_created_date")
         .groupBy("product_id")

@@ -14,6 +14,10 @@ moves AS (
     QUALIFY customer_address IS DISTINCT FROM
         lag(customer_address) OVER (PARTITION BY customer_name, customer_email ORDER BY valid_from)
 )
-SELECT *, (row_number() OVER history)::INT AS version, lead(valid_from) OVER history AS valid_to
+SELECT
+    customer_name, customer_email,
+    (row_number() OVER history)::INT AS version,
+    customer_address, valid_from,
+    lead(valid_from) OVER history AS valid_to
 FROM moves
 WINDOW history AS (PARTITION BY customer_name, customer_email ORDER BY valid_from)

@@ -1,7 +1,8 @@
 SELECT
-    * EXCLUDE (product_description),
+    product_id, product_name, product_price,
     (row_number() OVER history)::INT AS version,
-    lag(product_price) OVER history AS previous_price
+    lag(product_price) OVER history AS previous_price,
+    first_ordered, last_ordered, count_order
 FROM (
     SELECT
         min(product_id) AS product_id,

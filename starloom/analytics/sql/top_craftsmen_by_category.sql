@@ -1,8 +1,9 @@
 SELECT
-    *,
+    report_period, product_type,
     row_number() OVER (
         PARTITION BY report_period, product_type ORDER BY gross_money DESC, craftsman_id
-    )::INT AS place
+    )::INT AS place,
+    craftsman_id, craftsman_name, gross_money, count_order
 FROM (
     SELECT
         report_period, product_type, craftsman_id, craftsman_name,

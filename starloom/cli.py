@@ -17,20 +17,21 @@ from starloom.plans.mart.refresh import ReportMart, refresh_report
 from starloom.plans.nightly import run_nightly
 from starloom.plans.report.customers import customer_report
 from starloom.plans.report.export import export_report
-from starloom.plans.warehouse.load import Warehouse, load_warehouse
+from starloom.plans.warehouse.load import Load, load_warehouse
 from starloom.plans.warehouse.repair import repair_duplicates
+from starloom.plans.warehouse.store import Warehouse
 from starloom.session import build_session
 from starloom.sources.csv_extracts import INGESTED_ORDERS, UNREADABLE_ROWS, ingest_extract
-from starloom.sources.systems import SRC1_ORDERS, SYSTEMS
+from starloom.sources.systems import SYSTEMS
 from starloom.storage.store import Store
-from starloom.streaming.batches import read_stream
-from starloom.streaming.warehouse import load_job
+from starloom.streaming.jobs import JOBS
 
 _SYSTEMS = {system.name: system for system in SYSTEMS}
+_STREAM_JOBS = {job.__name__.replace("_", "-"): job for job in JOBS}
 
 _OPTIONS = {
     "--sources": {"required": True, "help": "folder with the source systems' tables"},
-    "--tables": {"required": True, "help": "folder with one <name>.parquet per table"},
+    "--tables": {"required": True, "help": "folder of <name>.parquet tables, or a warehouse"},
     "--files": {"required": True, "help": "folder or glob of CSV files"},
     "--warehouse": {"required": True, "help": "location of the warehouse"},
     "--mart": {"required": True, "help": "location of the report mart"},
@@ -42,6 +43,7 @@ _OPTIONS = {
     "--grain": {"choices": GRAINS, "default": MONTHLY.name},
     "--interval": {"help": "time between batches, like '5 minutes'; default: stop when caught up"},
     "--output": {"help": "new folder for the result as Parquet; default: show its first rows"},
+    "job": {"choices": _STREAM_JOBS},
     "name": {"help": "a function of the library, like analytics.craftsmen.craftsman_report"},
 }
 _LOAD_OPTIONS = ("--sources", "--warehouse", "--run-ts", "--systems", "--changes-only")
@@ -75,10 +77,10 @@ def nightly(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"load": loaded, "refresh": summary}
 
 
-def stream_load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge the wide source's files into the warehouse as they arrive."""
-    job = load_job(read_stream(spark, args.sources, SRC1_ORDERS))
-    job.start(Warehouse(spark, args.warehouse), args.interval).awaitTermination()
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on files as they arrive, resuming where it last stopped."""
+    job = _STREAM_JOBS[args.job](spark, args.tables)
+    job.start(Store(spark, args.location), args.interval).awaitTermination()
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -99,13 +101,19 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {table.name: store.read(table).count() for table in (INGESTED_ORDERS, UNREADABLE_ROWS)}
 
 
+def load_ingested(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Merge the extract that was last ingested into the warehouse."""
+    records = Store(spark, args.location).read(INGESTED_ORDERS)
+    return Load(records, args.run_ts or datetime.now(UTC)).run(Warehouse(spark, args.warehouse))
+
+
 def superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
     """List the folders of a location that its newest version no longer uses."""
     return {"folders": Store(spark, args.location).superseded_folders()}
 
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a report, check or model on a folder of tables."""
+    """Run a report, check or model on a folder of tables or on a warehouse."""
     result = pkgutil.resolve_name(f"starloom.{args.name}")(spark, args.tables)
     if args.output:
         result.write.parquet(args.output)
@@ -119,10 +127,11 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     reset_mart: ("--mart", "--log", "--grain"),
     refresh: ("--warehouse", "--mart", "--log", "--run-ts"),
     nightly: (*_LOAD_OPTIONS, "--mart", "--log"),
-    stream_load: ("--sources", "--warehouse", "--interval"),
+    stream: ("job", "--tables", "--location", "--interval"),
     repair: ("--warehouse",),
     export: ("--warehouse", "--location"),
     ingest: ("--files", "--location"),
+    load_ingested: ("--location", "--warehouse", "--run-ts"),
     superseded: ("--location",),
     query: ("name", "--tables", "--output"),
 }

@@ -28,7 +28,7 @@ def predict_completion_days(
     and craftsman. That aims at the typical order, not at a mean that stalled orders pull up. A
     value never seen in training has no effect.
     """
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     orders = star_join(star, "product_type", dimensions=[PRODUCTS]).select(
         "order_id",
         F.col("diff_order_date").alias("actual_days"),

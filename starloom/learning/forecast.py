@@ -32,7 +32,7 @@ def forecast_daily_orders(
     first, last = span
     day = F.col("order_date")
     counts = materialize(
-        Star.from_folder(spark, folder)
+        Star.open(spark, folder)
         .orders.groupBy(F.col("order_created_date").alias("order_date"))
         .agg(F.count("*").alias("actual_orders"))
     )

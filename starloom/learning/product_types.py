@@ -23,7 +23,7 @@ def infer_product_type(spark: SparkSession, folder: str, folds: int = 4) -> Data
     Products are dealt into folds by name and description, and each fold is predicted by a model of
     the others. So a prediction never rests on the product's own type, even at another price.
     """
-    products = Star.from_folder(spark, folder)[PRODUCTS].select(
+    products = Star.open(spark, folder)[PRODUCTS].select(
         "product_id",
         "product_type",
         F.pmod(F.xxhash64(_text()), F.lit(folds)).alias("fold"),

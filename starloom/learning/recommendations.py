@@ -25,7 +25,7 @@ def recommend_craftsmen(
     spark: SparkSession, folder: str, cutoff: date = TRAINING_CUTOFF, suggestions: int = 5
 ) -> DataFrame:
     """The best untried craftsmen for each customer, learned from the orders before ``cutoff``."""
-    orders = Star.from_folder(spark, folder).orders
+    orders = Star.open(spark, folder).orders
     tried = materialize(
         orders.where(F.col("order_created_date") < F.lit(cutoff))
         .groupBy("customer_id", "craftsman_id")

@@ -25,7 +25,7 @@ def predict_repeat_purchase(
     first, last = span
     length = last - first + timedelta(days=1)
     customers = materialize(
-        Star.from_folder(spark, folder)
+        Star.open(spark, folder)
         .orders.dropna(subset="order_created_date")
         .groupBy("customer_id")
         .agg(

@@ -29,7 +29,7 @@ def segment_customers(
     Count and spend are taken as logarithms, so that a wholesale buyer does not fill a segment
     alone. Segments are numbered from the lowest spend to the highest.
     """
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     customers = materialize(
         by_customer(
             star.with_orders(star.orders.dropna(subset="order_created_date")),

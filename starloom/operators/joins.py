@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import HotKeys, find_hot_keys, is_small
+from starloom.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -41,9 +42,9 @@ def join_lookups(
     found and split, by the ``spread_by`` columns if some are known to tell a key's rows apart.
     """
     shuffled = [tuple(lookup.key) for lookup in lookups if not lookup.is_small]
-    hot = dict(zip(shuffled, find_hot_keys(rows, shuffled)))
-    if any(hot.values()) and not spread_by:
+    if shuffled and not spread_by and not is_small(rows):
         rows, spread_by = _with_position(rows), ["_position"]
+    hot = dict(zip(shuffled, find_hot_keys(rows, shuffled)))
     for lookup in shuffles_first(lookups):
         rows = join_salted(rows, lookup, hot.get(tuple(lookup.key)), spread_by)
     return rows.drop("_position")
@@ -92,8 +93,11 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
 
 
 def _with_position(rows: DataFrame) -> DataFrame:
-    """Add each row's position in its Parquet file, which splits even exact copies, else a hash."""
+    """Add each row's position in its Parquet file, which tells even exact copies apart.
+
+    Rows that do not come from such files are written out first, and so are computed only once.
+    """
     try:
         return rows.withColumn("_position", rows.metadataColumn("_metadata")["row_index"])
     except AnalysisException:
-        return rows.withColumn("_position", F.xxhash64(*rows.columns))
+        return _with_position(materialize(rows))

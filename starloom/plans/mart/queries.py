@@ -18,16 +18,16 @@ from starloom.plans.mart import delta
 from starloom.plans.mart.model import LOAD_LOG, MONTHLY, REJECTED_ROWS, REPORT_TABLE, SNAPSHOT
 from starloom.plans.mart.refresh import ReportMart
 from starloom.plans.nightly import run_nightly
-from starloom.plans.warehouse.load import Warehouse, last_load_time
 from starloom.plans.warehouse.model import CRAFTSMEN, CUSTOMERS, PRODUCTS
 from starloom.plans.warehouse.star import Star
+from starloom.plans.warehouse.store import Warehouse
 from starloom.storage.scratch import work_folder
 from starloom.storage.store import Snapshot
 
 
 def build_report_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Reset the mart and its log, fill them with a full refresh and return the mart."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     mart = ReportMart(spark, work_folder(spark)).reset()
     mart.refresh(star, _seeing_all(star))
     return mart.rows()
@@ -37,7 +37,7 @@ def refresh_report(
     spark: SparkSession, folder: str, last_refresh: datetime = LAST_REFRESH
 ) -> DataFrame:
     """Refresh an existing mart and return it, each row with the ``action`` that it underwent."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     mart = ReportMart(spark, work_folder(spark)).reset(MONTHLY)
     mart.refresh(star, last_refresh)
     before = mart.rows().select("id", F.col("count_order").alias("orders_before"))
@@ -59,7 +59,7 @@ def refresh_report_restart(
 
     Returns the mart, with the final number of ``log_rows``.
     """
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     locations = work_folder(spark), work_folder(spark)
     stopped = ReportMart(spark, *locations).reset()
     stopped.refresh(star, last_refresh)
@@ -75,7 +75,7 @@ def refresh_report_series(
     spark: SparkSession, folder: str, run_times: Sequence[datetime] = MONTHLY_REFRESHES
 ) -> DataFrame:
     """Refresh at each of ``run_times`` and return the load log, with what each run found."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     mart = ReportMart(spark, work_folder(spark)).reset()
     runs = [(run_ts, mart.refresh(star, run_ts)) for run_ts in run_times]
     findings = [
@@ -95,7 +95,7 @@ def refresh_customer_snapshot(
     spark: SparkSession, folder: str, last_refresh: datetime = LAST_REFRESH
 ) -> DataFrame:
     """Refresh a mart of one row per customer and return it, with the period stored before."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     mart = ReportMart(spark, work_folder(spark)).reset(SNAPSHOT)
     mart.refresh(star, last_refresh)
     before = mart.rows().select("id", F.col("report_period").alias("old_report_period"))
@@ -131,7 +131,7 @@ def publish_refresh_atomically(
     One row per moment. The refresh that dies has written all of its files, yet mart, quarantine
     and log read as before it. With the next run all three move on together.
     """
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     mart = ReportMart(spark, work_folder(spark)).reset()
     mart.refresh(star, last_refresh)
     run_ts = _seeing_all(star)
@@ -147,7 +147,7 @@ def publish_refresh_atomically(
 def order_delta(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The orders changed since the mark, flagged if their customer has been reported before."""
     customer = CUSTOMERS.table.columns[1:-1]
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     return delta.order_delta(star, mark, *customer, "product_price", "product_type").select(
         "order_id",
         "customer_id",
@@ -170,12 +170,12 @@ def changed_report_keys(
     spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH
 ) -> DataFrame:
     """The customer-months that the next refresh must recompute, and the tables that caused it."""
-    return delta.changed_report_keys(Star.from_folder(spark, folder), mark)
+    return delta.changed_report_keys(Star.open(spark, folder), mark)
 
 
 def _seeing_all(star: Star) -> datetime:
     """The earliest run time at which a refresh sees every row of the star."""
-    return last_load_time(star) or EXTRACT_TIME
+    return star.last_load_time() or EXTRACT_TIME
 
 
 def _reader_view(moment: str, snapshot: Snapshot) -> DataFrame:

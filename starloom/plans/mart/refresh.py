@@ -33,8 +33,8 @@ from starloom.plans.mart.model import (
     REPORT_TABLE,
     Grain,
 )
-from starloom.plans.warehouse.load import Warehouse
 from starloom.plans.warehouse.star import DIMENSION_STAMPS, Star, stamped_orders
+from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
 from starloom.storage.scratch import materialize, temporary_work
 from starloom.storage.store import NULL_PARTITION, Draft, Snapshot, Store

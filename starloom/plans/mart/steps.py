@@ -24,12 +24,12 @@ from starloom.storage.store import Store
 
 def latest_stamp(spark: SparkSession, folder: str) -> DataFrame:
     """Every order's four load stamps, and the latest of them."""
-    return stamped_orders(Star.from_folder(spark, folder)).select("order_id", *STAMPS, "changed_at")
+    return stamped_orders(Star.open(spark, folder)).select("order_id", *STAMPS, "changed_at")
 
 
 def default_if_null(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """How far each table has moved on: its newest stamp after the mark, or else the mark."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     newest = nulls.default_if_null(F.max("load_dttm"), in_utc(mark)).alias("load_dttm")
     return union_all(
         star[entity]
@@ -41,13 +41,13 @@ def default_if_null(spark: SparkSession, folder: str, mark: datetime = LAST_REFR
 
 def changed_since(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The orders that changed after the mark, with the report row that each belongs to."""
-    changed = delta.changed_since(Star.from_folder(spark, folder), mark)
+    changed = delta.changed_since(Star.open(spark, folder), mark)
     return changed.select("order_id", *REPORT_KEY, "changed_at")
 
 
 def flag_existing(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The changed orders, with ``exist_customer_id`` set if the mart knows their customer."""
-    flagged = delta.order_delta(Star.from_folder(spark, folder), mark)
+    flagged = delta.order_delta(Star.open(spark, folder), mark)
     return flagged.select("order_id", *REPORT_KEY, "exist_customer_id")
 
 
@@ -73,24 +73,24 @@ def affected_keys(spark: SparkSession, folder: str, mark: datetime = LAST_REFRES
 def restrict_to_keys(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The whole order history of the ``affected_keys``."""
     keys = materialize(affected_keys(spark, folder, mark))
-    return delta.restrict_to_keys(Star.from_folder(spark, folder), keys).orders
+    return delta.restrict_to_keys(Star.open(spark, folder), keys).orders
 
 
 def report_inserts(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The report rows of the changed customer-months that the mart does not have yet."""
-    return _recomputed(Star.from_folder(spark, folder), mark, F.col("is_new"))
+    return _recomputed(Star.open(spark, folder), mark, F.col("is_new"))
 
 
 def report_updates(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The report rows of the changed customer-months that the mart has, from all their orders."""
-    return _recomputed(Star.from_folder(spark, folder), mark, ~F.col("is_new"))
+    return _recomputed(Star.open(spark, folder), mark, ~F.col("is_new"))
 
 
 def next_watermark(
     spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH, run_ts: datetime = EXTRACT_TIME
 ) -> DataFrame:
     """The date that a refresh at ``run_ts`` would log."""
-    changed = delta.changed_since(Star.from_folder(spark, folder).as_of(run_ts), mark)
+    changed = delta.changed_since(Star.open(spark, folder).as_of(run_ts), mark)
     return changed.agg(log.next_watermark(run_ts).alias("load_dttm"))
 
 

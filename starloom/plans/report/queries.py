@@ -15,27 +15,27 @@ from starloom.storage.store import Store
 
 def customer_report(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, fee, counts, median completion time and favourites per customer and month."""
-    return customers.customer_report(Star.from_folder(spark, folder))
+    return customers.customer_report(Star.open(spark, folder))
 
 
 def customer_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's latest report row, with their favourites of all time."""
-    return customers.customer_snapshot(Star.from_folder(spark, folder))
+    return customers.customer_snapshot(Star.open(spark, folder))
 
 
 def rank_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's categories, ranked by number of orders."""
-    return customers.rank_categories(Star.from_folder(spark, folder))
+    return customers.rank_categories(Star.open(spark, folder))
 
 
 def rank_craftsmen(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's craftsmen, ranked by number of orders."""
-    return customers.rank_craftsmen(Star.from_folder(spark, folder))
+    return customers.rank_craftsmen(Star.open(spark, folder))
 
 
 def avg_customer_age(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """The number of orders and the customer's age, per customer and month."""
-    return customers.avg_customer_age(Star.from_folder(spark, folder), as_of)
+    return customers.avg_customer_age(Star.open(spark, folder), as_of)
 
 
 def export_report_by_period(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,7 +39,7 @@ def status_flags(spark: SparkSession, folder: str) -> DataFrame:
 def customer_age(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY) -> DataFrame:
     """Each customer's age in completed years."""
     age = dates.customer_age("customer_birthday", as_of).alias("customer_age")
-    return Star.from_folder(spark, folder)[CUSTOMERS].select("customer_id", age)
+    return Star.open(spark, folder)[CUSTOMERS].select("customer_id", age)
 
 
 def monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -93,12 +93,12 @@ def cast_to_schema(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's orders per category."""
-    return customers.category_counts(Star.from_folder(spark, folder))
+    return customers.category_counts(Star.open(spark, folder))
 
 
 def craftsman_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's orders per craftsman."""
-    return customers.craftsman_counts(Star.from_folder(spark, folder))
+    return customers.craftsman_counts(Star.open(spark, folder))
 
 
 def top_per_group(spark: SparkSession, folder: str) -> DataFrame:
@@ -109,18 +109,18 @@ def top_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_favourites(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's monthly spend beside their favourite category and craftsman of all time."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     return customers.attach_favourites(monthly_spend(spark, folder), star)
 
 
 def order_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """The whole report in reading order."""
-    return customers.customer_report(Star.from_folder(spark, folder)).orderBy(period_order())
+    return customers.customer_report(Star.open(spark, folder)).orderBy(period_order())
 
 
 def _per_order(spark: SparkSession, folder: str, *values: Column) -> DataFrame:
-    return Star.from_folder(spark, folder).orders.select("order_id", *values)
+    return Star.open(spark, folder).orders.select("order_id", *values)
 
 
 def _per_month(spark: SparkSession, folder: str, *values: Column) -> DataFrame:
-    return customers.by_customer(Star.from_folder(spark, folder), REPORT_KEY, *values)
+    return customers.by_customer(Star.open(spark, folder), REPORT_KEY, *values)

@@ -6,13 +6,12 @@ therefore finished by running it again, and the ids that it has already given st
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import datetime
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.errors import WarehouseStateError
 from starloom.operators.constraints import incomplete_rows
 from starloom.operators.joins import Lookup, join_lookups, new_rows, union_all
 from starloom.operators.merge import (
@@ -27,51 +26,19 @@ from starloom.operators.merge import (
 from starloom.plans.warehouse.model import (
     CHANGE_LOG,
     DIMENSIONS,
-    ENTITIES,
     ORDERS,
     RECORD_KEY,
     REJECTED_RECORDS,
     Entity,
 )
-from starloom.plans.warehouse.star import Star
+from starloom.plans.warehouse.star import ORDERS_PENDING, Star
+from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
 from starloom.sources.staging import all_records, check_sources
 from starloom.sources.systems import SYSTEMS, SourceSystem
-from starloom.sources.tables import folder_reader, table_path
+from starloom.sources.tables import folder_reader
 from starloom.storage.scratch import materialize, temporary_work
-from starloom.storage.store import Draft, Store
-
-_ORDERS_PENDING = "orders_pending"
-
-
-class Warehouse(Store):
-    """The store that holds the star schema, with the load's quarantine and change log."""
-
-    def adopt(self, folder: str, entities: Sequence[Entity] = ENTITIES) -> "Warehouse":
-        """Start from the plain Parquet tables in ``folder``, which are read but never changed.
-
-        New ids will lie above all that are in use, also by an order whose dimension row is gone.
-        Such an order would otherwise be credited to a newcomer.
-        """
-        with self.begin() as draft:
-            if draft.version:
-                raise WarehouseStateError(f"{self.location} already holds a warehouse")
-            for entity in entities:
-                draft.adopt(entity.table, table_path(folder, entity.table))
-            rows = union_all((draft.read(entity.table) for entity in entities), fill_missing=True)
-            highest = rows.agg(*[F.max(entity.id_column) for entity in entities]).first()
-            for entity, last_id in zip(entities, highest):
-                draft.reserve_ids(entity.table, max(last_id or 0, 0))
-        return self
-
-    def star(self) -> Star:
-        """The star as the last load left it. A half-loaded warehouse is refused."""
-        snapshot = self.snapshot()
-        if not snapshot.version:
-            raise WarehouseStateError(f"{self.location} holds no warehouse")
-        if snapshot.notes.get(_ORDERS_PENDING):
-            raise WarehouseStateError(f"the last load of {self.location} has not finished")
-        return Star(snapshot.read)
+from starloom.storage.store import Draft
 
 
 @dataclass(frozen=True)
@@ -107,12 +74,12 @@ class Load:
         self, draft: Draft, dimensions: Sequence[Entity] = DIMENSIONS
     ) -> dict[str, MergeCounts]:
         """Merge the records into each dimension, and quarantine those with a null in a key."""
-        draft.notes[_ORDERS_PENDING] = True
+        draft.notes[ORDERS_PENDING] = True
         return self._merge(draft, dimensions, partial(self.quarantine, draft))
 
     def merge_orders(self, draft: Draft) -> dict[str, MergeCounts]:
         """Merge the records whose people and product the dimensions know into the orders."""
-        draft.notes[_ORDERS_PENDING] = False
+        draft.notes[ORDERS_PENDING] = False
         return self._merge(draft, [ORDERS])
 
     def quarantine(self, draft: Draft, key: Sequence[str] = RECORD_KEY) -> None:
@@ -233,12 +200,3 @@ def changed_values(entity: Entity, changes: DataFrame) -> DataFrame:
         )
         .where(~F.equal_null("old_value", "new_value"))
     )
-
-
-def last_load_time(star: Star) -> datetime | None:
-    """The greatest load stamp in the star, or None if it is empty."""
-    stamps = union_all(star[entity].select("load_dttm") for entity in ENTITIES)
-    micros = stamps.agg(F.unix_micros(F.max("load_dttm"))).first()[0]
-    if micros is None:
-        return None
-    return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)

@@ -21,7 +21,7 @@ from starloom.operators.merge import (
     unmatched,
 )
 from starloom.plans.warehouse import load
-from starloom.plans.warehouse.load import Load, Warehouse
+from starloom.plans.warehouse.load import Load
 from starloom.plans.warehouse.model import (
     CHANGE_LOG,
     CRAFTSMEN,
@@ -36,12 +36,13 @@ from starloom.plans.warehouse.model import (
 )
 from starloom.plans.warehouse.repair import repair_duplicates
 from starloom.plans.warehouse.star import Star, orders_with_attributes, stamped_orders
+from starloom.plans.warehouse.store import Warehouse
 from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
 from starloom.sources.staging import all_records, staged_records
 from starloom.sources.systems import EXT, EXT_CUSTOMERS, SYSTEMS
 from starloom.sources.tables import folder_reader, read_table
-from starloom.storage.scratch import materialize, temporary_work, work_folder
+from starloom.storage.scratch import temporary_work, work_folder
 
 WAREHOUSE_IDS = ("order_id", "product_id", "craftsman_id", "customer_id")
 RECORD_VALUES = tuple(name for name in ORDER_RECORD.fieldNames() if name not in WAREHOUSE_IDS)
@@ -162,14 +163,14 @@ def upsert_orders(spark: SparkSession, folder: str, run_ts: datetime = EXTRACT_T
 
 def resolve_order_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The staged orders whose people and product the warehouse knows, under the warehouse's ids."""
-    records = materialize(staged_records(folder_reader(spark, folder)).select(*RECORD_VALUES))
-    return load.resolve_keys(records, Star.from_folder(spark, folder))
+    records = staged_records(folder_reader(spark, folder))
+    return load.resolve_keys(records, Star.open(spark, folder))
 
 
 def assign_identity(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse's customers, then the external system's new ones, numbered in key order."""
     key = CUSTOMERS.key
-    known = Star.from_folder(spark, folder)[CUSTOMERS].select("customer_id", *key)
+    known = Star.open(spark, folder)[CUSTOMERS].select("customer_id", *key)
     arriving = read_table(spark, folder, EXT_CUSTOMERS).select(key).dropna()
     unknown = unmatched(arriving.distinct(), known, key)
     return insert_rows(
@@ -203,7 +204,7 @@ def dedupe_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_details(spark: SparkSession, folder: str) -> DataFrame:
     """The star as one table: orders with people, product, duration, period and last change."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     product = "product_name", "product_type", "product_price"
     return stamped_orders(star, "customer_name", "craftsman_name", *product).select(
         "order_id",

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import Lookup, join_lookups, union_all
-from starloom.plans.warehouse.load import Warehouse
 from starloom.plans.warehouse.model import DIMENSIONS, ORDERS, REPLACED_IDS, Entity
 from starloom.plans.warehouse.star import Star
+from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
 from starloom.storage.scratch import materialize, temporary_work
 from starloom.storage.store import Draft

@@ -1 +1,2 @@
-SELECT DISTINCT COLUMNS('customer_(?:name|email|address|birthday)') FROM ${staged_records}
+SELECT DISTINCT customer_name, customer_email, customer_address, customer_birthday
+FROM ${staged_records}

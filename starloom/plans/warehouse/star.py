@@ -1,22 +1,27 @@
 """The four warehouse tables as DataFrames, and the join of orders to their dimensions."""
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import UTC, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import WarehouseStateError
 from starloom.functions.dates import completion_days, instant, latest_stamp, report_period
-from starloom.operators.joins import Lookup, join_salted, shuffles_first
+from starloom.operators.joins import Lookup, join_salted, shuffles_first, union_all
 from starloom.operators.skew import HotKeys, find_hot_keys, is_small
 from starloom.plans.warehouse.model import DIMENSIONS, ENTITIES, ORDERS, Entity
 from starloom.sources.tables import TableReader, folder_reader
 from starloom.storage.scratch import materialize
+from starloom.storage.store import Snapshot, Store
 
 STAMPS = tuple(entity.stamp for entity in ENTITIES)
 DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
 
+# The note by which a load marks the time between publishing its dimensions and its orders.
+ORDERS_PENDING = "orders_pending"
+
 
 class Star:
     """Orders and their dimensions. Tables are opened, and hot ids looked for, on first use."""
@@ -25,9 +30,20 @@ class Star:
         self._read = read
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> "Star":
-        """The star in a folder of plain Parquet tables."""
-        return cls(folder_reader(spark, folder))
+    def open(cls, spark: SparkSession, location: str) -> "Star":
+        """The star in a warehouse that the load keeps, or in a folder of plain Parquet tables."""
+        snapshot = Store(spark, location).snapshot()
+        return cls.published(snapshot) if snapshot.version else cls(folder_reader(spark, location))
+
+    @classmethod
+    def published(cls, snapshot: Snapshot) -> "Star":
+        """The star in one version of a warehouse. A missing or half-loaded one is refused."""
+        location = snapshot.store.location
+        if not snapshot.version:
+            raise WarehouseStateError(f"{location} holds no warehouse")
+        if snapshot.notes.get(ORDERS_PENDING):
+            raise WarehouseStateError(f"the last load of {location} has not finished")
+        return cls(snapshot.read)
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self._read(entity.table)
@@ -40,6 +56,14 @@ class Star:
         """The ids of ``dimension`` that have too many orders for one task."""
         return self._hot_ids[dimension.id_column]
 
+    def last_load_time(self) -> datetime | None:
+        """The greatest load stamp in the four tables, or None if they are empty."""
+        stamps = union_all(self[entity].select("load_dttm") for entity in ENTITIES)
+        micros = stamps.agg(F.unix_micros(F.max("load_dttm"))).first()[0]
+        if micros is None:
+            return None
+        return datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+
     def as_of(self, moment: datetime) -> "Star":
         """Only the rows that were last written at or before ``moment``."""
         written = F.col("load_dttm") <= instant(moment)

@@ -28,7 +28,8 @@ def distinct_dimension(
 
 def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
     """What the order merge takes in: the winning state of each order, under warehouse ids."""
-    resolved = load.resolve_keys(load.stage(spark, folder), star.Star.from_folder(spark, folder))
+    records = staging.all_records(folder_reader(spark, folder))
+    resolved = load.resolve_keys(records, star.Star.open(spark, folder))
     return merge.pick_winners(resolved, ORDERS.key, ORDERS.rule.prefer)
 
 
@@ -73,7 +74,7 @@ def check_constraints(spark: SparkSession, folder: str, entity: Entity = ORDERS)
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """The warehouse's orders joined back into whole order records."""
-    orders = star.star_join(star.Star.from_folder(spark, folder), *RECORD_VALUES)
+    orders = star.star_join(star.Star.open(spark, folder), *RECORD_VALUES)
     return orders.select(ORDER_RECORD.fieldNames())
 
 

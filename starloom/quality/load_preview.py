@@ -1,4 +1,7 @@
-"""What a load of the tables in ``folder`` would run into. Nothing is written to a warehouse."""
+"""What a load of the sources in ``folder`` would run into. Nothing is written to the warehouse.
+
+The warehouse tables are read from ``warehouse`` if it is given, and otherwise from ``folder`` too.
+"""
 
 from collections.abc import Sequence
 
@@ -75,12 +78,15 @@ def order_key_collisions(
 
 
 def order_status_transitions(
-    spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    systems: Sequence[SourceSystem] = SYSTEMS,
 ) -> DataFrame:
     """How a load would move stored orders between statuses, and set or clear completion dates."""
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, warehouse or folder)
     records = all_records(folder_reader(spark, folder), systems).select(*RECORD_KEY, *_STATE)
-    changes = plan_upsert(star.orders, resolve_keys(materialize(records), star), ORDERS.rule)
+    changes = plan_upsert(star.orders, resolve_keys(records, star), ORDERS.rule)
     before, after = F.col("previous.order_completion_date"), F.col("order_completion_date")
     return (
         changes.where(F.col("action") == UPDATED)
@@ -98,7 +104,10 @@ def order_status_transitions(
 
 
 def reconcile_warehouse(
-    spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    systems: Sequence[SourceSystem] = SYSTEMS,
 ) -> DataFrame:
     """Per month, the orders that only one side has, and those whose state agrees or differs."""
 
@@ -107,30 +116,32 @@ def reconcile_warehouse(
         return winners.select(*RECORD_KEY, F.struct(*_STATE).alias(side))
 
     delivered = states(all_records(folder_reader(spark, folder), systems), "source")
-    stored = states(star_join(Star.from_folder(spark, folder), *RECORD_KEY), "warehouse")
-    source, warehouse = F.col("source"), F.col("warehouse")
+    stored = states(star_join(Star.open(spark, warehouse or folder), *RECORD_KEY), "warehouse")
     return (
         delivered.join(stored, list(RECORD_KEY), "full")
         .groupBy(report_period().alias("report_period"))
         .agg(
-            F.count_if(warehouse.isNull()).alias("source_only"),
-            F.count_if(source.isNull()).alias("warehouse_only"),
-            F.count_if(source == warehouse).alias("same_state"),
-            F.count_if(source != warehouse).alias("other_state"),
+            F.count_if(F.isnull("warehouse")).alias("source_only"),
+            F.count_if(F.isnull("source")).alias("warehouse_only"),
+            F.count_if(F.col("source") == F.col("warehouse")).alias("same_state"),
+            F.count_if(F.col("source") != F.col("warehouse")).alias("other_state"),
         )
     )
 
 
 def source_id_crosswalk(
-    spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    systems: Sequence[SourceSystem] = SYSTEMS,
 ) -> DataFrame:
     """Map each source's own ids, which a load discards, to the warehouse's ids, null if unknown."""
-    read = folder_reader(spark, folder)
+    read, star = folder_reader(spark, folder), Star.open(spark, warehouse or folder)
     own_ids = [F.col(d.id_column).alias(f"source_{d.id_column}") for d in DIMENSIONS]
     records = union_all(
         source_records(read, system).withColumn("source", F.lit(system.name)) for system in systems
     )
-    keyed = materialize(records.distinct().select("source", *own_ids, *RECORD_KEY))
+    keyed = records.distinct().select("source", *own_ids, *RECORD_KEY)
     mentions = [
         F.struct(
             F.lit(dimension.name).alias("entity"),
@@ -140,7 +151,7 @@ def source_id_crosswalk(
         for dimension in DIMENSIONS
     ]
     return (
-        join_lookups(keyed, [id_lookup(Star(read), dimension, "left") for dimension in DIMENSIONS])
+        join_lookups(keyed, [id_lookup(star, dimension, "left") for dimension in DIMENSIONS])
         .select("source", F.inline(F.array(*mentions)))
         .dropna(subset="source_id")
         .groupBy("source", "entity", "source_id", "warehouse_id")
@@ -149,13 +160,17 @@ def source_id_crosswalk(
 
 
 def customer_source_overlap(
-    spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
+    spark: SparkSession,
+    folder: str,
+    warehouse: str | None = None,
+    systems: Sequence[SourceSystem] = SYSTEMS,
 ) -> DataFrame:
     """Count customers by the set of sources that know them, and those that the warehouse has."""
     flags = [f"in_{system.name}" for system in systems]
-    tables = [system.table_with("customer_name") for system in systems] + [CUSTOMERS.table]
+    tables = [read_table(spark, folder, system.table_with("customer_name")) for system in systems]
+    tables.append(Star.open(spark, warehouse or folder)[CUSTOMERS])
     mentions = union_all(
-        read_table(spark, folder, table).select(*CUSTOMERS.key, F.lit(position).alias("table"))
+        table.select(*CUSTOMERS.key, F.lit(position).alias("table"))
         for position, table in enumerate(tables)
     )
     seen = [

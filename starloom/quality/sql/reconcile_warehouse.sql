@@ -6,8 +6,10 @@ WITH both_sides AS (
 states AS (
     SELECT
         COLUMNS('.*_(?:name|email|description|price|created_date)'),
-        first(state ORDER BY order_completion_date DESC, order_status) FILTER (delivered) AS source,
-        first(state ORDER BY order_completion_date DESC, order_status) FILTER (NOT delivered) AS warehouse
+        first(state ORDER BY order_completion_date DESC, order_status)
+            FILTER (delivered) AS source,
+        first(state ORDER BY order_completion_date DESC, order_status)
+            FILTER (NOT delivered) AS warehouse
     FROM (SELECT *, (order_completion_date, order_status) AS state FROM both_sides)
     WHERE COLUMNS('.*_(?:name|email|description|price|created_date)') IS NOT NULL
     GROUP BY ALL

@@ -28,7 +28,7 @@ def check_star_integrity(spark: SparkSession, folder: str) -> DataFrame:
     The rules are those that load and report assume but nothing enforces: natural keys are complete
     and unique, and an order has its dimension rows, a known status and dates in the right order.
     """
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     key_faults = [_key_faults(star[entity], entity) for entity in ENTITIES]
     return union_all([*key_faults, _order_faults(star)])
 
@@ -38,7 +38,7 @@ def check_report_constraints(spark: SparkSession, folder: str) -> DataFrame:
 
     These are the rows that a refresh quarantines. A report that is accepted gives no rows.
     """
-    report = customer_report(Star.from_folder(spark, folder))
+    report = customer_report(Star.open(spark, folder))
     batch = number_rows(report, order_by=(), name="id")
     with suppress(ConstraintError):
         ReportMart(spark, work_folder(spark)).reset().write_batch(batch)
@@ -50,7 +50,7 @@ def reconcile_report(spark: SparkSession, folder: str) -> DataFrame:
 
     ``fee_drift`` is what rounding each mart row's fee adds to the fee on their total.
     """
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     facts = star.orders.select(report_period().alias("report_period"), F.lit(1).alias("facts"))
     report = customer_report(star).withColumn("rejected", any_null(REQUIRED_COLUMNS))
     rejected = F.col("rejected")
@@ -76,7 +76,7 @@ def repriced_order_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
     Price is part of a product's key, so an order that is sent again after repricing looks new.
     """
-    star = Star.from_folder(spark, folder)
+    star = Star.open(spark, folder)
     repriced = Lookup(_repriced_products(star[PRODUCTS]), ["product_id"])
     orders = star.look_up(star.orders.dropna(subset="order_created_date"), repriced)
     same_order = "customer_id", "craftsman_id", "order_created_date", "product_name"

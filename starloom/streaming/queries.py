@@ -6,45 +6,37 @@ what was stored there.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.warehouse.model import ORDERS, PRODUCTS
-from starloom.sources.systems import SRC2_CATALOGUE, SRC2_ORDERS, SRC3_ORDERS, SYSTEMS
-from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.scratch import work_folder
 from starloom.storage.store import Store, Table
-from starloom.streaming import monitors, staging
-from starloom.streaming.batches import StreamJob, read_stream
+from starloom.streaming import jobs
+from starloom.streaming.batches import StreamJob
+from starloom.streaming.monitors import LOAD_ACTIVITY, ORDER_STATES, PLATFORM_REVENUE
+from starloom.streaming.staging import MATCHED_ORDERS, STAGED_RECORDS
 
 
 def stream_stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The distinct records of the four order streams, completed from fixed lookup tables."""
-    orders = {system: read_stream(spark, folder, system.orders) for system in SYSTEMS}
-    job = staging.staging_job(orders, folder_reader(spark, folder))
-    return _stored(spark, job, staging.STAGED_RECORDS)
+    return _stored(spark, jobs.staging(spark, folder), STAGED_RECORDS)
 
 
 def stream_catalogue_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every match between a stream of orders and a stream of catalogue rows."""
-    orders, catalogue = (read_stream(spark, folder, t) for t in (SRC2_ORDERS, SRC2_CATALOGUE))
-    return _stored(spark, staging.catalogue_join_job(orders, catalogue), staging.MATCHED_ORDERS)
+    return _stored(spark, jobs.catalogue_join(spark, folder), MATCHED_ORDERS)
 
 
 def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
     """The furthest stage that each order of the three-table source has reached."""
-    job = monitors.order_status_job(read_stream(spark, folder, SRC3_ORDERS))
-    return _stored(spark, job, monitors.ORDER_STATES)
+    return _stored(spark, jobs.order_status(spark, folder), ORDER_STATES)
 
 
 def stream_platform_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """Running monthly totals of orders, spend, fee and statuses."""
-    orders = read_stream(spark, folder, ORDERS.table)
-    job = monitors.revenue_job(orders, read_table(spark, folder, PRODUCTS.table))
-    return _stored(spark, job, monitors.PLATFORM_REVENUE)
+    return _stored(spark, jobs.revenue(spark, folder), PLATFORM_REVENUE)
 
 
 def stream_load_activity(spark: SparkSession, folder: str) -> DataFrame:
     """How many orders each day's load wrote, and how many of them reopen an earlier month."""
-    job = monitors.load_activity_job(read_stream(spark, folder, ORDERS.table))
-    return _stored(spark, job, monitors.LOAD_ACTIVITY)
+    return _stored(spark, jobs.load_activity(spark, folder), LOAD_ACTIVITY)
 
 
 def _stored(spark: SparkSession, job: StreamJob, table: Table) -> DataFrame:

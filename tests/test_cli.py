@@ -6,7 +6,11 @@ import pytest
 
 from starloom.cli import main
 from starloom.plans.mart.refresh import ReportMart
-from starloom.plans.warehouse.load import Warehouse
+from starloom.plans.warehouse.store import Warehouse
+from starloom.quality.load_preview import reconcile_warehouse
+from starloom.sources.csv_extracts import write_extract
+from starloom.sources.systems import SRC1_ORDERS
+from starloom.sources.tables import read_table
 from tests.compare import rows_of
 from tests.made_up import order, record, star_tables
 
@@ -35,12 +39,22 @@ def test_from_adoption_to_export(spark, folder, capsys):
     assert run("superseded", "--location", mart[1])["folders"]
 
 
-def test_streamed_load_and_ad_hoc_query(spark, folder):
-    assert main(["stream-load", "--sources", folder, "--warehouse", f"{folder}/warehouse"]) == 0
-    assert Warehouse(spark, f"{folder}/warehouse").star().orders.count() == 1
+def test_report_on_a_streamed_warehouse(spark, folder):
+    warehouse, output = f"{folder}/warehouse", f"{folder}/cohorts"
+    assert main(["stream", "load", "--tables", folder, "--location", warehouse]) == 0
     query = "analytics.customers.cohort_retention"
-    assert main(["query", query, "--tables", folder, "--output", f"{folder}/cohorts"]) == 0
-    assert rows_of(spark.read.parquet(f"{folder}/cohorts"), "cohort") == [("2022-01",)]
+    assert main(["query", query, "--tables", warehouse, "--output", output]) == 0
+    assert rows_of(spark.read.parquet(output), "cohort") == [("2022-02",)]
+    assert rows_of(reconcile_warehouse(spark, folder, warehouse)) == [("2022-02", 0, 0, 1, 0)]
+
+
+def test_from_csv_files_to_the_warehouse(spark, folder):
+    files, landing, warehouse = (f"{folder}/{name}" for name in ("files", "landing", "warehouse"))
+    write_extract(read_table(spark, folder, SRC1_ORDERS), files)
+    assert main(["ingest", "--files", files, "--location", landing]) == 0
+    assert main(["load-ingested", "--location", landing, "--warehouse", warehouse]) == 0
+    assert main(["repair", "--warehouse", warehouse]) == 0
+    assert Warehouse(spark, warehouse).star().orders.count() == 1
 
 
 def test_refusal_is_reported_without_a_traceback(folder, capsys):

@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
+from starloom.defaults import EXTRACT_TIME
 from starloom.errors import SourceSchemaError, WarehouseStateError
 from starloom.operators.merge import OnMatch
 from starloom.plans.warehouse import queries
-from starloom.plans.warehouse.load import Load, MergeCounts, Warehouse, load_warehouse, stage
+from starloom.plans.warehouse.load import Load, MergeCounts, load_warehouse, stage
 from starloom.plans.warehouse.model import (
     CHANGE_LOG,
     CRAFTSMEN,
@@ -22,6 +23,7 @@ from starloom.plans.warehouse.model import (
     REPLACED_IDS,
 )
 from starloom.plans.warehouse.repair import repair_duplicates
+from starloom.plans.warehouse.store import Warehouse
 from starloom.schemas import ORDER
 from starloom.sources.staging import staged_records
 from starloom.sources.systems import SRC1, SourceSystem
@@ -77,7 +79,7 @@ def test_restarted_and_replayed_load_equals_an_unbroken_one(spark, sample, duck)
     expected = [
         duck.rows(
             f"SELECT '{name}', count(old_id), count(*), count(*),"
-            f" count(*) FILTER (action <> 'kept'), 0 FROM merged_{name}"
+            f" count(*) FILTER (load_dttm = '{EXTRACT_TIME}'), 0 FROM merged_{name}"
         )[0]
         for name in sorted(entity.table.name for entity in ENTITIES)
     ]

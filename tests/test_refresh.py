@@ -34,7 +34,7 @@ def mart(spark, tmp_path) -> ReportMart:
 @pytest.fixture
 def star(spark, tmp_path_factory):
     """Build a star from a few orders."""
-    return lambda *orders, **dimensions: Star.from_folder(
+    return lambda *orders, **dimensions: Star.open(
         spark, star_tables(tmp_path_factory.mktemp("star"), orders, **dimensions)
     )
 

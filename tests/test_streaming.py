@@ -4,10 +4,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from starloom.plans.mart.model import REPORT_TABLE
-from starloom.plans.warehouse.load import Warehouse
 from starloom.plans.warehouse.model import ENTITIES, ORDERS, PRODUCTS, REJECTED_RECORDS
 from starloom.plans.warehouse.queries import WAREHOUSE_IDS
 from starloom.plans.warehouse.star import Star, orders_with_attributes
+from starloom.plans.warehouse.store import Warehouse
 from starloom.sources.systems import SRC1_ORDERS, SRC2, SRC3_ORDERS, SYSTEMS
 from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.store import Draft, Snapshot
@@ -105,7 +105,7 @@ def test_streamed_load_equals_one_batch_load_and_keeps_ids(deliver, duck):
 
 
 def test_streamed_mart_equals_a_full_build_and_keeps_ids(spark, deliver, duck, rough):
-    dimensions = Star.from_folder(spark, rough)
+    dimensions = Star.open(spark, rough)
     first, last = deliver(lambda orders: report_job(orders, dimensions), ORDERS.table)
     assert_same(last.read(REPORT_TABLE), duck.defined("complete_report_rows"), ignore=["id"])
     columns = "id", "customer_id", "report_period"
@@ -118,7 +118,7 @@ def test_streamed_mart_counts_only_the_latest_version_of_an_order(spark, tmp_pat
     folder = star_tables(tmp_path, [finished])
     write_tables(tmp_path, f_order=[order(1, status="created")])
     orders = read_stream(spark, folder, ORDERS.table, files_per_batch=1)
-    job = report_job(orders, Star.from_folder(spark, folder))
+    job = report_job(orders, Star.open(spark, folder))
     mart = job.catch_up(Warehouse(spark, f"{folder}/mart")).snapshot()
     assert mart.version == 2
     assert rows_of(mart.read(REPORT_TABLE), "count_order", "count_order_done") == [(1, 1)]
