@@ -65,7 +65,7 @@ class Load:
 
     def run(self, warehouse: Warehouse) -> dict[str, MergeCounts]:
         """Publish the merged dimensions, then the merged orders. Return the counts by table."""
-        with warehouse.begin() as draft:
+        with warehouse.create_if_missing().begin() as draft:
             counts = self.merge_dimensions(draft)
         with warehouse.begin() as draft:
             return counts | self.merge_orders(draft)

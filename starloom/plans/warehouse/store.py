@@ -15,6 +15,15 @@ from starloom.storage.store import Store
 class Warehouse(Store):
     """The store that holds the star schema, with the load's quarantine and change log."""
 
+    def create_if_missing(self) -> "Warehouse":
+        """Create the four tables empty, unless the location already holds a warehouse."""
+        draft = self.begin()
+        if not draft.version:
+            for entity in ENTITIES:
+                draft.recreate(entity.table)
+            draft.publish()
+        return self
+
     def adopt(self, folder: str, entities: Sequence[Entity] = ENTITIES) -> "Warehouse":
         """Start from the plain Parquet tables in ``folder``, which are read but never changed.
 

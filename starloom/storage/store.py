@@ -159,8 +159,11 @@ class Draft(Snapshot):
         self._folders[table.name] = [Files(self.store.spark, path).qualified(path)]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table."""
-        folders = self.folders(table) + self._write(table, rows)
+        """Add rows to the table. A small last folder is absorbed, so tiny ones do not pile up."""
+        kept = self.folders(table)
+        if kept and not _label(kept[-1]) and is_small(last := self._scan(table, kept[-1:])):
+            kept, rows = kept[:-1], last.unionByName(rows.select(table.columns))
+        folders = kept + self._write(table, rows)
         self._check(table, folders)
         self._folders[table.name] = folders
 

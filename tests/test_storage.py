@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from starloom.errors import ConcurrentWriteError, ConstraintError, SettingError
 from starloom.schemas import BIGINT, TEXT, fields
 from starloom.session import in_parallel
+from starloom.sources.staging import stage_table
 from starloom.storage.scratch import materialize, shared_folder, temporary_work
 from starloom.storage.store import Store, Table
 from tests.compare import rows_of
@@ -56,6 +57,19 @@ def test_bad_rows_are_refused_and_leave_the_table_as_it_was(store, items, row, c
     assert rows_of(store.read(ITEMS)) == [(1, "a", "kept")]
 
 
+def test_small_appends_share_one_folder(store, items):
+    with store.begin() as draft:
+        for number in range(3):
+            draft.append(ITEMS, items((number, "a", "x")))
+    assert rows_of(store.read(ITEMS), "id") == [(0,), (1,), (2,)]
+    assert len(store.snapshot().folders(ITEMS)) == 1
+
+
+def test_staging_table_replaces_an_earlier_one_of_any_shape(spark, store, items):
+    stage_table(spark.range(5), store, "staged")
+    assert rows_of(stage_table(items((1, "a", "x")), store, "staged")) == [(1, "a", "x")]
+
+
 def test_second_of_two_concurrent_writers_is_refused(store):
     first, second = store.begin(), store.begin()
     first.notes["writer"], second.notes["writer"] = "first", "second"
