@@ -38,11 +38,11 @@ def order_delta(star: Star, mark: datetime, *columns: str) -> DataFrame:
     return flag_existing(star, changed_since(star, mark, *columns), star_join(star.as_of(mark)))
 
 
-def restrict_to_keys(star: Star, keys: DataFrame) -> Star:
-    """The star with all orders of the given customers, or customer-months, and no others."""
+def restrict_to_keys(star: Star, keys: DataFrame) -> DataFrame:
+    """All orders of the given customers, or of the given customer-months, and no others."""
     orders = star.orders.withColumn("report_period", report_period())
     wanted = Lookup(keys, keys.columns, "left_semi", nulls_match=True)
-    return star.narrowed_to(star.look_up(orders, wanted))
+    return star.look_up(orders, wanted).select(ORDERS.table.columns)
 
 
 def changed_report_keys(star: Star, mark: datetime) -> DataFrame:

@@ -231,6 +231,6 @@ def _update(
         months = [None if label == NULL_PARTITION else label for label in delta.partitions]
         star = star.with_orders(star.orders.where(in_periods(months)))
     if delta.keys:
-        affected = restrict_to_keys(star, keys.select(*grain.key))
+        affected = star.narrowed_to(restrict_to_keys(star, keys.select(*grain.key)))
         merge_report_rows(mart, grain, grain.compute(affected), delta.partitions)
     return delta, delta.keys

@@ -73,7 +73,7 @@ def affected_keys(spark: SparkSession, folder: str, mark: datetime = LAST_REFRES
 def restrict_to_keys(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The whole order history of the ``affected_keys``."""
     keys = materialize(affected_keys(spark, folder, mark))
-    return delta.restrict_to_keys(Star.open(spark, folder), keys).orders
+    return delta.restrict_to_keys(Star.open(spark, folder), keys)
 
 
 def report_inserts(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
@@ -115,4 +115,4 @@ def read_watermark(spark: SparkSession, folder: str) -> DataFrame:
 
 def _recomputed(star: Star, mark: datetime, wanted: Column) -> DataFrame:
     keys = materialize(delta.changed_report_keys(star, mark).where(wanted).select(*REPORT_KEY))
-    return customer_report(delta.restrict_to_keys(star, keys))
+    return customer_report(star.narrowed_to(delta.restrict_to_keys(star, keys)))

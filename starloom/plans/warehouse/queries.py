@@ -39,7 +39,7 @@ from starloom.plans.warehouse.star import Star, orders_with_attributes, stamped_
 from starloom.plans.warehouse.store import Warehouse
 from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
-from starloom.sources.staging import all_records, staged_records
+from starloom.sources.staging import all_records, check_sources, staged_records
 from starloom.sources.systems import EXT, EXT_CUSTOMERS, SYSTEMS
 from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.scratch import temporary_work, work_folder
@@ -227,7 +227,8 @@ def _merge_one(spark: SparkSession, folder: str, entity: Entity, run_ts: datetim
     """Merge one table alone; return its stored rows with their ``old_id`` and ``action``."""
     tables, key = (ENTITIES, RECORD_KEY) if entity is ORDERS else ([entity], entity.key)
     warehouse = Warehouse(spark, work_folder(spark)).adopt(folder, tables)
-    run = Load(load.stage(spark, folder), run_ts)
+    check_sources(spark, folder)
+    run = Load(all_records(folder_reader(spark, folder)), run_ts)
     with warehouse.begin() as draft:
         steps = partial(run.change_set, draft, entity), partial(run.quarantine, draft, key)
         changes, _ = in_parallel(spark, steps)

@@ -30,9 +30,9 @@ _DIALECT = {
 }
 
 
-def write_extract(rows: DataFrame, path: str) -> None:
+def write_extract(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write rows to a new folder as CSV files that ``read_extract`` reads without loss."""
-    rows.write.options(**_DIALECT).csv(path)
+    rows.write.options(**_DIALECT, maxRecordsPerFile=rows_per_file).csv(path)
 
 
 def read_extract(spark: SparkSession, path: str) -> DataFrame:

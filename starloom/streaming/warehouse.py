@@ -54,8 +54,8 @@ def report_job(orders: DataFrame, dimensions: Star) -> StreamJob:
         keys = batch.select("customer_id", report_period().alias("report_period")).distinct()
         received = dimensions.with_orders(draft.read(RECEIVED_ORDERS, months))
         touched = restrict_to_keys(received, keys)
-        latest = top_per_group(touched.orders, [ORDERS.id_column], [F.desc("load_dttm")])
-        merge_report_rows(draft, MONTHLY, MONTHLY.compute(touched.narrowed_to(latest)), months)
+        latest = top_per_group(touched, [ORDERS.id_column], [F.desc("load_dttm")])
+        merge_report_rows(draft, MONTHLY, MONTHLY.compute(received.narrowed_to(latest)), months)
 
     return StreamJob("report", orders, refresh)
 
