@@ -94,6 +94,7 @@ def frequent_category_sets(
 ) -> DataFrame:
     """The sets of categories that at least ``min_support`` of all customer-months contain."""
     orders = star_join(Star.open(spark, folder), "product_type", dimensions=[PRODUCTS])
+    # A basket holds each of the few categories once at most, however many orders it stands for.
     baskets = materialize(
         orders.dropna(subset=["order_created_date", "product_type"])
         .groupBy(*REPORT_KEY)
