@@ -84,7 +84,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge warehouse rows that share a natural key."""
+    """Merge warehouse rows that share a natural key. Reset its marts afterwards."""
     repair_duplicates(Warehouse(spark, args.warehouse))
 
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import instant, report_period
 from starloom.operators.joins import Lookup
 from starloom.operators.skew import is_small
-from starloom.plans.report.customers import CUSTOMER_KEY, REPORT_KEY
+from starloom.plans.report.customers import CUSTOMER_KEY, REPORT_KEY, by_customer
 from starloom.plans.warehouse.model import CRAFTSMEN, CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS
-from starloom.plans.warehouse.star import Star, stamped_orders, star_join
+from starloom.plans.warehouse.star import Star, stamped_orders
 from starloom.storage.scratch import materialize
 
 
@@ -35,7 +35,8 @@ def split_new_existing(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def order_delta(star: Star, mark: datetime, *columns: str) -> DataFrame:
     """The changed orders, flagged by whether a refresh at ``mark`` has reported their customer."""
-    return flag_existing(star, changed_since(star, mark, *columns), star_join(star.as_of(mark)))
+    reported = by_customer(star.as_of(mark), CUSTOMER_KEY, F.count("*"))
+    return flag_existing(star, changed_since(star, mark, *columns), reported)
 
 
 def restrict_to_keys(star: Star, keys: DataFrame) -> DataFrame:

@@ -101,7 +101,10 @@ class Snapshot:
         manifest = json.loads(store.files.read_text(path)) if path else {}
         self.version: int = manifest.get("version", 0)
         self.notes: dict = manifest.get("notes", {})
-        self._folders: dict[str, list[str]] = manifest.get("folders", {})
+        self._folders: dict[str, list[str]] = {
+            name: [folder if ":" in folder else f"{store.location}/{folder}" for folder in folders]
+            for name, folders in manifest.get("folders", {}).items()
+        }
         self._last_ids: dict[str, int] = manifest.get("last_ids", {})
 
     def folders(self, table: Table) -> list[str]:
@@ -197,9 +200,14 @@ class Draft(Snapshot):
 
     def publish(self) -> None:
         """Make all writes so far visible, in one step."""
+        # Only adopted folders keep their full address, so that a store can be moved or copied.
+        folders = {
+            name: [folder.removeprefix(f"{self.store.location}/") for folder in folders]
+            for name, folders in self._folders.items()
+        }
         manifest = {
             "version": self.version + 1,
-            "folders": self._folders,
+            "folders": folders,
             "last_ids": self._last_ids,
             "notes": self.notes,
         }

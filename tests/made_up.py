@@ -8,7 +8,9 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tests.compare import SOURCE_TABLES, STAR_TABLES
 
@@ -16,6 +18,13 @@ LONG_AGO = datetime(2022, 1, 1, 2, tzinfo=UTC)
 BIRTHDAY = date(1990, 5, 17)
 
 
+def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """A DataFrame of a few tuples. Going through Arrow saves starting Python workers."""
+    schema = StructType.fromDDL(columns)
+    named = [dict(zip(schema.fieldNames(), row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """Add one file to each named table in ``folder``, and create the other tables empty."""
     for table in SOURCE_TABLES + STAR_TABLES:

@@ -5,7 +5,6 @@ import random
 from collections import Counter
 from datetime import UTC, datetime
 
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -21,6 +20,7 @@ from starloom.operators.similarity import similar_texts
 from starloom.storage.scratch import materialize
 from tests import brute_force
 from tests.compare import assert_same, plan_of, rows_of
+from tests.made_up import frame
 
 THEN, NOW = datetime(2022, 1, 1, tzinfo=UTC), datetime(2022, 2, 1, tzinfo=UTC)
 
@@ -93,9 +93,8 @@ def test_upsert_agrees_with_a_row_by_row_merge(spark, stored, arriving, on_match
 
     columns = "key string, high string, low string"
     rule = MergeRule("id", ("key",), ("high", "low"), (Prefer("high"), Prefer("low", False)))
-    target_rows = spark.createDataFrame(target, f"id long, {columns}, load_dttm timestamp")
-    source_rows = spark.createDataFrame(arriving, columns)
-    merged = upsert(target_rows.coalesce(1), source_rows.coalesce(1), rule, NOW, on_match)
+    target_rows = frame(spark, target, f"id long, {columns}, load_dttm timestamp")
+    merged = upsert(target_rows, frame(spark, arriving, columns), rule, NOW, on_match)
     assert rows_of(merged) == expected
 
 
@@ -104,7 +103,7 @@ def test_components_of_a_long_chain_a_hub_and_noise(spark, as_if_large):
     chain = chance.sample(range(100), 100)
     links = [*itertools.pairwise(chain), *((299, n) for n in range(100, 299)), (500, 500)]
     links += [(chance.randrange(300, 400), chance.randrange(300, 400)) for _ in range(60)]
-    edges = spark.createDataFrame(pa.table(list(zip(*links)), ["a", "b"]))
+    edges = frame(spark, links, "a long, b long")
     lowest = brute_force.components(links)
     assert rows_of(connected_components(edges)) == sorted(p for p in lowest.items() if p[0] != p[1])
 
@@ -120,14 +119,14 @@ def test_similar_texts_miss_no_pair_however_often_groups_are_cut(spark, group_li
         for (block, text), (other_block, other) in itertools.combinations(sorted(rows), 2)
         if block == other_block and (distance := brute_force.edit_distance(text, other)) <= 2
     ]
-    texts = spark.createDataFrame(pa.table(list(zip(*rows * 2)), ["day", "name"]))
+    texts = frame(spark, rows * 2, "day long, name string")
     assert rows_of(similar_texts(texts, "day", "name", group_limit)) == expected
 
 
 @pytest.mark.parametrize("iterations", [0, 3, 6])
 def test_pagerank_with_a_hub_on_each_side(spark, as_if_large, iterations):
     ties = {(1, n): n for n in range(1, 20)} | {(n, 1): 2 for n in range(2, 12)} | {(30, 30): 1}
-    edges = spark.createDataFrame([(*k, w) for k, w in ties.items()], "a long, b long, weight long")
+    edges = frame(spark, [(*k, w) for k, w in ties.items()], "a long, b long, weight long")
     scores = bipartite_pagerank(edges, "a", "b", "weight", iterations)
     expected = brute_force.pagerank(ties, iterations)
     assert dict(rows_of(scores, "a", "score")) == pytest.approx(expected)

@@ -1,5 +1,6 @@
 """Publishing tables, refusing bad rows, and cleaning up work folders."""
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,6 +16,7 @@ from starloom.sources.staging import stage_table
 from starloom.storage.scratch import materialize, shared_folder, temporary_work
 from starloom.storage.store import Store, Table
 from tests.compare import rows_of
+from tests.made_up import frame
 
 SCHEMA = StructType(fields(id=BIGINT, shelf=TEXT, label=TEXT))
 ITEMS = Table("items", SCHEMA, "id", ("label",), partition=lambda: F.col("shelf"))
@@ -27,7 +29,7 @@ def store(spark, tmp_path) -> Store:
 
 @pytest.fixture
 def items(spark):
-    return lambda *rows: materialize(spark.createDataFrame(list(rows), SCHEMA).coalesce(1))
+    return lambda *rows: materialize(frame(spark, rows, SCHEMA.simpleString()))
 
 
 def test_writes_are_invisible_until_published_and_old_versions_stay_readable(store, items):
@@ -57,6 +59,15 @@ def test_bad_rows_are_refused_and_leave_the_table_as_it_was(store, items, row, c
     assert rows_of(store.read(ITEMS)) == [(1, "a", "kept")]
 
 
+def test_copy_of_a_store_uses_its_own_folders(spark, store, items, tmp_path):
+    with store.begin() as draft:
+        draft.append(ITEMS, items((1, "a", "x")))
+    copy = Store(spark, str(shutil.copytree(tmp_path / "a store", tmp_path / "copy")))
+    assert all("/copy/" in file for file in copy.read(ITEMS).inputFiles())
+    assert rows_of(copy.read(ITEMS)) == [(1, "a", "x")]
+    assert copy.superseded_folders() == []
+
+
 def test_small_appends_share_one_folder(store, items):
     with store.begin() as draft:
         for number in range(3):
