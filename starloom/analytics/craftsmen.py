@@ -60,7 +60,7 @@ def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
     }
     buyers = distinct_count("customer_id", "count_customers")
     key = "craftsman_id", "report_period"
-    months = summarize(_sales(star), key, star.hot(CRAFTSMEN), totals, statistics, buyers)
+    months = summarize(_sales(star), key, star.hot(key), totals, statistics, buyers)
     return cast_to_schema(months.join(star[CRAFTSMEN], "craftsman_id"), CRAFTSMAN_REPORT)
 
 

@@ -51,7 +51,7 @@ def summarize(
     statistics: Mapping[str, Column],
     wide: WideMeasure,
 ) -> DataFrame:
-    """Aggregate by ``key``, which includes the columns of ``hot``.
+    """Aggregate by ``key``, whose heaviest values are ``hot``.
 
     ``totals`` are sums and counts, and ``statistics`` are medians or modes of few distinct values.
 
@@ -62,7 +62,7 @@ def summarize(
     group = Window.partitionBy(*key)
     in_place = {name: statistic.over(group) for name, statistic in statistics.items()}
     in_place[wide.name] = wide.in_one_task(group)
-    ordinary = rows.where(~hot.matches()).repartition(*hot.columns).withColumns(in_place)
+    ordinary = rows.where(~hot.matches()).withColumns(in_place)
     groups = ordinary.groupBy(*key, *in_place).agg(*totals)
     if not hot:
         return groups

@@ -34,31 +34,22 @@ def customer_report(star: Star, favourites: Literal["period", "customer"] = "per
     The favourite category and craftsman are those with the most orders in that month, or with
     ``favourites="customer"`` in all months. The least value wins a tie.
     """
-    totals = [
-        total_spend().alias("customer_money"),
-        platform_fee(total_spend()).alias("platform_money"),
-        F.count("*").alias("count_order"),
-        avg_order_price().alias("avg_price_order"),
-        *status_counts(),
-    ]
-    months = _with_favourites(
-        star, REPORT_KEY, totals, median_time_order_completed=median_completion_days()
-    )
-    if favourites == "customer":
-        months = attach_favourites(months.drop(*_FAVOURITES), star)
-    return cast_to_schema(months.join(star[CUSTOMERS], "customer_id"), CUSTOMER_REPORT)
+    months = _monthly_figures(star)
+    return _as_report(attach_favourites(months, star) if favourites == "customer" else months, star)
 
 
 def customer_snapshot(star: Star) -> DataFrame:
     """One report row per customer: their latest month, with their favourites of all time."""
-    months = customer_report(star, favourites="customer")
-    return top_per_group(months, CUSTOMER_KEY, [F.desc_nulls_last("report_period")])
+    latest_first = [F.desc_nulls_last("report_period")]
+    latest = top_per_group(_monthly_figures(star), CUSTOMER_KEY, latest_first)
+    return _as_report(attach_favourites(latest, star), star)
 
 
 def attach_favourites(rows: DataFrame, star: Star) -> DataFrame:
-    """Add to rows about customers each one's favourite category and craftsman of all time."""
+    """Give rows about customers each one's favourite category and craftsman of all time."""
     customers = _with_favourites(star, CUSTOMER_KEY, [F.count("*")])
-    return rows.join(customers.select("customer_id", *_FAVOURITES), "customer_id")
+    favourites = customers.select("customer_id", *_FAVOURITES)
+    return rows.drop(*_FAVOURITES).join(favourites, "customer_id")
 
 
 def priced_orders(star: Star) -> DataFrame:
@@ -108,14 +99,30 @@ def rank_categories(star: Star) -> DataFrame:
 def rank_craftsmen(star: Star) -> DataFrame:
     """``craftsman_counts``, numbered within each customer from the most used craftsman down."""
     order = [F.desc("count_craftsman_orders"), "craftsman_id"]
-    counts, split = craftsman_counts(star), bool(star.hot(CUSTOMERS))
+    counts, split = craftsman_counts(star), bool(star.hot(CUSTOMER_KEY))
     return rank_within(counts, CUSTOMER_KEY, order, "rank_count_craftsman_orders", split)
 
 
+def _monthly_figures(star: Star) -> DataFrame:
+    totals = [
+        total_spend().alias("customer_money"),
+        platform_fee(total_spend()).alias("platform_money"),
+        F.count("*").alias("count_order"),
+        avg_order_price().alias("avg_price_order"),
+        *status_counts(),
+    ]
+    median = median_completion_days()
+    return _with_favourites(star, REPORT_KEY, totals, median_time_order_completed=median)
+
+
+def _as_report(figures: DataFrame, star: Star) -> DataFrame:
+    return cast_to_schema(figures.join(star[CUSTOMERS], "customer_id"), CUSTOMER_REPORT)
+
+
 def _with_favourites(
     star: Star, key: Sequence[str], totals: Sequence[Column], **statistics: Column
 ) -> DataFrame:
     """Group the orders by a key that includes the customer, adding both favourites."""
     statistics["top_product_category"] = favourite_category()
     craftsman = most_frequent("craftsman_id", "top_craftsman_id")
-    return summarize(priced_orders(star), key, star.hot(CUSTOMERS), totals, statistics, craftsman)
+    return summarize(priced_orders(star), key, star.hot(key), totals, statistics, craftsman)

@@ -22,9 +22,16 @@ DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
 # The note by which a load marks the time between publishing its dimensions and its orders.
 ORDERS_PENDING = "orders_pending"
 
+# The keys by which orders are joined or summarized. One pass finds the hot values of them all.
+_WATCHED_KEYS = (
+    *((dimension.id_column,) for dimension in DIMENSIONS),
+    ("customer_id", "report_period"),
+    ("craftsman_id", "report_period"),
+)
+
 
 class Star:
-    """Orders and their dimensions. Tables are opened, and hot ids looked for, on first use."""
+    """Orders and their dimensions. Tables are opened, and hot keys looked for, on first use."""
 
     def __init__(self, read: TableReader):
         self._read = read
@@ -52,9 +59,9 @@ class Star:
     def orders(self) -> DataFrame:
         return self[ORDERS]
 
-    def hot(self, dimension: Entity) -> HotKeys:
-        """The ids of ``dimension`` that have too many orders for one task."""
-        return self._hot_ids[dimension.id_column]
+    def hot(self, key: Sequence[str]) -> HotKeys:
+        """The values of one of the ``_WATCHED_KEYS`` that have too many orders for one task."""
+        return self._hot_keys[tuple(key)]
 
     def last_load_time(self) -> datetime | None:
         """The greatest load stamp in the four tables, or None if they are empty."""
@@ -81,14 +88,14 @@ class Star:
     def look_up(self, orders: DataFrame, *lookups: Lookup) -> DataFrame:
         """Join orders to tables whose keys start with a dimension's id, splitting hot ids."""
         for lookup in shuffles_first(lookups):
-            hot = None if lookup.is_small else self._hot_ids[lookup.key[0]]
+            hot = None if lookup.is_small else self.hot(lookup.key[:1])
             orders = join_salted(orders, lookup, hot, spread_by=[ORDERS.id_column])
         return orders
 
     @cached_property
-    def _hot_ids(self) -> dict[str, HotKeys]:
-        ids = [dimension.id_column for dimension in DIMENSIONS]
-        return dict(zip(ids, find_hot_keys(self.orders, [[name] for name in ids])))
+    def _hot_keys(self) -> dict[tuple[str, ...], HotKeys]:
+        orders = self.orders.withColumn("report_period", report_period())
+        return dict(zip(_WATCHED_KEYS, find_hot_keys(orders, _WATCHED_KEYS)))
 
 
 def star_join(star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIONS) -> DataFrame:

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import customer_age
 from starloom.plans.report import queries
+from starloom.plans.report.customers import customer_report
 from starloom.plans.report.export import EXPORTED_REPORT, export_report
+from starloom.plans.warehouse.star import Star
 from starloom.storage.store import Store
 from tests.compare import assert_same, plan_of, rows_of
 from tests.made_up import craftsman, order, product, star_tables
@@ -50,6 +52,14 @@ def test_ties_go_to_the_lowest_number_and_the_least_known_category(report):
     assert row.median_time_order_completed is None
 
 
+def test_favourites_can_count_all_months(spark, tmp_path):
+    orders = [order(1), order(2, "2022-01-04"), order(3, "2022-02-03", craftsman_id=2)]
+    star = Star.open(spark, star_tables(tmp_path, orders, d_craftsman=[craftsman(1), craftsman(2)]))
+    for favourites, february in ("period", "2"), ("customer", "1"):
+        rows = rows_of(customer_report(star, favourites), "report_period", "top_craftsman_id")
+        assert rows == [("2022-01", "1"), ("2022-02", february)]
+
+
 def test_mean_price_is_rounded_only_once(report):
     orders = [order(n, product_id=min(n, 1)) for n in range(20_001)]
     (row,) = report(*orders, d_product=[product(0, "100.00"), product(1, "0.00")]).collect()
