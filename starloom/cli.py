@@ -20,6 +20,7 @@ from starloom.plans.report.export import export_report
 from starloom.plans.warehouse.load import Load, load_warehouse
 from starloom.plans.warehouse.repair import repair_duplicates
 from starloom.plans.warehouse.store import Warehouse
+from starloom.quality.mart import mart_drift
 from starloom.session import build_session
 from starloom.sources.csv_extracts import INGESTED_ORDERS, UNREADABLE_ROWS, ingest_extract
 from starloom.sources.systems import SYSTEMS
@@ -77,6 +78,12 @@ def nightly(spark: SparkSession, args: argparse.Namespace) -> dict:
     return {"load": loaded, "refresh": summary}
 
 
+def verify_mart(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Count the mart rows that are missing, extra or stale compared with a full build."""
+    drift = mart_drift(ReportMart(spark, args.mart), Warehouse(spark, args.warehouse).star())
+    return dict(drift.groupBy("finding").count().collect())
+
+
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on files as they arrive, resuming where it last stopped."""
     job = _STREAM_JOBS[args.job](spark, args.tables)
@@ -84,7 +91,7 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def repair(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Merge warehouse rows that share a natural key. Reset its marts afterwards."""
+    """Merge warehouse rows that share a natural key."""
     repair_duplicates(Warehouse(spark, args.warehouse))
 
 
@@ -127,6 +134,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     reset_mart: ("--mart", "--log", "--grain"),
     refresh: ("--warehouse", "--mart", "--log", "--run-ts"),
     nightly: (*_LOAD_OPTIONS, "--mart", "--log"),
+    verify_mart: ("--warehouse", "--mart"),
     stream: ("job", "--tables", "--location", "--interval"),
     repair: ("--warehouse",),
     export: ("--warehouse", "--location"),

@@ -10,7 +10,7 @@ class SourceSchemaError(StarloomError):
 
 
 class ConstraintError(StarloomError):
-    """Rows bound for a table have a null in a required column, or repeat an id."""
+    """Rows bound for a table have a null in a required column, or cannot have unique ids."""
 
 
 class ConcurrentWriteError(StarloomError):

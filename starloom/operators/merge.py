@@ -144,11 +144,9 @@ def update_from(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> Da
     """Overwrite, even with nulls, the columns that ``updates`` has. It holds one row per key."""
     columns = [name for name in updates.columns if name not in key]
     packed = updates.select(*key, F.struct(*columns).alias("_new"))
-    joined = join_lookups(target, [Lookup(packed, key, "left")], spread_by=target.columns)
-    unmatched = F.isnull("_new")
-    values = {
-        name: F.when(unmatched, F.col(name)).otherwise(F.col("_new")[name]) for name in columns
-    }
+    joined = join_lookups(target, [Lookup(packed, key, "left")])
+    new = F.col("_new")
+    values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
     return joined.withColumns(values).select(target.columns)
 
 

@@ -11,6 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.errors import ConstraintError
 from starloom.operators.joins import join_null_safe
 from starloom.storage.scratch import materialize
 
@@ -48,18 +49,23 @@ def assign_identity(
     however the input is split. Without it they are arbitrary, which saves a global sort.
     """
     wanted = F.isnull(id_column) if eligible is None else F.isnull(id_column) & eligible
-    arrange = rows.orderBy if order_by else rows.sortWithinPartitions
-    slotted = materialize(
-        arrange(~wanted, *order_by).withColumn("_slot", F.monotonically_increasing_id())
-    )
+    # The rows that want an id come first in each task, so their places there have no gaps.
+    if order_by:
+        arranged = rows.orderBy(~wanted, *order_by, id_column)
+    else:
+        arranged = rows.sortWithinPartitions(~wanted)
+    slotted = materialize(arranged.withColumn("_slot", F.monotonically_increasing_id()))
     task = F.shiftright("_slot", _PLACE_BITS).cast("int")
     place = F.col("_slot") % 2**_PLACE_BITS
 
     sizes = dict(slotted.where(wanted).groupBy(task).count().collect())
+    new_ids = sum(sizes.values())
+    if last_id + new_ids >= 2**63:
+        raise ConstraintError(f"{id_column} has no room for {new_ids} ids after {last_id}")
     earlier = accumulate((sizes.get(t, 0) for t in range(max(sizes, default=0))), initial=last_id)
     offsets = F.expr(f"array({', '.join(f'{offset}L' for offset in earlier)})")
     ids = F.when(wanted, F.get(offsets, task) + place + 1).otherwise(F.col(id_column))
-    return Identified(slotted.withColumn(id_column, ids).drop("_slot"), sum(sizes.values()))
+    return Identified(slotted.withColumn(id_column, ids).drop("_slot"), new_ids)
 
 
 def running_totals(

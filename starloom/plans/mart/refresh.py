@@ -33,7 +33,7 @@ from starloom.plans.mart.model import (
     REPORT_TABLE,
     Grain,
 )
-from starloom.plans.warehouse.star import DIMENSION_STAMPS, Star, stamped_orders
+from starloom.plans.warehouse.star import DIMENSION_STAMPS, GENERATION, Star, stamped_orders
 from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
 from starloom.storage.scratch import materialize, temporary_work
@@ -90,6 +90,10 @@ class ReportMart:
         """One row per finished refresh."""
         return self.log_store.read(LOAD_LOG)
 
+    def grain(self) -> Grain:
+        """What one row of this mart stands for."""
+        return _grain(self.store.snapshot())
+
     def mark(self) -> datetime:
         """The moment after which the next refresh looks for changes."""
         return midnight(_mark_date(self.store.snapshot(), self.log_store.snapshot()))
@@ -118,13 +122,19 @@ class ReportMart:
         return self
 
     def refresh(self, star: Star, run_ts: datetime) -> RefreshSummary:
-        """Bring the mart up to date with the warehouse rows written up to ``run_ts``."""
+        """Bring the mart up to date with the warehouse rows written up to ``run_ts``.
+
+        A mart from before a repair of the warehouse is built anew, with new ids.
+        """
         return self.prepare_refresh(star, run_ts).publish()
 
     def prepare_refresh(self, star: Star, run_ts: datetime) -> PreparedRefresh:
         """Do all the work of ``refresh`` except for publishing it."""
         mart, log = self._drafts()
         star, grain, mark_date = star.as_of(run_ts), _grain(mart), _mark_date(mart, log)
+        if star.generation != mart.notes.get(GENERATION, 0):
+            create_report_table(mart, grain)
+            mart.notes[GENERATION], mark_date = star.generation, FIRST_MARK
         with temporary_work(self.spark):
             if mark_date == FIRST_MARK:
                 delta, keys = _build(mart, grain, star, run_ts)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import Lookup, join_lookups, union_all
 from starloom.plans.warehouse.model import DIMENSIONS, ORDERS, REPLACED_IDS, Entity
-from starloom.plans.warehouse.star import Star
+from starloom.plans.warehouse.star import GENERATION, Star
 from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
 from starloom.storage.scratch import materialize, temporary_work
@@ -19,11 +19,11 @@ def repair_duplicates(warehouse: Warehouse) -> None:
 
     A dimension keeps the row with the lowest id. Orders then move to the surviving ids, and of
     those that coincide the one written last stays. Each removed id is recorded with its survivor in
-    ``replaced_ids``. Load stamps do not change, so reset any mart that was built before the repair.
+    ``replaced_ids``. If anything was removed, the next refresh builds its mart anew.
     """
     spark = warehouse.spark
     with temporary_work(spark), warehouse.begin() as draft:
-        star = Star(draft.read)
+        star = Star.published(draft)
         steps = [partial(_collapse, draft, dimension, star[dimension]) for dimension in DIMENSIONS]
         replaced = in_parallel(spark, steps)
 
@@ -32,7 +32,9 @@ def repair_duplicates(warehouse: Warehouse) -> None:
             orders = _repoint(star, orders, dimension, ids)
         newest_first = -F.unix_micros("load_dttm")
         replaced.append(_collapse(draft, ORDERS, materialize(orders), newest_first))
-        draft.append(REPLACED_IDS, union_all(replaced))
+        if not (removed := union_all(replaced)).isEmpty():
+            draft.append(REPLACED_IDS, removed)
+            draft.notes[GENERATION] = star.generation + 1
 
 
 def _collapse(draft: Draft, entity: Entity, rows: DataFrame, *precedence: Column) -> DataFrame:

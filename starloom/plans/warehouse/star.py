@@ -19,8 +19,9 @@ from starloom.storage.store import Snapshot, Store
 STAMPS = tuple(entity.stamp for entity in ENTITIES)
 DIMENSION_STAMPS = tuple(dimension.stamp for dimension in DIMENSIONS)
 
-# The note by which a load marks the time between publishing its dimensions and its orders.
+# A warehouse's notes: whether a load has yet to publish its orders, and ``Star.generation``.
 ORDERS_PENDING = "orders_pending"
+GENERATION = "generation"
 
 # The keys by which orders are joined or summarized. One pass finds the hot values of them all.
 _WATCHED_KEYS = (
@@ -31,10 +32,14 @@ _WATCHED_KEYS = (
 
 
 class Star:
-    """Orders and their dimensions. Tables are opened, and hot keys looked for, on first use."""
+    """Orders and their dimensions. Tables are opened, and hot keys looked for, on first use.
 
-    def __init__(self, read: TableReader):
+    ``generation`` rises whenever rows are removed, which no load stamp can show.
+    """
+
+    def __init__(self, read: TableReader, generation: int = 0):
         self._read = read
+        self.generation = generation
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Star":
@@ -50,7 +55,7 @@ class Star:
             raise WarehouseStateError(f"{location} holds no warehouse")
         if snapshot.notes.get(ORDERS_PENDING):
             raise WarehouseStateError(f"the last load of {location} has not finished")
-        return cls(snapshot.read)
+        return cls(snapshot.read, snapshot.notes.get(GENERATION, 0))
 
     def __getitem__(self, entity: Entity) -> DataFrame:
         return self._read(entity.table)
@@ -74,7 +79,7 @@ class Star:
     def as_of(self, moment: datetime) -> "Star":
         """Only the rows that were last written at or before ``moment``."""
         written = F.col("load_dttm") <= instant(moment)
-        return Star(lambda table: self._read(table).where(written))
+        return Star(lambda table: self._read(table).where(written), self.generation)
 
     def with_orders(self, orders: DataFrame) -> "Star":
         """The same dimensions around other orders."""

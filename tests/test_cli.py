@@ -32,6 +32,7 @@ def test_from_adoption_to_export(spark, folder, capsys):
     outcome = run("nightly", "--sources", folder, *warehouse, *mart, "--changes-only")
     assert outcome["load"]["f_order"] == {"inserted": 1, "changed": 0}
 
+    assert run("verify-mart", *warehouse, *mart) == {}
     periods = [("2022-01",), ("2022-02",)]
     assert rows_of(ReportMart(spark, mart[1]).rows(), "report_period") == periods
     exported = run("export", *warehouse, "--location", f"{folder}/export")["folder"]

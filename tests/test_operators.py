@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starloom.errors import ConstraintError
 from starloom.operators.components import connected_components
 from starloom.operators.joins import Lookup, join_lookups
 from starloom.operators.merge import MergeRule, OnMatch, Prefer, upsert
-from starloom.operators.numbering import number_rows, running_totals
+from starloom.operators.numbering import assign_identity, number_rows, running_totals
 from starloom.operators.pagerank import bipartite_pagerank
 from starloom.operators.ranking import top_per_group
 from starloom.operators.similarity import similar_texts
@@ -58,6 +59,13 @@ def test_row_numbers_do_not_depend_on_the_number_of_tasks(spark, as_if_large, co
     assert rows_of(numbered) == [(n, 500 - n) for n in range(500)]
 
 
+def test_ids_may_reach_the_end_of_their_range_but_not_wrap_around(spark):
+    blanks = frame(spark, [(None,), (None,)], "id long")
+    assert rows_of(assign_identity(blanks, "id", 2**63 - 3).rows) == [(2**63 - 2,), (2**63 - 1,)]
+    with pytest.raises(ConstraintError, match="no room"):
+        assign_identity(blanks, "id", 2**63 - 2)
+
+
 def test_running_totals_carry_over_between_tasks(spark, as_if_large):
     group = F.when(F.col("id") % 2 == 0, F.col("id") % 10)
     amounts = {"place": F.lit(1), "total": F.col("id")}

@@ -13,7 +13,10 @@ from starloom.plans.mart import queries, steps
 from starloom.plans.mart.model import SNAPSHOT
 from starloom.plans.mart.refresh import ReportMart
 from starloom.plans.nightly import run_nightly
+from starloom.plans.warehouse.repair import repair_duplicates
 from starloom.plans.warehouse.star import Star
+from starloom.plans.warehouse.store import Warehouse
+from starloom.quality.mart import check_mart_drift, mart_drift
 from starloom.sources.systems import SRC1
 from tests.compare import Duck, assert_same, rows_of
 from tests.made_up import craftsman, customer, order, product, record, star_tables, write_tables
@@ -200,6 +203,33 @@ def test_batch_with_a_null_or_a_repeated_id_is_refused_whole(mart, star):
     assert rows_of(mart.rows(), "id") == [(7,), (8,)]
 
 
+def test_refresh_after_a_repair_drops_the_rows_of_merged_customers(spark, tmp_path, mart):
+    orders = [order(1), order(2, "2022-01-09", customer_id=2)]
+    given = star_tables(tmp_path / "given", orders, d_customer=[customer(1), customer(1, id=2)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).adopt(given)
+    mart.refresh(warehouse.star(), march(1))
+    repair_duplicates(warehouse)
+    drift = mart_drift(mart, warehouse.star())
+    assert rows_of(drift, "customer_id", "finding") == [(1, "stale"), (2, "extra")]
+
+    mart.refresh(warehouse.star(), march(2))
+    assert rows_of(mart.rows(), "customer_id", "count_order") == [(1, 2)]
+    assert mart.refresh(warehouse.star(), march(3)).mark_date == date(2022, 1, 1)
+
+
+def test_drift_names_what_a_lagging_mart_gets_wrong(spark, tables):
+    def by_key(duck: Duck) -> dict:
+        rows = duck.defined("complete_report_rows").to_pylist()
+        return {(row["customer_id"], row["report_period"]): row for row in rows}
+
+    fresh, stored = by_key(Duck(tables)), by_key(Duck(tables).forget_after(LAST_REFRESH))
+    expected = [(*key, "missing", None) for key in fresh.keys() - stored.keys()]
+    for key, row in stored.items():
+        if stale := [name for name in row if row[name] != fresh[key][name]]:
+            expected.append((*key, "stale", ",".join(stale)))
+    assert rows_of(check_mart_drift(spark, tables)) == sorted(expected)
+
+
 def test_four_nights_of_a_small_marketplace(spark, tmp_path_factory, mart):
     warehouse = str(tmp_path_factory.mktemp("warehouse"))
     ada, bo = craftsman(1), craftsman(2)
