@@ -146,7 +146,7 @@ def publish_refresh_atomically(
 
 def order_delta(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The orders changed since the mark, flagged if their customer has been reported before."""
-    customer = CUSTOMERS.table.columns[1:-1]
+    customer = "customer_name", "customer_address", "customer_birthday", "customer_email"
     star = Star.open(spark, folder)
     return delta.order_delta(star, mark, *customer, "product_price", "product_type").select(
         "order_id",

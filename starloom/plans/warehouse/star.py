@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,7 +38,7 @@ class Star:
     """
 
     def __init__(self, read: TableReader, generation: int = 0):
-        self._read = read
+        self._read = cache(read)
         self.generation = generation
 
     @classmethod
