@@ -30,8 +30,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """An unused path that lasts as long as the enclosing ``temporary_work``, or the application."""
-    parent = _job_folder.get() or _temporary_folder(spark).path
-    return f"{parent}/{uuid4().hex}"
+    return f"{_job_folder.get() or lasting_folder(spark)}/{uuid4().hex}"
+
+
+def lasting_folder(spark: SparkSession) -> str:
+    """A new, empty folder that lasts as long as the application."""
+    return _temporary_folder(spark).path
 
 
 @contextmanager
