@@ -66,7 +66,8 @@ def _index_slices(window: int, buckets: int, batches: Batches) -> Iterator[tuple
         windows["key"] = _window_hashes(hashes, window, _KEY_BASE)[starts]
         windows["doc_id"] = np.repeat(part["doc_id"].to_numpy(), counts)
         windows["at"] = expand_ranges(0, counts)
-        firsts, leads = _first_holders(windows)
+        holders = _first_holders(windows)
+        leads, firsts = _joined(_leads(windows, holders)), _unsettled(windows, holders)
 
         spread = _window_hashes(hashes, window, _BUCKET_BASE)[starts[firsts]] >> np.uint64(16)
         homes = spread.astype(np.int64) % buckets
@@ -88,30 +89,44 @@ def _window_hashes(words: np.ndarray, window: int, base: np.uint64) -> np.ndarra
 def _merge_parcels(parcels: pa.Table) -> np.ndarray:
     windows = np.frombuffer(b"".join(parcels["windows"].to_pylist()), _WINDOW)
     settled = np.frombuffer(b"".join(parcels["leads"].to_pylist()), np.int64)
-    return np.vstack([settled.reshape(-1, len(_LEAD)), _first_holders(windows)[1]]).T
+    return np.vstack([settled.reshape(-1, len(_LEAD)), _leads(windows, _first_holders(windows))]).T
 
 
-def _first_holders(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The place of each hash's first window, and the leads to them from later documents."""
+def _first_holders(windows: np.ndarray) -> np.ndarray:
+    """For each window, the place of the first with its hash in the document with the lowest id."""
     by_document = np.argsort(windows["doc_id"], kind="stable")
     keys = windows["key"][by_document]
     by_key = np.argsort(keys)
     starts = run_starts(keys[by_key])
     earliest = by_document[np.minimum.reduceat(by_key, starts)]
-    first = np.empty_like(by_key)
-    first[by_document[by_key]] = np.repeat(earliest, np.diff(starts, append=len(keys)))
-    later = np.flatnonzero(windows["doc_id"][first] < windows["doc_id"])
-    return np.sort(earliest), _leads(windows.take(later), windows.take(first[later]))
+    holders = np.empty_like(by_key)
+    holders[by_document[by_key]] = np.repeat(earliest, np.diff(starts, append=len(keys)))
+    return holders
 
 
-def _leads(repeats: np.ndarray, holders: np.ndarray) -> np.ndarray:
-    """Join neighbouring windows that lead from the same block to the same block."""
-    sides = (repeats, holders)
-    starts = run_starts(
-        *[side["doc_id"] for side in sides], *[side["at"] // BLOCK_WINDOWS for side in sides]
-    )
-    columns = []
-    for side in sides:
-        columns.append(side["doc_id"][starts])
-        columns += [end.reduceat(side["at"], starts) for end in (np.minimum, np.maximum)]
-    return np.column_stack(columns)
+def _unsettled(windows: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """The places of the windows that no earlier document of the slice has.
+
+    A document may repeat such a window itself. Parsing covers all that lies between two leads, so
+    the outermost repeats in each block stand for the others.
+    """
+    wanted = holders == np.arange(len(windows))
+    echoes = np.flatnonzero(~wanted & (windows["doc_id"][holders] == windows["doc_id"]))
+    echoes = echoes[np.argsort(holders[echoes], kind="stable")]
+    starts = run_starts(holders[echoes], windows["at"][echoes] // BLOCK_WINDOWS)
+    wanted[echoes[starts]] = wanted[echoes[starts - 1]] = True
+    return np.flatnonzero(wanted)
+
+
+def _leads(windows: np.ndarray, holders: np.ndarray) -> np.ndarray:
+    """One lead for each window whose first holder is another document."""
+    later = np.flatnonzero(windows["doc_id"][holders] < windows["doc_id"])
+    sides = windows.take(later), windows.take(holders[later])
+    return np.column_stack([side[name] for side in sides for name in ("doc_id", "at", "at")])
+
+
+def _joined(leads: np.ndarray) -> np.ndarray:
+    """Join neighbouring leads that go from the same block to the same block."""
+    starts = run_starts(*(leads // ([1, BLOCK_WINDOWS, BLOCK_WINDOWS] * 2)).T)
+    merges = [np.minimum, np.minimum, np.maximum] * 2
+    return np.column_stack([merge.reduceat(ends, starts) for merge, ends in zip(merges, leads.T)])
