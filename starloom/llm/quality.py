@@ -1,12 +1,13 @@
 """Score the quality of documents by co-training a content and a metadata classifier.
 
 Both start from the labelled documents. Then, several times over, each scores all unlabelled
-documents and hands some that it is sure of to the other as further examples. Each is calibrated on
-labels that neither was fitted to, so a view that knows little is seldom sure and counts for little.
+documents and hands some that it is sure of to the other as further examples. Each is calibrated by
+cross-validation on the real labels, so a view that knows little is never sure and hardly counts.
 
 See Blum and Mitchell, "Combining Labeled and Unlabeled Data with Co-Training" (1998).
 """
 
+import math
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -22,7 +23,7 @@ from starloom.llm.quality_views import VIEWS, describe_documents, feature_matrix
 from starloom.llm.tasks import Batches, map_batches
 from starloom.storage.scratch import materialize
 
-_CALIBRATE_ON_ONE_IN = 4
+_FOLDS = 3
 _NEWTON_STEPS = 50
 _INTERCEPT_SCALE = 10
 
@@ -32,8 +33,9 @@ class CoTraining:
     """How to train. Only the fitting sees samples; scoring always covers every document.
 
     A classifier is fitted to at most ``max_labelled`` labelled documents and ``max_pseudo_labels``
-    that the other gave at least ``confidence``. Both samples are drawn by a hash of ``doc_id``.
-    Together the pseudo-labels never weigh more than the real ones.
+    that the other gave at least ``confidence``, and would even if good and bad were equally common.
+    Both samples are drawn by a hash of ``doc_id``. Together the pseudo-labels never weigh more than
+    the real ones.
     """
 
     exchanges: int = 3
@@ -70,19 +72,16 @@ def score_quality(
     labelled = described.where("label IS NOT NULL AND NOT blank")
     unlabelled = described.where("label IS NULL AND NOT blank")
     known = _draw(labelled, labelled.count(), training.max_labelled, seed=0)
-    spare = np.arange(len(known)) % _CALIBRATE_ON_ONE_IN == _CALIBRATE_ON_ONE_IN - 1
-    examples, held_out = known.filter(~spare), known.filter(spare)
+    good = known["label"].to_numpy().sum()
+    prior = float(np.log((good + 1) / (len(known) - good + 1)))
 
-    models = {view: _train(view, examples, known.slice(0, 0), held_out) for view in VIEWS}
+    models = {view: _train(view, known, known.slice(0, 0), prior) for view in VIEWS}
     for exchange in range(1, training.exchanges + 1):
-        offered = _pseudo_labels(unlabelled, models, training, exchange)
-        models = {
-            view: _train(view, examples, offered[teacher], held_out)
-            for view, teacher in zip(VIEWS, reversed(VIEWS))
-        }
+        offered = _pseudo_labels(unlabelled, models, prior, training, seed=exchange)
+        for view, teacher in zip(VIEWS, reversed(VIEWS)):
+            if len(offered[teacher]):
+                models[view] = _train(view, known, offered[teacher], prior)
 
-    good = known["label"].to_numpy().sum()
-    prior = float(np.log((good + 1) / (len(known) - good + 1)))
     evidence = F.col("content_odds") + F.col("metadata_odds") - prior
     score = F.when(F.col("blank"), 0.0).otherwise(_probability(evidence))
     return _with_log_odds(described, models).select(
@@ -130,27 +129,38 @@ def _draw(rows: DataFrame, available: int, at_most: int, seed: int) -> pa.Table:
     return drawn.limit(min(at_most, available)).select(*VIEWS, "label").toArrow()
 
 
-def _train(view: str, examples: pa.Table, offered: pa.Table, held_out: pa.Table) -> Classifier:
-    """Fit one view, then correct its scale and bias as far as the held-out labels call for."""
-    both = (examples, offered)
-    trust = min(1, len(examples) / max(len(offered), 1))
-    raw = fit_logistic(
-        np.vstack([feature_matrix(rows, view) for rows in both]),
-        np.concatenate([rows["label"].to_numpy() for rows in both]),
-        np.repeat([1.0, trust], [len(rows) for rows in both]),
-    )
-    odds = raw.log_odds(feature_matrix(held_out, view))
-    fix = fit_logistic(odds[:, None], held_out["label"].to_numpy(), np.ones(len(odds)), odds)
-    scale = 1 + fix.weights[0]
-    return Classifier(scale * raw.weights, scale * raw.intercept + fix.intercept)
+def _train(view: str, known: pa.Table, offered: pa.Table, prior: float) -> Classifier:
+    """The mean of one fit per fold, scaled by how well each predicts the labels it left out."""
+    both = known.sort_by("label"), offered
+    features = np.vstack([feature_matrix(rows, view) for rows in both])
+    labels = np.concatenate([rows["label"].to_numpy() for rows in both])
+    is_real = np.arange(len(labels)) < len(known)
+    importance = np.where(is_real, 1, min(1, len(known) / max(len(offered), 1)))
+
+    fits, odds = [], np.zeros(len(labels))
+    for fold in range(_FOLDS):
+        out = is_real & (np.arange(len(labels)) % _FOLDS == fold)
+        fits.append(fit_logistic(features[~out], labels[~out], importance[~out], prior))
+        odds[out] = fits[-1].log_odds(features[out])
+    (scale,), bias = fit_logistic(odds[is_real, None], labels[is_real], importance[is_real], prior)
+    if scale <= 0:
+        return Classifier(np.zeros(features.shape[1]), prior)
+    weights, intercept = (np.mean(values, axis=0) for values in zip(*fits))
+    return Classifier(scale * weights, scale * intercept + bias + prior)
 
 
 def _pseudo_labels(
-    unlabelled: DataFrame, models: Mapping[str, Classifier], training: CoTraining, seed: int
+    unlabelled: DataFrame,
+    models: Mapping[str, Classifier],
+    prior: float,
+    training: CoTraining,
+    seed: int,
 ) -> dict[str, pa.Table]:
     """For each view, a sample of the documents that it is sure of, with its verdicts as labels."""
     scored = _with_log_odds(unlabelled, models)
-    sure = {view: _probability(F.abs(f"{view}_odds")) >= training.confidence for view in VIEWS}
+    margin = math.log(training.confidence / (1 - training.confidence))
+    unsure = min(prior, 0) - margin, max(prior, 0) + margin
+    sure = {view: ~F.col(f"{view}_odds").between(*unsure) for view in VIEWS}
     counts = scored.agg(*[F.count_if(sure[view]).alias(view) for view in VIEWS]).first()
     offered = {}
     for view in VIEWS:
