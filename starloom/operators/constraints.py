@@ -25,7 +25,7 @@ def check_constraints(rows: DataFrame, required: Sequence[str], key: Sequence[st
     """Count the rows that break each rule: ``rule``, ``column_name`` and ``bad_rows``.
 
     The rules are ``not_null``, for the required and the key columns, and ``unique``, for the key.
-    Sound rows give an empty result.
+    A key with a null in it repeats no other. Sound rows give an empty result.
     """
     filled = list(dict.fromkeys([*key, *required]))
     nulls = (
@@ -36,7 +36,8 @@ def check_constraints(rows: DataFrame, required: Sequence[str], key: Sequence[st
     if not key:
         return nulls
     repeats = (
-        rows.groupBy(*key)
+        rows.dropna(subset=list(key))
+        .groupBy(*key)
         .count()
         .where("count > 1")
         .groupBy(F.lit("unique").alias("rule"), F.lit(",".join(key)).alias("column_name"))

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import HotKeys, find_hot_keys, is_small
+from starloom.operators.skew import HotKeys, estimated_bytes, find_hot_keys, is_small
 from starloom.storage.scratch import materialize
 
 
@@ -71,12 +71,38 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), same, how).drop(*twins.values())
 
 
+def are_few(arriving: DataFrame, stored: DataFrame, key: Sequence[str]) -> bool:
+    """Whether ``arriving`` is the smaller table, and Spark will broadcast its keys' hashes."""
+    smaller = estimated_bytes(arriving) < estimated_bytes(stored)
+    return smaller and is_small(_key_hashes(arriving, key))
+
+
+def split_by_keys(
+    stored: DataFrame, arriving: DataFrame, key: Sequence[str]
+) -> tuple[DataFrame, DataFrame | None]:
+    """The stored rows that may have the key of an arriving row, and those that surely do not.
+
+    If the arriving rows ``are_few``, the two are told apart during the scan, so that only the first
+    need a shuffle. Otherwise all rows count as the first kind, and the second is None.
+    """
+    if not are_few(arriving, stored, key):
+        return stored, None
+    hashes, same = _key_hashes(arriving, key), F.xxhash64(*key) == F.col("_hash")
+    return stored.join(hashes, same, "left_semi"), stored.join(hashes, same, "left_anti")
+
+
+def narrowed(stored: DataFrame, arriving: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows that have the key of an arriving row, and maybe others; null equals null."""
+    return split_by_keys(stored, arriving, key)[0]
+
+
 def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     """The distinct ``rows`` that are not among the ``known`` ones; null equals null.
 
     Unlike ``subtract``, this collapses copies before the shuffle, however many there are.
     """
-    both = union_all([rows, known.withColumn("_known", F.lit(True))], fill_missing=True)
+    rivals = narrowed(known, rows, rows.columns).withColumn("_known", F.lit(True))
+    both = union_all([rows, rivals], fill_missing=True)
     seen = both.groupBy(rows.columns).agg(F.count("_known").alias("_known"))
     return seen.where("_known = 0").drop("_known")
 
@@ -92,6 +118,10 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
     return stacked.agg(*[F.max(name).alias(name) for name in stacked.columns])
 
 
+def _key_hashes(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return rows.select(F.xxhash64(*key).alias("_hash")).distinct()
+
+
 def _with_position(rows: DataFrame) -> DataFrame:
     """Add each row's position in its Parquet file, which tells even exact copies apart.
 

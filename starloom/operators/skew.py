@@ -7,8 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with a smaller share than one in so many is left to Spark's adaptive skew handling.
-_MOST_HOT_KEYS = 10_000
 _SALTS_PER_TASK = 8
 
 # In a table above this size, hot keys are recognized by a small share of their rows.
@@ -48,18 +46,19 @@ class HotKeys:
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(rows) <= limit
+    return estimated_bytes(rows) <= limit
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
     """For each key, the values that would fill more than half a shuffle partition.
 
-    All keys share one pass over their columns. A small table is not read at all.
+    There are thus at most two per task. All keys share one pass over their columns, and a small
+    table is not read at all.
     """
     if not keys or is_small(rows):
         return [HotKeys(tuple(key)) for key in keys]
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if _estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES:
+    if estimated_bytes(rows) > _SAMPLE_ABOVE_BYTES:
         rows = rows.sample(_SAMPLE_SHARE, seed=0)
 
     hashes = F.posexplode(F.array(*[F.xxhash64(*key) for key in keys])).alias("key", "hash")
@@ -67,7 +66,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKey
     row_count = counts.agg(F.sum("count") / len(keys)).scalar()
     heavy = (
         counts.withColumn("share", F.col("count") / row_count)
-        .where(F.col("share") > 1 / min(2 * tasks, _MOST_HOT_KEYS))
+        .where(F.col("share") > 1 / (2 * tasks))
         .collect()
     )
 
@@ -79,6 +78,6 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKey
     return found
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
+def estimated_bytes(rows: DataFrame) -> int:
     """The size that ``explain("cost")`` shows, for which PySpark has no public accessor."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -10,5 +10,5 @@ HAVING count(*) > 0
 UNION ALL
 SELECT 'unique', 'product_id,craftsman_id,customer_id,order_created_date', sum(n)::BIGINT
 FROM copies
-WHERE n > 1
+WHERE n > 1 AND order_created_date IS NOT NULL
 HAVING count(*) > 0

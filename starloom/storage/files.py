@@ -19,12 +19,21 @@ class Files:
 
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in ascending order."""
-        return [status.getPath().toString() for status in self._glob(pattern)]
+        found = self._system.globStatus(self._path(pattern)) or []
+        return [status.getPath().toString() for status in found]
 
-    def last_match(self, pattern: str) -> str | None:
-        """The greatest path that matches a glob pattern, without fetching the others."""
-        found = self._glob(pattern)
-        return found[-1].getPath().toString() if found else None
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or a folder at ``path``."""
+        return self._system.exists(self._path(path))
+
+    def size(self, path: str) -> int:
+        """The bytes of all files under ``path``."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def move(self, source: str, target: str) -> bool:
+        """Give a file or a folder another path. Return False if that path is already taken."""
+        self._system.mkdirs(self._path(target).getParent())
+        return not self.exists(target) and self._system.rename(*map(self._path, (source, target)))
 
     def read_text(self, path: str) -> str:
         """The contents of a small UTF-8 file."""
@@ -33,18 +42,15 @@ class Files:
 
     def create_text(self, path: str, text: str) -> bool:
         """Make a file appear whole or not at all. Return False if the path is already taken."""
-        target, draft = self._path(path), self._path(f"{path}.{uuid4().hex}.draft")
-        with closing(self._system.create(draft, False)) as stream:
+        draft = f"{path}.{uuid4().hex}.draft"
+        with closing(self._system.create(self._path(draft), False)) as stream:
             stream.write(text.encode())
-        return not self._system.exists(target) and self._system.rename(draft, target)
+        return self.move(draft, path)
 
     def temporary_folder(self, parent: str) -> "TemporaryFolder":
         """Make a folder with a fresh name under ``parent``."""
         return TemporaryFolder(self._system, self._path(f"{parent}/starloom-{uuid4().hex}"))
 
-    def _glob(self, pattern: str):
-        return self._system.globStatus(self._path(pattern)) or []
-
 
 class TemporaryFolder:
     """A folder made by this run, which is the only kind that the library ever removes.

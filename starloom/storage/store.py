@@ -13,51 +13,23 @@ writer at a time; one that finds its version number taken is refused.
 """
 
 import json
-from collections.abc import Callable, Collection
-from dataclasses import dataclass
-from urllib.parse import unquote
+from bisect import bisect_left
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starloom.errors import ConcurrentWriteError
 from starloom.operators.constraints import enforce_constraints
-from starloom.operators.skew import is_small
+from starloom.operators.joins import narrowed, union_all
+from starloom.operators.skew import estimated_bytes
 from starloom.storage.files import Files
+from starloom.storage.table import PART, Table
 
-NULL_PARTITION = "none"
-_PART = "part"
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's name, its columns and the rules that every write to it must meet.
-
-    ``id_column`` is filled and unique, and the ``required`` columns are filled. ``partition``
-    builds the expression by which rows are split into folders that can be replaced one by one.
-    """
-
-    name: str
-    schema: StructType
-    id_column: str | None = None
-    required: tuple[str, ...] = ()
-    partition: Callable[[], Column] | None = None
-
-    @property
-    def columns(self) -> list[str]:
-        return self.schema.fieldNames()
-
-    def partition_label(self) -> Column:
-        """The name of the partition to which a row belongs."""
-        if self.partition is None:
-            return F.lit("all")
-        return F.coalesce(self.partition().cast("string"), F.lit(NULL_PARTITION))
-
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The names of the partitions that ``rows`` fall into, such as their months."""
-        return [label for (label,) in rows.select(self.partition_label()).distinct().collect()]
+_FOLDERS_PER_PARTITION = 8
+_SMALL_FILES_PER_FOLDER = 8
+_SMALL_FILE_BYTES = 16 * 2**20
 
 
 class Store:
@@ -68,9 +40,9 @@ class Store:
         self.files = Files(spark, location)
         self.location = self.files.qualified(location)
 
-    def snapshot(self) -> "Snapshot":
-        """The newest version. It stays readable and unchanged whatever is published later."""
-        return Snapshot(self)
+    def snapshot(self, version: int | None = None) -> "Snapshot":
+        """A version, by default the newest. It stays as it is, whatever is published later."""
+        return Snapshot(self, self._newest_version() if version is None else version)
 
     def read(self, table: Table) -> DataFrame:
         """The rows of ``table`` in the newest version."""
@@ -78,7 +50,7 @@ class Store:
 
     def begin(self) -> "Draft":
         """Start the next version. As a context manager, it is published unless the block fails."""
-        return Draft(self)
+        return Draft(self, self._newest_version())
 
     def superseded_folders(self) -> list[str]:
         """Folders that the newest version does not use, for a retention policy to expire.
@@ -86,20 +58,34 @@ class Store:
         Ask while no job is writing, since the folders of a running job are not yet in use either.
         """
         in_use = set(self.snapshot().all_folders())
-        partitions = self.files.matches(f"{self.location}/[^_]*/*/{_PART}=*")
+        partitions = self.files.matches(f"{self.location}/[^_]*/*/{PART}*=*")
         split = {folder.rpartition("/")[0] for folder in partitions}
         whole = set(self.files.matches(f"{self.location}/[^_]*/{'[0-9a-f]' * 32}")) - split
         return sorted(whole.union(partitions) - in_use)
 
+    def manifest_path(self, version: int) -> str:
+        """Where the manifest of a version lies."""
+        return f"{self.location}/_versions/{version:010d}.json"
+
+    def _newest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing them all."""
+
+        def unused(version: int) -> bool:
+            return not self.files.exists(self.manifest_path(version))
+
+        beyond = 1
+        while not unused(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, beyond // 2 + 1, key=unused) - 1
+
 
 class Snapshot:
     """One version of a store: its tables, and ``notes`` that jobs publish along with them."""
 
-    def __init__(self, store: Store):
-        self.store = store
-        path = store.files.last_match(f"{store.location}/_versions/*.json")
-        manifest = json.loads(store.files.read_text(path)) if path else {}
-        self.version: int = manifest.get("version", 0)
+    def __init__(self, store: Store, version: int):
+        self.store, self.version = store, version
+        path = store.manifest_path(version)
+        manifest = json.loads(store.files.read_text(path)) if version else {}
         self.notes: dict = manifest.get("notes", {})
         self._folders: dict[str, list[str]] = {
             name: [folder if ":" in folder else f"{store.location}/{folder}" for folder in folders]
@@ -111,6 +97,13 @@ class Snapshot:
         """Where the table's Parquet files lie."""
         return self._folders.get(table.name, [])
 
+    def partitions(self, table: Table) -> dict[str | None, list[str]]:
+        """The table's folders by partition. Those that are not split that way come under None."""
+        found: dict[str | None, list[str]] = {}
+        for folder in self.folders(table):
+            found.setdefault(table.partition_in(folder), []).append(folder)
+        return found
+
     def all_folders(self) -> list[str]:
         """Where the Parquet files of all tables lie."""
         return [folder for folders in self._folders.values() for folder in folders]
@@ -120,9 +113,9 @@ class Snapshot:
         if partitions is None:
             return self._scan(table, self.folders(table))
         wanted = {None, *partitions}
-        folders = [folder for folder in self.folders(table) if _label(folder) in wanted]
+        folders = [folder for folder in self.folders(table) if table.partition_in(folder) in wanted]
         rows = self._scan(table, folders)
-        if all(map(_label, folders)):
+        if all(map(table.partition_in, folders)):
             return rows
         return rows.where(table.partition_label().isin(*partitions))
 
@@ -130,7 +123,7 @@ class Snapshot:
         """The highest id ever given in the table, so that ids of removed rows are not reused."""
         return self._last_ids.get(table.name, 0)
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Sequence[str]) -> DataFrame:
         spark = self.store.spark
         if folders:
             return spark.read.schema(table.schema).parquet(*folders)
@@ -162,42 +155,46 @@ class Draft(Snapshot):
         self._folders[table.name] = [Files(self.store.spark, path).qualified(path)]
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table. A small last folder is absorbed, so tiny ones do not pile up."""
-        kept = self.folders(table)
-        if kept and not _label(kept[-1]) and is_small(last := self._scan(table, kept[-1:])):
-            kept, rows = kept[:-1], last.unionByName(rows.select(table.columns))
-        folders = kept + self._write(table, rows)
-        self._check(table, folders)
-        self._folders[table.name] = folders
+        """Add rows to the table. Where a partition then has many folders, the small ones merge."""
+        written = self._write(table, rows)
+        self._check(table, written, kept=self.folders(table))
+        self._folders[table.name] = self.folders(table) + written
+
+        crowded = [f for f in self.partitions(table).values() if len(f) > _FOLDERS_PER_PARTITION]
+        if small := {folder for folders in crowded for folder in self._smallest(folders)}:
+            merged = self._write(table, self._scan(table, sorted(small)))
+            self._folders[table.name] = [f for f in self.folders(table) if f not in small] + merged
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        unchanged: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` the contents of the table, or of the given partitions.
+        """Make ``rows`` and ``unchanged`` the contents of the table, or of the given partitions.
 
-        Other partitions keep their folders. Adopted data and small writes have no folder per
-        partition, so their remaining rows are written again along with ``rows``.
+        ``unchanged`` are stored rows that stay as they are. They were checked and grouped when they
+        were first written, so they are copied without a shuffle. Other partitions keep their
+        folders. Folders that are not split by partition, such as adopted ones, are split now.
         """
-        kept = []
-        if partitions is not None:
-            replaced = {None, *partitions}
-            kept = [folder for folder in self.folders(table) if _label(folder) not in replaced]
-            unsplit = [folder for folder in self.folders(table) if not _label(folder)]
-            if unsplit:
-                rest = self._scan(table, unsplit).where(~table.partition_label().isin(*partitions))
-                rows = rows.select(table.columns).unionByName(rest)
-        written = self._write(table, rows)
-        self._check(table, written)
+        stored, rows = self.partitions(table), rows.select(table.columns)
+        labels = set(stored) if partitions is None else {None, *partitions}
+        kept = [folder for label in stored if label not in labels for folder in stored[label]]
+        replaced = [folder for label in stored if label in labels for folder in stored[label]]
+        if partitions is not None and None in stored:
+            others = ~table.partition_label().isin(*partitions)
+            rows = rows.unionByName(self._scan(table, stored[None]).where(others))
+        if unchanged is not None and not self._in_good_order(table, replaced):
+            rows, unchanged = rows.unionByName(unchanged), None
+        written = self._write(table, rows, unchanged)
+        self._check(table, written, kept, replaced, None if unchanged is None else rows)
         self._folders[table.name] = kept + written
 
     def reserve_ids(self, table: Table, count: int) -> None:
         """Record that the ``count`` ids after ``last_id`` are now taken."""
         self._last_ids[table.name] = self.last_id(table) + count
 
-    def new_folder(self, table: Table) -> str:
-        """An unused path for the table's next write."""
-        return f"{self.store.location}/{table.name}/{uuid4().hex}"
-
     def publish(self) -> None:
         """Make all writes so far visible, in one step."""
         # Only adopted folders keep their full address, so that a store can be moved or copied.
@@ -211,29 +208,66 @@ class Draft(Snapshot):
             "last_ids": self._last_ids,
             "notes": self.notes,
         }
-        path = f"{self.store.location}/_versions/{self.version + 1:010d}.json"
+        path = self.store.manifest_path(self.version + 1)
         if not self.store.files.create_text(path, json.dumps(manifest, indent=1)):
             raise ConcurrentWriteError(f"another job has already published {path}")
         self.version += 1
 
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        folder = self.new_folder(table)
-        rows = rows.select(table.columns)
-        if table.partition is None or is_small(rows):
-            rows.write.parquet(folder)
+    def _write(self, table: Table, rows: DataFrame, grouped: DataFrame | None = None) -> list[str]:
+        """Write to new folders. The ``grouped`` rows need no shuffle to form large files."""
+        folder, columns = f"{self.store.location}/{table.name}/{uuid4().hex}", table.columns
+        more = [] if grouped is None else [grouped]
+        if table.partition is None:
+            union_all(part.select(columns) for part in [rows, *more]).write.parquet(folder)
             return [folder]
         # Rebalancing splits a large partition over many tasks and packs small ones together.
-        labelled = rows.withColumn(_PART, table.partition_label()).hint("rebalance", _PART)
-        labelled.write.partitionBy(_PART).parquet(folder)
-        return self.store.files.matches(f"{folder}/{_PART}=*")
+        label = table.partition_label().alias(table.layout)
+        balanced = rows.select(*columns, label).hint("rebalance", table.layout)
+        labelled = union_all([balanced, *(part.select(*columns, label) for part in more)])
+        labelled.write.partitionBy(table.layout).parquet(folder)
+        return self.store.files.matches(f"{folder}/{table.layout}=*")
+
+    def _check(
+        self,
+        table: Table,
+        written: list[str],
+        kept: list[str],
+        replaced: Sequence[str] = (),
+        changed: DataFrame | None = None,
+    ) -> None:
+        """Enforce the rules on the written rows, or on those with the ids of the ``changed`` ones.
 
-    def _check(self, table: Table, folders: list[str]) -> None:
+        An id from a replaced folder was in no other. So the kept folders are searched only for the
+        range of the remaining ids, which their statistics usually rule out.
+        """
         key = [table.id_column] if table.id_column else []
-        if folders and (key or table.required):
-            enforce_constraints(self._scan(table, folders), table.required, key, table.name)
-
-
-def _label(folder: str) -> str | None:
-    """The partition that a folder holds, or None if it may hold rows of any."""
-    column, _, label = folder.rpartition("/")[2].partition("=")
-    return unquote(label) if column == _PART and label else None
+        if not written or not (key or table.required):
+            return
+        rows = self._scan(table, written)
+        ids = (rows if changed is None else changed).select(key)
+        if key and changed is not None:
+            rows = narrowed(rows, ids, key)
+        if key and kept:
+            new_here = ids.join(narrowed(self._scan(table, replaced), ids, key), key, "left_anti")
+            low, high = new_here.agg(F.min(*key), F.max(*key)).first()
+            rivals = self._scan(table, kept).where(F.col(*key).between(low, high))
+            rows = rows.unionByName(narrowed(rivals, ids, key))
+        enforce_constraints(rows, table.required, key, table.name)
+
+    def _in_good_order(self, table: Table, folders: list[str]) -> bool:
+        """Whether this store wrote the folders in the table's layout, in not too many files."""
+        own = all(folder.startswith(f"{self.store.location}/{table.name}/") for folder in folders)
+        if not own or table.partition and not all(map(table.partition_in, folders)):
+            return False
+        rows = self._scan(table, folders)
+        large_files = estimated_bytes(rows) // _SMALL_FILE_BYTES
+        return len(rows.inputFiles()) <= large_files + _SMALL_FILES_PER_FOLDER * len(folders)
+
+    def _smallest(self, folders: list[str]) -> list[str]:
+        """Two or more folders to merge. A large one waits until the smaller ones add up to it."""
+        taken, total = [], 0
+        for size, folder in sorted((self.store.files.size(folder), folder) for folder in folders):
+            if len(taken) < 2 or size <= total:
+                taken.append(folder)
+                total += size
+        return taken

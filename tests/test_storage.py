@@ -14,7 +14,8 @@ from starloom.schemas import BIGINT, TEXT, fields
 from starloom.session import in_parallel
 from starloom.sources.staging import stage_table
 from starloom.storage.scratch import materialize, shared_folder, temporary_work
-from starloom.storage.store import Store, Table
+from starloom.storage.store import Store
+from starloom.storage.table import Table
 from tests.compare import rows_of
 from tests.made_up import frame
 
@@ -68,12 +69,40 @@ def test_copy_of_a_store_uses_its_own_folders(spark, store, items, tmp_path):
     assert copy.superseded_folders() == []
 
 
-def test_small_appends_share_one_folder(store, items):
+@pytest.mark.parametrize("size_limit", ["-1", "10MB"])
+def test_id_of_an_untouched_partition_or_row_cannot_be_taken(store, items, configure, size_limit):
+    configure("spark.sql.autoBroadcastJoinThreshold", size_limit)
     with store.begin() as draft:
-        for number in range(3):
-            draft.append(ITEMS, items((number, "a", "x")))
-    assert rows_of(store.read(ITEMS), "id") == [(0,), (1,), (2,)]
-    assert len(store.snapshot().folders(ITEMS)) == 1
+        draft.replace(ITEMS, items((1, "a", "x"), (2, "b", "x"), (3, "b", "x")))
+    assert set(store.snapshot().partitions(ITEMS)) == {"a", "b"}
+    stays = store.snapshot().read(ITEMS, ["b"]).where("id = 3")
+    for taken, unchanged in (1, None), (1, stays), (3, stays):
+        with pytest.raises(ConstraintError, match=r"unique\(id\)"), store.begin() as draft:
+            draft.replace(ITEMS, items((2, "b", "y"), (taken, "b", "y")), ["b"], unchanged)
+    assert store.snapshot().version == 1
+
+
+def test_folders_stay_few_and_a_large_one_is_left_alone(store, items):
+    table = Table("log", SCHEMA, partition=ITEMS.partition)
+    with store.begin() as draft:
+        draft.append(table, items(*[(number, "a", str(number)) for number in range(20_000)]))
+    (large,), more = store.snapshot().folders(table), items((0, "a", "x"))
+    for version in range(2, 22):
+        with store.begin() as draft:
+            draft.append(table, more)
+        folders = store.snapshot().folders(table)
+        assert store.snapshot().version == version and len(folders) <= 8 and large in folders
+    assert store.read(table).count() == 20_020
+
+
+def test_table_is_split_anew_when_its_layout_changes(store, items):
+    rows = [(number, "ab"[number % 2], "x") for number in range(12)]
+    with store.begin() as draft:
+        draft.replace(ITEMS.bucketed(["id"], 3), items(*rows))
+        assert rows_of(draft.read(ITEMS, ["b"])) == rows[1::2]
+        draft.replace(ITEMS, items(rows[0]), ["a"])
+    assert rows_of(store.read(ITEMS)) == [rows[0], *rows[1::2]]
+    assert set(store.snapshot().partitions(ITEMS)) == {"a", "b"}
 
 
 def test_staging_table_replaces_an_earlier_one_of_any_shape(spark, store, items):
