@@ -3,19 +3,23 @@
 The dialect is UTF-8 with a header, line feeds between rows and doubled quotes within quoted text.
 An empty field is null and ``""`` is empty text. Since text may hold line breaks, one task reads one
 whole file: deliver a large extract as many files.
+
+A value fits its type only if it is spelled plainly and can be stored without loss. Spark's own
+parser would read ``12,50`` as 1250, round ``10.005``, and take ``2022`` for the first of January.
 """
 
 from functools import partial
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starloom.schemas import ORDER_RECORD, TEXT, fields
+from starloom.schemas import BIGINT, DATE, MONEY, ORDER_RECORD, TEXT, fields
 from starloom.session import in_parallel
 from starloom.storage.scratch import materialize, temporary_work
-from starloom.storage.store import Store, Table
+from starloom.storage.store import Store
+from starloom.storage.table import Table
 
 INGESTED_ORDERS = Table("ingested_orders", ORDER_RECORD)
 UNREADABLE_ROWS = Table("unreadable_rows", StructType(fields(source_file=TEXT, raw_text=TEXT)))
@@ -28,6 +32,11 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_SPELLINGS = {
+    BIGINT: r"[+-]?\d+",
+    DATE: r"(\d{4}|[+-]\d{4,7})-\d\d-\d\d",
+    MONEY: r"[+-]?\d+(\.\d\d?0*)?",
+}
 
 
 def write_extract(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
@@ -38,17 +47,27 @@ def write_extract(rows: DataFrame, path: str, rows_per_file: int = 100_000) -> N
 def read_extract(spark: SparkSession, path: str) -> DataFrame:
     """The order records in the files, each with its ``source_file``.
 
-    ``raw_text`` is null unless the row is unreadable. A wrong header fails the job.
+    ``raw_text`` is null unless the row is unreadable. If only a value is at fault, the text is put
+    together from the fields as delivered, without needless quotes. A wrong header fails the job.
     """
     # Spark reads an empty field as the null marker. One that no text equals keeps "" apart.
     null_marker = uuid4().hex
-    return (
-        spark.read.schema(StructType(ORDER_RECORD.fields + fields(raw_text=TEXT)))
+    names = ORDER_RECORD.fieldNames()
+    texts = (
+        spark.read.schema(StructType(fields(**dict.fromkeys([*names, "raw_text"], TEXT))))
         .options(**_DIALECT, multiLine=True, enforceSchema=False, nullValue=null_marker)
         .options(mode="PERMISSIVE", columnNameOfCorruptRecord="raw_text")
         .csv(path)
         .withColumn("source_file", F.col("_metadata.file_path"))
     )
+    values = {}
+    for field in ORDER_RECORD:
+        if spelling := _SPELLINGS.get(field.dataType):
+            plain = F.col(field.name).rlike(rf"\A{spelling}\z")
+            values[field.name] = F.when(plain, F.col(field.name).try_cast(field.dataType))
+    misfit = F.greatest(*[F.isnotnull(name) & value.isNull() for name, value in values.items()])
+    raw_text = F.coalesce("raw_text", F.when(misfit, F.concat_ws(",", *map(_as_field, names))))
+    return texts.withColumns(values | {"raw_text": raw_text})
 
 
 def ingest_extract(path: str, store: Store) -> None:
@@ -68,3 +87,9 @@ def ingest_extract(path: str, store: Store) -> None:
                 partial(draft.replace, UNREADABLE_ROWS, parsed.where(~readable)),
             ],
         )
+
+
+def _as_field(name: str) -> Column:
+    quoted = F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"'))
+    needs_quotes = F.col(name).rlike(r'[",\r\n]|\A\z')
+    return F.coalesce(F.when(needs_quotes, quoted), name, F.lit(""))

@@ -1,8 +1,12 @@
 """Ready-made queries on the source tables in ``folder``: each system's records, and staging."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.sources.staging import check_sources, source_records, stage_table, staged_records
+from starloom.operators.joins import union_all
+from starloom.sources import parking
+from starloom.sources.deliveries import delivery_reader
+from starloom.sources.staging import joined_records, open_sources, stage_table, staged_records
 from starloom.sources.systems import EXT, SRC1, SRC2, SRC3
 from starloom.sources.tables import folder_reader
 from starloom.storage.scratch import work_folder
@@ -11,22 +15,22 @@ from starloom.storage.store import Store
 
 def source_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the system that delivers one wide table."""
-    return source_records(folder_reader(spark, folder), SRC1)
+    return joined_records(folder_reader(spark, folder), SRC1)
 
 
 def source_two_table(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the system that delivers orders and a catalogue."""
-    return source_records(folder_reader(spark, folder), SRC2)
+    return joined_records(folder_reader(spark, folder), SRC2)
 
 
 def source_three_table(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the system that delivers orders, craftsmen and customers."""
-    return source_records(folder_reader(spark, folder), SRC3)
+    return joined_records(folder_reader(spark, folder), SRC3)
 
 
 def source_external(spark: SparkSession, folder: str) -> DataFrame:
     """The records of the external system, which delivers orders and customers."""
-    return source_records(folder_reader(spark, folder), EXT)
+    return joined_records(folder_reader(spark, folder), EXT)
 
 
 def union_sources(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,5 +40,20 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Check the sources, store their distinct records as a staging table and return it."""
-    check_sources(spark, folder)
-    return stage_table(union_sources(spark, folder), Store(spark, work_folder(spark)), "records")
+    records = staged_records(open_sources(spark, folder))
+    return stage_table(records, Store(spark, work_folder(spark)), "records")
+
+
+def recover_orphan_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the sources, then retry their parked orders with the next delivery's lookup rows.
+
+    Returns the records that this ``released``, and the orders that are still ``waiting``.
+    """
+    read, store = open_sources(spark, folder), Store(spark, work_folder(spark))
+    parking.stage_and_park(read, store)
+    parking.retry_parked(store, read, delivery_reader(spark, folder))
+    states = {"released": parking.RELEASED_RECORDS, "waiting": parking.PARKED_ORDERS}
+    return union_all(
+        store.read(table).select("source", F.lit(state).alias("state"), *parking.RECORDS.columns)
+        for state, table in states.items()
+    )

@@ -1,3 +1 @@
-SELECT *
-FROM ext_orders
-JOIN (SELECT DISTINCT * FROM ext_customers) USING (customer_id)
+SELECT * EXCLUDE (source) FROM ${records_by_source} WHERE source = 'ext'

@@ -1,42 +1,64 @@
 """Rebuild the common order record from each source system and drop duplicates."""
 
-from collections.abc import Sequence
-from functools import partial
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.errors import SourceSchemaError
 from starloom.operators.columns import cast_to_schema
-from starloom.operators.joins import Lookup, join_lookups, union_all
+from starloom.operators.joins import Lookup, join_lookups, narrowed, union_all
 from starloom.schemas import ORDER_RECORD
-from starloom.session import in_parallel
 from starloom.sources.systems import SYSTEMS, SourceSystem
-from starloom.sources.tables import TableReader, require_columns
-from starloom.storage.store import Store, Table
+from starloom.sources.tables import TableReader, read_table, require_columns
+from starloom.storage.store import Store
+from starloom.storage.table import Table
 
+# Where the systems' tables are: in one folder, in a folder per system name, or behind a reader.
+Sources = str | Mapping[str, str] | TableReader
 
-def check_sources(
-    spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
-) -> None:
-    """Raise ``SourceSchemaError`` if a table of the systems lacks one of its columns."""
+
+def open_sources(
+    spark: SparkSession, sources: Sources, systems: Sequence[SourceSystem] = SYSTEMS
+) -> TableReader:
+    """The reader of the systems' tables. One that lacks a table or a column is refused."""
+    owners = {table.name: system.name for system in systems for table in system.tables}
     tables = [table for system in systems for table in system.tables]
-    in_parallel(spark, [partial(require_columns, spark, folder, table) for table in tables])
+    if callable(sources):
+        for table in tables:
+            if missing := sorted(set(table.columns) - set(map(str.lower, sources(table).columns))):
+                raise SourceSchemaError(f"{table.name} lacks the columns {', '.join(missing)}")
+        return lambda table: sources(table).select(table.columns)
+
+    folders = dict.fromkeys(owners.values(), sources) if isinstance(sources, str) else sources
+    if unplaced := sorted(set(owners.values()) - set(folders)):
+        raise SourceSchemaError(f"no location is given for {', '.join(unplaced)}")
+    require_columns(spark, [(folders[owners[table.name]], table) for table in tables])
+    return lambda table: read_table(spark, folders[owners[table.name]], table)
+
+
+def joined_records(read: TableReader, system: SourceSystem) -> DataFrame:
+    """The plain join of a system's tables: one record per matching combination of rows."""
+    lookups = [Lookup(read(lookup.table), lookup.key) for lookup in system.lookups]
+    return cast_to_schema(join_lookups(read(system.orders), lookups), ORDER_RECORD)
 
 
 def source_records(
     read: TableReader, system: SourceSystem, orders: DataFrame | None = None
 ) -> DataFrame:
-    """A system's order rows, or the given ``orders``, completed from its lookup tables.
+    """``joined_records``, of the given ``orders`` if any, for jobs to which repeats do not matter.
 
-    An order gives one record per combination of distinct lookup rows, and none without a match.
     Repeated lookup rows are dropped first, so that they do not multiply the orders.
     """
-    lookups = [Lookup(read(lookup.table).distinct(), lookup.key) for lookup in system.lookups]
-    records = join_lookups(read(system.orders) if orders is None else orders, lookups)
-    return cast_to_schema(records, ORDER_RECORD)
+    tables = {system.orders: read(system.orders) if orders is None else orders}
+    for lookup in system.lookups:
+        rows = read(lookup.table)
+        needed = rows if orders is None else narrowed(rows, orders, lookup.key)
+        tables[lookup.table] = needed.distinct()
+    return joined_records(tables.get, system)
 
 
 def all_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) -> DataFrame:
-    """The records of all systems with repeats left in, for jobs to which repeats do not matter."""
+    """The ``source_records`` of all systems."""
     return union_all(source_records(read, system) for system in systems)
 
 

@@ -1,16 +1,30 @@
 """Where input tables come from: a folder of Parquet tables, or any other reader."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from starloom.errors import SourceSchemaError
-from starloom.storage.store import Table
+from starloom.operators.joins import union_all
+from starloom.storage.table import Table
 
 # Supplies the rows of a declared table, for instance ``lambda table: spark.table(table.name)``.
 TableReader = Callable[[Table], DataFrame]
 
+# Parquet reads a column that a file lacks as nulls, unless the column has a default. These defaults
+# lie far outside any real data, so they show where that happened.
+_ABSENT = {
+    "bigint": "-9111222333444555666L",
+    "date": "DATE '9876-05-04'",
+    "decimal(15,2)": "-9111222333444.55BD",
+    "string": "'\U0010ffffabsent'",
+    "timestamp": "TIMESTAMP '9876-05-04 03:02:01Z'",
+}
+
 
 def table_path(folder: str, table: Table) -> str:
     """Where a table lies in ``folder``, as one Parquet file or as a folder of them."""
@@ -27,9 +41,42 @@ def folder_reader(spark: SparkSession, folder: str) -> TableReader:
     return partial(read_table, spark, folder)
 
 
-def require_columns(spark: SparkSession, folder: str, table: Table) -> None:
-    """Refuse a table that lacks a declared column, which Parquet would read as all nulls."""
-    present = {name.lower() for name in spark.read.parquet(table_path(folder, table)).columns}
-    missing = [name for name in table.columns if name.lower() not in present]
-    if missing:
-        raise SourceSchemaError(f"{table.name} lacks the columns {', '.join(missing)}")
+def require_columns(spark: SparkSession, tables: Iterable[tuple[str, Table]]) -> None:
+    """Refuse a table that its folder lacks, or of which any file lacks a declared column.
+
+    One job covers all files. The statistics of a sound file rule it out, so its rows are not read.
+    """
+    complaints = []
+    for folder, table in tables:
+        try:
+            rows = spark.read.schema(marking_schema(table)).parquet(table_path(folder, table))
+        except AnalysisException as error:
+            raise SourceSchemaError(f"{folder} lacks the table {table.name}") from error
+        complaints.append(rows.where(lacks_columns(table)).select(lack_complaint(table)))
+    if complaint := union_all(complaints).agg(F.min("complaint")).first()[0]:
+        raise SourceSchemaError(complaint)
+
+
+def marking_schema(table: Table) -> StructType:
+    """The schema to read with, so that ``lacks_columns`` can tell an absent column from nulls."""
+    return StructType(
+        [StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _mark(f)}) for f in table.schema]
+    )
+
+
+def lacks_columns(table: Table) -> Column:
+    """Whether a row comes from a file that lacks one of the table's columns; never null."""
+    return F.expr(" OR ".join(f"{field.name} <=> {_mark(field)}" for field in table.schema))
+
+
+def lack_complaint(table: Table) -> Column:
+    """A sentence that names the row's file and the columns that it lacks."""
+    names = ", ".join(f"if({f.name} <=> {_mark(f)}, '{f.name}', NULL)" for f in table.schema)
+    return F.expr(
+        f"'{table.name} lacks the columns ' || concat_ws(', ', {names})"
+        " || ' in ' || _metadata.file_path AS complaint"
+    )
+
+
+def _mark(field: StructField) -> str:
+    return _ABSENT[field.dataType.simpleString()]

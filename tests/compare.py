@@ -1,22 +1,25 @@
 """Compare Spark's results with DuckDB's."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.definitions import sql_definition
 from starloom.plans.warehouse.model import ENTITIES
+from starloom.sources.deliveries import NEXT_LOOKUPS, NEXT_ORDERS
 from starloom.sources.systems import SYSTEMS
 
 SOURCE_TABLES = [table for system in SYSTEMS for table in system.tables]
 STAR_TABLES = [entity.table for entity in ENTITIES]
+ALL_TABLES = [*SOURCE_TABLES, *STAR_TABLES, NEXT_ORDERS, NEXT_LOOKUPS]
 
 
 class Duck:
@@ -25,7 +28,7 @@ class Duck:
     def __init__(self, folder: str):
         self._connection = duckdb.connect()
         self.run("SET TimeZone = 'UTC'")
-        for table in SOURCE_TABLES + STAR_TABLES:
+        for table in ALL_TABLES:
             path = Path(folder, f"{table.name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             self.replace(table.name, f"SELECT * FROM '{files}'")
@@ -68,8 +71,8 @@ class Duck:
             self.run(f"DELETE FROM {table.name} WHERE load_dttm > '{moment}'")
         return self
 
-    def register(self, name: str, rows: DataFrame) -> None:
-        self._connection.register(name, rows.toArrow())
+    def register(self, name: str, rows: DataFrame | pa.Table) -> None:
+        self._connection.register(name, rows.toArrow() if isinstance(rows, DataFrame) else rows)
 
 
 def rows_of(table: DataFrame | pa.Table, *columns: str) -> list[tuple]:
@@ -87,6 +90,21 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     return text.getvalue()
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the jobs of ``action`` write to shuffles."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def assert_same(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, ignore: Sequence[str] = ()
 ) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tests.compare import SOURCE_TABLES, STAR_TABLES
+from tests.compare import ALL_TABLES
 
 LONG_AGO = datetime(2022, 1, 1, 2, tzinfo=UTC)
 BIRTHDAY = date(1990, 5, 17)
@@ -27,7 +27,7 @@ def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame
 
 def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     """Add one file to each named table in ``folder``, and create the other tables empty."""
-    for table in SOURCE_TABLES + STAR_TABLES:
+    for table in ALL_TABLES:
         path = folder / f"{table.name}.parquet"
         if table.name in rows or not path.exists():
             path.mkdir(parents=True, exist_ok=True)

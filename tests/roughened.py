@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 
-from tests.compare import SOURCE_TABLES, STAR_TABLES
+from tests.compare import ALL_TABLES, STAR_TABLES
 from tests.made_up import write_tables
 
 _NEVER_NULL = ("order_id", "product_id", "craftsman_id", "customer_id", "load_dttm")
@@ -20,9 +20,9 @@ def roughen(sample: str, folder: Path) -> str:
     """
     chance = random.Random(7)
     tables = {}
-    for table in SOURCE_TABLES + STAR_TABLES:
+    for table in ALL_TABLES:
         rows = pq.read_table(f"{sample}/{table.name}.parquet").to_pylist()
-        model = next(row for row in rows if None not in row.values())
+        model = min(rows, key=lambda row: list(row.values()).count(None))
         in_star = table in STAR_TABLES
         own_columns = (table.id_column, "load_dttm") if in_star else ()
         copied = 1 / 3 if in_star or "order_id" in table.columns else 0.05

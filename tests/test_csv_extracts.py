@@ -51,6 +51,10 @@ def test_every_value_survives_writing_and_ingesting(spark, tmp_path, store):
 def test_unreadable_rows_are_quarantined_once_with_their_text(tmp_path, store):
     # Deliberately corrupted rows: a word for an id, an impossible date, and a row cut short.
     damaged = ["one" + "," * 18, '2,2022-02-30,,"two\nlines"' + "," * 15, "3,2022-01-03"]
+    # And values that a lenient parser would turn into other values.
+    damaged += [f"5,{day}" + "," * 17 for day in ("2022", "2022-01-03 junk", '"2022-01-03\n"')]
+    damaged += [f'6,,,""{"," * 10}{price},,"a ""b""",,,' for price in ('"12,50"', "10.005", "1e3")]
+    damaged += [f"{number}" + "," * 18 for number in ("7.5", 2**63)]
     file = tmp_path / "orders.csv"
     file.write_text("\n".join([HEADER, *damaged, "4" + "," * 18]) + "\n")
     for _ in range(2):
