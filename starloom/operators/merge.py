@@ -1,7 +1,7 @@
 """Insert, update and upsert as functions from DataFrames to DataFrames.
 
-An upsert first works out its change set, the rows to insert or overwrite, and then applies it.
-Jobs use the change set to rewrite only what it touches, and to report what a load did.
+An upsert is one full outer join, which yields the kept, the overwritten and the inserted rows
+together. Jobs use each row's outcome to rewrite only what has changed, and to report what they did.
 """
 
 from collections.abc import Sequence
@@ -12,11 +12,13 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.columns import stamp_load_time
-from starloom.operators.joins import Lookup, join_lookups, join_salted, union_all
+from starloom.functions.dates import instant
+from starloom.operators.constraints import enforce_constraints
+from starloom.operators.joins import Lookup, join_lookups
 from starloom.operators.numbering import assign_identity, highest_id
 from starloom.operators.ranking import top_per_group
 from starloom.operators.skew import find_hot_keys
+from starloom.storage.scratch import materialize
 
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -69,39 +71,40 @@ def unmatched(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(target.select(*key).distinct(), list(key), "left_anti")
 
 
-def plan_upsert(
-    target: DataFrame, source: DataFrame, rule: MergeRule, on_match: OnMatch = OnMatch.ALWAYS
+def merge_rows(
+    target: DataFrame,
+    source: DataFrame,
+    rule: MergeRule,
+    run_ts: datetime,
+    on_match: OnMatch = OnMatch.ALWAYS,
 ) -> DataFrame:
-    """The change set of merging ``source`` into ``target``.
+    """The rows of ``target`` once ``source`` is merged into it, with null ids for the inserts.
 
-    Each row has the id (null for an insert), the key, the new attributes, the ``action`` and the
-    ``previous`` values of the row as a struct. A key that the target repeats updates every repeat.
+    Each also has its ``action`` and, as a struct, its ``previous`` attributes and stamp. A key that
+    the target repeats updates every repeat.
     """
-    key = list(rule.key)
+    key, values = list(rule.key), [*rule.attributes, "load_dttm"]
     needed = dict.fromkeys([*key, *rule.attributes, *(p.column for p in rule.prefer)])
-    winners = pick_winners(source.select(*needed), key, rule.prefer).select(*key, *rule.attributes)
-
-    previous = F.struct(*[name for name in target.columns if name not in (rule.id_column, *key)])
-    stored = target.dropna(subset=key).select(rule.id_column, *key, previous.alias("previous"))
-    (hot,) = find_hot_keys(stored, [key])
-    if hot:
-        # An outer join cannot be salted, so matches and inserts are found separately.
-        matches = join_salted(stored, Lookup(winners, key), hot, spread_by=[rule.id_column])
-        paired = union_all([matches, unmatched(winners, stored, key)], fill_missing=True)
-    else:
-        paired = winners.join(stored, key, "left")
-
-    is_new = F.isnull(rule.id_column)
-    changes = paired.where(is_new | _overwrites(rule, on_match))
-    return changes.withColumn("action", F.when(is_new, INSERTED).otherwise(UPDATED))
+    winners = pick_winners(source.select(*needed), key, rule.prefer)
+    stamped = winners.select(*key, *rule.attributes, instant(run_ts).alias("load_dttm"))
+    stored = target.select(rule.id_column, *key, F.struct(*values).alias("previous"))
+    action = (
+        F.when(F.isnull("previous"), INSERTED)
+        .when(F.isnotnull("load_dttm") & _overwrites(rule, on_match), UPDATED)
+        .otherwise(KEPT)
+    )
+    outcomes = [f"if(action = '{KEPT}', previous.`{v}`, `{v}`) AS `{v}`" for v in values]
+    paired = _pair_up(stored, stamped, rule).withColumn("action", action)
+    return paired.selectExpr(rule.id_column, *key, *outcomes, "previous", "action")
 
 
-def complete_changes(
-    changes: DataFrame, rule: MergeRule, last_id: int, run_ts: datetime
-) -> DataFrame:
-    """Give the inserts of a change set the ids after ``last_id``, and stamp all of its rows."""
-    order = rule.key if rule.ordered_ids else ()
-    return stamp_load_time(assign_identity(changes, rule.id_column, last_id, order).rows, run_ts)
+def identify_inserts(merged: DataFrame, rule: MergeRule, last_id: int) -> DataFrame:
+    """Compute merged rows once, and give the inserts the ids after ``last_id``."""
+    if not rule.ordered_ids:
+        return assign_identity(merged, rule.id_column, last_id).rows
+    merged, is_new = materialize(merged), F.col("action") == INSERTED
+    inserts = assign_identity(merged.where(is_new), rule.id_column, last_id, rule.key).rows
+    return merged.where(~is_new).unionByName(inserts)
 
 
 def differs_from_previous(columns: Sequence[str]) -> Column:
@@ -109,12 +112,6 @@ def differs_from_previous(columns: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"NOT (`{name}` <=> previous.`{name}`)" for name in columns))
 
 
-def replace_rows(target: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
-    """The target with ``rows`` added, each in place of any row that has its id."""
-    others = target.join(rows.select(id_column), id_column, "left_anti")
-    return others.unionByName(rows.select(target.columns))
-
-
 def upsert(
     target: DataFrame,
     source: DataFrame,
@@ -126,9 +123,8 @@ def upsert(
 
     Ids never change, and nothing is deleted.
     """
-    planned = plan_upsert(target, source, rule, on_match)
-    changes = complete_changes(planned, rule, highest_id(target, rule.id_column), run_ts)
-    return replace_rows(target, changes, rule.id_column)
+    merged = merge_rows(target, source, rule, run_ts, on_match)
+    return identify_inserts(merged, rule, highest_id(target, rule.id_column)).select(target.columns)
 
 
 def insert_rows(
@@ -141,9 +137,13 @@ def insert_rows(
 
 
 def update_from(target: DataFrame, updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Overwrite, even with nulls, the columns that ``updates`` has. It holds one row per key."""
+    """Overwrite, even with nulls, the columns that ``updates`` has.
+
+    Updates with a null in the key match nothing. Two with one key raise ``ConstraintError``.
+    """
     columns = [name for name in updates.columns if name not in key]
-    packed = updates.select(*key, F.struct(*columns).alias("_new"))
+    packed = materialize(updates.select(*key, F.struct(*columns).alias("_new")).dropna())
+    enforce_constraints(packed, [], key, "an update")
     joined = join_lookups(target, [Lookup(packed, key, "left")])
     new = F.col("_new")
     values = {name: F.when(new.isNull(), F.col(name)).otherwise(new[name]) for name in columns}
@@ -165,6 +165,23 @@ def compare_versions(before: DataFrame, after: DataFrame, id_column: str) -> Dat
     )
 
 
+def _pair_up(stored: DataFrame, winners: DataFrame, rule: MergeRule) -> DataFrame:
+    """A full outer join in which a key that the target repeats very often is split over tasks.
+
+    Its winner is copied to all of them. The key's first stored row stays with the first copy, so
+    only that copy can tell that the key is new, and other copies without a partner are dropped.
+    """
+    key, own_id = list(rule.key), F.col(rule.id_column)
+    (hot,) = find_hot_keys(stored, [key])
+    if not hot:
+        return stored.join(winners, key, "full")
+    firsts = stored.where(hot.matches()).groupBy(key).agg(F.min(own_id)).collect()
+    salt = F.when(own_id.isin([row[-1] for row in firsts]), 0).otherwise(F.col("_salt"))
+    spread = hot.spread(stored, [rule.id_column]).withColumn("_salt", salt)
+    paired = spread.join(hot.replicate(winners), [*key, "_salt"], "full")
+    return paired.where("previous IS NOT NULL OR _salt = 0")
+
+
 def _overwrites(rule: MergeRule, on_match: OnMatch) -> Column:
     if on_match is OnMatch.ALWAYS:
         return F.lit(True)

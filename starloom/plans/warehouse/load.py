@@ -7,21 +7,28 @@ therefore finished by running it again, and the ids that it has already given st
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import incomplete_rows
-from starloom.operators.joins import Lookup, join_lookups, new_rows, union_all
+from starloom.operators.joins import (
+    Lookup,
+    are_few,
+    join_lookups,
+    narrowed,
+    new_rows,
+    split_by_keys,
+    union_all,
+)
 from starloom.operators.merge import (
     INSERTED,
     UPDATED,
     OnMatch,
-    complete_changes,
     differs_from_previous,
-    plan_upsert,
-    replace_rows,
+    identify_inserts,
+    merge_rows,
 )
 from starloom.plans.warehouse.model import (
     CHANGE_LOG,
@@ -34,7 +41,7 @@ from starloom.plans.warehouse.model import (
 from starloom.plans.warehouse.star import ORDERS_PENDING, Star
 from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
-from starloom.sources.staging import all_records, check_sources
+from starloom.sources.staging import Sources, all_records, open_sources
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.sources.tables import folder_reader
 from starloom.storage.scratch import materialize, temporary_work
@@ -77,48 +84,49 @@ class Load:
         draft.notes[ORDERS_PENDING] = True
         return self._merge(draft, dimensions, partial(self.quarantine, draft))
 
-    def merge_orders(self, draft: Draft) -> dict[str, MergeCounts]:
+    def merge_orders(self, draft: Draft, orders: Entity = ORDERS) -> dict[str, MergeCounts]:
         """Merge the records whose people and product the dimensions know into the orders."""
         draft.notes[ORDERS_PENDING] = False
-        return self._merge(draft, [ORDERS])
+        return self._merge(draft, [orders])
 
     def quarantine(self, draft: Draft, key: Sequence[str] = RECORD_KEY) -> None:
         """Add the records with a null in ``key`` to the quarantine, unless it has them already."""
-        months = self._months if draft.folders(REJECTED_RECORDS) else None
-        known = draft.read(REJECTED_RECORDS, months)
-        draft.append(REJECTED_RECORDS, new_rows(incomplete_rows(self.records, key), known))
-
-    def change_set(self, draft: Draft, entity: Entity) -> DataFrame:
-        """The rows that the records insert or overwrite in one table, with ids and stamp."""
-        table, incoming, months = entity.table, self.records, None
-        if entity is ORDERS:
-            incoming, months = resolve_keys(self.records, Star(draft.read)), self._months
-        planned = plan_upsert(draft.read(table, months), incoming, entity.rule, self.on_match)
-        return complete_changes(planned, entity.rule, draft.last_id(table), self.run_ts)
-
-    @cached_property
-    def _months(self) -> list[str]:
-        """The months of the records. Stored rows of other months cannot match, and are not read."""
-        return ORDERS.table.partitions_of(self.records)
+        rejected = incomplete_rows(self.records, key)
+        months = REJECTED_RECORDS.partitions_of(rejected) if draft.folders(REJECTED_RECORDS) else []
+        draft.append(REJECTED_RECORDS, new_rows(rejected, draft.read(REJECTED_RECORDS, months)))
+
+    def merge_table(self, draft: Draft, entity: Entity) -> tuple[DataFrame, MergeCounts]:
+        """Merge the records into one table. Return the rows that took part, and the counts.
+
+        Only the partitions into which a record falls are read, and only those in which a row then
+        differs are written.
+        """
+        table, incoming, partitions = entity.table, self.records, None
+        if entity.name == ORDERS.name:
+            incoming = resolve_keys(self.records, Star(draft.read))
+            if are_few(self.records, draft.read(table), RECORD_KEY):
+                incoming = materialize(incoming)
+        if table.partition:
+            partitions = table.partitions_of(self.records if table is ORDERS.table else incoming)
+        concerned, others = split_by_keys(draft.read(table, partitions), incoming, entity.key)
+        merged = merge_rows(concerned, incoming, entity.rule, self.run_ts, self.on_match)
+        merged = identify_inserts(merged, entity.rule, draft.last_id(table))
+        return merged, _write_changes(draft, entity, merged, others)
 
     def _merge(
         self, draft: Draft, entities: Sequence[Entity], *alongside: Callable[[], None]
     ) -> dict[str, MergeCounts]:
-        def merge(entity: Entity) -> tuple[DataFrame, MergeCounts]:
-            changes = self.change_set(draft, entity)
-            return changes, apply_changes(draft, entity, changes)
-
-        steps = [*(partial(merge, entity) for entity in entities), *alongside]
-        merged = list(zip(entities, in_parallel(draft.store.spark, steps)))
+        steps = [*(partial(self.merge_table, draft, entity) for entity in entities), *alongside]
+        outcomes = list(zip(entities, in_parallel(draft.store.spark, steps)))
         if self.log_changes:
-            entries = [changed_values(entity, changes) for entity, (changes, _) in merged]
+            entries = [changed_values(entity, merged) for entity, (merged, _) in outcomes]
             draft.append(CHANGE_LOG, union_all(entries))
-        return {entity.table.name: counts for entity, (_, counts) in merged}
+        return {entity.table.name: counts for entity, (_, counts) in outcomes}
 
 
 def load_warehouse(
     spark: SparkSession,
-    source_location: str,
+    sources: Sources,
     warehouse_location: str,
     run_ts: datetime,
     systems: Sequence[SourceSystem] = SYSTEMS,
@@ -127,61 +135,39 @@ def load_warehouse(
 ) -> dict[str, MergeCounts]:
     """Stage the systems' extracts and merge them into the warehouse, creating it if need be.
 
+    ``sources`` is one folder, a folder for each system's name, or any reader of tables.
     ``run_ts`` stamps the written rows. It must be later than the last refresh of any mart.
     """
     with temporary_work(spark):
-        load = Load(stage(spark, source_location, systems), run_ts, on_match, log_changes)
+        load = Load(stage(spark, sources, systems), run_ts, on_match, log_changes)
         return load.run(Warehouse(spark, warehouse_location))
 
 
 def stage(
-    spark: SparkSession, source_location: str, systems: Sequence[SourceSystem] = SYSTEMS
+    spark: SparkSession, sources: Sources, systems: Sequence[SourceSystem] = SYSTEMS
 ) -> DataFrame:
     """Check the sources and compute their records once, since every step of a load reads them.
 
     Repeats stay in: each step keeps one row per key, so dropping them would only add a shuffle.
     """
-    check_sources(spark, source_location, systems)
-    return materialize(all_records(folder_reader(spark, source_location), systems))
+    return materialize(all_records(open_sources(spark, sources, systems), systems))
 
 
-def id_lookup(star: Star, dimension: Entity, how: str = "inner") -> Lookup:
+def id_lookup(rows: DataFrame, dimension: Entity, how: str = "inner") -> Lookup:
     """The lookup from a dimension's natural key to its id, the lowest if the key is repeated."""
     lowest = F.min(dimension.id_column).alias(dimension.id_column)
-    return Lookup(star[dimension].groupBy(dimension.key).agg(lowest), dimension.key, how)
+    return Lookup(rows.groupBy(dimension.key).agg(lowest), dimension.key, how)
 
 
-def resolve_keys(records: DataFrame, star: Star) -> DataFrame:
+def resolve_keys(records: DataFrame, star: Star, *other_columns: str) -> DataFrame:
     """Swap the records' natural keys for warehouse ids. Records with an unknown key drop out."""
-    lookups = [id_lookup(star, dimension) for dimension in DIMENSIONS]
-    resolved = join_lookups(records.select(*RECORD_KEY, *ORDERS.rule.attributes), lookups)
-    return resolved.select(*ORDERS.key, *ORDERS.rule.attributes)
-
-
-def apply_changes(draft: Draft, entity: Entity, changes: DataFrame) -> MergeCounts:
-    """Write a change set to its table, rewriting only the partitions in which a row differs."""
-    table, attributes = entity.table, entity.rule.attributes
-    is_new = F.col("action") == INSERTED
-    partitions = (
-        changes.where(differs_from_previous([*attributes, "load_dttm"]))
-        .groupBy(table.partition_label().alias("label"))
-        .agg(
-            F.count_if(is_new).alias("inserted"),
-            F.count_if(~is_new & differs_from_previous(attributes)).alias("changed"),
-        )
-        .collect()
-    )
-    counts = MergeCounts(sum(p.inserted for p in partitions), sum(p.changed for p in partitions))
-    if partitions:
-        labels = [partition.label for partition in partitions]
-        stored, due = draft.read(table, labels), changes.where(table.partition_label().isin(labels))
-        draft.reserve_ids(table, counts.inserted)
-        draft.replace(table, replace_rows(stored, due, entity.id_column), labels)
-    return counts
+    lookups = [id_lookup(narrowed(star[d], records, d.key), d) for d in DIMENSIONS]
+    values = [*ORDERS.rule.attributes, *other_columns]
+    return join_lookups(records.select(*RECORD_KEY, *values), lookups).select(*ORDERS.key, *values)
 
 
-def changed_values(entity: Entity, changes: DataFrame) -> DataFrame:
-    """One change log entry per stored row and attribute to which ``changes`` give a new value."""
+def changed_values(entity: Entity, merged: DataFrame) -> DataFrame:
+    """One change log entry per stored row and attribute to which a merge gave a new value."""
     entries = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -191,7 +177,7 @@ def changed_values(entity: Entity, changes: DataFrame) -> DataFrame:
         for name in entity.rule.attributes
     ]
     return (
-        changes.where(F.col("action") == UPDATED)
+        merged.where(F.col("action") == UPDATED)
         .select(
             F.lit(entity.table.name).alias("table_name"),
             F.col(entity.id_column).alias("row_id"),
@@ -200,3 +186,28 @@ def changed_values(entity: Entity, changes: DataFrame) -> DataFrame:
         )
         .where(~F.equal_null("old_value", "new_value"))
     )
+
+
+def _write_changes(
+    draft: Draft, entity: Entity, merged: DataFrame, others: DataFrame | None
+) -> MergeCounts:
+    """Rewrite the partitions in which a merged row differs, and split a table that is not yet."""
+    table, attributes = entity.table, entity.rule.attributes
+    is_new = F.col("action") == INSERTED
+    partitions = (
+        merged.where(differs_from_previous([*attributes, "load_dttm"]))
+        .groupBy(table.partition_label().alias("label"))
+        .agg(
+            F.count_if(is_new).alias("inserted"),
+            F.count_if(~is_new & differs_from_previous(attributes)).alias("changed"),
+        )
+        .collect()
+    )
+    counts = MergeCounts(sum(p.inserted for p in partitions), sum(p.changed for p in partitions))
+    if partitions or table.partition and None in draft.partitions(table):
+        labels = [partition.label for partition in partitions]
+        due = table.partition_label().isin(labels)
+        unchanged = None if others is None else others.where(due)
+        draft.reserve_ids(table, counts.inserted)
+        draft.replace(table, merged.where(due), labels, unchanged)
+    return counts

@@ -9,12 +9,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.defaults import EXTRACT_TIME
-from starloom.functions.dates import instant
+from starloom.defaults import EXTRACT_TIME, NEXT_DELIVERY_TIME
+from starloom.functions.dates import instant, latest_stamp, report_period
 from starloom.operators.joins import side_by_side, union_all
 from starloom.operators.merge import (
     INSERTED,
     KEPT,
+    UPDATED,
     OnMatch,
     compare_versions,
     insert_rows,
@@ -35,11 +36,17 @@ from starloom.plans.warehouse.model import (
     Entity,
 )
 from starloom.plans.warehouse.repair import repair_duplicates
-from starloom.plans.warehouse.star import Star, orders_with_attributes, stamped_orders
+from starloom.plans.warehouse.star import (
+    DIMENSION_STAMPS,
+    Star,
+    orders_with_attributes,
+    stamped_orders,
+)
 from starloom.plans.warehouse.store import Warehouse
 from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
-from starloom.sources.staging import all_records, check_sources, staged_records
+from starloom.sources.deliveries import delivery_reader
+from starloom.sources.staging import all_records, staged_records
 from starloom.sources.systems import EXT, EXT_CUSTOMERS, SYSTEMS
 from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.scratch import temporary_work, work_folder
@@ -137,6 +144,41 @@ def load_changes_only(
     return warehouse.read(CHANGE_LOG).drop("load_dttm")
 
 
+def load_then_replay_changes_only(
+    spark: SparkSession,
+    folder: str,
+    run_ts: datetime = EXTRACT_TIME,
+    next_run_ts: datetime = NEXT_DELIVERY_TIME,
+) -> DataFrame:
+    """Load the changes of the full extracts, then those of the small delivery after them.
+
+    Returns every order with what the second load did to it, and whether it wrote its month anew.
+    """
+    warehouse = Warehouse(spark, work_folder(spark)).adopt(folder)
+    settings = {"on_match": OnMatch.IF_DIFFERENT, "log_changes": True}
+    given = warehouse.snapshot()
+    load.load_warehouse(spark, folder, warehouse.location, run_ts, **settings)
+    first, delivery = warehouse.snapshot(), delivery_reader(spark, folder)
+    load.load_warehouse(spark, delivery, warehouse.location, next_run_ts, **settings)
+    second, table, order_id = warehouse.snapshot(), ORDERS.table, F.col("order_id")
+
+    rewritten = map(table.partition_in, set(second.folders(table)) - set(first.folders(table)))
+    logged = (F.col("table_name") == table.name) & (F.col("load_dttm") == instant(next_run_ts))
+    changed = second.read(CHANGE_LOG).where(logged).select("row_id").distinct()
+    action = F.when(order_id > first.last_id(table), INSERTED).when(F.isnotnull("row_id"), UPDATED)
+    orders = orders_with_attributes(Star.published(second), with_stamps=True)
+    return orders.join(changed, order_id == F.col("row_id"), "left").select(
+        order_id,
+        F.when(order_id <= given.last_id(table), order_id).alias("old_order_id"),
+        *RECORD_VALUES,
+        "load_dttm",
+        latest_stamp(*DIMENSION_STAMPS).alias("dimension_load_dttm"),
+        report_period().alias("report_period"),
+        action.otherwise(KEPT).alias("action"),
+        table.partition_label().isin(*rewritten).alias("month_rewritten"),
+    )
+
+
 def upsert_craftsmen(
     spark: SparkSession, folder: str, run_ts: datetime = EXTRACT_TIME
 ) -> DataFrame:
@@ -227,15 +269,14 @@ def _merge_one(spark: SparkSession, folder: str, entity: Entity, run_ts: datetim
     """Merge one table alone; return its stored rows with their ``old_id`` and ``action``."""
     tables, key = (ENTITIES, RECORD_KEY) if entity is ORDERS else ([entity], entity.key)
     warehouse = Warehouse(spark, work_folder(spark)).adopt(folder, tables)
-    check_sources(spark, folder)
-    run = Load(all_records(folder_reader(spark, folder)), run_ts)
+    run = Load(load.stage(spark, folder), run_ts)
     with warehouse.begin() as draft:
-        steps = partial(run.change_set, draft, entity), partial(run.quarantine, draft, key)
-        changes, _ = in_parallel(spark, steps)
-        load.apply_changes(draft, entity, changes)
+        steps = partial(run.merge_table, draft, entity), partial(run.quarantine, draft, key)
+        (merged, _), _ = in_parallel(spark, steps)
 
     id_column, *values = entity.table.columns
-    rows = draft.read(entity.table).join(changes.select(id_column, "action"), id_column, "left")
+    written = merged.where(F.col("action") != KEPT).select(id_column, "action")
+    rows = draft.read(entity.table).join(written, id_column, "left")
     action = F.coalesce("action", F.lit(KEPT))
     old_id = F.when(action != INSERTED, F.col(id_column))
     return rows.select(id_column, old_id.alias("old_id"), *values, action.alias("action"))

@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
-from functools import cache, cached_property
+from functools import cache
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import WarehouseStateError
 from starloom.functions.dates import completion_days, instant, latest_stamp, report_period
-from starloom.operators.joins import Lookup, join_salted, shuffles_first, union_all
+from starloom.operators.joins import Lookup, join_salted, narrowed, shuffles_first, union_all
 from starloom.operators.skew import HotKeys, find_hot_keys, is_small
 from starloom.plans.warehouse.model import DIMENSIONS, ENTITIES, ORDERS, Entity
 from starloom.sources.tables import TableReader, folder_reader
@@ -34,18 +34,28 @@ _WATCHED_KEYS = (
 class Star:
     """Orders and their dimensions. Tables are opened, and hot keys looked for, on first use.
 
-    ``generation`` rises whenever rows are removed, which no load stamp can show.
+    ``generation`` rises whenever rows are removed, which no load stamp can show. A star that is
+    part of a ``whole`` one goes by the hot keys of that, instead of looking for its own.
     """
 
-    def __init__(self, read: TableReader, generation: int = 0):
+    def __init__(self, read: TableReader, generation: int = 0, whole: "Star | None" = None):
         self._read = cache(read)
         self.generation = generation
+        self._whole = whole or self
+        self._hot_keys: dict[tuple[str, ...], HotKeys] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, location: str) -> "Star":
-        """The star in a warehouse that the load keeps, or in a folder of plain Parquet tables."""
+        """The star in a warehouse that the load keeps, or in a folder of plain Parquet tables.
+
+        While a load is unfinished, this is the warehouse as it was before that load.
+        """
         snapshot = Store(spark, location).snapshot()
-        return cls.published(snapshot) if snapshot.version else cls(folder_reader(spark, location))
+        if not snapshot.version:
+            return cls(folder_reader(spark, location))
+        while snapshot.notes.get(ORDERS_PENDING):
+            snapshot = snapshot.store.snapshot(snapshot.version - 1)
+        return cls.published(snapshot)
 
     @classmethod
     def published(cls, snapshot: Snapshot) -> "Star":
@@ -66,7 +76,11 @@ class Star:
 
     def hot(self, key: Sequence[str]) -> HotKeys:
         """The values of one of the ``_WATCHED_KEYS`` that have too many orders for one task."""
-        return self._hot_keys[tuple(key)]
+        whole = self._whole
+        if not whole._hot_keys:
+            orders = whole.orders.withColumn("report_period", report_period())
+            whole._hot_keys = dict(zip(_WATCHED_KEYS, find_hot_keys(orders, _WATCHED_KEYS)))
+        return whole._hot_keys[tuple(key)]
 
     def last_load_time(self) -> datetime | None:
         """The greatest load stamp in the four tables, or None if they are empty."""
@@ -79,16 +93,25 @@ class Star:
     def as_of(self, moment: datetime) -> "Star":
         """Only the rows that were last written at or before ``moment``."""
         written = F.col("load_dttm") <= instant(moment)
-        return Star(lambda table: self._read(table).where(written), self.generation)
+        return Star(lambda table: self._read(table).where(written), self.generation, self._whole)
 
     def with_orders(self, orders: DataFrame) -> "Star":
         """The same dimensions around other orders."""
         return Star(lambda table: orders if table is ORDERS.table else self._read(table))
 
+    def where(self, condition: Column) -> "Star":
+        """The star with only the orders that meet a condition, which the scan can apply."""
+        return self._part(self.orders.where(condition))
+
     def narrowed_to(self, selection: DataFrame) -> "Star":
         """The star with only some of its orders. If it is large, they are written out once."""
         selection = selection.select(ORDERS.table.columns)
-        return self.with_orders(selection if is_small(self.orders) else materialize(selection))
+        return self._part(selection if is_small(self.orders) else materialize(selection))
+
+    def without_unused_rows(self) -> "Star":
+        """If the orders are few, drop the dimension rows that none refers to before any shuffle."""
+        tables = {d.table: narrowed(self[d], self.orders, [d.id_column]) for d in DIMENSIONS}
+        return Star(lambda table: tables.get(table, self.orders), self.generation, self._whole)
 
     def look_up(self, orders: DataFrame, *lookups: Lookup) -> DataFrame:
         """Join orders to tables whose keys start with a dimension's id, splitting hot ids."""
@@ -97,10 +120,10 @@ class Star:
             orders = join_salted(orders, lookup, hot, spread_by=[ORDERS.id_column])
         return orders
 
-    @cached_property
-    def _hot_keys(self) -> dict[tuple[str, ...], HotKeys]:
-        orders = self.orders.withColumn("report_period", report_period())
-        return dict(zip(_WATCHED_KEYS, find_hot_keys(orders, _WATCHED_KEYS)))
+    def _part(self, orders: DataFrame) -> "Star":
+        """Hot keys that are known are passed on. If none are, the part is cheaper to search."""
+        known = self._whole if self._whole._hot_keys else None
+        return Star(self.with_orders(orders)._read, self.generation, known)
 
 
 def star_join(star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIONS) -> DataFrame:
@@ -129,7 +152,9 @@ def stamped_orders(star: Star, *columns: str) -> DataFrame:
     return orders.withColumn("changed_at", latest_stamp(*STAMPS))
 
 
-def orders_with_attributes(star: Star) -> DataFrame:
+def orders_with_attributes(star: Star, with_stamps: bool = False) -> DataFrame:
     """Every order with all attributes of its dimensions, null where a dimension lacks the row."""
-    lookups = [Lookup(star[d].drop("load_dttm"), [d.id_column], "left") for d in DIMENSIONS]
-    return star.look_up(star.orders, *lookups)
+    tables = {d.id_column: star[d].withColumnRenamed("load_dttm", d.stamp) for d in DIMENSIONS}
+    lookups = [Lookup(table, [id_column], "left") for id_column, table in tables.items()]
+    orders = star.look_up(star.orders, *lookups)
+    return orders if with_stamps else orders.drop(*DIMENSION_STAMPS)

@@ -8,7 +8,7 @@ from starloom.errors import WarehouseStateError
 from starloom.operators.joins import union_all
 from starloom.plans.warehouse.model import ENTITIES, Entity
 from starloom.plans.warehouse.star import Star
-from starloom.sources.tables import table_path
+from starloom.sources.tables import require_columns, table_path
 from starloom.storage.store import Store
 
 
@@ -30,6 +30,7 @@ class Warehouse(Store):
         New ids will lie above all that are in use, also by an order whose dimension row is gone.
         Such an order would otherwise be credited to a newcomer.
         """
+        require_columns(self.spark, [(folder, entity.table) for entity in entities])
         with self.begin() as draft:
             if draft.version:
                 raise WarehouseStateError(f"{self.location} already holds a warehouse")
@@ -42,5 +43,5 @@ class Warehouse(Store):
         return self
 
     def star(self) -> Star:
-        """The star as the last load left it."""
+        """The star as the last load left it, for jobs that must not run while one is unfinished."""
         return Star.published(self.snapshot())

@@ -4,6 +4,7 @@ The warehouse tables are read from ``warehouse`` if it is given, and otherwise f
 """
 
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from starloom.functions.dates import report_period
 from starloom.functions.measures import order_count_distinct
 from starloom.functions.nulls import any_null
 from starloom.operators.joins import Lookup, join_lookups, union_all
-from starloom.operators.merge import UPDATED, pick_winners, plan_upsert
+from starloom.operators.merge import UPDATED, merge_rows, pick_winners
 from starloom.plans.warehouse.load import id_lookup, resolve_keys
 from starloom.plans.warehouse.model import CUSTOMERS, DIMENSIONS, ORDERS, RECORD_KEY, Entity
 from starloom.plans.warehouse.star import Star, star_join
@@ -86,10 +87,10 @@ def order_status_transitions(
     """How a load would move stored orders between statuses, and set or clear completion dates."""
     star = Star.open(spark, warehouse or folder)
     records = all_records(folder_reader(spark, folder), systems).select(*RECORD_KEY, *_STATE)
-    changes = plan_upsert(star.orders, resolve_keys(records, star), ORDERS.rule)
+    merged = merge_rows(star.orders, resolve_keys(records, star), ORDERS.rule, datetime.now(UTC))
     before, after = F.col("previous.order_completion_date"), F.col("order_completion_date")
     return (
-        changes.where(F.col("action") == UPDATED)
+        merged.where(F.col("action") == UPDATED)
         .groupBy(
             F.col("previous.order_status").alias("old_status"),
             F.col("order_status").alias("new_status"),
@@ -151,7 +152,7 @@ def source_id_crosswalk(
         for dimension in DIMENSIONS
     ]
     return (
-        join_lookups(keyed, [id_lookup(star, dimension, "left") for dimension in DIMENSIONS])
+        join_lookups(keyed, [id_lookup(star[d], d, "left") for d in DIMENSIONS])
         .select("source", F.inline(F.array(*mentions)))
         .dropna(subset="source_id")
         .groupBy("source", "entity", "source_id", "warehouse_id")

@@ -1,12 +1,14 @@
 """Loading the warehouse: against SQL on whole tables, and rule by rule on a few rows."""
 
+import shutil
+from collections import Counter
 from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
-from starloom.defaults import EXTRACT_TIME
+from starloom.defaults import EXTRACT_TIME, NEXT_DELIVERY_TIME
 from starloom.errors import SourceSchemaError, WarehouseStateError
 from starloom.operators.merge import OnMatch
 from starloom.plans.warehouse import queries
@@ -23,12 +25,15 @@ from starloom.plans.warehouse.model import (
     REPLACED_IDS,
 )
 from starloom.plans.warehouse.repair import repair_duplicates
+from starloom.plans.warehouse.star import Star
 from starloom.plans.warehouse.store import Warehouse
+from starloom.quality.contributions import source_contributions
+from starloom.quality.sources import source_load_audit
 from starloom.schemas import ORDER
-from starloom.sources.staging import staged_records
-from starloom.sources.systems import SRC1, SourceSystem
-from starloom.storage.store import Table
-from tests.compare import Duck, assert_same, rows_of
+from starloom.sources.staging import joined_records, open_sources, staged_records
+from starloom.sources.systems import SRC1, SYSTEMS, SourceSystem
+from starloom.storage.table import Table
+from tests.compare import SOURCE_TABLES, Duck, assert_same, rows_of
 from tests.made_up import customer, order, product, record, star_tables, write_tables
 
 RUN = datetime(2022, 3, 1, 10, tzinfo=UTC)
@@ -63,6 +68,90 @@ def test_load_matches_its_definition(spark, tables):
     assert all(old in (None, new) for new, old in ids)
 
 
+def test_order_merge_matches_its_definition(spark, tables):
+    result = queries.upsert_orders(spark, tables).toArrow()
+    assert_same(result, Duck(tables).defined("upsert_orders"), ignore=["order_id"])
+    ids = rows_of(result, "order_id", "old_id")
+    known = [(new, old) for new, old in ids if old is not None]
+    assert len(dict(ids)) == len(ids) and ids[: len(known)] == [(old, old) for _, old in known]
+
+
+def test_second_delivery_rewrites_only_the_months_that_it_changes(spark, tables):
+    duck = Duck(tables)
+
+    def load_changes(run_ts: datetime) -> None:
+        duck.load()
+        for entity in ENTITIES:
+            name, values = entity.table.name, "COLUMNS(* EXCLUDE (load_dttm))"
+            changed = f"SELECT {values} FROM {name} EXCEPT SELECT {values} FROM old_{name}"
+            duck.replace("changed", f"SELECT *, TIMESTAMPTZ '{run_ts}' load_dttm FROM ({changed})")
+            others = f"FROM old_{name} ANTI JOIN changed USING ({entity.id_column})"
+            duck.replace(name, f"FROM changed UNION ALL {others}")
+
+    duck.replace("given", "SELECT order_id, order_id AS old_order_id FROM f_order")
+    load_changes(EXTRACT_TIME)
+    for table in SOURCE_TABLES:
+        delivered = "(FROM next_orders UNION ALL BY NAME FROM next_lookups)"
+        own_rows = f"FROM {delivered} WHERE source_table = '{table.name}'"
+        duck.replace(table.name, f"SELECT {', '.join(table.columns)} {own_rows}")
+    load_changes(NEXT_DELIVERY_TIME)
+    expected = duck.query(
+        f"""SELECT old_order_id, {", ".join(queries.RECORD_VALUES)}, o.load_dttm,
+            greatest(a.load_dttm, b.load_dttm, c.load_dttm) AS dimension_load_dttm,
+            strftime(order_created_date, '%Y-%m') AS report_period,
+            CASE WHEN order_id NOT IN (SELECT order_id FROM old_f_order) THEN 'inserted'
+                WHEN is_changed THEN 'updated' ELSE 'kept' END AS action,
+            count(is_changed) OVER (PARTITION BY report_period) > 0 AS month_rewritten
+        FROM f_order o LEFT JOIN given USING (order_id)
+        LEFT JOIN (SELECT order_id, true AS is_changed FROM changed) USING (order_id)
+        LEFT JOIN d_craftsman a USING (craftsman_id) LEFT JOIN d_product b USING (product_id)
+        LEFT JOIN d_customer c USING (customer_id)"""
+    )
+    assert_same(queries.load_then_replay_changes_only(spark, tables), expected, ["order_id"])
+
+
+def test_load_takes_each_source_from_its_own_place(spark, sample, duck, tmp_path, warehouse):
+    places = {system.name: str(tmp_path / system.name) for system in SYSTEMS}
+    for system in SYSTEMS:
+        (tmp_path / system.name).mkdir()
+        for table in system.tables:
+            shutil.copy(f"{sample}/{table.name}.parquet", places[system.name])
+    before = warehouse.adopt(sample).snapshot()
+    with pytest.raises(SourceSchemaError, match="lacks the table ext_orders"):
+        load_warehouse(spark, places | {"ext": places["src1"]}, warehouse.location, EXTRACT_TIME)
+    load_warehouse(spark, places, warehouse.location, EXTRACT_TIME)
+
+    duck.load()
+    duck.register("records", duck.defined("records_by_source"))
+    resolved = "records" + "".join(
+        f" JOIN (SELECT {', '.join(d.key)}, min({d.id_column}) AS {d.name} FROM {d.table.name}"
+        f" GROUP BY ALL) USING ({', '.join(d.key)})"
+        for d in DIMENSIONS
+    )
+    expected = []
+    for entity in ENTITIES:
+        name, key = entity.table.name, ", ".join(entity.key)
+        offers = f"{key} FROM records"
+        if entity is ORDERS:
+            offers = f"product, craftsman, customer, order_created_date FROM {resolved}"
+        offered = [row for row in duck.rows(f"SELECT DISTINCT source, {offers}") if None not in row]
+        sources = Counter(row[1:] for row in offered)
+        rows = Counter(duck.rows(f"SELECT action, {key} FROM merged_{name}"))
+        for system in SYSTEMS:
+            keys = [row[1:] for row in offered if row[0] == system.name]
+            touched = [sum(rows[action, *k] for k in keys) for action in ("updated", "inserted")]
+            sole = sum(sources[k] == 1 for k in keys)
+            expected.append((system.name, name, len(keys), sole, *touched))
+    counted = source_contributions(open_sources(spark, places), before, warehouse.snapshot())
+    assert rows_of(counted) == sorted(expected)
+
+
+def test_plain_joins_have_as_many_records_as_the_audit_counts(spark, rough):
+    read = open_sources(spark, rough)
+    counts = [(system.name, joined_records(read, system).count()) for system in SYSTEMS]
+    assert sorted(counts) == rows_of(source_load_audit(spark, rough), "source", "joined_records")
+
+
 def test_first_load_gives_each_natural_key_one_id(spark, sample, duck):
     for entity in ENTITIES:
         duck.run(f"DELETE FROM {entity.table.name}")
@@ -161,7 +250,11 @@ def test_record_with_a_null_key_is_quarantined_once_but_feeds_other_dimensions(l
     assert [star[e].count() for e in (CRAFTSMEN, PRODUCTS, CUSTOMERS, ORDERS)] == [1, 1, 0, 0]
 
 
-def test_changes_only_load_rewrites_only_the_month_that_differs(load, warehouse, as_if_large):
+@pytest.mark.parametrize("size_limit", ["-1", "10MB"])
+def test_changes_only_load_rewrites_only_the_month_that_differs(
+    load, warehouse, configure, size_limit
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", size_limit)
     january = record(order(1, "2022-01-03"))
     load(january, record(order(2, "2022-02-03")))
     before = set(warehouse.snapshot().all_folders())
@@ -190,19 +283,44 @@ def test_half_loaded_warehouse_is_refused_and_keeps_its_ids_on_restart(spark, tm
     assert customers == [(1, "Customer 5"), (2, "Customer 4")]
 
 
+def test_readers_see_the_last_complete_version_during_a_load(spark, load, warehouse, tmp_path):
+    load(record(order(1), customer(1, address="Old")))
+    moved = record(order(1), customer(1, address="New"))
+    sources = write_tables(tmp_path, src1_orders_wide=[moved])
+    for _ in range(2):
+        with warehouse.begin() as draft:
+            Load(stage(spark, sources, [SRC1]), NEXT_RUN).merge_dimensions(draft, [CUSTOMERS])
+    star = Star.open(spark, warehouse.location)
+    assert rows_of(star[CUSTOMERS], "customer_address") == [("Old",)]
+
+
 def test_sources_need_not_be_parquet_files(spark, duck, as_if_large):
     def read(table: Table):
         return spark.createDataFrame(duck.query(f"FROM {table.name}"))
 
-    assert_same(staged_records(read), duck.defined("staged_records"))
+    assert_same(staged_records(open_sources(spark, read)), duck.defined("staged_records"))
 
 
-def test_source_without_a_needed_column_is_refused(spark, tmp_path, warehouse):
-    sources = write_tables(tmp_path, ext_customers=[customer(1)])
-    (file,) = (tmp_path / "ext_customers.parquet").iterdir()
-    pq.write_table(pq.read_table(file).drop_columns("customer_email"), file)
-    with pytest.raises(SourceSchemaError, match="ext_customers lacks the columns customer_email"):
-        load_warehouse(spark, sources, warehouse.location, RUN)
+@pytest.mark.parametrize(
+    ("table", "column"),
+    [
+        ("ext_customers", "customer_email"),
+        ("src3_orders", "product_price"),
+        ("src2_orders", "order_completion_date"),
+        ("src2_catalogue", "craftsman_id"),
+        ("f_order", "load_dttm"),
+    ],
+)
+def test_one_file_without_a_needed_column_is_refused(spark, tmp_path, warehouse, table, column):
+    for _ in range(3):
+        folder = write_tables(tmp_path, **{table: [record(order(1))]})
+    file = sorted((tmp_path / f"{table}.parquet").iterdir())[1]
+    pq.write_table(pq.read_table(file).drop_columns(column), file)
+    complaint = f"{table} lacks the columns {column} in .*{file.name}"
+    with pytest.raises(SourceSchemaError, match=complaint):
+        if table == "f_order":
+            warehouse.adopt(folder)
+        load_warehouse(spark, folder, warehouse.location, RUN)
     assert warehouse.snapshot().version == 0
 
 

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from starloom.errors import ConstraintError
 from starloom.operators.components import connected_components
+from starloom.operators.constraints import check_constraints
 from starloom.operators.joins import Lookup, join_lookups
-from starloom.operators.merge import MergeRule, OnMatch, Prefer, upsert
+from starloom.operators.merge import MergeRule, OnMatch, Prefer, merge_rows, update_from, upsert
 from starloom.operators.numbering import assign_identity, number_rows, running_totals
 from starloom.operators.pagerank import bipartite_pagerank
 from starloom.operators.ranking import top_per_group
@@ -106,6 +107,31 @@ def test_upsert_agrees_with_a_row_by_row_merge(spark, stored, arriving, on_match
     assert rows_of(merged) == expected
 
 
+def test_merge_is_one_join_that_splits_a_repeated_key(spark, skewed, as_if_large):
+    stored = skewed.withColumns({"value": F.lit(0), "load_dttm": F.lit(THEN)})
+    source = frame(spark, [(7, 1), (-1, 2)], "key long, value int")
+    rule = MergeRule("id", ("key",), ("value",), (Prefer("value"),))
+    merged = merge_rows(number_rows(stored, [], "id"), source, rule, NOW)
+    assert plan_of(merged).count("Join") == 1
+    tasks, actions = zip(*rows_of(merged.select(F.spark_partition_id(), "action")))
+    assert Counter(actions) == {"updated": 2000, "kept": 4000, "inserted": 1}
+    assert max(Counter(tasks).values()) < 6000 / 4
+
+
+def test_update_with_a_repeated_key_is_refused(spark):
+    target = frame(spark, [(1, "old")], "key int, value string")
+    updates = frame(spark, [(1, "a"), (1, "b"), (None, "c"), (None, "d")], "key int, value string")
+    with pytest.raises(ConstraintError, match=r"2 break unique\(key\)"):
+        update_from(target, updates, ["key"])
+    assert rows_of(update_from(target, updates.where("value > 'a'"), ["key"])) == [(1, "b")]
+
+
+def test_null_keys_are_missing_but_not_repeated(spark):
+    rows = frame(spark, [(None,), (None,), (1,), (1,), (1,), (2,)], "id int")
+    faults = rows_of(check_constraints(rows, [], ["id"]))
+    assert faults == [("not_null", "id", 2), ("unique", "id", 3)]
+
+
 def test_components_of_a_long_chain_a_hub_and_noise(spark, as_if_large):
     chance = random.Random(3)
     chain = chance.sample(range(100), 100)
