@@ -10,15 +10,14 @@ from starloom.defaults import LAST_LOAD_DAY
 from starloom.functions.dates import completion_days
 from starloom.functions.measures import (
     OPEN_STATUSES,
-    avg_order_price,
-    favourite_category,
     median_completion_days,
-    platform_fee,
+    spend_ratios,
+    spend_totals,
     status_counts,
     total_spend,
 )
 from starloom.operators.columns import cast_to_schema
-from starloom.operators.grouping import distinct_count, summarize
+from starloom.operators.grouping import distinct_count, favourite, median, summarize
 from starloom.operators.joins import Lookup
 from starloom.operators.pagerank import bipartite_pagerank
 from starloom.operators.ranking import top_per_group
@@ -47,20 +46,18 @@ CRAFTSMAN_REPORT = StructType(
 def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, fee, buyers, median completion time and top category per craftsman and month."""
     star = Star.open(spark, folder)
-    totals = [
-        F.count("*").alias("count_order"),
-        total_spend().alias("gross_money"),
-        platform_fee(total_spend()).alias("platform_money"),
-        avg_order_price().alias("avg_price_order"),
-        *status_counts("done", "not_done"),
-    ]
-    statistics = {
-        "median_time_order_completed": median_completion_days(),
-        "top_product_category": favourite_category(),
-    }
-    buyers = distinct_count("customer_id", "count_customers")
     key = "craftsman_id", "report_period"
-    months = summarize(_sales(star), key, star.hot(key), totals, statistics, buyers)
+    months = summarize(
+        _sales(star),
+        key,
+        star.hot(key),
+        totals=[*spend_totals("gross_money"), *status_counts("done", "not_done")],
+        statistics=[
+            median("diff_order_date", "median_time_order_completed", key),
+            favourite("product_type", "top_product_category", key),
+        ],
+        wide=distinct_count("customer_id", "count_customers"),
+    ).withColumns(spend_ratios("gross_money"))
     return cast_to_schema(months.join(star[CRAFTSMEN], "craftsman_id"), CRAFTSMAN_REPORT)
 
 

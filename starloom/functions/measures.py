@@ -44,6 +44,18 @@ def avg_order_price(price: Column | str = "product_price") -> Column:
     return F.try_divide(F.sum(price), F.count(price))
 
 
+def spend_totals(name: str) -> list[Column]:
+    """``total_spend`` as ``name``, and the counts that go with it. All add up across groups."""
+    counts = F.count("*").alias("count_order"), F.count("product_price").alias("count_priced")
+    return [total_spend().alias(name), *counts]
+
+
+def spend_ratios(name: str) -> dict[str, Column]:
+    """The platform's fee and the unrounded mean price, from finished ``spend_totals``."""
+    mean_price = F.try_divide(name, "count_priced")
+    return {"platform_money": platform_fee(F.col(name)), "avg_price_order": mean_price}
+
+
 def median_completion_days(days: Column | str = "diff_order_date") -> Column:
     """The exact, interpolated median of the known durations.
 
@@ -57,11 +69,6 @@ def quantile_columns(values: Column) -> list[Column]:
     return [values[position].alias(name) for position, name in enumerate(QUANTILES)]
 
 
-def favourite_category(category: Column | str = "product_type") -> Column:
-    """The known category with the most orders; the least by code point wins a tie."""
-    return F.mode(category, deterministic=True)
-
-
 def status_flags(status: str = "order_status") -> dict[str, Column]:
     """One condition per stage, and ``not_done``, which also holds for unknown statuses.
 

@@ -1,46 +1,74 @@
-"""Group rows when most groups are tiny and a few are enormous."""
+"""Group rows in one pass, when most groups are tiny and a few are enormous."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import join_null_safe
-from starloom.operators.ranking import top_per_group, value_counts
 from starloom.operators.skew import HotKeys
 
+_ROWS = "_rows"
+
+
+@dataclass(frozen=True)
+class Statistic:
+    """A statistic of a column with few distinct values, over the groups of ``key``.
+
+    It is computed from the rows, or from cells that each stand for ``_rows`` rows with one value.
+    """
+
+    name: str
+    column: str
+    key: Sequence[str]
+    of_rows: Column
+    of_cells: Column
+
 
 @dataclass(frozen=True)
 class WideMeasure:
-    """A measure whose working state grows with a group's distinct values, in its two forms."""
+    """A measure of a column with any number of distinct values.
+
+    Each row gets a ``share`` from the window of the rows with its value. ``merge`` combines shares
+    in any order and any number of steps, and ``finish`` gives the result.
+    """
 
     name: str
-    in_one_task: Callable[[WindowSpec], Column]
-    across_tasks: Callable[[DataFrame, Sequence[str]], DataFrame]
+    column: str
+    share: Callable[[WindowSpec], Column]
+    merge: Callable[[str], Column]
+    finish: Callable[[Column], Column]
+
+
+def median(column: str, name: str, key: Sequence[str]) -> Statistic:
+    """The exact, interpolated median of the non-null values."""
+    weighted = F.percentile(name, 0.5, F.col(_ROWS)).over(Window.partitionBy(*key))
+    return Statistic(name, column, key, F.percentile(column, 0.5), weighted)
+
+
+def favourite(column: str, name: str, key: Sequence[str]) -> Statistic:
+    """The most frequent of a few non-null values; the least wins a tie."""
+    votes = F.sum(_ROWS).over(Window.partitionBy(*key, name))
+    weighted = F.min(_candidate(name, votes)).over(Window.partitionBy(*key))["value"]
+    return Statistic(name, column, key, F.mode(column, deterministic=True), weighted)
 
 
 def most_frequent(column: str, name: str) -> WideMeasure:
-    """A group's most frequent non-null value of ``column``; the least wins a tie."""
+    """The most frequent of any number of non-null values; the least wins a tie."""
 
-    def across_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        counts = value_counts(rows, key, column, "_count")
-        best = top_per_group(counts, key, [F.desc("_count"), column])
-        return best.select(*key, F.col(column).alias(name))
+    def share(equals: WindowSpec) -> Column:
+        return _candidate(column, F.count("*").over(equals))
 
-    return WideMeasure(name, F.mode(column, deterministic=True).over, across_tasks)
+    return WideMeasure(name, column, share, F.min, lambda best: best["value"])
 
 
 def distinct_count(column: str, name: str) -> WideMeasure:
-    """The exact number of a group's distinct values of ``column``, which is never null."""
-
-    def in_one_task(group: WindowSpec) -> Column:
-        return F.max(F.dense_rank().over(group.orderBy(column))).over(group).cast("long")
+    """The exact number of distinct values of ``column``, which is never null."""
 
-    def across_tasks(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*key).agg(F.count_distinct(column).alias(name))
+    def share(equals: WindowSpec) -> Column:
+        return (F.row_number().over(equals.orderBy(column)) == 1).cast("long")
 
-    return WideMeasure(name, in_one_task, across_tasks)
+    return WideMeasure(name, column, share, F.sum, lambda total: total)
 
 
 def summarize(
@@ -48,28 +76,50 @@ def summarize(
     key: Sequence[str],
     hot: HotKeys,
     totals: Sequence[Column],
-    statistics: Mapping[str, Column],
+    statistics: Sequence[Statistic],
     wide: WideMeasure,
+    greatest: Sequence[str] = (),
 ) -> DataFrame:
-    """Aggregate by ``key``, whose heaviest values are ``hot``.
+    """Aggregate by ``key``: sums and counts as ``totals``, and the maxima of ``greatest``.
 
-    ``totals`` are sums and counts, and ``statistics`` are medians or modes of few distinct values.
+    ``hot`` lists the heaviest values of the key, or of its first columns. The ``wide`` measure
+    covers the groups of those columns, and no statistic covers larger ones.
 
-    An ordinary group is smaller than half a task, and its rows are cheaper to shuffle than its
-    half-built statistics, so they move first and are aggregated in one place. A hot group is
-    pre-aggregated where its rows lie, and its ``wide`` measure is counted across tasks.
+    The rows are shuffled once, and only a hot group is split, by its wide column. An ordinary group
+    comes out of that finished. A hot one is reduced to one cell per combination of the statistics'
+    values, and these few cells are merged in the task that the key's first column selects. So a
+    join on that column needs no further shuffle.
     """
-    group = Window.partitionBy(*key)
-    in_place = {name: statistic.over(group) for name, statistic in statistics.items()}
-    in_place[wide.name] = wide.in_one_task(group)
-    ordinary = rows.where(~hot.matches()).withColumns(in_place)
-    groups = ordinary.groupBy(*key, *in_place).agg(*totals)
-    if not hot:
-        return groups
-
-    heavy = rows.where(hot.matches())
-    named = [statistic.alias(name) for name, statistic in statistics.items()]
-    heavy_groups = heavy.groupBy(*key).agg(*totals, *named)
-    return groups.unionByName(
-        join_null_safe(heavy_groups, wide.across_tasks(heavy, key), key, "left")
+    salt = ["_salt"] if hot else []
+    rows = (hot.spread(rows, [wide.column]) if hot else rows).repartition(*hot.columns, *salt)
+    equals = Window.partitionBy(*hot.columns, *salt, wide.column)
+    values = {s.name: s.of_rows.over(Window.partitionBy(*s.key, *salt)) for s in statistics}
+    if hot:
+        for statistic in statistics:
+            own_value = F.when(hot.matches(), F.col(statistic.column))
+            values[statistic.name] = own_value.otherwise(values[statistic.name])
+    merges = [wide.merge(wide.name).alias(wide.name), *[F.max(c).alias(c) for c in greatest]]
+    groups = (
+        rows.withColumn(wide.name, wide.share(equals))
+        .withColumns(values)
+        .groupBy(*key, *values)
+        .agg(*merges, F.count("*").alias(_ROWS), *totals)
     )
+    if hot:
+        summed = groups.schema.fields[len(groups.columns) - len(totals) :]
+        groups = (
+            groups.repartition(key[0])
+            .withColumns({statistic.name: statistic.of_cells for statistic in statistics})
+            .groupBy(*key, *values)
+            .agg(*merges, *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in summed])
+        )
+    merged = F.col(wide.name)
+    if len(hot.columns) < len(key):
+        merged = wide.merge(wide.name).over(Window.partitionBy(*hot.columns))
+    return groups.withColumn(wide.name, wide.finish(merged)).drop(_ROWS)
+
+
+def _candidate(column: str, votes: Column) -> Column:
+    """A value with its votes, such that the winner is the least. Null does not stand."""
+    ballot = F.struct((-votes).alias("against"), F.col(column).alias("value"))
+    return F.when(F.isnotnull(column), ballot)

@@ -4,60 +4,56 @@ from collections.abc import Sequence
 from datetime import date
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.functions.dates import customer_age
-from starloom.functions.measures import (
-    avg_order_price,
-    favourite_category,
-    median_completion_days,
-    platform_fee,
-    status_counts,
-    total_spend,
-)
+from starloom.functions.measures import spend_ratios, spend_totals, status_counts
 from starloom.operators.columns import cast_to_schema
-from starloom.operators.grouping import most_frequent, summarize
+from starloom.operators.grouping import favourite, median, most_frequent, summarize
 from starloom.operators.ranking import rank_within, top_per_group, value_counts
 from starloom.plans.warehouse.model import CRAFTSMEN, CUSTOMERS, PRODUCTS
-from starloom.plans.warehouse.star import Star, star_join
+from starloom.plans.warehouse.star import DIMENSION_STAMPS, Star, star_join
 from starloom.schemas import CUSTOMER_REPORT
 
 CUSTOMER_KEY = ("customer_id",)
 REPORT_KEY = ("customer_id", "report_period")
-_FAVOURITES = ("top_product_category", "top_craftsman_id")
+_STAMPS_BEFORE_GROUPING = (CRAFTSMEN.stamp, PRODUCTS.stamp)
 
 
-def customer_report(star: Star, favourites: Literal["period", "customer"] = "period") -> DataFrame:
+def customer_report(
+    star: Star, favourites: Literal["period", "customer"] = "period", traced: bool = False
+) -> DataFrame:
     """One row per customer and month of order creation, over orders of every status.
 
     The favourite category and craftsman are those with the most orders in that month, or with
     ``favourites="customer"`` in all months. The least value wins a tie.
+
+    A ``traced`` row also tells how many ``orders`` went into it, and their newest dimension stamps.
     """
-    months = _monthly_figures(star)
-    return _as_report(attach_favourites(months, star) if favourites == "customer" else months, star)
+    scope = CUSTOMER_KEY if favourites == "customer" else REPORT_KEY
+    return _as_report(monthly_figures(star, scope, traced), star, traced)
 
 
-def customer_snapshot(star: Star) -> DataFrame:
+def customer_snapshot(star: Star, traced: bool = False) -> DataFrame:
     """One report row per customer: their latest month, with their favourites of all time."""
-    latest_first = [F.desc_nulls_last("report_period")]
-    latest = top_per_group(_monthly_figures(star), CUSTOMER_KEY, latest_first)
-    return _as_report(attach_favourites(latest, star), star)
-
+    months = monthly_figures(star, CUSTOMER_KEY, traced)
+    if traced:
+        ever = Window.partitionBy(*CUSTOMER_KEY)
+        stamps = {stamp: F.max(stamp).over(ever) for stamp in _STAMPS_BEFORE_GROUPING}
+        months = months.withColumns(stamps | {"orders": F.sum("orders").over(ever)})
+    latest = top_per_group(months, CUSTOMER_KEY, [F.desc_nulls_last("report_period")])
+    return _as_report(latest, star, traced)
 
-def attach_favourites(rows: DataFrame, star: Star) -> DataFrame:
-    """Give rows about customers each one's favourite category and craftsman of all time."""
-    customers = _with_favourites(star, CUSTOMER_KEY, [F.count("*")])
-    favourites = customers.select("customer_id", *_FAVOURITES)
-    return rows.drop(*_FAVOURITES).join(favourites, "customer_id")
 
-
-def priced_orders(star: Star) -> DataFrame:
-    """Orders of known craftsmen and products, with type and price.
+def priced_orders(star: Star, *columns: str) -> DataFrame:
+    """Orders of known craftsmen and products, with type, price and other ``columns`` of theirs.
 
     Reports by customer join the customers after grouping, when even the busiest has few rows.
     """
-    return star_join(star, "product_type", "product_price", dimensions=(CRAFTSMEN, PRODUCTS))
+    columns = "product_type", "product_price", *columns
+    return star_join(star, *columns, dimensions=(CRAFTSMEN, PRODUCTS))
 
 
 def by_customer(star: Star, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -103,26 +99,26 @@ def rank_craftsmen(star: Star) -> DataFrame:
     return rank_within(counts, CUSTOMER_KEY, order, "rank_count_craftsman_orders", split)
 
 
-def _monthly_figures(star: Star) -> DataFrame:
-    totals = [
-        total_spend().alias("customer_money"),
-        platform_fee(total_spend()).alias("platform_money"),
-        F.count("*").alias("count_order"),
-        avg_order_price().alias("avg_price_order"),
-        *status_counts(),
-    ]
-    median = median_completion_days()
-    return _with_favourites(star, REPORT_KEY, totals, median_time_order_completed=median)
-
-
-def _as_report(figures: DataFrame, star: Star) -> DataFrame:
-    return cast_to_schema(figures.join(star[CUSTOMERS], "customer_id"), CUSTOMER_REPORT)
-
-
-def _with_favourites(
-    star: Star, key: Sequence[str], totals: Sequence[Column], **statistics: Column
-) -> DataFrame:
-    """Group the orders by a key that includes the customer, adding both favourites."""
-    statistics["top_product_category"] = favourite_category()
-    craftsman = most_frequent("craftsman_id", "top_craftsman_id")
-    return summarize(priced_orders(star), key, star.hot(key), totals, statistics, craftsman)
+def monthly_figures(star: Star, scope: Sequence[str], traced: bool = False) -> DataFrame:
+    """The measures of each customer and month, with the favourites of each group of ``scope``."""
+    stamps = _STAMPS_BEFORE_GROUPING if traced else ()
+    months = summarize(
+        priced_orders(star, *stamps),
+        REPORT_KEY,
+        star.hot(scope),
+        totals=[*spend_totals("customer_money"), *status_counts()],
+        statistics=[
+            favourite("product_type", "top_product_category", scope),
+            median("diff_order_date", "median_time_order_completed", REPORT_KEY),
+        ],
+        wide=most_frequent("craftsman_id", "top_craftsman_id"),
+        greatest=stamps,
+    )
+    return months.withColumns(spend_ratios("customer_money") | {"orders": F.col("count_order")})
+
+
+def _as_report(figures: DataFrame, star: Star, traced: bool) -> DataFrame:
+    customers = star[CUSTOMERS].withColumnRenamed("load_dttm", CUSTOMERS.stamp)
+    rows = figures.join(customers, "customer_id")
+    trace = [rows.schema[name] for name in ("orders", *DIMENSION_STAMPS) if traced]
+    return cast_to_schema(rows, StructType(CUSTOMER_REPORT.fields + trace))

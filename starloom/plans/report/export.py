@@ -1,12 +1,16 @@
 """Export the customer report for readers outside the warehouse."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import UTC, datetime
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.errors import ConcurrentWriteError
 from starloom.schemas import CUSTOMER_REPORT
-from starloom.storage.store import Store, Table
+from starloom.storage.files import Files
 
-EXPORTED_REPORT = Table("customer_report", CUSTOMER_REPORT)
+_CURRENT = "customer_report"
 
 
 def period_order() -> list[Column]:
@@ -14,16 +18,25 @@ def period_order() -> list[Column]:
     return [F.asc_nulls_last("report_period"), F.asc("customer_id")]
 
 
-def export_report(report: DataFrame, store: Store) -> str:
+def export_report(report: DataFrame, location: str) -> str:
     """Write one ``report_period=<month>`` folder per month, each file ordered by customer.
 
-    The export replaces the store's previous one in a single step, once it is complete. Returns the
-    folder that holds the months, which any Parquet reader can open.
+    They always lie in ``<location>/customer_report``, which is returned and which any Parquet
+    reader can open. An export takes that place only once it is complete. The one before it is kept
+    under ``<location>/_earlier``, so nothing is deleted.
     """
-    with store.begin() as draft:
-        folder = draft.new_folder(EXPORTED_REPORT)
-        months = report.hint("rebalance", "report_period")
-        ordered = months.sortWithinPartitions("report_period", "customer_id")
-        ordered.write.partitionBy("report_period").parquet(folder)
-        draft.adopt(EXPORTED_REPORT, folder)
-    return folder
+    files, current = Files(report.sparkSession, location), f"{location}/{_CURRENT}"
+    name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
+    months = report.hint("rebalance", "report_period")
+    ordered = months.sortWithinPartitions("report_period", "customer_id")
+    ordered.write.partitionBy("report_period").parquet(f"{location}/_unfinished/{name}")
+    if files.exists(current):
+        files.move(current, f"{location}/_earlier/until-{name}")
+    if not files.move(f"{location}/_unfinished/{name}", current):
+        raise ConcurrentWriteError(f"another job is exporting to {location}")
+    return files.qualified(current)
+
+
+def read_export(spark: SparkSession, location: str) -> DataFrame:
+    """The rows of the last export to ``location``."""
+    return spark.read.schema(CUSTOMER_REPORT).parquet(f"{location}/{_CURRENT}")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.defaults import EXTRACT_DAY
 from starloom.operators.numbering import number_rows
 from starloom.plans.report import customers
-from starloom.plans.report.export import EXPORTED_REPORT, export_report, period_order
+from starloom.plans.report.export import export_report, period_order, read_export
 from starloom.plans.warehouse.star import Star
+from starloom.schemas import CUSTOMER_REPORT
 from starloom.storage.scratch import work_folder
-from starloom.storage.store import Store
 
 
 def customer_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,7 +40,7 @@ def avg_customer_age(spark: SparkSession, folder: str, as_of: date = EXTRACT_DAY
 
 def export_report_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Export the report by month, read it back and number its rows in reading order."""
-    store = Store(spark, work_folder(spark))
-    export_report(customer_report(spark, folder), store)
-    numbered = number_rows(store.read(EXPORTED_REPORT), period_order(), "row_position")
-    return numbered.select("row_position", *EXPORTED_REPORT.columns)
+    location = work_folder(spark)
+    export_report(customer_report(spark, folder), location)
+    numbered = number_rows(read_export(spark, location), period_order(), "row_position")
+    return numbered.select("row_position", *CUSTOMER_REPORT.fieldNames())

@@ -2,20 +2,18 @@
 
 from datetime import date
 from decimal import Decimal
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from starloom.analytics.craftsmen import craftsman_report
 from starloom.functions.dates import customer_age
-from starloom.plans.report import queries
+from starloom.plans.report import queries, steps
 from starloom.plans.report.customers import customer_report
-from starloom.plans.report.export import EXPORTED_REPORT, export_report
+from starloom.plans.report.export import export_report, read_export
 from starloom.plans.warehouse.star import Star
-from starloom.storage.store import Store
 from tests.compare import assert_same, plan_of, rows_of
 from tests.made_up import craftsman, order, product, star_tables
 
@@ -93,12 +91,29 @@ def test_report_reads_no_text_that_it_does_not_show(spark, sample):
     assert plan.count("hashpartitioning") == 1
 
 
-def test_export_has_ordered_files_per_month_and_replaces_the_last(spark, sample, tmp_path):
-    store, report = Store(spark, str(tmp_path)), queries.customer_report(spark, sample)
-    export_report(report.withColumn("report_period", F.lit("1999-01")), store)
-    folder = Path(urlparse(export_report(report, store)).path)
+@pytest.mark.parametrize(
+    "query", [queries.customer_report, queries.customer_snapshot, craftsman_report]
+)
+def test_star_is_joined_once_even_with_a_hot_group(spark, rough, as_if_large, query):
+    plan = plan_of(query(spark, rough))
+    assert "_rows" in plan and plan.count("FileScan") == 4 and plan.count("SortMergeJoin") == 3
+
 
-    assert_same(store.read(EXPORTED_REPORT), report)
+def test_report_comes_in_reading_order(spark, rough, as_if_large):
+    rows = steps.order_by_period(spark, rough).toArrow()
+    keys = list(zip(rows["report_period"].to_pylist(), rows["customer_id"].to_pylist()))
+    assert keys == rows_of(rows, "report_period", "customer_id") and keys[-1][0] is None
+
+
+def test_export_has_ordered_files_per_month_and_replaces_the_last(spark, sample, tmp_path):
+    location, report = str(tmp_path), queries.customer_report(spark, sample)
+    first = export_report(report.withColumn("report_period", F.lit("1999-01")), location)
+    folder = tmp_path / "customer_report"
+    assert export_report(report, location) == first == f"file:{folder}"
+
+    assert_same(read_export(spark, location), report)
+    assert len(pq.read_table(folder)) == len(pq.read_table(location)) == report.count()
+    assert len(list(tmp_path.glob("_earlier/*/report_period=1999-01"))) == 1
     assert len(list(folder.glob("report_period=*"))) == len(set(rows_of(report, "report_period")))
     for file in folder.glob("*/*.parquet"):
         ids = pq.ParquetFile(file).read()["customer_id"].to_pylist()
