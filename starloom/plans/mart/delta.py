@@ -1,12 +1,13 @@
 """Find what has changed in the warehouse since a mark, and which report rows depend on it."""
 
 from datetime import datetime
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import instant, report_period
-from starloom.operators.joins import Lookup
+from starloom.operators.joins import Lookup, union_all
 from starloom.operators.skew import is_small
 from starloom.plans.report.customers import CUSTOMER_KEY, REPORT_KEY, by_customer
 from starloom.plans.warehouse.model import CRAFTSMEN, CUSTOMERS, DIMENSIONS, ORDERS, PRODUCTS
@@ -73,20 +74,24 @@ def _after(stamp: str, mark: datetime) -> Column:
 
 
 def _candidates(star: Star, mark: datetime) -> Star:
-    """Drop the unchanged orders during the scan, where that spares a shuffle of all orders.
+    """Drop the unchanged orders during the scan, where that spares reading or shuffling them.
 
-    Spark cannot push a condition on four tables below their join. The ids of changed dimension
-    rows are usually few, though, and can then be broadcast even when the dimensions cannot.
+    Spark cannot push a condition on four tables below their join. But if no dimension has changed,
+    the orders' own stamp decides, and files without a later one are skipped. Otherwise the changed
+    ids are usually few, and can then be broadcast even when the dimensions cannot.
     """
-    stamps = {d.id_column: star[d].select(d.id_column, "load_dttm") for d in DIMENSIONS}
-    if all(map(is_small, stamps.values())):
+    changed = _after("load_dttm", mark)
+    ids = {d.id_column: star[d].where(changed).select(d.id_column) for d in DIMENSIONS}
+    counts = union_all(ids.values(), fill_missing=True).agg(*map(F.count, ids)).first()
+    if not any(counts):
+        return star.where(changed)
+    if all(is_small(star[d].select(d.id_column, "load_dttm")) for d in DIMENSIONS):
         return star
-    orders, changed = star.orders, _after("load_dttm", mark)
-    for id_column, rows in stamps.items():
-        ids = materialize(rows.where(_after("load_dttm", mark)).select(id_column))
-        if not is_small(ids):
+    orders = star.orders
+    for id_column in compress(ids, counts):
+        if not is_small(stored_ids := materialize(ids[id_column])):
             return star
         flag = f"{id_column}_changed"
-        orders = orders.join(ids.withColumn(flag, F.lit(True)), id_column, "left")
+        orders = orders.join(stored_ids.withColumn(flag, F.lit(True)), id_column, "left")
         changed |= F.col(flag)
     return star.narrowed_to(orders.where(changed))

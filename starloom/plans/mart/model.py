@@ -13,9 +13,8 @@ from starloom.plans.report.customers import (
     customer_report,
     customer_snapshot,
 )
-from starloom.plans.warehouse.star import Star
 from starloom.schemas import BIGINT, CUSTOMER_REPORT, DATE, TEXT, fields
-from starloom.storage.store import Table
+from starloom.storage.table import Table
 
 # Only the median may be null: a month can pass without a completed order.
 REQUIRED_COLUMNS = tuple(
@@ -39,7 +38,7 @@ LOAD_LOG = Table("load_log", StructType(fields(id=BIGINT, load_dttm=DATE)), "id"
 
 @dataclass(frozen=True)
 class Grain:
-    """What one mart row stands for, and how such rows are computed from the star.
+    """What one mart row stands for, and how such rows are computed from a star, ``traced`` or not.
 
     When a recomputed row is incomplete and goes to the quarantine, the stored row leaves the mart,
     unless the grain ``keeps_last_good_row``.
@@ -48,7 +47,7 @@ class Grain:
     name: str
     table: Table
     key: tuple[str, ...]
-    compute: Callable[[Star], DataFrame]
+    compute: Callable[..., DataFrame]
     keeps_last_good_row: bool = False
 
     @property

@@ -5,19 +5,22 @@ refresh needs an existing mart, one is first built as of ``last_refresh``.
 """
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.defaults import EXTRACT_TIME, LAST_REFRESH, MONTHLY_REFRESHES
+from starloom.defaults import ACTIVE_SINCE, EXTRACT_TIME, LAST_REFRESH, MONTHLY_REFRESHES
 from starloom.functions.dates import in_utc
+from starloom.functions.nulls import sum_or_zero
 from starloom.operators.joins import side_by_side, union_all
 from starloom.operators.merge import INSERTED, KEPT, UPDATED
+from starloom.plans.erasure import PERSONAL_COLUMNS, anonymise_customers, inactive_customers
 from starloom.plans.mart import delta
 from starloom.plans.mart.model import LOAD_LOG, MONTHLY, REJECTED_ROWS, REPORT_TABLE, SNAPSHOT
 from starloom.plans.mart.refresh import ReportMart
 from starloom.plans.nightly import run_nightly
+from starloom.plans.views import favoured_craftsmen, register_views
 from starloom.plans.warehouse.model import CRAFTSMEN, CUSTOMERS, PRODUCTS
 from starloom.plans.warehouse.star import Star
 from starloom.plans.warehouse.store import Warehouse
@@ -144,6 +147,48 @@ def publish_refresh_atomically(
     return union_all(_reader_view(moment, snapshot) for moment, snapshot in seen.items())
 
 
+def query_warehouse_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the star and a full mart, name their tables, and ask in SQL who is whose favourite."""
+    warehouse = Warehouse(spark, work_folder(spark)).adopt(folder)
+    star, mart = warehouse.star(), ReportMart(spark, work_folder(spark)).reset()
+    mart.refresh(star, _seeing_all(star))
+    register_views(spark, warehouse.location, mart.store.location)
+    return favoured_craftsmen(spark)
+
+
+def anonymise_inactive_customers(
+    spark: SparkSession, folder: str, active_since: date = ACTIVE_SINCE
+) -> DataFrame:
+    """Build a mart, anonymise the inactive customers, and return all customers as they are stored.
+
+    Each comes with their mart rows and money, and the number of ``stale_rows`` in the mart and its
+    quarantine whose personal data differs from the dimension's.
+    """
+    warehouse = Warehouse(spark, work_folder(spark)).adopt(folder)
+    given, mart = warehouse.star(), ReportMart(spark, work_folder(spark)).reset()
+    last_load = _seeing_all(given)
+    mart.refresh(given, last_load)
+    locations = warehouse.location, mart.store.location
+    anonymise_customers(spark, *locations, active_since, last_load + timedelta(seconds=1))
+
+    star, personal, in_mart = warehouse.star(), F.struct(*PERSONAL_COLUMNS), F.isnotnull("id")
+    reported = union_all([mart.rows(), mart.rejected_rows()], fill_missing=True).select(
+        "customer_id", "id", "customer_money", personal.alias("shown")
+    )
+    inactive = inactive_customers(star, active_since).withColumn("listed", F.lit(True))
+    return (
+        star[CUSTOMERS]
+        .join(inactive, "customer_id", "left")
+        .join(reported, "customer_id", "left")
+        .groupBy(*CUSTOMERS.table.columns, F.isnotnull("listed").alias("inactive"))
+        .agg(
+            F.count_if(in_mart).alias("mart_rows"),
+            sum_or_zero("customer_money", in_mart).alias("mart_money"),
+            F.count_if(F.col("shown") != personal).alias("stale_rows"),
+        )
+    )
+
+
 def order_delta(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
     """The orders changed since the mark, flagged if their customer has been reported before."""
     customer = "customer_name", "customer_address", "customer_birthday", "customer_email"

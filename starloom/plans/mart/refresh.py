@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import in_periods, midnight
 from starloom.functions.nulls import any_null, sum_or_zero
 from starloom.operators.constraints import enforce_constraints, incomplete_rows
-from starloom.operators.joins import join_null_safe
+from starloom.operators.joins import join_null_safe, split_by_keys
 from starloom.operators.numbering import assign_identity, highest_id
 from starloom.plans.mart.delta import changed_since, restrict_to_keys
 from starloom.plans.mart.log import (
@@ -33,11 +33,12 @@ from starloom.plans.mart.model import (
     REPORT_TABLE,
     Grain,
 )
-from starloom.plans.warehouse.star import DIMENSION_STAMPS, GENERATION, Star, stamped_orders
+from starloom.plans.warehouse.star import DIMENSION_STAMPS, GENERATION, Star
 from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
 from starloom.storage.scratch import materialize, temporary_work
-from starloom.storage.store import NULL_PARTITION, Draft, Snapshot, Store
+from starloom.storage.store import Draft, Snapshot, Store
+from starloom.storage.table import NULL_PARTITION
 
 
 @dataclass(frozen=True)
@@ -137,11 +138,11 @@ class ReportMart:
             mart.notes[GENERATION], mark_date = star.generation, FIRST_MARK
         with temporary_work(self.spark):
             if mark_date == FIRST_MARK:
-                delta, keys = _build(mart, grain, star, run_ts)
+                delta = _build(mart, grain, star, run_ts)
             else:
-                delta, keys = _update(mart, grain, star, run_ts, midnight(mark_date))
+                delta = _update(mart, grain, star, run_ts, midnight(mark_date))
         log_id = log_load(log, delta.next_mark)
-        summary = RefreshSummary(log_id, mark_date, delta.orders, keys, delta.next_mark)
+        summary = RefreshSummary(log_id, mark_date, delta.orders, delta.keys, delta.next_mark)
         return PreparedRefresh(summary, mart, log)
 
     def _drafts(self) -> tuple[Draft, Draft]:
@@ -170,32 +171,40 @@ def create_report_table(draft: Draft, grain: Grain) -> None:
 
 
 def merge_report_rows(
-    draft: Draft, grain: Grain, computed: DataFrame, partitions: Collection[str] | None = None
+    draft: Draft,
+    grain: Grain,
+    computed: DataFrame,
+    keys: DataFrame | None = None,
+    partitions: Collection[str] | None = None,
 ) -> DataFrame:
     """Merge recomputed rows into the mart and its quarantine, and return them with their ids.
 
     A complete row replaces the stored one under its id, or gets a new id. An incomplete row
     replaces its key's entry in the quarantine, and leaves it again once it is complete. If all
-    rows lie in ``partitions``, only those are read and rewritten.
+    rows lie in ``partitions``, only those are read and rewritten, and if their ``keys`` are given
+    and few, the other stored rows are not shuffled.
     """
     table, key = grain.table, list(grain.key)
-    stored = draft.read(table, partitions)
+    stored, unchanged = draft.read(table, partitions), None
+    if keys is not None:
+        stored, unchanged = split_by_keys(stored, keys, key)
     complete = ~any_null(table.required)
 
     matched = computed.join(stored.select(*key, "id"), key, "left")
     rows, new_ids = assign_identity(matched, "id", draft.last_id(table), eligible=complete)
     draft.reserve_ids(table, new_ids)
 
-    accepted = rows.where(complete)
+    accepted = rows.where(complete).select(table.columns)
     outdated = accepted if grain.keeps_last_good_row else rows
     merged = stored.join(outdated.select("id"), "id", "left_anti").unionByName(accepted)
     quarantined = draft.read(grain.quarantine, partitions)
     still_rejected = join_null_safe(quarantined, rows.select(key), key, "left_anti")
-    rejected = still_rejected.unionByName(incomplete_rows(rows.drop("id"), table.required))
+    newly_rejected = incomplete_rows(rows, table.required).select(grain.quarantine.columns)
+    rejected = still_rejected.unionByName(newly_rejected)
     in_parallel(
         draft.store.spark,
         [
-            partial(draft.replace, table, merged, partitions),
+            partial(draft.replace, table, merged, partitions, unchanged),
             partial(draft.replace, grain.quarantine, rejected, partitions),
         ],
     )
@@ -213,34 +222,32 @@ def _mark_date(mart: Snapshot, log: Snapshot) -> date:
     return read_watermark(log.read(LOAD_LOG)).first().mark_date
 
 
-def _build(mart: Draft, grain: Grain, star: Star, run_ts: datetime) -> tuple[Row, int]:
-    """Compute every row. Return the totals of the delta, which is all orders, and the row count."""
-    totals = stamped_orders(star).agg(
-        F.count("*").alias("orders"), next_watermark(run_ts).alias("next_mark")
-    )
-    merge = partial(merge_report_rows, mart, grain, grain.compute(star))
-    delta, rows = in_parallel(mart.store.spark, [totals.first, merge])
-    return delta, rows.count()
+def _build(mart: Draft, grain: Grain, star: Star, run_ts: datetime) -> Row:
+    """Compute every row. The same pass gives the totals of the delta, which is all orders."""
+    return _totals(merge_report_rows(mart, grain, grain.compute(star, traced=True)), grain, run_ts)
 
 
-def _update(
-    mart: Draft, grain: Grain, star: Star, run_ts: datetime, mark: datetime
-) -> tuple[Row, int]:
-    """Recompute the rows with a changed order. Return the delta's totals and the row count."""
+def _update(mart: Draft, grain: Grain, star: Star, run_ts: datetime, mark: datetime) -> Row:
+    """Recompute the rows with a changed order, and return the totals of that delta."""
     newest = [F.max(stamp).alias(stamp) for stamp in DIMENSION_STAMPS]
     keys = materialize(
         changed_since(star, mark).groupBy(*grain.key).agg(F.count("*").alias("orders"), *newest)
     )
-    delta = keys.agg(
+    delta = _totals(keys, grain, run_ts)
+    if "report_period" in grain.key:
+        months = [None if label == NULL_PARTITION else label for label in delta.partitions]
+        star = star.where(in_periods(months))
+    if delta.keys:
+        affected = star.narrowed_to(restrict_to_keys(star, keys.select(*grain.key)))
+        merge_report_rows(mart, grain, grain.compute(affected), keys, delta.partitions)
+    return delta
+
+
+def _totals(keys: DataFrame, grain: Grain, run_ts: datetime) -> Row:
+    """Sum up a delta, given each mart key's number of ``orders`` and newest dimension stamps."""
+    return keys.agg(
         sum_or_zero("orders").alias("orders"),
         next_watermark(run_ts).alias("next_mark"),
         F.count("*").alias("keys"),
         F.collect_set(grain.table.partition_label()).alias("partitions"),
     ).first()
-    if "report_period" in grain.key:
-        months = [None if label == NULL_PARTITION else label for label in delta.partitions]
-        star = star.with_orders(star.orders.where(in_periods(months)))
-    if delta.keys:
-        affected = star.narrowed_to(restrict_to_keys(star, keys.select(*grain.key)))
-        merge_report_rows(mart, grain, grain.compute(affected), delta.partitions)
-    return delta, delta.keys

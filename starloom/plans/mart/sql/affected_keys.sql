@@ -1,4 +1 @@
-SELECT customer_id
-FROM ${joined_orders}
-GROUP BY customer_id
-HAVING bool_or(is_changed) AND NOT bool_and(is_changed)
+SELECT DISTINCT customer_id FROM ${flag_existing} WHERE exist_customer_id IS NOT NULL

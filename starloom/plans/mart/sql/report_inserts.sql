@@ -1,6 +1,4 @@
-SELECT report.*
-FROM ${customer_report} report
-JOIN ${changed_report_keys} changed
-    ON report.customer_id = changed.customer_id
-    AND report.report_period IS NOT DISTINCT FROM changed.report_period
-WHERE is_new
+SELECT *
+FROM ${complete_report_rows}
+SEMI JOIN ${changed_since} USING (customer_id, report_period)
+ANTI JOIN ${stored_report_keys} USING (customer_id, report_period)

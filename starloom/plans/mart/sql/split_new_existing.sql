@@ -2,5 +2,5 @@ SELECT
     if(exist_customer_id IS NULL, 'new', 'existing') AS customers,
     report_period,
     count(*) AS changed_orders
-FROM ${order_delta}
+FROM ${flag_existing}
 GROUP BY ALL

@@ -1,12 +1,13 @@
 """The refresh's stages, each run by itself on ``folder``, to preview the refresh after ``mark``.
 
-The mart is taken to hold what a refresh at the mark has seen: the orders with no later stamp.
+A stage that consults the mart reads the one at the location ``mart``. Without that, one is first
+built in a work folder by a refresh at the mark.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.defaults import EXTRACT_TIME, LAST_REFRESH
@@ -14,7 +15,8 @@ from starloom.functions import nulls
 from starloom.functions.dates import in_utc, instant, midnight
 from starloom.operators.joins import union_all
 from starloom.plans.mart import delta, log
-from starloom.plans.mart.model import LOAD_LOG
+from starloom.plans.mart.model import LOAD_LOG, REQUIRED_COLUMNS
+from starloom.plans.mart.refresh import ReportMart
 from starloom.plans.report.customers import REPORT_KEY, customer_report
 from starloom.plans.warehouse.model import ENTITIES
 from starloom.plans.warehouse.star import STAMPS, Star, stamped_orders
@@ -45,17 +47,21 @@ def changed_since(spark: SparkSession, folder: str, mark: datetime = LAST_REFRES
     return changed.select("order_id", *REPORT_KEY, "changed_at")
 
 
-def flag_existing(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
+def flag_existing(
+    spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH, mart: str | None = None
+) -> DataFrame:
     """The changed orders, with ``exist_customer_id`` set if the mart knows their customer."""
-    flagged = delta.order_delta(Star.open(spark, folder), mark)
+    star = Star.open(spark, folder)
+    stored = _stored_mart(spark, star, mark, mart)
+    flagged = delta.flag_existing(star, delta.changed_since(star, mark), stored)
     return flagged.select("order_id", *REPORT_KEY, "exist_customer_id")
 
 
 def split_new_existing(
-    spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH
+    spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH, mart: str | None = None
 ) -> DataFrame:
     """The number of changed orders per month, for new and for existing customers."""
-    parts = delta.split_new_existing(flag_existing(spark, folder, mark))
+    parts = delta.split_new_existing(flag_existing(spark, folder, mark, mart))
     return union_all(
         orders.groupBy(F.lit(kind).alias("customers"), "report_period").agg(
             F.count("*").alias("changed_orders")
@@ -64,26 +70,34 @@ def split_new_existing(
     )
 
 
-def affected_keys(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
+def affected_keys(
+    spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH, mart: str | None = None
+) -> DataFrame:
     """The customers in the mart who have a changed order."""
-    _, existing = delta.split_new_existing(flag_existing(spark, folder, mark))
+    _, existing = delta.split_new_existing(flag_existing(spark, folder, mark, mart))
     return existing.select("customer_id").distinct()
 
 
-def restrict_to_keys(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
+def restrict_to_keys(
+    spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH, mart: str | None = None
+) -> DataFrame:
     """The whole order history of the ``affected_keys``."""
-    keys = materialize(affected_keys(spark, folder, mark))
+    keys = materialize(affected_keys(spark, folder, mark, mart))
     return delta.restrict_to_keys(Star.open(spark, folder), keys)
 
 
-def report_inserts(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
-    """The report rows of the changed customer-months that the mart does not have yet."""
-    return _recomputed(Star.open(spark, folder), mark, F.col("is_new"))
+def report_inserts(
+    spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH, mart: str | None = None
+) -> DataFrame:
+    """The complete rows of the changed customer-months that the mart does not have yet."""
+    return _recomputed(spark, folder, mark, mart, "left_anti")
 
 
-def report_updates(spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH) -> DataFrame:
-    """The report rows of the changed customer-months that the mart has, from all their orders."""
-    return _recomputed(Star.open(spark, folder), mark, ~F.col("is_new"))
+def report_updates(
+    spark: SparkSession, folder: str, mark: datetime = LAST_REFRESH, mart: str | None = None
+) -> DataFrame:
+    """The complete rows of the changed customer-months that the mart has, computed anew."""
+    return _recomputed(spark, folder, mark, mart, "left_semi")
 
 
 def next_watermark(
@@ -113,6 +127,21 @@ def read_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return log.read_watermark(log_load(spark, folder))
 
 
-def _recomputed(star: Star, mark: datetime, wanted: Column) -> DataFrame:
-    keys = materialize(delta.changed_report_keys(star, mark).where(wanted).select(*REPORT_KEY))
-    return customer_report(star.narrowed_to(delta.restrict_to_keys(star, keys)))
+def _stored_mart(
+    spark: SparkSession, star: Star, mark: datetime, location: str | None
+) -> DataFrame:
+    mart = ReportMart(spark, location or work_folder(spark))
+    if not location:
+        mart.refresh(star, mark)
+    return mart.rows()
+
+
+def _recomputed(
+    spark: SparkSession, folder: str, mark: datetime, mart: str | None, how: str
+) -> DataFrame:
+    """Semi- or anti-join the changed keys to the mart. Incomplete rows would be quarantined."""
+    star, key = Star.open(spark, folder), list(REPORT_KEY)
+    changed = delta.changed_since(star, mark).select(key).distinct()
+    keys = materialize(changed.join(_stored_mart(spark, star, mark, mart), key, how))
+    rows = customer_report(star.narrowed_to(delta.restrict_to_keys(star, keys)))
+    return rows.dropna(subset=REQUIRED_COLUMNS)

@@ -9,16 +9,18 @@ from starloom.defaults import EXTRACT_TIME, LAST_REFRESH, MONTHLY_REFRESHES
 from starloom.definitions import sql_definition
 from starloom.errors import ConstraintError, WarehouseStateError
 from starloom.operators.merge import OnMatch
+from starloom.plans.erasure import anonymise_customers
 from starloom.plans.mart import queries, steps
 from starloom.plans.mart.model import SNAPSHOT
 from starloom.plans.mart.refresh import ReportMart
 from starloom.plans.nightly import run_nightly
+from starloom.plans.views import register_views
 from starloom.plans.warehouse.repair import repair_duplicates
 from starloom.plans.warehouse.star import Star
 from starloom.plans.warehouse.store import Warehouse
 from starloom.quality.mart import check_mart_drift, mart_drift
 from starloom.sources.systems import SRC1
-from tests.compare import Duck, assert_same, rows_of
+from tests.compare import Duck, assert_same, plan_of, rows_of
 from tests.made_up import craftsman, customer, order, product, record, star_tables, write_tables
 
 KEY = ("customer_id", "report_period")
@@ -85,6 +87,70 @@ def test_changed_ids_narrow_the_scan_when_only_they_fit_a_broadcast(spark, data_
     assert_same(changed, Duck(folder).defined("changed_since"))
 
 
+def test_stamp_filter_reaches_the_scan_when_no_dimension_has_changed(spark, tmp_path, as_if_large):
+    folder = star_tables(tmp_path, [order(1), order(2, "2022-02-03", load_dttm=march(2))])
+    changed = steps.changed_since(spark, folder, march(1))
+    (scan,) = [part for part in plan_of(changed, "formatted").split("\n\n") if "f_order" in part]
+    assert "GreaterThan(load_dttm" in scan
+    assert rows_of(changed, "order_id") == [(2,)]
+
+
+def test_previews_agree_with_the_refresh_about_quarantined_customers(spark, tmp_path, mart):
+    old_orders = [order(n, customer_id=n) for n in (1, 2, 3, 4)]
+    waiting = [customer(1), customer(2, address=None), customer(3, email=None), customer(4)]
+    first = star_tables(tmp_path / "first", old_orders, d_customer=waiting)
+    mart.refresh(Star.open(spark, first), march(1))
+    before = set(rows_of(mart.rows().drop("id")))
+
+    fixed = [customer(1), customer(2, load_dttm=march(2)), *waiting[2:]]
+    placed = [(1, "2022-01-09"), (1, "2022-02-09"), (3, "2022-01-09"), (3, "2022-02-09")]
+    new_orders = [
+        order(n, day, customer_id=buyer, load_dttm=march(2))
+        for n, (buyer, day) in enumerate(placed, start=5)
+    ]
+    folder = star_tables(tmp_path / "second", old_orders + new_orders, d_customer=fixed)
+    inserts, updates, affected = (
+        step(spark, folder, march(1), mart.store.location).toArrow()
+        for step in (steps.report_inserts, steps.report_updates, steps.affected_keys)
+    )
+    assert rows_of(inserts, *KEY) == [(1, "2022-02"), (2, "2022-01")]
+    assert rows_of(updates, *KEY) == [(1, "2022-01")] and rows_of(affected) == [(1,)]
+    mart.refresh(Star.open(spark, folder), march(3))
+    assert set(rows_of(mart.rows().drop("id"))) - before == {*rows_of(inserts), *rows_of(updates)}
+
+
+def test_views_show_new_rows_once_they_are_named_again(spark, tmp_path, mart):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"))
+    folder = star_tables(tmp_path, [order(1)], src1_orders_wide=[record(order(9, "2022-02-03"))])
+    mart.refresh(warehouse.adopt(folder).star(), march(1))
+    names = "f_order", "customer_report_datamart", "load_dates_customer_report_datamart"
+
+    def counts() -> list[int]:
+        return [spark.sql(f"SELECT count(*) FROM {name}").first()[0] for name in names]
+
+    register_views(spark, warehouse.location, mart.store.location)
+    run_nightly(spark, folder, warehouse.location, mart.store.location, march(2), systems=[SRC1])
+    assert counts() == [1, 1, 1]
+    register_views(spark, warehouse.location, mart.store.location)
+    assert counts() == [2, 2, 2]
+
+
+def test_anonymising_keeps_ids_covers_the_quarantine_and_is_done_once(spark, tmp_path, mart):
+    orders = [order(1, "2022-02-01"), order(2, customer_id=2), order(3, None, customer_id=2)]
+    folder = star_tables(tmp_path, orders, d_customer=[customer(1), customer(2)])
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse")).adopt(folder)
+    mart.refresh(warehouse.star(), march(1))
+    ids = rows_of(mart.rows(), "customer_id", "id")
+
+    arguments = spark, warehouse.location, mart.store.location, date(2022, 2, 1)
+    assert list(anonymise_customers(*arguments, march(2)).values()) == [1, 1, 1]
+    assert list(anonymise_customers(*arguments, march(3)).values()) == [0, 0, 0]
+    assert rows_of(mart.rows(), "customer_id", "id") == ids
+    assert rows_of(mart.rows(), "customer_name") == [("Customer 1",), ("erased",)]
+    assert rows_of(mart.rejected_rows(), "customer_email") == [("erased-2",)]
+    assert warehouse.star().last_load_time() == march(2)
+
+
 def test_restarted_refresh_equals_a_full_build(spark, sample, duck):
     result = queries.refresh_report_restart(spark, sample).toArrow()
     assert_full_build(result, duck, "log_rows")
