@@ -1,25 +1,33 @@
 """Read tables as streams, and apply each micro-batch to a store exactly once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.sources.tables import lack_complaint, lacks_columns, marking_schema
 from starloom.storage.scratch import materialize, temporary_work
-from starloom.storage.store import Draft, Store, Table
+from starloom.storage.store import Draft, Store
+from starloom.storage.table import Table
 
 
 def read_stream(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The rows of ``<folder>/<table>.parquet``, and of every file that is added to it later."""
-    reader = spark.readStream.schema(table.schema)
+    """The rows of ``<folder>/<table>.parquet``, and of every file that is added to it later.
+
+    A file that lacks one of the table's columns stops the stream.
+    """
+    reader = spark.readStream.schema(marking_schema(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Unlike a plain path, a glob may stand for a single file as well as for a folder.
-    return reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+    rows = reader.parquet(f"{folder}/{{{table.name}.parquet}}")
+    sound = F.when(lacks_columns(table), F.raise_error(lack_complaint(table))).otherwise(True)
+    return rows.where(sound)
 
 
 @dataclass(frozen=True)
@@ -28,7 +36,7 @@ class StreamJob:
 
     A batch's number is published together with its writes. If Spark delivers a batch again after a
     failure it is skipped, so the job can be stopped at any point and started again on the same
-    store, which also keeps its checkpoint.
+    store, which also keeps its checkpoint. A job with ``settings`` runs in a session of its own.
     """
 
     name: str
@@ -40,14 +48,14 @@ class StreamJob:
     def start(self, store: Store, interval: str | None = None) -> StreamingQuery:
         """Run a batch every ``interval``, like ``"5 minutes"``, or else until caught up."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.rows.writeStream.outputMode(self.output_mode)
+        rows = _in_own_session(self.rows, self.settings) if self.settings else self.rows
+        return (
+            rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{store.location}/_checkpoints/{self.name}")
             .trigger(**trigger)
             .foreachBatch(lambda batch, number: self.apply_once(store, batch, number))
+            .start()
         )
-        with _session_settings(store.spark, self.settings):
-            return writer.start()
 
     def catch_up(self, store: Store) -> Store:
         """Process everything that has arrived, then stop."""
@@ -67,14 +75,16 @@ class StreamJob:
                 draft.publish()
 
 
-@contextmanager
-def _session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings for a moment. A stream keeps a copy of those that it started with."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+def _in_own_session(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same stream in a copy of its session, so that ``settings`` reach no other job."""
+    shared, view = rows.sparkSession, f"stream_{uuid4().hex}"
+    own = shared.newSession()
+    defaults = own.conf.getAll
+    for name, value in (shared.conf.getAll | dict(settings)).items():
+        if defaults.get(name) != value and own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
     try:
-        yield
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        shared.catalog.dropGlobalTempView(view)

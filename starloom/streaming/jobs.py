@@ -23,9 +23,9 @@ def catalogue_join(spark: SparkSession, folder: str) -> StreamJob:
     return catalogue_join_job(*[read_stream(spark, folder, table) for table in SRC2.tables])
 
 
-def load(spark: SparkSession, folder: str) -> StreamJob:
-    """Load a warehouse from the wide source's stream."""
-    return load_job(read_stream(spark, folder, SRC1_ORDERS))
+def load(spark: SparkSession, folder: str, *buckets: int) -> StreamJob:
+    """Load a warehouse from the wide source's stream, with ``load_job``'s numbers of buckets."""
+    return load_job(read_stream(spark, folder, SRC1_ORDERS), *buckets)
 
 
 def report(spark: SparkSession, folder: str) -> StreamJob:

@@ -12,9 +12,10 @@ from pyspark.sql.types import IntegerType, StructType, TimestampType
 from starloom.functions.dates import month_number, report_period, utc_day
 from starloom.functions.measures import STATUSES, platform_fee, status_counts, total_spend
 from starloom.operators.columns import cast_to_schema
-from starloom.operators.joins import Lookup, join_lookups, join_null_safe
+from starloom.operators.joins import Lookup, join_lookups, join_null_safe, split_by_keys
 from starloom.schemas import BIGINT, DATE, MONEY_TOTAL, TEXT, fields
-from starloom.storage.store import Draft, Table
+from starloom.storage.store import Draft
+from starloom.storage.table import Table
 from starloom.streaming.batches import StreamJob
 
 PLATFORM_REVENUE = Table(
@@ -131,7 +132,8 @@ def _mirror(totals: DataFrame, table: Table, key: str, settings: Mapping[str, st
 
     def overwrite(draft: Draft, changed: DataFrame) -> None:
         partitions = table.partitions_of(changed)
-        unchanged = join_null_safe(draft.read(table, partitions), changed, [key], "left_anti")
-        draft.replace(table, unchanged.unionByName(changed), partitions)
+        rivals, unchanged = split_by_keys(draft.read(table, partitions), changed, [key])
+        rows = join_null_safe(rivals, changed, [key], "left_anti").unionByName(changed)
+        draft.replace(table, rows, partitions, unchanged)
 
     return StreamJob(table.name, totals, overwrite, "update", settings)

@@ -2,7 +2,8 @@
 
 A repeat or a partner may come any time later, so nothing can ever be forgotten. These jobs keep
 what they have seen in Parquet tables instead of in streaming state, which would grow as large as
-the sources and put all rows of a hot key into one task.
+the sources and put all rows of a hot key into one task. A small batch picks the stored rows with
+its keys while they are scanned, so that it shuffles only in proportion to its own size.
 """
 
 from collections.abc import Mapping
@@ -12,13 +13,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import report_period
-from starloom.operators.joins import Lookup, join_lookups, new_rows, union_all
+from starloom.operators.joins import Lookup, join_lookups, narrowed, new_rows, union_all
 from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
 from starloom.sources.staging import source_records
 from starloom.sources.systems import SRC2, SourceSystem
 from starloom.sources.tables import TableReader
-from starloom.storage.store import Draft, Table
+from starloom.storage.scratch import materialize
+from starloom.storage.store import Draft
+from starloom.storage.table import Table
 from starloom.streaming.batches import StreamJob
 
 STAGED_RECORDS = Table("staged_records", ORDER_RECORD, partition=report_period)
@@ -32,9 +35,9 @@ def staging_job(orders: Mapping[SourceSystem, DataFrame], lookups: TableReader)
     """
 
     def stage(draft: Draft, batch: DataFrame) -> None:
-        records = [source_records(lookups, s, _part(batch, s.orders)) for s in orders]
+        records = union_all(source_records(lookups, s, _part(batch, s.orders)) for s in orders)
         stored = draft.read(STAGED_RECORDS, STAGED_RECORDS.partitions_of(batch))
-        draft.append(STAGED_RECORDS, new_rows(union_all(records), stored))
+        draft.append(STAGED_RECORDS, new_rows(materialize(records), stored))
 
     streams = {system.orders.name: rows for system, rows in orders.items()}
     return StreamJob("staging", _combined(streams), stage)
@@ -50,9 +53,10 @@ def catalogue_join_job(orders: DataFrame, catalogue: DataFrame) -> StreamJob:
 
     def match(draft: Draft, batch: DataFrame) -> None:
         new_orders, new_offers = _part(batch, SRC2.orders), _part(batch, lookup.table)
-        pairs = [(new_orders, draft.read(lookup.table).unionByName(new_offers))]
+        old_offers = narrowed(draft.read(lookup.table), new_orders, lookup.key)
+        pairs = [(new_orders, old_offers.unionByName(new_offers))]
         if not new_offers.isEmpty():
-            pairs.append((draft.read(SRC2.orders), new_offers))
+            pairs.append((narrowed(draft.read(SRC2.orders), new_offers, lookup.key), new_offers))
         matches = union_all(join_lookups(o, [Lookup(offers, lookup.key)]) for o, offers in pairs)
         additions = (MATCHED_ORDERS, matches), (SRC2.orders, new_orders), (lookup.table, new_offers)
         in_parallel(draft.store.spark, [partial(draft.append, *rows) for rows in additions])

@@ -17,25 +17,32 @@ from starloom.plans.warehouse.load import Load
 from starloom.plans.warehouse.model import DIMENSIONS, ORDERS, Entity
 from starloom.plans.warehouse.star import Star
 from starloom.schemas import DATE, fields
-from starloom.storage.store import Draft, Table
+from starloom.storage.scratch import materialize
+from starloom.storage.store import Draft
+from starloom.storage.table import Table
 from starloom.streaming.batches import StreamJob
 
 RECEIVED_ORDERS = Table("received_orders", ORDERS.table.schema, partition=report_period)
 
 
-def load_job(records: DataFrame) -> StreamJob:
+def load_job(records: DataFrame, dimension_buckets: int = 16, month_buckets: int = 2) -> StreamJob:
     """Merge a stream of order records into a warehouse: dimensions, then orders, batch by batch.
 
     A record overwrites a stored row only if it would also have won within one batch, so the result
     does not depend on the order of arrival. A batch load does not note the winning dates, so the
     dimension rows that it leaves yield to any dated record.
+
+    Each dimension and each month of orders is stored in buckets by natural key, and a batch reads
+    and rewrites only those of its own keys. Choose the numbers so that a bucket is about one file.
+    A table that was written with other numbers, or by a batch load, is split anew once.
     """
-    dimensions = [_with_winning_date(dimension) for dimension in DIMENSIONS]
+    dimensions = [_bucketed(_with_winning_date(d), dimension_buckets) for d in DIMENSIONS]
+    orders = _bucketed(ORDERS, month_buckets)
 
     def merge(draft: Draft, batch: DataFrame) -> None:
         load = Load(batch, datetime.now(UTC), OnMatch.IF_PREFERRED)
         load.merge_dimensions(draft, dimensions)
-        load.merge_orders(draft)
+        load.merge_orders(draft, orders)
 
     return StreamJob("load", records, merge)
 
@@ -55,11 +62,16 @@ def report_job(orders: DataFrame, dimensions: Star) -> StreamJob:
         received = dimensions.with_orders(draft.read(RECEIVED_ORDERS, months))
         touched = restrict_to_keys(received, keys)
         latest = top_per_group(touched, [ORDERS.id_column], [F.desc("load_dttm")])
-        merge_report_rows(draft, MONTHLY, MONTHLY.compute(received.narrowed_to(latest)), months)
+        affected = received.with_orders(materialize(latest)).without_unused_rows()
+        merge_report_rows(draft, MONTHLY, MONTHLY.compute(affected), keys, months)
 
     return StreamJob("report", orders, refresh)
 
 
+def _bucketed(entity: Entity, buckets: int) -> Entity:
+    return replace(entity, table=entity.table.bucketed(entity.key, buckets))
+
+
 def _with_winning_date(dimension: Entity) -> Entity:
     """The dimension with one more column: the date of the order that its attributes come from."""
     table, rule = dimension.table, dimension.rule

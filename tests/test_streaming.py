@@ -1,8 +1,11 @@
 """The streaming jobs over several deliveries, with a stop after each and a crash in between."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
+from starloom.operators.joins import union_all
 from starloom.plans.mart.model import REPORT_TABLE
 from starloom.plans.warehouse.model import ENTITIES, ORDERS, PRODUCTS, REJECTED_RECORDS
 from starloom.plans.warehouse.queries import WAREHOUSE_IDS
@@ -10,11 +13,12 @@ from starloom.plans.warehouse.star import Star, orders_with_attributes
 from starloom.plans.warehouse.store import Warehouse
 from starloom.sources.systems import SRC1_ORDERS, SRC2, SRC3_ORDERS, SYSTEMS
 from starloom.sources.tables import folder_reader, read_table
+from starloom.storage.scratch import materialize
 from starloom.storage.store import Draft, Snapshot
-from starloom.streaming import monitors, staging
+from starloom.streaming import jobs, monitors, staging
 from starloom.streaming.batches import read_stream
 from starloom.streaming.warehouse import load_job, report_job
-from tests.compare import SOURCE_TABLES, STAR_TABLES, Duck, assert_same, rows_of
+from tests.compare import SOURCE_TABLES, STAR_TABLES, Duck, assert_same, rows_of, rows_shuffled
 from tests.made_up import LONG_AGO, order, star_tables, write_tables
 
 
@@ -122,3 +126,47 @@ def test_streamed_mart_counts_only_the_latest_version_of_an_order(spark, tmp_pat
     mart = job.catch_up(Warehouse(spark, f"{folder}/mart")).snapshot()
     assert mart.version == 2
     assert rows_of(mart.read(REPORT_TABLE), "count_order", "count_order_done") == [(1, 1)]
+
+
+@pytest.mark.parametrize(
+    ("wire", "tables"),
+    [
+        (jobs.staging, [system.orders for system in SYSTEMS]),
+        (jobs.catalogue_join, SRC2.tables),
+        (jobs.load, [SRC1_ORDERS]),
+        (jobs.report, [ORDERS.table]),
+    ],
+)
+def test_small_batch_does_not_shuffle_the_history(spark, data_dir, tmp_path, wire, tables):
+    folder, store = str(data_dir / "sf0.01"), Warehouse(spark, str(tmp_path))
+    job = wire(spark, folder)
+    parts = [read_table(spark, folder, t).withColumn("table_name", F.lit(t.name)) for t in tables]
+    history = union_all(parts, fill_missing=True).select(job.rows.columns)
+    few = union_all([part.dropna().limit(2) for part in parts], fill_missing=True)
+    news = {"order_completion_date": F.make_date(*map(F.lit, (2030, 1, 1)))}
+    batch = materialize(few.withColumns(news).select(history.columns).coalesce(1))
+
+    job.apply_once(store, history, 0)
+    before = store.snapshot()
+    assert rows_shuffled(spark, lambda: job.apply_once(store, batch, 1)) < history.count() / 20
+    for entity in ENTITIES if wire is jobs.load else ():
+        old, new = (set(seen.folders(entity.table)) for seen in (before, store.snapshot()))
+        assert len(old) >= 16 and len(old - new) <= 2
+
+
+def test_stream_settings_do_not_reach_the_shared_session(spark, tmp_path, monkeypatch):
+    changed = []
+    monkeypatch.setattr(spark.conf, "set", lambda *setting: changed.append(setting))
+    store = Warehouse(spark, str(tmp_path / "store"))
+    query = jobs.load_activity(spark, star_tables(tmp_path, [order(1)])).start(store)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numShufflePartitions == 4 and not changed
+
+
+def test_file_without_a_needed_column_stops_the_stream(spark, tmp_path):
+    folder, store = star_tables(tmp_path, [order(1)]), Warehouse(spark, str(tmp_path / "store"))
+    (file,) = (tmp_path / "f_order.parquet").iterdir()
+    pq.write_table(pq.read_table(file).drop_columns("order_status"), file.with_stem("deficient"))
+    with pytest.raises(StreamingQueryException, match="f_order lacks the columns order_status"):
+        jobs.revenue(spark, folder).catch_up(store)
+    assert store.snapshot().version == 0
