@@ -17,39 +17,26 @@ _YEAR_DAYS = 365.25
 # Enough waves per year to follow a peak of two weeks.
 _HARMONICS = 12
 
-# History starts after this share of the orders, so that a stray early date adds no empty years.
-_STRAY_SHARE = 0.001
-
 
 def forecast_daily_orders(
-    spark: SparkSession, folder: str, span: tuple[date, date] = FORECAST_SPAN
+    spark: SparkSession,
+    folder: str,
+    span: tuple[date, date] = FORECAST_SPAN,
+    history_start: date | None = None,
+    seasonal: bool = True,
 ) -> DataFrame:
     """Actual and forecast orders for each day of ``span``, learned from the days before it.
 
-    The model is a Poisson regression on the daily counts. With less than a year of history it
-    leaves out trend and season, which could not be told apart.
+    The model is a Poisson regression on every day of ``daily_orders``. Name a ``history_start`` if
+    a stray early date would add empty years. With less than a year of history, trend and season
+    cannot be told apart; turn ``seasonal`` off then, which leaves the weekdays alone.
     """
-    first, last = span
-    day = F.col("order_date")
-    counts = materialize(
-        Star.open(spark, folder)
-        .orders.groupBy(F.col("order_created_date").alias("order_date"))
-        .agg(F.count("*").alias("actual_orders"))
-    )
-    age = F.percentile(F.datediff(F.lit(first), day), 1 - _STRAY_SHARE, F.col("actual_orders"))
-    history_days = math.ceil(counts.where(day < F.lit(first)).agg(age).first()[0] or 0)
-
-    calendar = (
-        spark.range(-history_days, (last - first).days + 1, numPartitions=1)
-        .select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("order_date"))
-        .join(counts, "order_date", "left")
-        .fillna(0)
-    )
-    if not history_days:
-        return calendar.withColumn("forecast_orders", F.lit(0.0))
+    first, day = span[0], F.col("order_date")
+    calendar = daily_orders(Star.open(spark, folder).orders, span, history_start)
+    days = materialize(calendar.withColumn("features", _features(day, first, seasonal)))
+    if days.where((day < F.lit(first)) & (F.col("actual_orders") > 0)).isEmpty():
+        return calendar.where(day >= F.lit(first)).withColumn("forecast_orders", F.lit(0.0))
 
-    features = _features(day, first, seasonal=history_days > _YEAR_DAYS)
-    days = materialize(calendar.withColumn("features", features))
     model = GeneralizedLinearRegression(
         family="poisson",
         labelCol="actual_orders",
@@ -60,6 +47,23 @@ def forecast_daily_orders(
     return model.transform(days.where(day >= F.lit(first))).drop("features")
 
 
+def daily_orders(
+    orders: DataFrame, span: tuple[date, date], history_start: date | None = None
+) -> DataFrame:
+    """The orders of every day from ``history_start``, or the first order, to the span's end."""
+    first, last = span
+    day = F.col("order_created_date").alias("order_date")
+    counts = materialize(orders.groupBy(day).agg(F.count("*").alias("actual_orders")))
+    start = F.coalesce(F.lit(history_start), F.min("order_date"), F.lit(first))
+    history_days = max(counts.agg(F.datediff(F.lit(first), start)).first()[0], 0)
+    return (
+        orders.sparkSession.range(-history_days, (last - first).days + 1, numPartitions=1)
+        .select(F.date_add(F.lit(first), F.col("id").cast("int")).alias("order_date"))
+        .join(counts, "order_date", "left")
+        .fillna(0)
+    )
+
+
 def _features(day: Column, origin: date, seasonal: bool) -> Column:
     terms = [(F.weekday(day) == weekday).cast("double") for weekday in range(7)]
     if seasonal:

@@ -4,10 +4,16 @@ The model is that of Fellegi and Sunter, "A Theory for Record Linkage" (1969). I
 how often fields agree by chance is measured on arbitrary pairs, and how often they agree for one
 person is learned from likely pairs by expectation maximisation. Spark reduces the pairs to counts
 of their few agreement patterns, and the fit runs on those counts.
+
+A source's records with equal simplified fields form one profile, and profiles that agree on all
+parts of a rule form a block. Every pair in a block that the model accepts is found. A crowded block
+is not compared pair by pair, but searched by the further fields that acceptance calls for.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,14 +22,16 @@ from pyspark.sql import functions as F
 from starloom.functions.nulls import any_null
 from starloom.functions.text import simplified
 from starloom.operators.joins import Lookup, join_lookups, union_all
+from starloom.operators.similarity import similar_texts
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.sources.tables import read_table
 from starloom.storage.scratch import materialize
 
-_FIELDS = ("name", "email", "address", "birthday")
-_DIFFERENT, _CLOSE, _EQUAL, _UNKNOWN = range(4)
+# The compared fields, each with the number of edits within which two values are close.
+FIELDS = {"name": 2, "email": 2, "address": 2, "birthday": 1}
+DIFFERENT, CLOSE, EQUAL, UNKNOWN = range(4)
 
-# Records are compared if they agree on all parts of a rule. The first word of a part is its field.
+# The first word of a rule's part is its field.
 _RULES = (
     ("email",),
     ("name",),
@@ -39,7 +47,7 @@ _FIT_STEPS = 50
 
 
 @dataclass(frozen=True)
-class _Model:
+class LinkModel:
     """The log odds that two records are one person, and what each field's agreement adds."""
 
     prior: float
@@ -49,6 +57,19 @@ class _Model:
         evidence = [F.get(F.lit(row.tolist()), pattern[i]) for i, row in enumerate(self.weights)]
         return sum(evidence, F.lit(self.prior))
 
+    def needed_fields(self, min_log_odds: float) -> list[tuple[str, ...]]:
+        """Sets of fields such that every accepted pair is close or equal in all of one set."""
+        agreeing = self.weights[:, [CLOSE, EQUAL]].max(axis=1)
+        otherwise = self.weights[:, [DIFFERENT, UNKNOWN]].max(axis=1)
+        needed: list[tuple[str, ...]] = []
+        for size in range(1, len(FIELDS) + 1):
+            for fields in combinations(FIELDS, size):
+                best = np.where([field in fields for field in FIELDS], agreeing, otherwise).sum()
+                covered = any(map(set(fields).issuperset, needed))
+                if self.prior + best >= min_log_odds and not covered:
+                    needed.append(fields)
+        return needed
+
 
 def link_customers_across_sources(
     spark: SparkSession,
@@ -56,93 +77,155 @@ def link_customers_across_sources(
     systems: Sequence[SourceSystem] = SYSTEMS,
     min_probability: float = 0.5,
 ) -> DataFrame:
-    """Links between two sources' customers whose name or email differs, with their probability.
+    """Links between two sources' customers whose name or email differs, with their probability."""
+    records = customer_records(spark, folder, systems)
+    members = block_members(records)
+    return link_records(records, members, fit_link_model(members), min_probability)
 
-    Among records that look alike, each is compared with one record per other source. A person with
-    many records is thus connected through those, without all pairs being listed.
-    """
-    records = materialize(union_all(_records(spark, folder, system) for system in systems))
-    record_count = records.count()
-    pairs = materialize(_candidate_pairs(records, record_count))
-    model = _fit(pairs.groupBy("rule", "pattern").count().collect(), record_count)
-
-    sides = [
-        F.col(side)[name].alias(f"{side}_{name}") for side in ("left", "right") for name in _SHOWN
-    ]
-    matched_by_load = (
-        "left.customer_name = right.customer_name AND left.customer_email = right.customer_email"
-    )
-    return (
-        pairs.where((F.col("rule") != _BY_CHANCE) & F.expr(f"({matched_by_load}) IS NOT TRUE"))
-        .groupBy(sides)
-        .agg(F.max(model.log_odds(F.col("pattern"))).alias("match_weight"))
-        .withColumn("probability", 1 / (1 + F.exp(-F.col("match_weight"))))
-        .where(F.col("probability") >= min_probability)
-    )
 
+def customer_records(
+    spark: SparkSession, folder: str, systems: Sequence[SourceSystem] = SYSTEMS
+) -> DataFrame:
+    """Each spelling of a name and email within each ``profile``, under its lowest ``customer_id``.
 
-def _records(spark: SparkSession, folder: str, system: SourceSystem) -> DataFrame:
-    """A system's distinct customer records, with the fields simplified for comparison."""
-    customers = read_table(spark, folder, system.table_with("customer_name"))
-    return (
-        customers.select("customer_id", *[f"customer_{field}" for field in _FIELDS])
-        .distinct()
-        .withColumn("source", F.lit(system.name))
-        .select(
-            *_SHOWN,
-            *[simplified(F.col(f"customer_{f}").cast("string")).alias(f) for f in _FIELDS],
-        )
+    A source's other ids for the same record would only multiply its links.
+    """
+    fields = [simplified(F.col(f"customer_{f}").cast("string")).alias(f) for f in FIELDS]
+    customers = union_all(
+        read_table(spark, folder, system.table_with("customer_name"))
+        .groupBy(*[f"customer_{field}" for field in FIELDS])
+        .agg(F.min("customer_id").alias("customer_id"), F.lit(system.name).alias("source"))
+        for system in systems
+    )
+    return materialize(
+        customers.withColumn("profile", F.struct("source", *fields))
+        .groupBy("profile", "source", "customer_name", "customer_email")
+        .agg(F.min("customer_id").alias("customer_id"))
     )
 
 
-def _candidate_pairs(records: DataFrame, record_count: int) -> DataFrame:
-    """Pairs from different sources, each with the ``rule`` that found it and its ``pattern``."""
-    blocks = [F.when(~any_null(rule), F.xxhash64(*rule)) for rule in _RULES]
-    # A last block throws about ten arbitrary records together, to see what agrees by chance.
-    blocks.append(F.pmod(F.xxhash64(*records.columns), F.lit(record_count // 10 + 1)))
-    members = (
-        records.withColumn("record", F.struct(*records.columns))
+def block_members(records: DataFrame) -> DataFrame:
+    """Each ``profile`` in each of its blocks, with the ``rule`` and the ``size`` of that block."""
+    profiles = records.select("profile").distinct()
+    blocks = [F.when(~any_null(rule), F.xxhash64(F.lit(n), *rule)) for n, rule in enumerate(_RULES)]
+    # A last block throws about ten arbitrary profiles together, to see what agrees by chance.
+    blocks.append(F.pmod(F.xxhash64("profile"), F.lit(profiles.count() // 10 + 1)))
+    members = materialize(
+        profiles.select("profile", "profile.*")
         .withColumn("name_first", F.substring_index("name", " ", 1))
         .withColumn("name_last", F.substring_index("name", " ", -1))
-        .select("record", F.posexplode(F.array(*blocks)).alias("rule", "block"))
+        .select("profile", F.posexplode(F.array(*blocks)).alias("rule", "block"))
         .dropna(subset="block")
     )
-    leaders = members.groupBy("rule", "block", "record.source").agg(F.min("record").alias("leader"))
-    pairs = (
-        join_lookups(members, [Lookup(leaders, ["rule", "block"])], spread_by=["record"])
-        .where("record.source != leader.source")
-        .select(
-            "rule",
-            F.least("record", "leader").alias("left"),
-            F.greatest("record", "leader").alias("right"),
-        )
-    )
-    return pairs.withColumn("pattern", F.array(*map(_agreement, _FIELDS)))
+    sizes = members.groupBy("block").agg(F.count("*").alias("size"))
+    return materialize(join_lookups(members, [Lookup(sizes, ["block"])], spread_by=["profile"]))
+
+
+def fit_link_model(members: DataFrame, hand_size: int = 100) -> LinkModel:
+    """Learn from all members, each paired with about ``hand_size`` of its block at most."""
+    hand = F.pmod(F.xxhash64("profile", "block"), F.ceil(F.col("size") / hand_size))
+    pairs = _pairs_within(members.withColumn("block", F.xxhash64("block", hand)))
+    counts = pairs.groupBy("rule", _pattern().alias("pattern")).count().collect()
+    return _fit(counts, members.where(F.col("rule") == _BY_CHANCE).count())
 
 
-def _agreement(field: str) -> Column:
-    left, right = F.col("left")[field], F.col("right")[field]
-    slips = 1 if field == "birthday" else 2
+def link_records(
+    records: DataFrame,
+    members: DataFrame,
+    model: LinkModel,
+    min_probability: float = 0.5,
+    crowded_above: int = 200,
+) -> DataFrame:
+    """The accepted pairs that the load does not match. ``crowded_above`` affects only the speed."""
+    if not 0 < min_probability < 1:
+        raise ValueError("min_probability must lie between 0 and 1")
+    min_log_odds = math.log(min_probability / (1 - min_probability))
+    members = members.where(F.col("rule") != _BY_CHANCE)
+    crowds = members.where(F.col("size") > crowded_above)
+    found = [_pairs_within(members.where(F.col("size") <= crowded_above)).drop("rule")]
+    if not crowds.isEmpty():
+        alike = _alike_values(crowds)
+        found += [_pairs_alike(crowds, alike, f) for f in model.needed_fields(min_log_odds)]
+    scored = union_all(found).withColumn("match_weight", model.log_odds(_pattern()))
+    accepted = scored.where(F.col("match_weight") >= min_log_odds).distinct()
+
+    shown = {side: [f"{side}_{name}" for name in _SHOWN] for side in ("left", "right")}
+    for side, names in shown.items():
+        accepted = accepted.join(records.select("profile", *_SHOWN).toDF(side, *names), side)
+    matched_by_load = " AND ".join(f"left_{name} = right_{name}" for name in _SHOWN[2:])
+    probability = (1 / (1 + F.exp(-F.col("match_weight")))).alias("probability")
     return (
-        F.when(left.isNull() | right.isNull(), _UNKNOWN)
-        .when(left == right, _EQUAL)
-        .when(F.levenshtein(left, right, slips) >= 0, _CLOSE)
-        .otherwise(_DIFFERENT)
+        accepted.where(f"({matched_by_load}) IS NOT TRUE")
+        .groupBy(*shown["left"], *shown["right"])
+        .agg(F.max("match_weight").alias("match_weight"))
+        .select("*", probability)
     )
 
 
-def _fit(pattern_counts: list[Row], record_count: int) -> _Model:
+def _pairs_within(members: DataFrame) -> DataFrame:
+    """The pairs from different sources in blocks of a bounded size."""
+    left = members.select("block", "rule", F.col("profile").alias("left"))
+    right = members.select("block", F.col("profile").alias("right"))
+    return left.join(right, "block").where("left.source < right.source").drop("block")
+
+
+def _alike_values(crowds: DataFrame) -> DataFrame:
+    """Per ``place``, a field in a block: each ``value`` with every close or equal ``other``."""
+    cells = [F.struct(_place(f).alias("place"), F.col("profile")[f].alias("value")) for f in FIELDS]
+    values = crowds.select(F.inline(F.array(*cells))).dropna().distinct()
+    close = materialize(similar_texts(values, "place", "value"))
+    directions = [
+        values.select("place", "value", "value", F.lit(0)),
+        close.select("block", "text", "other", "distance"),
+        close.select("block", "other", "text", "distance"),
+    ]
+    return materialize(union_all(d.toDF("place", "value", "other", "distance") for d in directions))
+
+
+def _pairs_alike(crowds: DataFrame, alike: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """The pairs from different sources in a block that are close or equal in all of ``fields``."""
+    seekers = crowds.select("block", F.col("profile").alias("left"))
+    for field in fields:
+        within_reach = alike.where(F.col("distance") <= FIELDS[field]).drop("distance")
+        others = Lookup(within_reach.withColumnRenamed("other", field), ["place", "value"])
+        asking = seekers.withColumns({"place": _place(field), "value": F.col("left")[field]})
+        seekers = join_lookups(asking, [others], spread_by=["left"])
+    sought = crowds.selectExpr("block", "profile AS right", *[f"profile.{f}" for f in fields])
+    met = join_lookups(seekers, [Lookup(sought, ["block", *fields])], spread_by=["left"])
+    return met.where("left.source < right.source").select("left", "right")
+
+
+def _place(field: str) -> Column:
+    return F.xxhash64("block", F.lit(field))
+
+
+def _pattern() -> Column:
+    """How the ``left`` and the ``right`` profile agree in each field."""
+
+    def agreement(field: str, slips: int) -> Column:
+        left, right = F.col("left")[field], F.col("right")[field]
+        return (
+            F.when(left.isNull() | right.isNull(), UNKNOWN)
+            .when(left == right, EQUAL)
+            .when(F.levenshtein(left, right, slips) >= 0, CLOSE)
+            .otherwise(DIFFERENT)
+        )
+
+    return F.array(*[agreement(*field) for field in FIELDS.items()])
+
+
+def _fit(pattern_counts: list[Row], profile_count: int) -> LinkModel:
     """Estimate the model from the number of pairs per rule and agreement pattern."""
     pattern_counts = sorted(pattern_counts)
     rule = np.array([row["rule"] for row in pattern_counts], dtype=int)
     count = np.array([row["count"] for row in pattern_counts], dtype=float)
-    levels = np.array([row["pattern"] for row in pattern_counts]).reshape(-1, len(_FIELDS))
+    levels = np.array([row["pattern"] for row in pattern_counts]).reshape(-1, len(FIELDS))
 
     # A field that a rule has forced to agree says nothing about that rule's pairs.
     fields_of = [{part.partition("_")[0] for part in parts} for parts in (*_RULES, ())]
-    forced = np.array([[field in used for field in _FIELDS] for used in fields_of])
-    levels = np.where(forced[rule], _UNKNOWN, levels)
-    seen = levels[:, :, None] == np.arange(_UNKNOWN)
+    forced = np.array([[field in used for field in FIELDS] for used in fields_of])
+    levels = np.where(forced[rule], UNKNOWN, levels)
+    seen = levels[:, :, None] == np.arange(UNKNOWN)
 
     def level_shares(pair_weights: np.ndarray, head_start: Sequence[float]) -> np.ndarray:
         totals = np.tensordot(pair_weights, seen, axes=1) + head_start
@@ -156,5 +239,5 @@ def _fit(pattern_counts: list[Row], record_count: int) -> _Model:
         same, other = (np.bincount(rule, likely * part) + 1 for part in (belief, 1 - belief))
         belief = 1 / (1 + (other / same)[rule] * np.exp(-np.tensordot(seen, weights, axes=2)))
 
-    # Before any field is compared, a record is taken to have about one partner among all records.
-    return _Model(-float(np.log(record_count + 1)), np.pad(weights, ((0, 0), (0, 1))))
+    # Before any field is compared, a profile is taken to have about one partner among them all.
+    return LinkModel(-float(np.log(profile_count + 1)), np.pad(weights, ((0, 0), (0, 1))))

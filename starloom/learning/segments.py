@@ -32,7 +32,7 @@ def segment_customers(
     star = Star.open(spark, folder)
     customers = materialize(
         by_customer(
-            star.with_orders(star.orders.dropna(subset="order_created_date")),
+            star.where(F.isnotnull("order_created_date")),
             CUSTOMER_KEY,
             F.datediff(F.lit(today), F.max("order_created_date")).alias("recency_days"),
             F.count("*").alias("count_order"),

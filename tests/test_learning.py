@@ -1,5 +1,6 @@
 """The models: accuracy on held-out data, no use of what they may not know, and odd input."""
 
+import itertools
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
@@ -7,13 +8,16 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from starloom.learning import record_links
 from starloom.learning.completion_time import predict_completion_days
-from starloom.learning.forecast import forecast_daily_orders
+from starloom.learning.forecast import daily_orders, forecast_daily_orders
 from starloom.learning.product_types import infer_product_type
 from starloom.learning.recommendations import recommend_craftsmen
 from starloom.learning.record_links import link_customers_across_sources
 from starloom.learning.repeat_purchase import predict_repeat_purchase
 from starloom.learning.segments import segment_customers
+from starloom.plans.warehouse.star import Star
+from tests.brute_force import edit_distance
 from tests.compare import Duck, rows_of
 from tests.made_up import customer, order, star_tables, write_tables
 
@@ -91,11 +95,15 @@ def test_suggestions_run_out_only_when_the_craftsmen_do(spark, tmp_path, as_if_l
     assert suggestions == {2: [1, 2], 3: [7, 8, 3, 4, 5], 4: [2400, 3, 4, 5, 6]}
 
 
-def test_segments_are_tight(spark, folder):
-    columns = "segment", "recency_days", "count_order", "customer_money"
-    segment, recency, count, money = np.array(
-        rows_of(segment_customers(spark, folder), *columns), dtype=float
-    ).T
+def test_segments_are_tight(spark, folder, duck):
+    result = segment_customers(spark, folder).toArrow()
+    inputs = "recency_days", "count_order", "customer_money"
+    duck.register("orders", duck.defined("joined_orders"))
+    assert rows_of(result, "customer_id", *inputs) == duck.rows(
+        "SELECT customer_id, DATE '2024-07-15' - max(order_created_date), count(*),"
+        " coalesce(sum(product_price), 0) FROM orders WHERE report_period IS NOT NULL GROUP BY ALL"
+    )
+    segment, recency, count, money = np.array(rows_of(result, "segment", *inputs), dtype=float).T
     points = np.column_stack([recency, np.log1p(count), np.log1p(money.clip(0))])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     within = sum(points[segment == s].var(axis=0).sum() * (segment == s).mean() for s in range(5))
@@ -122,16 +130,18 @@ def test_forecast_beats_the_mean(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    ("model", "key", "spoil_future"),
+    ("model", "key", "cutoff"),
     [
-        (predict_completion_days, "order_id", "UPDATE f_order SET order_completion_date = NULL"),
-        (predict_repeat_purchase, "customer_id", "DELETE FROM f_order"),
-        (forecast_daily_orders, "order_date", "DELETE FROM f_order"),
+        (predict_completion_days, "order_id", "2024-01-01"),
+        (predict_repeat_purchase, "customer_id", "2024-04-01"),
+        (forecast_daily_orders, "order_date", "2024-03-01"),
     ],
 )
-def test_predictions_do_not_depend_on_the_future(spark, sample, tmp_path, model, key, spoil_future):
-    duck = Duck(sample)
-    duck.run(f"{spoil_future} WHERE order_created_date >= '2024-04-01'")
+def test_predictions_do_not_depend_on_the_future(spark, sample, tmp_path, model, key, cutoff):
+    duck, spoil = Duck(sample), "DELETE FROM f_order"
+    if model is predict_completion_days:
+        spoil = "UPDATE f_order SET order_completion_date = NULL"
+    duck.run(f"{spoil} WHERE order_created_date >= '{cutoff}'")
     rows = {name: duck.query(f"FROM {name}").to_pylist() for name in ("f_order", "d_product")}
     whole, spoiled = (
         dict(rows_of(model(spark, tables), key, OUTPUTS[model]))
@@ -140,6 +150,16 @@ def test_predictions_do_not_depend_on_the_future(spark, sample, tmp_path, model,
     assert spoiled == pytest.approx(whole, rel=1e-6)
 
 
+def test_forecast_learns_from_the_first_day_unless_told_where_to_start(spark, tmp_path):
+    orders = [order(n, f"2024-02-{n % 28 + 1:02d}") for n in range(2800)]
+    folder = star_tables(tmp_path, [*orders, order(-1, "2024-01-04")])
+    span = date(2024, 2, 29), date(2024, 3, 6)
+    assert rows_of(daily_orders(Star.open(spark, folder).orders, span))[0] == (date(2024, 1, 4), 1)
+    for start, daily_mean in (None, 50), (date(2024, 2, 1), 100):
+        forecast = forecast_daily_orders(spark, folder, span, start, seasonal=False)
+        assert np.mean(rows_of(forecast, "forecast_orders")) == pytest.approx(daily_mean, rel=0.01)
+
+
 def test_product_cannot_give_away_its_own_type(spark, sample, tmp_path):
     products = Duck(sample).query("FROM d_product").to_pylist()
     oddity = products[0] | {"product_name": "Zzyzx", "product_type": "one of a kind"}
@@ -178,6 +198,51 @@ def test_record_links_recover_people_who_signed_up_again(spark, tmp_path):
     assert len(links & true_links) >= 0.98 * max(len(links), len(true_links))
 
 
+@pytest.mark.parametrize("crowded_above", [200, 3])
+def test_record_links_equal_scoring_all_pairs_behind_strangers(spark, tmp_path, crowded_above):
+    chance = random.Random(12)
+
+    def word() -> str:
+        return "".join(chance.choices("abdeiklmnorstuv", k=7))
+
+    def resident(number: int) -> dict:
+        born = date(1950, 1, 1) + timedelta(days=chance.randrange(18_000))
+        name, home = f"{word()} {word()}", f"{'abc'[number % 3] * 5} street"
+        return customer(number, name=name, email=word(), birthday=born, address=home)
+
+    def again(person: dict) -> dict:
+        texts = "customer_name", "customer_email"
+        return person | {c: chance.choice([person[c], person[c][1:], word(), None]) for c in texts}
+
+    # In both sources, strangers with lower ids live at each of the three addresses.
+    people = [resident(n) for n in range(100, 160)]
+    ext = [*map(resident, range(9)), *map(again, people)]
+    src3 = [*map(resident, range(9)), *people]
+    folder = write_tables(tmp_path, ext_customers=ext, src3_customers=src3)
+    evidence = [[-2, 4, 5, 0], [-2, 4, 5, 0], [-3, 1, 2, 0], [-3, 1, 4, 0]]
+    model = record_links.LinkModel(-8.5, np.array(evidence))
+
+    def log_odds(left: dict, right: dict) -> float:
+        total = model.prior
+        for (field, slips), weights in zip(record_links.FIELDS.items(), model.weights):
+            one, other = left[f"customer_{field}"], right[f"customer_{field}"]
+            if one and other:
+                total += weights[(one == other) + (edit_distance(str(one), str(other)) <= slips)]
+        return total
+
+    expected = [
+        (left["customer_id"], right["customer_id"], odds)
+        for left, right in itertools.product(ext, src3)
+        if any(left[name] != right[name] for name in ("customer_name", "customer_email"))
+        and (odds := log_odds(left, right)) >= 0
+    ]
+    records = record_links.customer_records(spark, folder)
+    members = record_links.block_members(records)
+    links = record_links.link_records(records, members, model, crowded_above=crowded_above)
+    assert rows_of(links, "left_customer_id", "right_customer_id", "match_weight") == expected
+    assert 15 < len(expected) < len(people)
+
+
 @pytest.mark.parametrize("model", OUTPUTS, ids=lambda model: model.__name__)
 @pytest.mark.parametrize("kind", ["rough", "empty", "single"])
 def test_models_cope_with_odd_tables(spark, request, tmp_path, model, kind):
