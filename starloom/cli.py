@@ -6,24 +6,31 @@ import json
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from starloom.errors import StarloomError
+from starloom.errors import SettingError, StarloomError
 from starloom.operators.merge import OnMatch
+from starloom.plans.erasure import anonymise_customers
 from starloom.plans.mart.model import GRAINS, MONTHLY
 from starloom.plans.mart.refresh import ReportMart, refresh_report
 from starloom.plans.nightly import run_nightly
 from starloom.plans.report.customers import customer_report
 from starloom.plans.report.export import export_report
+from starloom.plans.views import register_views
 from starloom.plans.warehouse.load import Load, load_warehouse
 from starloom.plans.warehouse.repair import repair_duplicates
+from starloom.plans.warehouse.star import Star
 from starloom.plans.warehouse.store import Warehouse
 from starloom.quality.mart import mart_drift
 from starloom.session import build_session
 from starloom.sources.csv_extracts import INGESTED_ORDERS, UNREADABLE_ROWS, ingest_extract
+from starloom.sources.deliveries import delivery_reader
+from starloom.sources.parking import PARKED_ORDERS, RECORDS, retry_parked, stage_and_park
+from starloom.sources.staging import Sources, open_sources
 from starloom.sources.systems import SYSTEMS
+from starloom.sources.tables import folder_reader
 from starloom.storage.store import Store
 from starloom.streaming.jobs import JOBS
 
@@ -31,7 +38,15 @@ _SYSTEMS = {system.name: system for system in SYSTEMS}
 _STREAM_JOBS = {job.__name__.replace("_", "-"): job for job in JOBS}
 
 _OPTIONS = {
-    "--sources": {"required": True, "help": "folder with the source systems' tables"},
+    "--sources": {
+        "required": True,
+        "nargs": "+",
+        "help": "folder with the source systems' tables, and <system>=<folder> for those elsewhere",
+    },
+    "--stacked": {"action": "store_true", "help": "the folder holds a follow-up delivery"},
+    "--delivery": {"required": True, "help": "folder with a follow-up delivery"},
+    "--active-since": {"required": True, "type": date.fromisoformat, "help": "ISO day"},
+    "--buckets": {"nargs": 2, "type": int, "help": "for load: buckets per dimension and per month"},
     "--tables": {"required": True, "help": "folder of <name>.parquet tables, or a warehouse"},
     "--files": {"required": True, "help": "folder or glob of CSV files"},
     "--warehouse": {"required": True, "help": "location of the warehouse"},
@@ -44,10 +59,11 @@ _OPTIONS = {
     "--grain": {"choices": GRAINS, "default": MONTHLY.name},
     "--interval": {"help": "time between batches, like '5 minutes'; default: stop when caught up"},
     "--output": {"help": "new folder for the result as Parquet; default: show its first rows"},
+    "statement": {"help": "a SQL query over the warehouse's and the mart's tables"},
     "job": {"choices": _STREAM_JOBS},
     "name": {"help": "a function of the library, like analytics.craftsmen.craftsman_report"},
 }
-_LOAD_OPTIONS = ("--sources", "--warehouse", "--run-ts", "--systems", "--changes-only")
+_LOAD_OPTIONS = ("--sources", "--stacked", "--warehouse", "--run-ts", "--systems", "--changes-only")
 
 
 def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -57,7 +73,7 @@ def adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def load(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Merge the sources into the warehouse."""
-    return load_warehouse(spark, args.sources, args.warehouse, **_load_settings(args))
+    return load_warehouse(spark, _sources(spark, args), args.warehouse, **_load_settings(args))
 
 
 def reset_mart(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -73,7 +89,7 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def nightly(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Load the warehouse, then refresh the mart."""
-    locations = args.sources, args.warehouse, args.mart
+    locations = _sources(spark, args), args.warehouse, args.mart
     loaded, summary = run_nightly(spark, *locations, log_location=args.log, **_load_settings(args))
     return {"load": loaded, "refresh": summary}
 
@@ -86,7 +102,9 @@ def verify_mart(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a streaming job on files as they arrive, resuming where it last stopped."""
-    job = _STREAM_JOBS[args.job](spark, args.tables)
+    if args.buckets and args.job != "load":
+        raise SettingError("only the load has buckets")
+    job = _STREAM_JOBS[args.job](spark, args.tables, *(args.buckets or ()))
     job.start(Store(spark, args.location), args.interval).awaitTermination()
 
 
@@ -97,8 +115,28 @@ def repair(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def export(spark: SparkSession, args: argparse.Namespace) -> dict:
     """Export the customer report with one folder per month."""
-    report = customer_report(Warehouse(spark, args.warehouse).star())
-    return {"folder": export_report(report, Store(spark, args.location))}
+    report = customer_report(Star.open(spark, args.warehouse))
+    return {"folder": export_report(report, args.location)}
+
+
+def anonymise(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Overwrite the personal data of customers without an order since a given day."""
+    run_ts = args.run_ts or datetime.now(UTC)
+    return anonymise_customers(spark, args.warehouse, args.mart, args.active_since, run_ts)
+
+
+def stage(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Store the sources' distinct records, and park the orders that lack a lookup row."""
+    store = Store(spark, args.location)
+    stage_and_park(open_sources(spark, _sources(spark, args)), store)
+    return {table.name: store.read(table).count() for table in (RECORDS, PARKED_ORDERS)}
+
+
+def release(spark: SparkSession, args: argparse.Namespace) -> dict:
+    """Retry the parked orders with the lookup rows of a follow-up delivery."""
+    store = Store(spark, args.location)
+    retry_parked(store, folder_reader(spark, args.tables), delivery_reader(spark, args.delivery))
+    return {table.name: store.read(table).count() for table in (RECORDS, PARKED_ORDERS)}
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> dict:
@@ -121,11 +159,13 @@ def superseded(spark: SparkSession, args: argparse.Namespace) -> dict:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a report, check or model on a folder of tables or on a warehouse."""
-    result = pkgutil.resolve_name(f"starloom.{args.name}")(spark, args.tables)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show()
+    _deliver(pkgutil.resolve_name(f"starloom.{args.name}")(spark, args.tables), args.output)
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run SQL over the warehouse, the mart and the load log by their table names."""
+    register_views(spark, args.warehouse, args.mart, args.log)
+    _deliver(spark.sql(args.statement), args.output)
 
 
 _COMMANDS: dict[Callable, Sequence[str]] = {
@@ -138,10 +178,14 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     stream: ("job", "--tables", "--location", "--interval"),
     repair: ("--warehouse",),
     export: ("--warehouse", "--location"),
+    anonymise: ("--warehouse", "--mart", "--active-since", "--run-ts"),
+    stage: ("--sources", "--stacked", "--location"),
+    release: ("--tables", "--delivery", "--location"),
     ingest: ("--files", "--location"),
     load_ingested: ("--location", "--warehouse", "--run-ts"),
     superseded: ("--location",),
     query: ("name", "--tables", "--output"),
+    sql: ("statement", "--warehouse", "--mart", "--log", "--output"),
 }
 
 
@@ -170,6 +214,26 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _sources(spark: SparkSession, args: argparse.Namespace) -> Sources:
+    if args.stacked:
+        return delivery_reader(spark, args.sources[0])
+    common, own = {}, {}
+    for argument in args.sources:
+        name, _, folder = argument.partition("=")
+        if name in _SYSTEMS and folder:
+            own[name] = folder
+        else:
+            common = dict.fromkeys(_SYSTEMS, argument)
+    return common | own
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        result.show()
+
+
 def _load_settings(args: argparse.Namespace) -> dict:
     return {
         "run_ts": args.run_ts or datetime.now(UTC),

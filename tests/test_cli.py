@@ -12,7 +12,7 @@ from starloom.sources.csv_extracts import write_extract
 from starloom.sources.systems import SRC1_ORDERS
 from starloom.sources.tables import read_table
 from tests.compare import rows_of
-from tests.made_up import order, record, star_tables
+from tests.made_up import customer, order, record, star_tables, write_tables
 
 
 @pytest.fixture
@@ -20,7 +20,7 @@ def folder(spark, tmp_path) -> str:
     return star_tables(tmp_path, [order(1)], src1_orders_wide=[record(order(9, "2022-02-03"))])
 
 
-def test_from_adoption_to_export(spark, folder, capsys):
+def test_from_adoption_to_export(spark, folder, tmp_path, capsys):
     def run(*argv: str) -> dict:
         assert main(argv) == 0
         return json.loads(capsys.readouterr().out or "{}")
@@ -29,7 +29,8 @@ def test_from_adoption_to_export(spark, folder, capsys):
     run("adopt", "--tables", folder, *warehouse)
     run("reset-mart", *mart)
     assert run("refresh", *warehouse, *mart)["delta_orders"] == 1
-    outcome = run("nightly", "--sources", folder, *warehouse, *mart, "--changes-only")
+    sources = "--sources", write_tables(tmp_path / "others"), f"src1={folder}"
+    outcome = run("nightly", *sources, *warehouse, *mart, "--changes-only")
     assert outcome["load"]["f_order"] == {"inserted": 1, "changed": 0}
 
     assert run("verify-mart", *warehouse, *mart) == {}
@@ -39,6 +40,26 @@ def test_from_adoption_to_export(spark, folder, capsys):
     assert rows_of(spark.read.parquet(exported), "report_period") == periods
     assert run("superseded", "--location", mart[1])["folders"]
 
+    assert run("anonymise", *warehouse, *mart, "--active-since", "2023-01-01")["d_customer"] == 1
+    names = "SELECT DISTINCT customer_name FROM customer_report_datamart"
+    run("sql", names, *warehouse, *mart, "--output", f"{folder}/names")
+    assert rows_of(spark.read.parquet(f"{folder}/names")) == [("erased",)]
+
+
+def test_parked_order_is_released_once(spark, tmp_path, capsys):
+    folder = write_tables(
+        tmp_path,
+        ext_orders=[record(order(n), customer(n)) for n in (1, 2, 2, 3)],
+        ext_customers=[customer(1)],
+        next_lookups=[customer(2) | {"source_table": "ext_customers"}] * 2,
+    )
+    location = "--location", f"{folder}/staging"
+    release = ["release", "--tables", folder, "--delivery", folder, *location]
+    stage = ["stage", "--sources", folder, *location]
+    for argv, counts in (stage, [1, 2]), (release, [2, 1]), (release, [2, 1]):
+        assert main(argv) == 0
+        assert list(json.loads(capsys.readouterr().out).values()) == counts
+
 
 def test_report_on_a_streamed_warehouse(spark, folder):
     warehouse, output = f"{folder}/warehouse", f"{folder}/cohorts"
