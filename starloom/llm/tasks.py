@@ -5,6 +5,7 @@ from functools import cache
 from itertools import pairwise
 from pathlib import Path
 from tempfile import TemporaryDirectory
+from threading import Lock
 from zipfile import ZipFile
 
 import numpy as np
@@ -18,6 +19,8 @@ from pyspark.sql.types import StructType
 from starloom.llm.arrays import run_starts
 from starloom.storage.scratch import lasting_folder
 
+_SHIPPING = Lock()
+
 Batches = Iterable[pa.RecordBatch]
 
 _SLICE_BYTES = 4 * 2**20
@@ -64,7 +67,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def _batch_maker(rows: DataFrame, schema: str) -> Callable[[Sequence], pa.RecordBatch]:
-    _ship_library(rows.sparkSession.sparkContext)
+    with _SHIPPING:
+        _ship_library(rows.sparkSession.sparkContext)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
     return lambda columns: pa.record_batch(list(columns), schema=arrow_schema)
 
