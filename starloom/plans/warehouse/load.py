@@ -43,7 +43,6 @@ from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
 from starloom.sources.staging import Sources, all_records, open_sources
 from starloom.sources.systems import SYSTEMS, SourceSystem
-from starloom.sources.tables import folder_reader
 from starloom.storage.scratch import materialize, temporary_work
 from starloom.storage.store import Draft
 
