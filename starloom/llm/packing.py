@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starloom.llm.arrays import expand_ranges, lengths_of, offsets_of
 from starloom.llm.corpus import documents, text_bytes
 from starloom.llm.tasks import Batches, map_batches, slices
-from starloom.llm.tokenizing import Encoder, task_encoder
+from starloom.llm.tokenizing import ENCODE_BYTES, Encoder, task_encoder
 from starloom.operators.numbering import running_totals
 from starloom.storage.scratch import materialize
 
@@ -122,7 +122,7 @@ def assemble_windows(pieces: DataFrame, window: int = 1024) -> DataFrame:
 
 def _tokenize(definition: Broadcast, separator: int, batches: Batches) -> Iterator[tuple]:
     encoder = task_encoder(definition.value)
-    for part, texts in slices(batches):
+    for part, texts in slices(batches, size=ENCODE_BYTES):
         ids, counts = encoder.encode(texts, separator)
         yield part["doc_id"], part["source"], counts, _as_binary(ids, counts)
 

@@ -23,8 +23,6 @@ _SHIPPING = Lock()
 
 Batches = Iterable[pa.RecordBatch]
 
-_SLICE_BYTES = 4 * 2**20
-
 
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str
@@ -44,14 +42,16 @@ def map_groups(
     )
 
 
-def slices(batches: Batches, column: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
-    """Cut batches to a few megabytes of a binary column; each slice comes with those values.
+def slices(
+    batches: Batches, column: str = "text", size: int = 4 * 2**20
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Cut batches to about ``size`` bytes of a binary column; each slice comes with those values.
 
     A value is never cut, so a task's working memory follows the longest value, not the batch.
     """
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64)
-        for start, end in pairwise([*run_starts(ends // _SLICE_BYTES), len(ends)]):
+        for start, end in pairwise([*run_starts(ends // size), len(ends)]):
             part = batch.slice(start, end - start)
             yield part, part[column].to_pylist()
 

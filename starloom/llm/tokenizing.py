@@ -1,27 +1,36 @@
 """Cut texts into chunks, so that a tokenizer handles each distinct chunk only once."""
 
-import json
 import os
+import re
 import string
+from array import array
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starloom.errors import SettingError
 from starloom.llm.arrays import expand_ranges, lengths_of, offsets_of
 
 UNKNOWN, SPACE, BREAK, LETTER, SIGN, VISIBLE = range(6)
 
+# Encoding needs about twenty times the text in memory, so tasks give it this much at a time.
+ENCODE_BYTES = 2**20
+
 # The bytes with which white space beyond ASCII begins in UTF-8.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
-_CACHE_BYTES = 64 * 2**20
-_CACHE_ENTRY_BYTES = 130
-_ENCODE_AT_ONCE = 4096
+# With 16-bit ids the cache takes 60 MB. Longer chunks are rare, and are encoded each time.
+_CACHE_SLOTS, _CACHED_BYTES, _CACHED_IDS = 1_250_000, 22, 12
+
+# Latin letters after an optional space: one word to a byte-level BPE, which spells the printable
+# bytes as themselves and the others as the characters from U+0100 on.
+_LATIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+_UNPRINTABLE = [code for code in range(256) if code <= 32 or not chr(code).isprintable()]
+_SPELLING = [256 + _UNPRINTABLE.index(c) if c in _UNPRINTABLE else c for c in range(256)]
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,7 +86,8 @@ def cut_texts(
     cuts = np.flatnonzero(begins)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
     coded = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
-    return Chunks(coded.dictionary.to_pylist(), coded.indices.to_numpy(), cuts.searchsorted(starts))
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    return Chunks(distinct, coded.indices.to_numpy(), cuts.searchsorted(starts))
 
 
 class Encoder:
@@ -93,40 +103,63 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.dtype = np.dtype("<u2" if self._tokenizer.get_vocab_size() <= 2**16 else "<u4")
-        self._kinds = _kinds_for_cutting(json.loads(definition))
+        self._is_byte_level = _is_plain_byte_level(self._tokenizer)
+        self._kinds = _kinds_for_cutting() if self._is_byte_level else bytearray([UNKNOWN] * 256)
         added = self._tokenizer.get_added_tokens_decoder().values()
         self._added = [token.content.encode() for token in added]
-        self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
+        key = [("chunk", f"S{_CACHED_BYTES}"), ("length", "u1")]
+        value = [("size", "u1"), ("ids", self.dtype, _CACHED_IDS)]
+        self._cache = np.zeros(_CACHE_SLOTS, key + value)
 
     def encode(self, texts: list[bytes], separator: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``separator``, and how many belong to each."""
-        chunks, encoded = self._encode_chunks(texts)
-        sizes = lengths_of(encoded) // self.dtype.itemsize
-        wanted = expand_ranges(offsets_of(sizes)[chunks.places], sizes[chunks.places])
-        ids, counts = np.frombuffer(b"".join(encoded), self.dtype)[wanted], chunks.per_text(sizes)
+        chunks = cut_texts(texts, self._kinds, _splits_for_sure, self._added)
+        pool, starts, sizes = self._look_up(chunks.distinct)
+        ids = pool[expand_ranges(starts[chunks.places], sizes[chunks.places])]
+        counts = chunks.per_text(sizes)
         return np.insert(ids, np.cumsum(counts), separator), counts + 1
 
     def count(self, texts: list[bytes]) -> int:
         """How many ids ``encode`` gives for all the texts together."""
-        chunks, encoded = self._encode_chunks(texts)
-        return int(lengths_of(encoded)[chunks.places].sum()) // self.dtype.itemsize + len(texts)
-
-    def _encode_chunks(self, texts: list[bytes]) -> tuple[Chunks, list[bytes]]:
         chunks = cut_texts(texts, self._kinds, _splits_for_sure, self._added)
-        if self._known_bytes > _CACHE_BYTES:
-            self._known, self._known_bytes = {}, 0
-        encoded = list(map(self._known.get, chunks.distinct))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start in range(0, len(missing), _ENCODE_AT_ONCE):
-            places = missing[start : start + _ENCODE_AT_ONCE]
-            new = [chunks.distinct[place].decode(errors="replace") for place in places]
-            results = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, result in zip(places, results):
-                chunk, ids = chunks.distinct[place], np.array(result.ids, self.dtype).tobytes()
-                encoded[place] = self._known[chunk] = ids
-                self._known_bytes += len(chunk) + len(ids) + _CACHE_ENTRY_BYTES
-        return chunks, encoded
+        *_, sizes = self._look_up(chunks.distinct)
+        return int(sizes[chunks.places].sum()) + len(texts)
+
+    def _look_up(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A pool of ids, and where in it those of each chunk start and how many they are.
+
+        A chunk's hash gives it one slot of the cache, which it takes over if another has it.
+        """
+        keys, lengths = np.array(chunks, self._cache["chunk"].dtype), lengths_of(chunks)
+        slots = np.fromiter(map(hash, chunks), np.int64, len(chunks)) % len(self._cache)
+        found = self._cache.take(slots)
+        missing = np.flatnonzero((found["chunk"] != keys) | (found["length"] != lengths))
+        new_ids, new_sizes = self._tokenize([chunks[place] for place in missing.tolist()])
+
+        pool = np.concatenate([found["ids"].ravel(), new_ids])
+        starts, sizes = np.arange(len(chunks)) * _CACHED_IDS, found["size"].astype(np.int64)
+        starts[missing], sizes[missing] = found["ids"].size + offsets_of(new_sizes)[:-1], new_sizes
+
+        short = missing[(lengths[missing] <= _CACHED_BYTES) & (new_sizes <= _CACHED_IDS)]
+        entries = np.empty(len(short), self._cache.dtype)
+        for name, values in ("chunk", keys), ("length", lengths), ("size", sizes):
+            entries[name] = values[short]
+        entries["ids"] = pool.take(starts[short, None] + np.arange(_CACHED_IDS), mode="clip")
+        self._cache.put(slots[short], entries)
+        return pool, starts, sizes
+
+    def _tokenize(self, chunks: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """A chunk that is known to be one word goes straight to the tokenizer's model."""
+        ids, sizes, merge = array("I"), array("I"), self._tokenizer.model.tokenize
+        for chunk in chunks:
+            if self._is_byte_level and _LATIN_WORD.fullmatch(chunk):
+                new = [token.id for token in merge(chunk.decode("latin-1").translate(_SPELLING))]
+            else:
+                text = chunk.decode(errors="replace")
+                new = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            ids.fromlist(new)
+            sizes.append(len(new))
+        return np.array(ids, self.dtype), np.array(sizes, np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -142,16 +175,13 @@ def _splits_for_sure(before: np.ndarray, own: np.ndarray, after: np.ndarray) ->
     return blank & (after >= LETTER) | (own == SIGN) & (before == LETTER)
 
 
-def _kinds_for_cutting(definition: dict) -> bytearray:
-    splitter = definition.get("pre_tokenizer") or {}
-    plain_byte_level = (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not definition.get("normalizer")
-    )
-    if not plain_byte_level:
-        return bytearray([UNKNOWN] * 256)
+def _is_plain_byte_level(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
+    by_pattern = isinstance(splitter, ByteLevel) and splitter.use_regex
+    return by_pattern and not splitter.add_prefix_space and tokenizer.normalizer is None
+
+
+def _kinds_for_cutting() -> bytearray:
     kinds = byte_kinds(beyond_ascii=VISIBLE)
     for lead in _WIDE_SPACE_LEADS:
         kinds[lead] = UNKNOWN

@@ -22,7 +22,7 @@ from starloom.errors import StarloomError
 from starloom.llm.corpus import document_bytes
 from starloom.llm.feistel import Permutation
 from starloom.llm.tasks import Batches, checkpoint, map_batches, slices
-from starloom.llm.tokenizing import Encoder, task_encoder
+from starloom.llm.tokenizing import ENCODE_BYTES, Encoder, task_encoder
 from starloom.storage.files import Files
 
 _LAYOUT_FILE = "_layout.json"
@@ -125,17 +125,20 @@ def resume_sequences(folder: str, from_slot: int = 0) -> Iterator[np.ndarray]:
 
 
 def _in_id_ranges(texts: DataFrame) -> DataFrame:
-    """Give each task its own range of ids, in order. A table stored that way needs no shuffle."""
-    ranges = texts.select("doc_id").groupBy(F.spark_partition_id())
-    ends = ranges.agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-    if any(a.high > b.low for a, b in pairwise(sorted(ends.select("low", "high").collect()))):
+    """Give each task its own range of ids, in order. A table stored that way needs no shuffle.
+
+    The texts are measured too, so that Spark splits this pass as it will the later ones.
+    """
+    ends = F.min("doc_id").alias("low"), F.max("doc_id").alias("high")
+    tasks = texts.groupBy(F.spark_partition_id()).agg(*ends, F.max(F.length("text"))).collect()
+    if any(a.high > b.low for a, b in pairwise(sorted(tasks, key=lambda task: task.low))):
         texts = checkpoint(texts.repartitionByRange("doc_id"))
     return texts.sortWithinPartitions("doc_id")
 
 
 def _count_tokens(definition: Broadcast, batches: Batches) -> Iterator[tuple]:
-    encoder = task_encoder(definition.value)
-    counts = [(part["doc_id"][0].as_py(), encoder.count(texts)) for part, texts in slices(batches)]
+    encoder, parts = task_encoder(definition.value), slices(batches, size=ENCODE_BYTES)
+    counts = [(part["doc_id"][0].as_py(), encoder.count(texts)) for part, texts in parts]
     if counts:
         yield [counts[0][0]], [sum(tokens for _, tokens in counts)]
 
@@ -146,7 +149,7 @@ def _cut_sequences(
     """Cut a task's stretch of the stream where sequences end, and address the pieces to slots."""
     encoder, length = task_encoder(definition.value), layout.sequence_length
     at = end = None
-    for part, texts in slices(batches):
+    for part, texts in slices(batches, size=ENCODE_BYTES):
         if at is None:
             at, end = stretches.value.get(part["doc_id"][0].as_py(), (0, 0))
         ids, _ = encoder.encode(texts, separator)
