@@ -38,8 +38,10 @@ def find_leads(texts: DataFrame, window: int) -> DataFrame:
     """
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    indexing = partial(_index_slices, window, max(tasks, size // _TEXT_BYTES_PER_BUCKET))
-    parcels = map_batches(texts, indexing, "bucket long, windows binary, leads binary")
+    buckets = max(tasks, size // _TEXT_BYTES_PER_BUCKET)
+    indexing = partial(_index_slices, window, buckets)
+    parcels = map_batches(texts, indexing, "bucket int, windows binary, leads binary")
+    parcels = parcels.repartitionById(tasks, "bucket")
     leads = map_groups(parcels, ["bucket"], _merge_parcels, ", ".join(f"{c} long" for c in _LEAD))
     merged = leads.groupBy(
         "doc_id",
@@ -73,7 +75,7 @@ def _index_slices(window: int, buckets: int, batches: Batches) -> Iterator[tuple
         homes = spread.astype(np.int64) % buckets
         order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
         cuts = run_starts(homes[order])
-        parcels = [parcel.tobytes() for parcel in np.split(windows.take(firsts[order]), cuts[1:])]
+        parcels = list(map(_packed, np.split(windows.take(firsts[order]), cuts[1:])))
         yield homes[order[cuts]], parcels, [b""] * len(parcels)
         yield [part["doc_id"][0].as_py() % buckets], [b""], [leads.tobytes()]
 
@@ -86,8 +88,17 @@ def _window_hashes(words: np.ndarray, window: int, base: np.uint64) -> np.ndarra
     return hashes
 
 
+def _packed(windows: np.ndarray) -> bytes:
+    """All first bytes, then all second ones, and so on: ids and positions then compress well."""
+    return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes()
+
+
+def _unpacked(parcel: bytes) -> bytes:
+    return np.frombuffer(parcel, np.uint8).reshape(_WINDOW.itemsize, -1).T.tobytes()
+
+
 def _merge_parcels(parcels: pa.Table) -> np.ndarray:
-    windows = np.frombuffer(b"".join(parcels["windows"].to_pylist()), _WINDOW)
+    windows = np.frombuffer(b"".join(map(_unpacked, parcels["windows"].to_pylist())), _WINDOW)
     settled = np.frombuffer(b"".join(parcels["leads"].to_pylist()), np.int64)
     return np.vstack([settled.reshape(-1, len(_LEAD)), _leads(windows, _first_holders(windows))]).T
 
