@@ -52,30 +52,36 @@ def require_columns(spark: SparkSession, tables: Iterable[tuple[str, Table]]) ->
             rows = spark.read.schema(marking_schema(table)).parquet(table_path(folder, table))
         except AnalysisException as error:
             raise SourceSchemaError(f"{folder} lacks the table {table.name}") from error
-        complaints.append(rows.where(lacks_columns(table)).select(lack_complaint(table)))
+        lacking = rows.where(" OR ".join(map(_is_absent, table.schema)))
+        complaints.append(lacking.selectExpr(f"{_complaint(table, table.schema)} AS complaint"))
     if complaint := union_all(complaints).agg(F.min("complaint")).first()[0]:
         raise SourceSchemaError(complaint)
 
 
 def marking_schema(table: Table) -> StructType:
-    """The schema to read with, so that ``lacks_columns`` can tell an absent column from nulls."""
+    """The schema to read with, so that an absent column can be told from nulls."""
     return StructType(
         [StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": _mark(f)}) for f in table.schema]
     )
 
 
-def lacks_columns(table: Table) -> Column:
-    """Whether a row comes from a file that lacks one of the table's columns; never null."""
-    return F.expr(" OR ".join(f"{field.name} <=> {_mark(field)}" for field in table.schema))
+def guarded_columns(table: Table) -> list[Column]:
+    """The columns of a table read with ``marking_schema``. Each fails if its file lacks it."""
+    return [
+        F.expr(f"if({_is_absent(f)}, raise_error({_complaint(table, [f])}), {f.name}) AS {f.name}")
+        for f in table.schema
+    ]
 
 
-def lack_complaint(table: Table) -> Column:
-    """A sentence that names the row's file and the columns that it lacks."""
-    names = ", ".join(f"if({f.name} <=> {_mark(f)}, '{f.name}', NULL)" for f in table.schema)
-    return F.expr(
-        f"'{table.name} lacks the columns ' || concat_ws(', ', {names})"
-        " || ' in ' || _metadata.file_path AS complaint"
-    )
+def _complaint(table: Table, fields: Iterable[StructField]) -> str:
+    """SQL for a sentence that names a row's file and those of ``fields`` that it lacks."""
+    names = ", ".join(f"if({_is_absent(field)}, '{field.name}', NULL)" for field in fields)
+    lack = f"'{table.name} lacks the columns ' || concat_ws(', ', {names})"
+    return f"{lack} || ' in ' || _metadata.file_path"
+
+
+def _is_absent(field: StructField) -> str:
+    return f"{field.name} <=> {_mark(field)}"
 
 
 def _mark(field: StructField) -> str:

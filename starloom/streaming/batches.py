@@ -5,10 +5,9 @@ from dataclasses import dataclass, field
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.sources.tables import lack_complaint, lacks_columns, marking_schema
+from starloom.sources.tables import guarded_columns, marking_schema
 from starloom.storage.scratch import materialize, temporary_work
 from starloom.storage.store import Draft, Store
 from starloom.storage.table import Table
@@ -19,15 +18,14 @@ def read_stream(
 ) -> DataFrame:
     """The rows of ``<folder>/<table>.parquet``, and of every file that is added to it later.
 
-    A file that lacks one of the table's columns stops the stream.
+    A file that lacks a column that the job uses stops the stream.
     """
     reader = spark.readStream.schema(marking_schema(table))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Unlike a plain path, a glob may stand for a single file as well as for a folder.
     rows = reader.parquet(f"{folder}/{{{table.name}.parquet}}")
-    sound = F.when(lacks_columns(table), F.raise_error(lack_complaint(table))).otherwise(True)
-    return rows.where(sound)
+    return rows.select(guarded_columns(table))
 
 
 @dataclass(frozen=True)
