@@ -1,14 +1,14 @@
 WITH customers AS (
     SELECT
         *,
-        customer_id NOT IN (
-            SELECT customer_id FROM f_order WHERE order_created_date >= '2023-07-01'
-        ) AS inactive,
+        ifnull(last_order < '2023-07-01', true) AS inactive,
         inactive AND (
             customer_name <> 'erased' OR customer_address <> 'erased'
             OR customer_birthday <> '1900-01-01' OR customer_email <> 'erased-' || customer_id
         ) AS changes
     FROM d_customer
+    LEFT JOIN (SELECT customer_id, max(order_created_date) AS last_order FROM f_order GROUP BY ALL)
+        USING (customer_id)
 ),
 stamps AS (
     SELECT load_dttm FROM f_order UNION ALL SELECT load_dttm FROM d_craftsman

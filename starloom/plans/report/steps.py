@@ -109,8 +109,10 @@ def top_per_group(spark: SparkSession, folder: str) -> DataFrame:
 
 def attach_favourites(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's monthly spend beside their favourite category and craftsman of all time."""
-    months = customers.monthly_figures(Star.open(spark, folder), CUSTOMER_KEY)
-    return months.select(*REPORT_KEY, "customer_money", "top_product_category", "top_craftsman_id")
+    star = Star.open(spark, folder)
+    months = customers.monthly_figures(star, CUSTOMER_KEY)
+    known = months.join(star[CUSTOMERS], "customer_id", "left_semi")
+    return known.select(*REPORT_KEY, "customer_money", "top_product_category", "top_craftsman_id")
 
 
 def order_by_period(spark: SparkSession, folder: str) -> DataFrame:
