@@ -49,6 +49,16 @@ def is_small(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= limit
 
 
+def spread_for_writing(rows: DataFrame, column: str) -> DataFrame:
+    """Group rows by the column whose values are to be folders, splitting the large ones.
+
+    Rebalancing would put a small table into one task, which then creates all files in turn.
+    """
+    if is_small(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", column)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
     """For each key, the values that would fill more than half a shuffle partition.
 

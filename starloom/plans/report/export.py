@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.errors import ConcurrentWriteError
+from starloom.operators.skew import spread_for_writing
 from starloom.schemas import CUSTOMER_REPORT
 from starloom.storage.files import Files
 
@@ -27,7 +28,7 @@ def export_report(report: DataFrame, location: str) -> str:
     """
     files, current = Files(report.sparkSession, location), f"{location}/{_CURRENT}"
     name = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex}"
-    months = report.hint("rebalance", "report_period")
+    months = spread_for_writing(report, "report_period")
     ordered = months.sortWithinPartitions("report_period", "customer_id")
     ordered.write.partitionBy("report_period").parquet(f"{location}/_unfinished/{name}")
     if files.exists(current):

@@ -7,7 +7,7 @@ therefore finished by running it again, and the ids that it has already given st
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,9 +90,8 @@ class Load:
 
     def quarantine(self, draft: Draft, key: Sequence[str] = RECORD_KEY) -> None:
         """Add the records with a null in ``key`` to the quarantine, unless it has them already."""
-        rejected = incomplete_rows(self.records, key)
-        months = REJECTED_RECORDS.partitions_of(rejected) if draft.folders(REJECTED_RECORDS) else []
-        draft.append(REJECTED_RECORDS, new_rows(rejected, draft.read(REJECTED_RECORDS, months)))
+        known = draft.read(REJECTED_RECORDS, self._months)
+        draft.append(REJECTED_RECORDS, new_rows(incomplete_rows(self.records, key), known))
 
     def merge_table(self, draft: Draft, entity: Entity) -> tuple[DataFrame, MergeCounts]:
         """Merge the records into one table. Return the rows that took part, and the counts.
@@ -106,12 +105,16 @@ class Load:
             if are_few(self.records, draft.read(table), RECORD_KEY):
                 incoming = materialize(incoming)
         if table.partition:
-            partitions = table.partitions_of(self.records if table is ORDERS.table else incoming)
+            partitions = self._months if table is ORDERS.table else table.partitions_of(incoming)
         concerned, others = split_by_keys(draft.read(table, partitions), incoming, entity.key)
         merged = merge_rows(concerned, incoming, entity.rule, self.run_ts, self.on_match)
         merged = identify_inserts(merged, entity.rule, draft.last_id(table))
         return merged, _write_changes(draft, entity, merged, others)
 
+    @cached_property
+    def _months(self) -> list[str]:
+        return ORDERS.table.partitions_of(self.records)
+
     def _merge(
         self, draft: Draft, entities: Sequence[Entity], *alongside: Callable[[], None]
     ) -> dict[str, MergeCounts]:

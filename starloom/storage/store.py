@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.errors import ConcurrentWriteError
 from starloom.operators.constraints import enforce_constraints
 from starloom.operators.joins import narrowed, union_all
-from starloom.operators.skew import estimated_bytes
+from starloom.operators.skew import estimated_bytes, spread_for_writing
 from starloom.storage.files import Files
 from starloom.storage.table import PART, Table
 
@@ -220,9 +220,8 @@ class Draft(Snapshot):
         if table.partition is None:
             union_all(part.select(columns) for part in [rows, *more]).write.parquet(folder)
             return [folder]
-        # Rebalancing splits a large partition over many tasks and packs small ones together.
         label = table.partition_label().alias(table.layout)
-        balanced = rows.select(*columns, label).hint("rebalance", table.layout)
+        balanced = spread_for_writing(rows.select(*columns, label), table.layout)
         labelled = union_all([balanced, *(part.select(*columns, label) for part in more)])
         labelled.write.partitionBy(table.layout).parquet(folder)
         return self.store.files.matches(f"{folder}/{table.layout}=*")
