@@ -175,7 +175,7 @@ _COMMANDS: dict[Callable, Sequence[str]] = {
     refresh: ("--warehouse", "--mart", "--log", "--run-ts"),
     nightly: (*_LOAD_OPTIONS, "--mart", "--log"),
     verify_mart: ("--warehouse", "--mart"),
-    stream: ("job", "--tables", "--location", "--interval"),
+    stream: ("job", "--tables", "--location", "--interval", "--buckets"),
     repair: ("--warehouse",),
     export: ("--warehouse", "--location"),
     anonymise: ("--warehouse", "--mart", "--active-since", "--run-ts"),

@@ -11,6 +11,13 @@ from tests.compare import Duck
 from tests.made_up import write_tables
 from tests.roughened import roughen
 
+# Without Hadoop's native library, every local file that is created starts a process.
+QUICK_LOCAL_FILES = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,9 +25,11 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config(map=SETTINGS)
+        .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.showConsoleProgress", "false")
+        .config(map=QUICK_LOCAL_FILES)
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

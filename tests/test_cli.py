@@ -63,7 +63,8 @@ def test_parked_order_is_released_once(spark, tmp_path, capsys):
 
 def test_report_on_a_streamed_warehouse(spark, folder):
     warehouse, output = f"{folder}/warehouse", f"{folder}/cohorts"
-    assert main(["stream", "load", "--tables", folder, "--location", warehouse]) == 0
+    buckets = "--buckets", "4", "3"
+    assert main(["stream", "load", "--tables", folder, "--location", warehouse, *buckets]) == 0
     query = "analytics.customers.cohort_retention"
     assert main(["query", query, "--tables", warehouse, "--output", output]) == 0
     assert rows_of(spark.read.parquet(output), "cohort") == [("2022-02",)]
