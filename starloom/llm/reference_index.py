@@ -10,6 +10,8 @@ passage that a third of all documents share thus reaches the shuffle once per sl
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +25,13 @@ from starloom.llm.tasks import Batches, checkpoint, map_batches, map_groups, sli
 BLOCK_WINDOWS = 512
 
 _TEXT_BYTES_PER_BUCKET = 6 * 2**20
+_BUCKETS_PER_SHUFFLE = 2**14
 # Two odd multipliers give two hashes. One picks the bucket and the other is compared within it, so
 # collisions do not become likelier as the corpus, and with it the number of buckets, grows.
 _KEY_BASE, _BUCKET_BASE = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("at", "<i4")])
 _LEAD = ["doc_id", "first", "last", "reference_id", "reference_first", "reference_last"]
+_PARCELS = "bucket int, windows binary, leads binary"
 
 
 def find_leads(texts: DataFrame, window: int) -> DataFrame:
@@ -36,12 +40,7 @@ def find_leads(texts: DataFrame, window: int) -> DataFrame:
     ``first`` and ``last`` are the word positions at which the outermost such windows start, and
     ``reference_first`` and ``reference_last`` are the same within document ``reference_id``.
     """
-    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    buckets = max(tasks, size // _TEXT_BYTES_PER_BUCKET)
-    indexing = partial(_index_slices, window, buckets)
-    parcels = map_batches(texts, indexing, "bucket int, windows binary, leads binary")
-    parcels = parcels.repartitionById(tasks, "bucket")
+    parcels = _parcels_by_bucket(texts, window)
     leads = map_groups(parcels, ["bucket"], _merge_parcels, ", ".join(f"{c} long" for c in _LEAD))
     merged = leads.groupBy(
         "doc_id",
@@ -55,8 +54,25 @@ def find_leads(texts: DataFrame, window: int) -> DataFrame:
     return checkpoint(merged.drop("own_block"))
 
 
+def _parcels_by_bucket(texts: DataFrame, window: int) -> DataFrame:
+    """All windows, packed into parcels and dealt to buckets that each fit a task's memory.
+
+    A slice spread over too many buckets would make parcels of a window or two. So the windows of a
+    very large corpus go to coarse buckets first, where they meet others to be packed with.
+    """
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = max(tasks, size // _TEXT_BYTES_PER_BUCKET)
+    coarse = min(buckets, _BUCKETS_PER_SHUFFLE)
+    parcels = map_batches(texts, partial(_index_slices, window, coarse), _PARCELS)
+    if coarse < buckets:
+        share = F.pmod(F.hash("windows", "leads"), F.lit(ceil(4 * tasks / coarse)))
+        gathered = parcels.repartition(tasks, "bucket", share).sortWithinPartitions("bucket")
+        parcels = map_batches(gathered, partial(_subdivide, ceil(buckets / coarse)), _PARCELS)
+    return parcels.repartitionById(tasks, "bucket")
+
+
 def _index_slices(window: int, buckets: int, batches: Batches) -> Iterator[tuple]:
-    """Per slice, one parcel of distinct windows for each bucket and one of the leads within it."""
     for part, texts in slices(batches):
         words = [np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in texts]
         lengths, hashes = lengths_of(words), np.concatenate(words)
@@ -68,16 +84,32 @@ def _index_slices(window: int, buckets: int, batches: Batches) -> Iterator[tuple
         windows["key"] = _window_hashes(hashes, window, _KEY_BASE)[starts]
         windows["doc_id"] = np.repeat(part["doc_id"].to_numpy(), counts)
         windows["at"] = expand_ranges(0, counts)
-        holders = _first_holders(windows)
-        leads, firsts = _joined(_leads(windows, holders)), _unsettled(windows, holders)
-
-        spread = _window_hashes(hashes, window, _BUCKET_BASE)[starts[firsts]] >> np.uint64(16)
-        homes = spread.astype(np.int64) % buckets
-        order = np.argsort(homes.astype(np.min_scalar_type(buckets)), kind="stable")
+        spread = _window_hashes(hashes, window, _BUCKET_BASE)[starts]
+        yield from _pass_on(windows, spread, range(buckets))
+
+
+def _subdivide(parts: int, batches: Batches) -> Iterator[tuple]:
+    for part, parcels in slices(batches, "windows", _TEXT_BYTES_PER_BUCKET):
+        coarse, leads = part["bucket"].to_numpy(), part["leads"].to_pylist()
+        for start, end in pairwise([*run_starts(coarse), len(coarse)]):
+            windows, first = _unpacked(parcels[start:end]), int(coarse[start]) * parts
+            buckets = range(first, first + parts)
+            yield from _pass_on(windows, windows["key"], buckets, b"".join(leads[start:end]))
+
+
+def _pass_on(
+    windows: np.ndarray, spread: np.ndarray, buckets: range, leads: bytes = b""
+) -> Iterator[tuple]:
+    """Turn the repeats among the windows into leads, and deal the rest to buckets by ``spread``."""
+    holders = _first_holders(windows)
+    if leads := leads + _joined(_leads(windows, holders)).tobytes():
+        yield [buckets[xxh3_64_intdigest(leads) % len(buckets)]], [b""], [leads]
+    if len(rest := _unsettled(windows, holders)):
+        homes = (spread[rest] >> np.uint64(16)).astype(np.int64) % len(buckets)
+        order = np.argsort(homes.astype(np.min_scalar_type(len(buckets))), kind="stable")
         cuts = run_starts(homes[order])
-        parcels = list(map(_packed, np.split(windows.take(firsts[order]), cuts[1:])))
-        yield homes[order[cuts]], parcels, [b""] * len(parcels)
-        yield [part["doc_id"][0].as_py() % buckets], [b""], [leads.tobytes()]
+        parcels = list(map(_packed, np.split(windows.take(rest[order]), cuts[1:])))
+        yield buckets.start + homes[order[cuts]], parcels, [b""] * len(parcels)
 
 
 def _window_hashes(words: np.ndarray, window: int, base: np.uint64) -> np.ndarray:
@@ -93,12 +125,13 @@ def _packed(windows: np.ndarray) -> bytes:
     return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T.tobytes()
 
 
-def _unpacked(parcel: bytes) -> bytes:
-    return np.frombuffer(parcel, np.uint8).reshape(_WINDOW.itemsize, -1).T.tobytes()
+def _unpacked(parcels: list[bytes]) -> np.ndarray:
+    planes = (np.frombuffer(parcel, np.uint8).reshape(_WINDOW.itemsize, -1) for parcel in parcels)
+    return np.frombuffer(b"".join(plane.T.tobytes() for plane in planes), _WINDOW)
 
 
 def _merge_parcels(parcels: pa.Table) -> np.ndarray:
-    windows = np.frombuffer(b"".join(map(_unpacked, parcels["windows"].to_pylist())), _WINDOW)
+    windows = _unpacked(parcels["windows"].to_pylist())
     settled = np.frombuffer(b"".join(parcels["leads"].to_pylist()), np.int64)
     return np.vstack([settled.reshape(-1, len(_LEAD)), _leads(windows, _first_holders(windows))]).T
 

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from starloom.llm import reference_index
 from starloom.llm.substrings import duplicate_spans, remove_repeated_passages
 from tests.llm.corpora import by_id, corpus, odd_texts, prose
 
@@ -29,8 +30,9 @@ def test_factors_and_their_boundaries_cover_all_shared_windows(words, reference,
     assert found == covered(words, set(windows_of(reference, window)), window)
 
 
-@pytest.mark.parametrize("window", [13, 2])
-def test_corpus_loses_exactly_the_repeated_words(spark, as_if_large, window):
+@pytest.mark.parametrize(("window", "fan_out"), [(13, 100), (13, 3), (2, 3)])
+def test_corpus_loses_exactly_the_repeated_words(spark, as_if_large, monkeypatch, window, fan_out):
+    monkeypatch.setattr(reference_index, "_BUCKETS_PER_SHUFFLE", fan_out)
     chance, texts = random.Random(5), odd_texts(5)
     sources = [prose(chance, 1500).split() for _ in range(6)]
     notice, echo = prose(chance, 55), prose(chance, 20)
