@@ -68,7 +68,7 @@ def score_quality(
     A null, empty or blank text scores 0. Ids, repeats, other columns, long texts and empty tables
     follow ``llm.corpus``.
     """
-    described = materialize(describe_documents(docs).join(_verdicts(labels), "doc_id", "left"))
+    described = materialize(describe_documents(docs).join(_sound_labels(labels), "doc_id", "left"))
     labelled = described.where("label IS NOT NULL AND NOT blank")
     unlabelled = described.where("label IS NULL AND NOT blank")
     known = _draw(labelled, labelled.count(), training.max_labelled, seed=0)
@@ -117,7 +117,7 @@ def fit_logistic(
     return Classifier(weights[:-1], weights[-1] * _INTERCEPT_SCALE)
 
 
-def _verdicts(labels: DataFrame) -> DataFrame:
+def _sound_labels(labels: DataFrame) -> DataFrame:
     given = pick_columns(labels, {"doc_id": "long", "quality": "double"}).where("quality IN (0, 1)")
     return given.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
 
@@ -156,7 +156,7 @@ def _pseudo_labels(
     training: CoTraining,
     seed: int,
 ) -> dict[str, pa.Table]:
-    """For each view, a sample of the documents that it is sure of, with its verdicts as labels."""
+    """For each view, a sample of the documents that it is sure of, with its guesses as labels."""
     scored = _with_log_odds(unlabelled, models)
     margin = math.log(training.confidence / (1 - training.confidence))
     unsure = min(prior, 0) - margin, max(prior, 0) + margin
@@ -164,9 +164,9 @@ def _pseudo_labels(
     counts = scored.agg(*[F.count_if(sure[view]).alias(view) for view in VIEWS]).first()
     offered = {}
     for view in VIEWS:
-        verdict = (F.col(f"{view}_odds") > 0).cast("double")
-        judged = scored.where(sure[view]).withColumn("label", verdict)
-        offered[view] = _draw(judged, counts[view], training.max_pseudo_labels, seed)
+        guess = (F.col(f"{view}_odds") > 0).cast("double")
+        guessed = scored.where(sure[view]).withColumn("label", guess)
+        offered[view] = _draw(guessed, counts[view], training.max_pseudo_labels, seed)
     return offered
 
 
