@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SALTS_PER_TASK = 8
+_MOST_SMALL_WRITERS = 32
 
 # In a table above this size, hot keys are recognized by a small share of their rows.
 _SAMPLE_ABOVE_BYTES = 8 * 2**20
@@ -55,7 +56,8 @@ def spread_for_writing(rows: DataFrame, column: str) -> DataFrame:
     Rebalancing would put a small table into one task, which then creates all files in turn.
     """
     if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(min(cores, _MOST_SMALL_WRITERS), column)
     return rows.hint("rebalance", column)
 
 
