@@ -35,9 +35,10 @@ def next_watermark(run_ts: datetime) -> Column:
 
 
 def log_load(draft: Draft, mark_date: date) -> int:
-    """Append a row to the log and return its id."""
+    """Add a row to the log and return its id. The log is tiny, so it is kept in one folder."""
     entry_id = draft.last_id(LOAD_LOG) + 1
     entry = draft.store.spark.range(entry_id, entry_id + 1, numPartitions=1)
     draft.reserve_ids(LOAD_LOG, 1)
-    draft.append(LOAD_LOG, entry.withColumn("load_dttm", F.lit(mark_date)))
+    entries = draft.read(LOAD_LOG).unionByName(entry.withColumn("load_dttm", F.lit(mark_date)))
+    draft.replace(LOAD_LOG, entries.coalesce(1))
     return entry_id

@@ -41,7 +41,7 @@ from starloom.plans.warehouse.model import (
 from starloom.plans.warehouse.star import ORDERS_PENDING, Star
 from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
-from starloom.sources.staging import Sources, all_records, open_sources
+from starloom.sources.staging import Sources, all_records, check_sources, source_reader
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.storage.scratch import materialize, temporary_work
 from starloom.storage.store import Draft
@@ -152,7 +152,12 @@ def stage(
 
     Repeats stay in: each step keeps one row per key, so dropping them would only add a shuffle.
     """
-    return materialize(all_records(open_sources(spark, sources, systems), systems))
+
+    def compute() -> DataFrame:
+        return materialize(all_records(source_reader(spark, sources, systems), systems))
+
+    _, records = in_parallel(spark, [partial(check_sources, spark, sources, systems), compute])
+    return records
 
 
 def id_lookup(rows: DataFrame, dimension: Entity, how: str = "inner") -> Lookup:

@@ -268,8 +268,9 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
 def _merge_one(spark: SparkSession, folder: str, entity: Entity, run_ts: datetime) -> DataFrame:
     """Merge one table alone; return its stored rows with their ``old_id`` and ``action``."""
     tables, key = (ENTITIES, RECORD_KEY) if entity is ORDERS else ([entity], entity.key)
-    warehouse = Warehouse(spark, work_folder(spark)).adopt(folder, tables)
-    run = Load(load.stage(spark, folder), run_ts)
+    adopt = partial(Warehouse(spark, work_folder(spark)).adopt, folder, tables)
+    warehouse, records = in_parallel(spark, [adopt, partial(load.stage, spark, folder)])
+    run = Load(records, run_ts)
     with warehouse.begin() as draft:
         steps = partial(run.merge_table, draft, entity), partial(run.quarantine, draft, key)
         (merged, _), _ = in_parallel(spark, steps)

@@ -30,7 +30,7 @@ class Warehouse(Store):
         New ids will lie above all that are in use, also by an order whose dimension row is gone.
         Such an order would otherwise be credited to a newcomer.
         """
-        require_columns(self.spark, [(folder, entity.table) for entity in entities])
+        require_columns(self.spark, {entity.table: folder for entity in entities})
         with self.begin() as draft:
             if draft.version:
                 raise WarehouseStateError(f"{self.location} already holds a warehouse")

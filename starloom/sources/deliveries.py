@@ -20,7 +20,7 @@ def delivery_reader(spark: SparkSession, folder: str) -> TableReader:
     def read(table: Table) -> DataFrame:
         stack = NEXT_ORDERS if "order_id" in table.columns else NEXT_LOOKUPS
         if stack.name not in stacks:
-            require_columns(spark, [(folder, stack)])
+            require_columns(spark, {stack: folder})
             stacks[stack.name] = read_table(spark, folder, stack)
         return stacks[stack.name].where(F.col("source_table") == table.name).select(table.columns)
 

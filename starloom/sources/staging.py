@@ -20,20 +20,29 @@ Sources = str | Mapping[str, str] | TableReader
 def open_sources(
     spark: SparkSession, sources: Sources, systems: Sequence[SourceSystem] = SYSTEMS
 ) -> TableReader:
-    """The reader of the systems' tables. One that lacks a table or a column is refused."""
-    owners = {table.name: system.name for system in systems for table in system.tables}
-    tables = [table for system in systems for table in system.tables]
+    """``source_reader``, once ``check_sources`` has passed."""
+    check_sources(spark, sources, systems)
+    return source_reader(spark, sources, systems)
+
+
+def check_sources(spark: SparkSession, sources: Sources, systems: Sequence[SourceSystem]) -> None:
+    """Raise ``SourceSchemaError`` if a system lacks one of its tables or columns."""
+    if not callable(sources):
+        require_columns(spark, _folders(sources, systems))
+        return
+    for table in (table for system in systems for table in system.tables):
+        if missing := sorted(set(table.columns) - set(map(str.lower, sources(table).columns))):
+            raise SourceSchemaError(f"{table.name} lacks the columns {', '.join(missing)}")
+
+
+def source_reader(
+    spark: SparkSession, sources: Sources, systems: Sequence[SourceSystem]
+) -> TableReader:
+    """The reader of the systems' tables, wherever they are."""
     if callable(sources):
-        for table in tables:
-            if missing := sorted(set(table.columns) - set(map(str.lower, sources(table).columns))):
-                raise SourceSchemaError(f"{table.name} lacks the columns {', '.join(missing)}")
         return lambda table: sources(table).select(table.columns)
-
-    folders = dict.fromkeys(owners.values(), sources) if isinstance(sources, str) else sources
-    if unplaced := sorted(set(owners.values()) - set(folders)):
-        raise SourceSchemaError(f"no location is given for {', '.join(unplaced)}")
-    require_columns(spark, [(folders[owners[table.name]], table) for table in tables])
-    return lambda table: read_table(spark, folders[owners[table.name]], table)
+    folders = _folders(sources, systems)
+    return lambda table: read_table(spark, folders[table], table)
 
 
 def joined_records(read: TableReader, system: SourceSystem) -> DataFrame:
@@ -73,3 +82,11 @@ def stage_table(rows: DataFrame, store: Store, name: str) -> DataFrame:
     with store.begin() as draft:
         draft.replace(table, rows)
     return draft.read(table)
+
+
+def _folders(sources: str | Mapping[str, str], systems: Sequence[SourceSystem]) -> dict[Table, str]:
+    names = [system.name for system in systems]
+    folders = dict.fromkeys(names, sources) if isinstance(sources, str) else sources
+    if unplaced := [name for name in names if name not in folders]:
+        raise SourceSchemaError(f"no location is given for {', '.join(unplaced)}")
+    return {table: folders[system.name] for system in systems for table in system.tables}

@@ -1,6 +1,6 @@
 """Where input tables come from: a folder of Parquet tables, or any other reader."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -41,13 +41,13 @@ def folder_reader(spark: SparkSession, folder: str) -> TableReader:
     return partial(read_table, spark, folder)
 
 
-def require_columns(spark: SparkSession, tables: Iterable[tuple[str, Table]]) -> None:
+def require_columns(spark: SparkSession, folders: Mapping[Table, str]) -> None:
     """Refuse a table that its folder lacks, or of which any file lacks a declared column.
 
     One job covers all files. The statistics of a sound file rule it out, so its rows are not read.
     """
     complaints = []
-    for folder, table in tables:
+    for table, folder in folders.items():
         try:
             rows = spark.read.schema(marking_schema(table)).parquet(table_path(folder, table))
         except AnalysisException as error:
