@@ -11,9 +11,8 @@ from tests.compare import Duck
 from tests.made_up import write_tables
 from tests.roughened import roughen
 
-# Without Hadoop's native library, every local file that is created starts a process.
+# The tests write thousands of tiny tables, for which markers and listing jobs only cost time.
 QUICK_LOCAL_FILES = {
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
 }
