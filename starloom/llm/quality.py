@@ -25,7 +25,7 @@ from starloom.storage.scratch import materialize
 
 _FOLDS = 3
 _NEWTON_STEPS = 50
-_INTERCEPT_SCALE = 10
+_INTERCEPT_SCALE = 10.0
 
 
 @dataclass(frozen=True)

@@ -53,12 +53,11 @@ def describe_documents(docs: DataFrame) -> DataFrame:
 
 
 def feature_matrix(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
-    """One row of features per described document."""
+    """One row of features per described document, in the narrowest type that holds them."""
     packed = rows[view].to_pylist()
     if view == "content":
-        values = np.frombuffer(b"".join(packed), "<f2")
-        return values.reshape(-1, _CONTENT_WIDTH).astype(np.float64)
-    features = np.zeros((len(packed), _METADATA_SLOTS))
+        return np.frombuffer(b"".join(packed), "<f2").reshape(-1, _CONTENT_WIDTH)
+    features = np.zeros((len(packed), _METADATA_SLOTS), np.uint8)
     owners = np.repeat(np.arange(len(packed)), lengths_of(packed))
     features[owners, np.frombuffer(b"".join(packed), np.uint8)] = 1
     return features
