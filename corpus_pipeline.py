@@ -20,7 +20,7 @@ from starloom.storage.scratch import materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier learned from ``labels`` to reject, and all null or blank texts."""
+    """Drop junk and toxic texts, as learned from ``labels``, and all null or blank ones."""
     scores = score_quality(docs, read_table(spark, sf_dir, "labels"))
     return _without(docs, scores.where("NOT keep"))
 

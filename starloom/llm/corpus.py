@@ -17,6 +17,9 @@ from starloom.errors import SourceSchemaError
 
 METADATA = {"lang": "string", "source": "string", "n_chars": "long"}
 
+# Lowers A to Z and turns all other ASCII characters but letters and digits into spaces.
+_FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``folder``."""
@@ -59,3 +62,8 @@ def text_bytes() -> Column:
 def document_bytes(docs: DataFrame) -> DataFrame:
     """One row per document, with ``doc_id`` and its ``text`` as UTF-8 bytes."""
     return documents(docs).select("doc_id", text_bytes())
+
+
+def plain_words(text: bytes) -> tuple[bytes, ...]:
+    """The runs of ASCII letters, digits and characters beyond ASCII, with A to Z in lower case."""
+    return tuple(text.translate(_FOLD).split())

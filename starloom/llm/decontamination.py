@@ -11,7 +11,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import document_bytes, pick_columns, text_bytes
+from starloom.llm.corpus import document_bytes, pick_columns, plain_words, text_bytes
 from starloom.llm.tasks import Batches, map_batches, slices
 from starloom.operators.joins import union_all
 from starloom.operators.numbering import running_totals
@@ -21,8 +21,6 @@ Words = tuple[bytes, ...]
 
 _BLOCK_WORDS = 3
 _HITS = "doc_id long, n_words long, hit_words array<int>, item_ids array<string>"
-# Lowers A to Z and turns all other ASCII characters but letters and digits into spaces.
-_FOLD = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256)).lower()
 
 
 class WuManber:
@@ -108,14 +106,10 @@ def _portions(benchmark: DataFrame, pass_bytes: int) -> Iterator[list[tuple[str,
         yield [(row.item_id, bytes(row.text)) for row in portion.collect()]
 
 
-def _words(text: bytes) -> Words:
-    return tuple(text.translate(_FOLD).split())
-
-
 def _scan(items: Broadcast, window: int, batches: Batches) -> Iterator[tuple]:
     owners: dict[Words, list[str]] = defaultdict(list)
     for item_id, text in items.value:
-        if words := _words(text):
+        if words := plain_words(text):
             for start in range(max(len(words) - window, 0) + 1):
                 owners[words[start : start + window]].append(item_id)
     # One search per length, since a short pattern would cut the shifts of all longer ones.
@@ -125,7 +119,7 @@ def _scan(items: Broadcast, window: int, batches: Batches) -> Iterator[tuple]:
     ]
 
     def scan_text(text: bytes) -> tuple:
-        words, hit, found = _words(text), set(), set()
+        words, hit, found = plain_words(text), set(), set()
         for search in searches:
             for start, pattern in search.search(words):
                 hit.update(range(start, start + len(pattern)))

@@ -3,12 +3,13 @@
 Both start from the labelled documents. Then, several times over, each scores all unlabelled
 documents and hands some that it is sure of to the other as further examples. Each is calibrated by
 cross-validation on the real labels, so a view that knows little is never sure and hardly counts.
+A well-written text can still be abusive, so being good and being harmless are learned separately.
 
 See Blum and Mitchell, "Combining Labeled and Unlabeled Data with Co-Training" (1998).
 """
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -18,11 +19,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.corpus import pick_columns
+from starloom.llm.corpus import METADATA, documents, pick_columns
+from starloom.llm.cue_words import Cues, learn_cues
 from starloom.llm.quality_views import VIEWS, describe_documents, feature_matrix
 from starloom.llm.tasks import Batches, map_batches
 from starloom.storage.scratch import materialize
 
+_TRAITS = ("good", "harmless")
 _FOLDS = 3
 _NEWTON_STEPS = 50
 _INTERCEPT_SCALE = 10.0
@@ -35,17 +38,19 @@ class CoTraining:
     A classifier is fitted to at most ``max_labelled`` labelled documents and ``max_pseudo_labels``
     that the other gave at least ``confidence``, and would even if good and bad were equally common.
     Both samples are drawn by a hash of ``doc_id``. Together the pseudo-labels never weigh more than
-    the real ones.
+    the real ones. The content view knows at most ``max_cue_words`` words that mark toxic texts,
+    which are learned from ``max_labelled`` documents too.
     """
 
     exchanges: int = 3
     confidence: float = 0.97
     max_labelled: int = 20_000
     max_pseudo_labels: int = 5_000
+    max_cue_words: int = 2_000
 
 
 class Classifier(NamedTuple):
-    """A linear model of the log-odds that a document is good."""
+    """A linear model of the log-odds that a document has a trait."""
 
     weights: np.ndarray
     intercept: float
@@ -54,41 +59,46 @@ class Classifier(NamedTuple):
         return (features * self.weights).sum(axis=1) + self.intercept
 
 
+class Panel(NamedTuple):
+    """One trait's classifier for each view, and its log-odds among the labelled documents."""
+
+    models: Mapping[str, Classifier]
+    prior: float
+
+
 def score_quality(
     docs: DataFrame, labels: DataFrame, training: CoTraining = CoTraining(), threshold: float = 0.5
 ) -> DataFrame:
-    """Each document's ``content_score``, ``metadata_score``, ``quality_score`` and ``keep``.
+    """Each document's ``quality_score``, its ``toxicity_score`` and whether to ``keep`` it.
+
+    ``content_score`` and ``metadata_score`` are the quality by each view alone. The metadata are
+    ``source``, ``lang`` and ``n_chars``, where null is a value like any other. ``labels`` gives
+    some ``doc_id`` a ``quality`` of 1 (good) or 0 and, if it has that column, a ``toxic`` of 1
+    or 0. Other values, contradictory labels and labels of absent documents are ignored.
 
-    The metadata are ``source``, ``lang`` and ``n_chars``, where null is a value like any other.
-    ``labels`` gives some ``doc_id`` a ``quality`` of 1 (good) or 0. Other values, contradictory
-    labels and labels of absent documents are ignored. The scores are probabilities, and the
-    views are combined as independent evidence. A score equal to ``threshold`` is kept, so without
-    any labels, when all scores are a half, nothing with words is rejected.
+    The scores are probabilities, and the views are combined as independent evidence. A document is
+    kept if its chances of being good and of being harmless each reach ``threshold``. So without any
+    labels, when all scores are a half, nothing with words is rejected.
 
-    A null, empty or blank text scores 0. Ids, repeats, other columns, long texts and empty tables
-    follow ``llm.corpus``.
+    A null, empty or blank text has quality 0. Ids, repeats, other columns, long texts and empty
+    tables follow ``llm.corpus``.
     """
-    described = materialize(describe_documents(docs).join(_sound_labels(labels), "doc_id", "left"))
-    labelled = described.where("label IS NOT NULL AND NOT blank")
-    unlabelled = described.where("label IS NULL AND NOT blank")
-    known = _draw(labelled, labelled.count(), training.max_labelled, seed=0)
-    good = known["label"].to_numpy().sum()
-    prior = float(np.log((good + 1) / (len(known) - good + 1)))
+    rows = documents(docs, **METADATA)
+    verdicts = materialize(_sound_labels(labels).join(rows, "doc_id", "left_semi"))
+    cues = _cues(rows, verdicts, training)
+    described = materialize(describe_documents(rows, cues).join(verdicts, "doc_id", "left"))
+    panels = {trait: _co_train(described, trait, training) for trait in _TRAITS}
 
-    models = {view: _train(view, known, known.slice(0, 0), prior) for view in VIEWS}
-    for exchange in range(1, training.exchanges + 1):
-        offered = _pseudo_labels(unlabelled, models, prior, training, seed=exchange)
-        for view, teacher in zip(VIEWS, reversed(VIEWS)):
-            if len(offered[teacher]):
-                models[view] = _train(view, known, offered[teacher], prior)
+    def chance_of(trait: str) -> Column:
+        return _probability(sum(_odds(trait, view) for view in VIEWS) - panels[trait].prior)
 
-    evidence = F.col("content_odds") + F.col("metadata_odds") - prior
-    score = F.when(F.col("blank"), 0.0).otherwise(_probability(evidence))
-    return _with_log_odds(described, models).select(
+    quality = F.when(F.col("blank"), 0.0).otherwise(chance_of("good"))
+    return _with_log_odds(described, panels, "doc_id", "blank").select(
         "doc_id",
-        *[_probability(F.col(f"{view}_odds")).alias(f"{view}_score") for view in VIEWS],
-        score.alias("quality_score"),
-        (score >= threshold).alias("keep"),
+        *[_probability(_odds("good", view)).alias(f"{view}_score") for view in VIEWS],
+        quality.alias("quality_score"),
+        (1 - chance_of("harmless")).alias("toxicity_score"),
+        (F.least(quality, chance_of("harmless")) >= threshold).alias("keep"),
     )
 
 
@@ -118,15 +128,54 @@ def fit_logistic(
 
 
 def _sound_labels(labels: DataFrame) -> DataFrame:
-    given = pick_columns(labels, {"doc_id": "long", "quality": "double"}).where("quality IN (0, 1)")
-    return given.groupBy("doc_id").agg(F.avg("quality").alias("label")).where("label IN (0, 1)")
+    """One row per labelled ``doc_id``, with 1, 0 or null for each trait."""
+    if "toxic" not in labels.columns:
+        labels = labels.select("*", F.lit(None).alias("toxic"))
+    given = pick_columns(labels, {"doc_id": "long", "quality": "double", "toxic": "double"})
 
+    def agreed(label: Column) -> Column:
+        mean = F.avg(F.when(label.isin(0, 1), label))
+        return F.when(mean.isin(0, 1), mean)
 
-def _draw(rows: DataFrame, available: int, at_most: int, seed: int) -> pa.Table:
+    return given.groupBy("doc_id").agg(
+        agreed(F.col("quality")).alias("good"), agreed(1 - F.col("toxic")).alias("harmless")
+    )
+
+
+def _cues(rows: DataFrame, verdicts: DataFrame, training: CoTraining) -> Cues:
+    """The sample's ids, ``max_labelled`` at most, are broadcast so that no text is shuffled."""
+    rated = verdicts.selectExpr("doc_id", "harmless = 0 AS toxic").dropna()
+    if not (available := rated.count()):
+        return {}
+    sample = _sample(rated, available, training.max_labelled, seed=0)
+    return learn_cues(rows.join(F.broadcast(sample), "doc_id"), training.max_cue_words)
+
+
+def _co_train(described: DataFrame, trait: str, training: CoTraining) -> Panel:
+    rows = described.where("NOT blank").select("doc_id", *VIEWS, F.col(trait).alias("label"))
+    labelled, unlabelled = rows.where("label IS NOT NULL"), rows.where("label IS NULL")
+    known = _draw(labelled, labelled.count(), training.max_labelled, seed=0)
+    ones = known["label"].to_numpy().sum()
+    prior = float(np.log((ones + 1) / (len(known) - ones + 1)))
+
+    models = {view: _train(view, known, known.slice(0, 0), prior) for view in VIEWS}
+    for exchange in range(training.exchanges if len(known) else 0):
+        offered = _pseudo_labels(unlabelled, trait, Panel(models, prior), training, exchange + 1)
+        for view, teacher in zip(VIEWS, reversed(VIEWS)):
+            if len(offered[teacher]):
+                models[view] = _train(view, known, offered[teacher], prior)
+    return Panel(models, prior)
+
+
+def _sample(rows: DataFrame, available: int, at_most: int, seed: int) -> DataFrame:
     """An even sample that does not depend on partitioning. Tasks send only their share of it."""
     ticket = F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5
     drawn = rows.where(ticket <= at_most / max(available, 1)).orderBy(ticket, "doc_id")
-    return drawn.limit(min(at_most, available)).select(*VIEWS, "label").toArrow()
+    return drawn.limit(min(at_most, available))
+
+
+def _draw(rows: DataFrame, available: int, at_most: int, seed: int) -> pa.Table:
+    return _sample(rows, available, at_most, seed).select(*VIEWS, "label").toArrow()
 
 
 def _train(view: str, known: pa.Table, offered: pa.Table, prior: float) -> Classifier:
@@ -150,36 +199,38 @@ def _train(view: str, known: pa.Table, offered: pa.Table, prior: float) -> Class
 
 
 def _pseudo_labels(
-    unlabelled: DataFrame,
-    models: Mapping[str, Classifier],
-    prior: float,
-    training: CoTraining,
-    seed: int,
+    unlabelled: DataFrame, trait: str, panel: Panel, training: CoTraining, seed: int
 ) -> dict[str, pa.Table]:
     """For each view, a sample of the documents that it is sure of, with its guesses as labels."""
-    scored = _with_log_odds(unlabelled, models)
+    scored = _with_log_odds(unlabelled, {trait: panel}, "doc_id", *VIEWS)
     margin = math.log(training.confidence / (1 - training.confidence))
-    unsure = min(prior, 0) - margin, max(prior, 0) + margin
-    sure = {view: ~F.col(f"{view}_odds").between(*unsure) for view in VIEWS}
+    unsure = min(panel.prior, 0) - margin, max(panel.prior, 0) + margin
+    sure = {view: ~_odds(trait, view).between(*unsure) for view in VIEWS}
     counts = scored.agg(*[F.count_if(sure[view]).alias(view) for view in VIEWS]).first()
     offered = {}
     for view in VIEWS:
-        guess = (F.col(f"{view}_odds") > 0).cast("double")
+        guess = (_odds(trait, view) > 0).cast("double")
         guessed = scored.where(sure[view]).withColumn("label", guess)
         offered[view] = _draw(guessed, counts[view], training.max_pseudo_labels, seed)
     return offered
 
 
-def _with_log_odds(described: DataFrame, models: Mapping[str, Classifier]) -> DataFrame:
-    rows = described.drop("label")
-    schema = ", ".join([rows.schema.toDDL(), *[f"{view}_odds double" for view in models]])
-    return map_batches(rows, partial(_score, models), schema)
+def _with_log_odds(described: DataFrame, panels: Mapping[str, Panel], *kept: str) -> DataFrame:
+    """The ``kept`` columns, and the ``_odds`` of each trait by each view."""
+    odds = [f"{trait}_by_{view} double" for trait in panels for view in VIEWS]
+    schema = ", ".join([described.select(*kept).schema.toDDL(), *odds])
+    return map_batches(described, partial(_score, list(panels.values()), kept), schema)
 
 
-def _score(models: Mapping[str, Classifier], batches: Batches) -> Iterator[tuple]:
+def _score(panels: list[Panel], kept: Sequence[str], batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        odds = [model.log_odds(feature_matrix(batch, view)) for view, model in models.items()]
-        yield *batch.columns, *odds
+        features = {view: feature_matrix(batch, view) for view in VIEWS}
+        odds = [panel.models[view].log_odds(features[view]) for panel in panels for view in VIEWS]
+        yield *batch.select(kept).columns, *odds
+
+
+def _odds(trait: str, view: str) -> Column:
+    return F.col(f"{trait}_by_{view}")
 
 
 def _probability(log_odds: Column) -> Column:

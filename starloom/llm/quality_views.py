@@ -3,6 +3,7 @@
 import string
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from operator import eq
 from zlib import crc32
 
@@ -12,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.arrays import lengths_of
-from starloom.llm.corpus import METADATA, documents, text_bytes
+from starloom.llm.corpus import plain_words, text_bytes
+from starloom.llm.cue_words import Cues
 from starloom.llm.tasks import Batches, map_batches, slices
 
 VIEWS = ("content", "metadata")
@@ -36,20 +38,21 @@ _KIND_OF_BYTE = bytes(
     next((kind for kind, members in enumerate(_CHARACTER_KINDS, 1) if code in members), 0)
     for code in range(256)
 )
-_REPETITION_MEASURES = 5
-_CONTENT_WIDTH = len(_CHARACTER_KINDS) + 1 + _REPETITION_MEASURES + _LONG_WORD + _WORD_SLOTS
+_REPETITION_MEASURES, _CUE_MEASURES = 5, 2
+_STYLE_WIDTH = len(_CHARACTER_KINDS) + 1 + _REPETITION_MEASURES + _CUE_MEASURES
+_CONTENT_WIDTH = _STYLE_WIDTH + _LONG_WORD + _WORD_SLOTS
 # All weights have one penalty, so a larger scale lets a group be learned from fewer labels.
 _STYLE_SCALE, _WORD_SCALE = 10, 3
 
 
-def describe_documents(docs: DataFrame) -> DataFrame:
+def describe_documents(docs: DataFrame, cues: Cues) -> DataFrame:
     """Each document's two views in a compact form, and whether its text is ``blank``."""
     length_band = F.floor(F.log2(F.greatest("n_chars", F.lit(1))))
     facts = [F.col("source"), F.col("lang"), F.when(F.isnotnull("n_chars"), length_band)]
     slots = [F.pmod(F.hash(F.lit(n), fact), F.lit(_METADATA_SLOTS)) for n, fact in enumerate(facts)]
-    rows = documents(docs, **METADATA).select("doc_id", text_bytes(), F.array(slots).alias("slots"))
+    rows = docs.select("doc_id", text_bytes(), F.array(slots).alias("slots"))
     schema = "doc_id long, blank boolean, content binary, metadata binary"
-    return map_batches(rows, _describe, schema)
+    return map_batches(rows, partial(_describe, cues), schema)
 
 
 def feature_matrix(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
@@ -63,18 +66,18 @@ def feature_matrix(rows: pa.RecordBatch | pa.Table, view: str) -> np.ndarray:
     return features
 
 
-def _describe(batches: Batches) -> Iterator[tuple]:
+def _describe(cues: Cues, batches: Batches) -> Iterator[tuple]:
     for part, texts in slices(batches):
         yield (
             part["doc_id"],
             [not text.strip() for text in texts],
-            [_content_features(text).astype("<f2").tobytes() for text in texts],
+            [_content_features(text, cues).astype("<f2").tobytes() for text in texts],
             list(map(bytes, part["slots"].to_pylist())),
         )
 
 
-def _content_features(text: bytes) -> np.ndarray:
-    """The mix of characters, how much repeats, the lengths of the words and the words, hashed."""
+def _content_features(text: bytes, cues: Cues) -> np.ndarray:
+    """The mix of characters, how much repeats, cue words, word lengths and all words, hashed."""
     words = text.lower().split()
     if not words:
         return np.zeros(_CONTENT_WIDTH)
@@ -93,5 +96,7 @@ def _content_features(text: bytes) -> np.ndarray:
     lengths = np.bincount(np.minimum(lengths_of(counts), _LONG_WORD) - 1, shares, _LONG_WORD)
     slots = np.fromiter(map(crc32, counts), np.int64, len(counts)) % _WORD_SLOTS
     vocabulary = np.bincount(slots, shares, _WORD_SLOTS)
-    style = np.concatenate([np.sqrt(characters), repetition])
+    found = [cues[word] for word in cues.keys() & plain_words(text)] if cues else []
+    tone = [max(found, default=0), np.log1p(len(found))]
+    style = np.concatenate([np.sqrt(characters), repetition, tone])
     return np.concatenate([_STYLE_SCALE * style, lengths, _WORD_SCALE * np.sqrt(vocabulary)])

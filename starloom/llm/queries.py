@@ -97,7 +97,7 @@ def unigram_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's quality by its content, by its metadata and by both."""
+    """Each document's quality by its content, by its metadata and by both, and its toxicity."""
     docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
     return score_quality(docs, labels)
 

@@ -15,16 +15,18 @@ def test_only_clean_text_reaches_the_windows(spark, tmp_path, ids_of, monkeypatc
     chance = random.Random(13)
     clean = {n: prose(chance, 300) for n in range(60)}
     item = prose(chance, 30)
-    # The junk and the password are made up for the test.
+    # The junk, the insult and the password are made up for the test.
     junk = {n: prose(chance, 300).upper().replace(" ", "!! ") for n in range(100, 130)}
+    toxic = {n: f"{prose(chance, 200)} Dolt, {prose(chance, 99)}" for n in range(140, 170)}
     copies = {200: clean[1], 201: clean[2].replace(" ", "  ", 3)}
     leaked = {300: f"{prose(chance, 200)} {item} {prose(chance, 70)}"}
     opening = prose(chance, 300)
-    texts = clean | junk | copies | leaked | {400: f'{opening} password = "madeup123"', 500: None}
-    labels = [(n, int(n in clean)) for n in clean | junk if n % 2]
+    texts = clean | junk | toxic | copies | leaked
+    texts |= {400: f'{opening} password = "madeup123"', 500: None}
+    labels = [(n, int(n not in junk), int(n in toxic)) for n in clean | junk | toxic if n % 2]
     tables = {
         "documents": corpus(spark, texts, {n: f"site {n % 3}" for n in texts}),
-        "labels": frame(spark, labels, "doc_id long, quality int"),
+        "labels": frame(spark, labels, "doc_id long, quality int, toxic int"),
         "benchmark": frame(spark, [(1, item)], "item_id long, text string"),
     }
     for name, rows in tables.items():
@@ -44,7 +46,8 @@ def test_only_clean_text_reaches_the_windows(spark, tmp_path, ids_of, monkeypatc
     pieces = corpus_pipeline.run(spark, str(tmp_path)).toArrow().sort_by("start").to_pylist()
 
     ids = [set(docs["doc_id"].to_pylist()) for docs in received]
-    assert [a - b for a, b in zip(ids, ids[1:])] == [{*junk, 500}, {*copies}, {*leaked}, set()]
+    dropped = [before - after for before, after in zip(ids, ids[1:])]
+    assert dropped == [{*junk, *toxic, 500}, {*copies}, {*leaked}, set()]
     assert all(docs.column_names == tables["documents"].columns for docs in received)
     assert all(row["n_chars"] == len(row["text"]) for row in received[-1].to_pylist())
 

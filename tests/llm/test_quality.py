@@ -20,8 +20,18 @@ def test_held_out_labels_are_predicted_with_calibrated_scores(spark, data_dir):
     assert len(scores) == docs.count()
     for quality in (0, 1):
         rows = [scores[doc_id] for doc_id, label in truth.items() if label["quality"] == quality]
-        assert np.mean([row["keep"] == quality for row in rows]) >= 0.95
+        assert np.mean([(row["quality_score"] >= 0.5) == quality for row in rows]) >= 0.95
         assert np.mean([abs(row["quality_score"] - quality) for row in rows]) <= 0.1
+        harmless = [n for n, label in truth.items() if label == {"quality": quality, "toxic": 0}]
+        assert np.mean([scores[doc_id]["keep"] == quality for doc_id in harmless]) >= 0.95
+
+
+def test_held_out_toxic_documents_go_and_clean_ones_stay(spark, data_dir):
+    docs, labels = (read_table(spark, str(data_dir / "sf0.1"), t) for t in ("documents", "labels"))
+    scores = by_id(score_quality(docs, labels.where("doc_id % 4 != 0")))
+    truth = by_id(labels.where("doc_id % 4 = 0 AND quality = 1"))
+    clean, toxic = ([scores[n]["keep"] for n in truth if truth[n]["toxic"] == t] for t in (0, 1))
+    assert np.mean(clean) >= 0.99 and np.mean(toxic) <= 0.1
 
 
 def test_each_view_teaches_the_other_what_no_label_shows(spark):

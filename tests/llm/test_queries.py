@@ -70,7 +70,7 @@ def odd_tables() -> dict[str, list[tuple]]:
             (n, text, *[chance.choice([value, None]) for value in ("en", "web", -5)])
             for n, text in texts.items()
         ],
-        "labels": [(n, chance.choice([0, 1, 1, 1, None]), None) for n in texts],
+        "labels": [(n, chance.choice([0, 1, 1, 1, None]), (0, 0, 1, None)[n % 4]) for n in texts],
         "benchmark": [(1, texts[3]), (2, None), (None, "one")],
         "embeddings": [
             (n, chance.choice([None, [1.0, 0.1], [1.0, 0.2]]), chance.choice([1, 1, None]))
