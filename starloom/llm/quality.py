@@ -28,6 +28,7 @@ from starloom.storage.scratch import materialize
 _TRAITS = ("good", "harmless")
 _FOLDS = 3
 _NEWTON_STEPS = 50
+_ROWS_AT_ONCE = 2048
 _INTERCEPT_SCALE = 10.0
 
 
@@ -116,8 +117,7 @@ def fit_logistic(
     for _ in range(_NEWTON_STEPS):
         chance = (1 + np.tanh((inputs @ weights + offset) / 2)) / 2
         slope = inputs.T @ (importance * (chance - labels)) + weights
-        scaled = inputs * np.sqrt(importance * chance * (1 - chance))[:, None]
-        step = np.linalg.solve(scaled.T @ scaled + np.eye(len(weights)), slope)
+        step = np.linalg.solve(_curvature(inputs, importance * chance * (1 - chance)), slope)
         if slope @ step < 1e-6:
             break
         before = loss(weights)
@@ -127,6 +127,16 @@ def fit_logistic(
     return Classifier(weights[:-1], weights[-1] * _INTERCEPT_SCALE)
 
 
+def _curvature(inputs: np.ndarray, variances: np.ndarray) -> np.ndarray:
+    """The penalized loss's Hessian, summed in blocks so that the inputs are never copied whole."""
+    total = np.eye(inputs.shape[1])
+    for start in range(0, len(inputs), _ROWS_AT_ONCE):
+        block = slice(start, start + _ROWS_AT_ONCE)
+        scaled = inputs[block] * np.sqrt(variances[block, None])
+        total += scaled.T @ scaled
+    return total
+
+
 def _sound_labels(labels: DataFrame) -> DataFrame:
     """One row per labelled ``doc_id``, with 1, 0 or null for each trait."""
     if "toxic" not in labels.columns:
