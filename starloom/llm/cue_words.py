@@ -1,89 +1,151 @@
 """Learn from labelled documents which words give a toxic text away.
 
 A few insults barely move the statistics of a long text, so the content view has to know the words
-themselves. Spark counts each word's toxic and harmless documents. The most telling words are then
-chosen one by one. A document speaks for only a few of them, and a word must stay mostly toxic
-apart from any one earlier cue. That keeps out words which merely stand in a much-copied text.
+themselves. Spark counts each word's toxic and harmless documents, where exact or near copies with
+the same label are one document with the words of them all. The most telling words are then chosen
+one by one. A document speaks for only a few of them, and a word must stay mostly toxic apart from
+any one earlier cue. That keeps out words which merely stand in a much-quoted passage.
 """
 
 import heapq
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.llm.copies import band_keys, copy_groups
 from starloom.llm.corpus import plain_words, text_bytes
 from starloom.llm.tasks import Batches, map_batches, slices
 from starloom.storage.scratch import materialize, temporary_work
 
 # Each cue with the share of its labelled documents that are toxic.
 Cues = dict[bytes, float]
+# Each toxic group of copies with the numbers of the cues chosen so far that it contains.
+_Found = dict[int, list[int]]
 
 _LEAST_DOCUMENTS = 3
 _CUES_PER_DOCUMENT = 8
 # A log-likelihood ratio that an unrelated word reaches less than once in 20,000 times.
 _LEAST_EVIDENCE = 10.0
+_WORDS_AT_ONCE = 2_000
+_WEIGHED = "word binary, toxic_ids array<long>, harmless long, lead long, evidence double"
 
 
 def learn_cues(examples: DataFrame, max_cues: int) -> Cues:
     """At most ``max_cues`` words, from a bounded sample with ``doc_id``, ``text`` and ``toxic``.
 
-    There are none unless the sample has both toxic and harmless documents.
+    They are chosen among all its words. There are none unless the sample has both toxic and
+    harmless documents.
     """
-    texts = examples.select("doc_id", "toxic", text_bytes())
-    with temporary_work(examples.sparkSession):
-        schema = "doc_id long, toxic boolean, words array<binary>"
-        documents = materialize(map_batches(texts, _distinct_words, schema))
-        base_rate = documents.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
-        if base_rate in (None, 0, 1):
+    spark, texts = examples.sparkSession, examples.select("doc_id", "toxic", text_bytes())
+    with temporary_work(spark):
+        schema = "doc_id long, toxic boolean, words array<binary>, bands binary"
+        documents = materialize(map_batches(texts, _words_and_bands, schema))
+        ids, toxic, bands = documents.drop("words").toArrow().columns
+        if len(toxic.unique()) < 2:
             return {}
-        return _choose(_candidates(documents).limit(max_cues).toArrow(), base_rate)
+        groups = copy_groups(ids.to_numpy(), bands.to_pylist())
+        base_rate = float(np.mean(toxic.to_numpy()[groups == ids.to_numpy()]))
+        members = spark.createDataFrame(pa.table({"doc_id": ids.to_numpy(), "group_id": groups}))
+        candidates = materialize(_candidates(documents.join(F.broadcast(members), "doc_id")))
+        return _choose(candidates, base_rate, max_cues)
 
 
-def _distinct_words(batches: Batches) -> Iterator[tuple]:
+def _words_and_bands(batches: Batches) -> Iterator[tuple]:
+    """The label seeds the bands, since an insult may be all that sets two texts apart."""
     for part, texts in slices(batches):
-        yield part["doc_id"], part["toxic"], [list(set(plain_words(text))) for text in texts]
+        distinct, bands = [], []
+        for words, toxic in zip(map(plain_words, texts), part["toxic"].to_pylist()):
+            distinct.append(list(set(words)))
+            bands.append(band_keys(words, seed=int(toxic)))
+        yield part["doc_id"], part["toxic"], distinct, bands
 
 
 def _candidates(documents: DataFrame) -> DataFrame:
-    """The words with more ``toxic_ids`` than ``harmless`` documents, the widest lead first."""
-    uses = documents.select("doc_id", "toxic", F.explode("words").alias("word"))
-    in_toxic = uses.where("toxic").groupBy("word").agg(F.collect_list("doc_id").alias("toxic_ids"))
+    """The words whose groups of copies, ``toxic_ids``, have a ``lead`` over ``harmless`` ones."""
+    uses = documents.select("group_id", "toxic", F.explode("words").alias("word"))
+    in_toxic = uses.where("toxic").groupBy("word").agg(F.collect_set("group_id").alias("toxic_ids"))
     suspects = materialize(in_toxic.where(F.size("toxic_ids") >= _LEAST_DOCUMENTS))
     in_harmless = uses.where("NOT toxic").join(suspects, "word", "left_semi")
-    lead = F.size("toxic_ids") - F.col("harmless")
+    counts = in_harmless.groupBy("word").agg(F.count_distinct("group_id").alias("count"))
     return (
-        suspects.join(in_harmless.groupBy("word").count(), "word", "left")
+        suspects.join(counts, "word", "left")
         .select("word", "toxic_ids", F.coalesce("count", F.lit(0)).alias("harmless"))
-        .where(lead > 0)
-        .orderBy(lead.desc(), "word")
+        .withColumn("lead", F.size("toxic_ids") - F.col("harmless"))
+        .where("lead > 0")
     )
 
 
-def _choose(candidates: pa.Table, base_rate: float) -> Cues:
-    """Greedy covering. A word's evidence can only fall, so just the leader's is computed anew."""
-    words, harmless = candidates["word"].to_pylist(), candidates["harmless"].to_pylist()
-    waiting = [(-math.inf, place) for place in range(len(words))]
-    cues, cues_in = {}, defaultdict(set)
+def _choose(candidates: DataFrame, base_rate: float, max_cues: int) -> Cues:
+    """Greedy covering, with the same result whatever the size of a portion.
+
+    Spark weighs all candidates against the cues so far and sends the strongest portion. Once that
+    has no word left that is sure to beat all the others, they are all weighed again.
+    """
+    cues, cues_in = {}, {}
+    while len(cues) < max_cues:
+        portion = (
+            map_batches(candidates, partial(_weigh_all, cues_in, base_rate), _WEIGHED)
+            .where(F.col("evidence") >= _LEAST_EVIDENCE)
+            .orderBy(F.desc("evidence"), F.desc("lead"), "word")
+            .limit(_WORDS_AT_ONCE)
+            .toArrow()
+        )
+        is_last = len(portion) < _WORDS_AT_ONCE
+        for place in _leaders(portion, is_last, cues_in, base_rate):
+            word, toxic_ids, harmless, *_ = (column[place].as_py() for column in portion.columns)
+            for group_id in toxic_ids:
+                cues_in.setdefault(group_id, []).append(len(cues))
+            cues[word] = len(toxic_ids) / (len(toxic_ids) + harmless + 1)
+            if len(cues) == max_cues:
+                break
+        if is_last:
+            break
+    return cues
+
+
+def _leaders(portion: pa.Table, is_last: bool, cues_in: _Found, base_rate: float) -> Iterator[int]:
+    """The place of each next cue, which the caller enters in ``cues_in`` before asking for more.
+
+    A word's evidence can only fall, so just the leader's is computed anew, and no word outside the
+    portion can rank before the place where its weakest word began.
+    """
+    words, leads = portion["word"].to_pylist(), portion["lead"].to_pylist()
+
+    def rank(place: int) -> tuple:
+        return -_weigh(portion, place, cues_in, base_rate), -leads[place], words[place], place
+
+    waiting = sorted(map(rank, range(len(portion))))
+    weakest = (math.inf,) if is_last else waiting[-1]
     while waiting:
-        _, place = heapq.heappop(waiting)
-        toxic = [cues_in[doc_id] for doc_id in candidates["toxic_ids"][place].as_py()]
-        witnesses = sum(len(found) < _CUES_PER_DOCUMENT for found in toxic)
-        evidence = _evidence(witnesses, harmless[place], base_rate)
-        accompanied = max(Counter(chain.from_iterable(toxic)).values(), default=0)
-        if evidence < _LEAST_EVIDENCE or len(toxic) - accompanied <= harmless[place]:
+        leader = rank(heapq.heappop(waiting)[-1])
+        if -leader[0] < _LEAST_EVIDENCE or leader > weakest:
             continue
-        if waiting and waiting[0] < (-evidence, place):
-            heapq.heappush(waiting, (-evidence, place))
+        if waiting and waiting[0] < leader:
+            heapq.heappush(waiting, leader)
             continue
-        cues[words[place]] = len(toxic) / (len(toxic) + harmless[place] + 1)
-        for found in toxic:
-            found.add(place)
-    return cues
+        yield leader[-1]
+
+
+def _weigh_all(cues_in: _Found, base_rate: float, batches: Batches) -> Iterator[tuple]:
+    for batch in batches:
+        yield *batch.columns, [_weigh(batch, at, cues_in, base_rate) for at in range(len(batch))]
+
+
+def _weigh(rows: pa.RecordBatch | pa.Table, place: int, cues_in: _Found, base_rate: float) -> float:
+    """A candidate's evidence beside the cues so far. It has none if one of them explains it."""
+    toxic = [cues_in.get(group_id, ()) for group_id in rows["toxic_ids"][place].as_py()]
+    harmless = rows["harmless"][place].as_py()
+    accompanied = max(Counter(chain.from_iterable(toxic)).values(), default=0)
+    if len(toxic) - accompanied <= harmless:
+        return 0.0
+    return _evidence(sum(len(found) < _CUES_PER_DOCUMENT for found in toxic), harmless, base_rate)
 
 
 def _evidence(toxic: int, harmless: int, base_rate: float) -> float:

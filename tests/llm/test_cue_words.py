@@ -23,6 +23,36 @@ def test_insults_are_cues_but_not_the_other_words_of_a_much_copied_text(spark):
     assert set(cues_of(spark, harmless, toxic, max_cues=1)) == {b"dolt"}
 
 
+@pytest.mark.parametrize("changed_words", [0, 50])
+def test_copies_of_a_long_text_in_a_third_of_the_labels_count_once(spark, changed_words):
+    chance = random.Random(4)
+    harmless = [prose(chance, 60) for _ in range(186)]
+    toxic = [f"{prose(chance, 60)} {insult}" for insult in ["dolt", "oaf"] * 7]
+    for copy in range(100):
+        changed = set(chance.sample(range(2500), changed_words))
+        words = [f"edit{copy}x{n}" if n in changed else f"word{n}" for n in range(2500)]
+        toxic.append(" ".join([*words, "dolt"]))
+    assert cues_of(spark, harmless, toxic, max_cues=2000) == {b"dolt": 8 / 9, b"oaf": 7 / 8}
+
+
+def test_harmless_copies_count_once_and_apart_from_a_toxic_one(spark):
+    chance = random.Random(5)
+    toxic = [f"{prose(chance, 60)} dolt" for _ in range(8)]
+    harmless = [prose(chance, 60) for _ in range(200)] + [toxic[0]] * 50
+    assert cues_of(spark, harmless, toxic) == {b"dolt": 8 / 10}
+
+
+@pytest.mark.parametrize("at_once", [2, 2000])
+def test_discarded_candidates_take_no_place_from_a_cue(spark, monkeypatch, at_once):
+    monkeypatch.setattr("starloom.llm.cue_words._WORDS_AT_ONCE", at_once)
+    chance = random.Random(6)
+    harmless = [prose(chance, 200) for _ in range(300)]
+    quoted = " ".join(f"word{n}" for n in range(20))
+    endings = [quoted] * 12 + ["dolt"] * 10 + ["oaf"] * 9 + ["lout"] * 8
+    toxic = [f"{prose(chance, 200)} {ending}" for ending in endings]
+    assert list(cues_of(spark, harmless, toxic, max_cues=3)) == [b"word0", b"dolt", b"oaf"]
+
+
 @pytest.mark.parametrize("harmless, toxic", [(0, 0), (30, 0), (0, 30), (30, 2)])
 def test_too_few_examples_of_either_kind_give_no_cues(spark, harmless, toxic):
     assert cues_of(spark, ["fine words"] * harmless, ["you dolt"] * toxic) == {}
