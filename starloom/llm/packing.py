@@ -25,6 +25,7 @@ from starloom.llm.arrays import expand_ranges, lengths_of, offsets_of
 from starloom.llm.corpus import documents, text_bytes
 from starloom.llm.tasks import Batches, map_batches, slices
 from starloom.llm.tokenizing import ENCODE_BYTES, Encoder, task_encoder
+from starloom.operators.joins import Lookup, join_lookups
 from starloom.operators.numbering import running_totals
 from starloom.storage.scratch import materialize
 
@@ -43,9 +44,10 @@ class Mixture:
     ``shares`` gives some sources their fraction of every window. The others divide the rest by
     their number of tokens, so by default all sources last until the end. When a queue runs out,
     the others take its room. Of the sources without a share, the ``max_queues`` largest have their
-    own queue and the smaller ones have one together.
+    own queue. The smaller ones have one together, in which they take turns by whole documents, in
+    proportion to their tokens. So each of them keeps within about one document of its own target.
 
-    The mixture is met within every ``span`` windows. A longer span cuts documents less often.
+    Each queue meets its share within every ``span`` windows. A longer span cuts fewer documents.
     """
 
     shares: Mapping[str, float] | None = None
@@ -101,8 +103,11 @@ def pack_documents(
 
     names, rotation = _queues(tokenized, mixture, window * mixture.span)
     queue = F.array_position(F.lit(names).cast("array<string>"), F.col("source"))
-    sizes = tokenized.select("doc_id", "doc_tokens", queue.alias("queue"))
-    ends = running_totals(sizes, ["queue"], ["doc_id"], {"queue_end": F.col("doc_tokens")})
+    sizes = tokenized.select("doc_id", "source", "doc_tokens", queue.alias("queue"))
+    own = sizes.where("queue > 0").drop("source")
+    ends = running_totals(own, ["queue"], ["doc_id"], {"queue_end": F.col("doc_tokens")})
+    if rotation.sizes[0]:
+        ends = ends.union(_interleave(sizes.where("queue = 0")).select(ends.columns))
     queued = tokenized.join(ends.drop("doc_tokens"), "doc_id")
     cutting = partial(_cut_pieces, rotation, window, Encoder(definition.value).dtype)
     return map_batches(queued, cutting, _PIECES)
@@ -154,6 +159,19 @@ def _queues(tokenized: DataFrame, mixture: Mixture, cycle: int) -> tuple[list[st
     return list(tokens), Rotation(sizes, np.array(fractions) * cycle / (sum(fractions) or 1))
 
 
+def _interleave(sizes: DataFrame) -> DataFrame:
+    """Add each document's ``queue_end`` in a queue through which all its sources advance evenly.
+
+    A document is due at the fraction of its source's ids that come before its middle.
+    """
+    tokens = F.col("doc_tokens")
+    within = running_totals(sizes, ["source"], ["doc_id"], {"source_end": tokens})
+    totals = materialize(sizes.groupBy("source").agg(F.sum(tokens).alias("source_tokens")))
+    placed = join_lookups(within, [Lookup(totals, ["source"])], spread_by=["doc_id"])
+    due = placed.withColumn("due", (F.col("source_end") - tokens / 2) / F.col("source_tokens"))
+    return running_totals(materialize(due), ["queue"], ["due", "doc_id"], {"queue_end": tokens})
+
+
 def _cut_pieces(
     rotation: Rotation, window: int, stored: np.dtype, batches: Batches
 ) -> Iterator[tuple]:

@@ -82,6 +82,25 @@ def test_every_window_mirrors_the_corpus_by_default(spark, bpe_path, ids_of):
         assert Counter(queues[start : start + 256]) == pytest.approx(targets, abs=3)
 
 
+def test_sources_that_share_a_queue_advance_in_proportion(spark, bpe_path, ids_of, as_if_large):
+    chance = random.Random(12)
+    sources = dict(enumerate(f"site {n}" for n in range(80) for _ in range(20 + n)))
+    texts = {doc_id: prose(chance, chance.randrange(3, 9)) for doc_id in sources}
+    pieces = pack_documents(corpus(spark, texts, sources), bpe_path).toArrow().to_pylist()
+
+    stream, ids = stream_of(pieces, 1024), {doc_id: ids_of(text) for doc_id, text in texts.items()}
+    sent, expected, places = defaultdict(list), defaultdict(list), defaultdict(list)
+    for doc_id, source in sources.items():
+        expected[source] += [(doc_id, *placed) for placed in enumerate(ids[doc_id])]
+    for place, token in enumerate(stream):
+        sent[sources[token[0]]].append(token)
+        places[sources[token[0]]].append(place)
+    assert sent == expected
+    for own in places.values():
+        due = np.array(own) * len(own) / len(stream)
+        assert np.abs(due - np.arange(len(own))).max() <= max(map(len, ids.values()))
+
+
 def test_shares_must_leave_room_for_other_sources(spark, bpe_path):
     docs = corpus(spark, {1: "x", 2: "y"}, {1: "a", 2: "b"})
     with pytest.raises(ValueError, match="leave room"):
