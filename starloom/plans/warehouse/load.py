@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.operators.constraints import incomplete_rows
+from starloom.operators.hashed_keys import by_hash, key_hash
 from starloom.operators.joins import (
     Lookup,
     are_few,
     join_lookups,
     narrowed,
     new_rows,
+    on_disk,
     split_by_keys,
     union_all,
 )
@@ -30,6 +32,7 @@ from starloom.operators.merge import (
     identify_inserts,
     merge_rows,
 )
+from starloom.operators.skew import is_small
 from starloom.plans.warehouse.model import (
     CHANGE_LOG,
     DIMENSIONS,
@@ -74,7 +77,7 @@ class Load:
         with warehouse.create_if_missing().begin() as draft:
             counts = self.merge_dimensions(draft)
         with warehouse.begin() as draft:
-            return counts | self.merge_orders(draft)
+            return counts | self.merge_orders(draft, all_known=True)
 
     def merge_dimensions(
         self, draft: Draft, dimensions: Sequence[Entity] = DIMENSIONS
@@ -83,17 +86,24 @@ class Load:
         draft.notes[ORDERS_PENDING] = True
         return self._merge(draft, dimensions, partial(self.quarantine, draft))
 
-    def merge_orders(self, draft: Draft, orders: Entity = ORDERS) -> dict[str, MergeCounts]:
-        """Merge the records whose people and product the dimensions know into the orders."""
+    def merge_orders(
+        self, draft: Draft, orders: Entity = ORDERS, all_known: bool = False
+    ) -> dict[str, MergeCounts]:
+        """Merge the records whose people and product the dimensions know into the orders.
+
+        ``all_known`` says that these records have been merged into all three dimensions.
+        """
         draft.notes[ORDERS_PENDING] = False
-        return self._merge(draft, [orders])
+        return self._merge(draft, [orders], all_known=all_known)
 
     def quarantine(self, draft: Draft, key: Sequence[str] = RECORD_KEY) -> None:
         """Add the records with a null in ``key`` to the quarantine, unless it has them already."""
         known = draft.read(REJECTED_RECORDS, self._months)
         draft.append(REJECTED_RECORDS, new_rows(incomplete_rows(self.records, key), known))
 
-    def merge_table(self, draft: Draft, entity: Entity) -> tuple[DataFrame, MergeCounts]:
+    def merge_table(
+        self, draft: Draft, entity: Entity, all_known: bool = False
+    ) -> tuple[DataFrame, MergeCounts]:
         """Merge the records into one table. Return the rows that took part, and the counts.
 
         Only the partitions into which a record falls are read, and only those in which a row then
@@ -101,7 +111,7 @@ class Load:
         """
         table, incoming, partitions = entity.table, self.records, None
         if entity.name == ORDERS.name:
-            incoming = resolve_keys(self.records, Star(draft.read))
+            incoming = resolve_keys(self.records, Star(draft.read), all_known=all_known)
             if are_few(self.records, draft.read(table), RECORD_KEY):
                 incoming = materialize(incoming)
         if table.partition:
@@ -116,9 +126,13 @@ class Load:
         return ORDERS.table.partitions_of(self.records)
 
     def _merge(
-        self, draft: Draft, entities: Sequence[Entity], *alongside: Callable[[], None]
+        self,
+        draft: Draft,
+        entities: Sequence[Entity],
+        *alongside: Callable[[], None],
+        all_known: bool = False,
     ) -> dict[str, MergeCounts]:
-        steps = [*(partial(self.merge_table, draft, entity) for entity in entities), *alongside]
+        steps = [*(partial(self.merge_table, draft, e, all_known) for e in entities), *alongside]
         outcomes = list(zip(entities, in_parallel(draft.store.spark, steps)))
         if self.log_changes:
             entries = [changed_values(entity, merged) for entity, (merged, _) in outcomes]
@@ -154,7 +168,8 @@ def stage(
     """
 
     def compute() -> DataFrame:
-        return materialize(all_records(source_reader(spark, sources, systems), systems))
+        read = source_reader(spark, sources, systems)
+        return materialize(all_records(read, systems), compact=True)
 
     _, records = in_parallel(spark, [partial(check_sources, spark, sources, systems), compute])
     return records
@@ -166,11 +181,30 @@ def id_lookup(rows: DataFrame, dimension: Entity, how: str = "inner") -> Lookup:
     return Lookup(rows.groupBy(dimension.key).agg(lowest), dimension.key, how)
 
 
-def resolve_keys(records: DataFrame, star: Star, *other_columns: str) -> DataFrame:
-    """Swap the records' natural keys for warehouse ids. Records with an unknown key drop out."""
-    lookups = [id_lookup(narrowed(star[d], records, d.key), d) for d in DIMENSIONS]
+def resolve_keys(
+    records: DataFrame, star: Star, *other_columns: str, all_known: bool = False
+) -> DataFrame:
+    """Swap the records' natural keys for warehouse ids. Records with an unknown key drop out.
+
+    Unless they are few, the records go through the joins with hashes in place of their text. If
+    their complete keys are ``all_known`` to the star, its keys alone prove the hashes unambiguous.
+    """
     values = [*ORDERS.rule.attributes, *other_columns]
-    return join_lookups(records.select(*RECORD_KEY, *values), lookups).select(*ORDERS.key, *values)
+    keyed = on_disk(records.select(*RECORD_KEY, *values))
+    tables = {d: narrowed(star[d], keyed, d.key) for d in DIMENSIONS}
+
+    def hashed_lookup(dimension: Entity) -> Lookup:
+        asked = [] if all_known else [keyed.select(dimension.key)]
+        lookup = id_lookup(union_all([tables[dimension], *asked], fill_missing=True), dimension)
+        return by_hash(lookup, dimension.id_column, f"{dimension.name}_hash")
+
+    if is_small(keyed):
+        lookups = [id_lookup(tables[d], d) for d in DIMENSIONS]
+    else:
+        lookups = in_parallel(keyed.sparkSession, [partial(hashed_lookup, d) for d in DIMENSIONS])
+    complete = keyed.dropna(subset=[name for d in DIMENSIONS for name in d.key])
+    hashed = complete.withColumns({f"{d.name}_hash": key_hash(d.key) for d in DIMENSIONS})
+    return join_lookups(hashed, lookups).select(*ORDERS.key, *values)
 
 
 def changed_values(entity: Entity, merged: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def source_contributions(
         source_records(read, system).select(*columns, F.lit(1 << position).alias("systems"))
         for position, system in enumerate(systems)
     ]
-    records, star = materialize(union_all(tagged)), Star.published(after)
+    records, star = materialize(union_all(tagged), compact=True), Star.published(after)
 
     def tally(entity: Entity) -> DataFrame:
         incoming = resolve_keys(records, star, "systems") if entity is ORDERS else records

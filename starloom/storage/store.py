@@ -25,6 +25,7 @@ from starloom.operators.constraints import enforce_constraints
 from starloom.operators.joins import narrowed, union_all
 from starloom.operators.skew import estimated_bytes, spread_for_writing
 from starloom.storage.files import Files
+from starloom.storage.scratch import COMPACT_CODEC
 from starloom.storage.table import PART, Table
 
 _FOLDERS_PER_PARTITION = 8
@@ -218,12 +219,13 @@ class Draft(Snapshot):
         folder, columns = f"{self.store.location}/{table.name}/{uuid4().hex}", table.columns
         more = [] if grouped is None else [grouped]
         if table.partition is None:
-            union_all(part.select(columns) for part in [rows, *more]).write.parquet(folder)
+            whole = union_all(part.select(columns) for part in [rows, *more])
+            whole.write.parquet(folder, compression=COMPACT_CODEC)
             return [folder]
         label = table.partition_label().alias(table.layout)
         balanced = spread_for_writing(rows.select(*columns, label), table.layout)
         labelled = union_all([balanced, *(part.select(*columns, label) for part in more)])
-        labelled.write.partitionBy(table.layout).parquet(folder)
+        labelled.write.partitionBy(table.layout).parquet(folder, compression=COMPACT_CODEC)
         return self.store.files.matches(f"{folder}/{table.layout}=*")
 
     def _check(

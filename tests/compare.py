@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Callable, Sequence
-from contextlib import redirect_stdout
+from contextlib import redirect_stdout, suppress
 from datetime import datetime
 from io import StringIO
 from pathlib import Path
@@ -10,6 +10,7 @@ from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.definitions import sql_definition
@@ -92,6 +93,16 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def bytes_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the jobs of ``action`` write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
+    """A long session soon forgets skipped stages, which wrote nothing. No other may be missing."""
     context, group = spark.sparkContext, uuid4().hex
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -100,9 +111,13 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, metrics = context.statusTracker(), context._jsc.sc().statusStore()
-    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(metrics.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+    stages = {}
+    for job in map(tracker.getJobInfo, tracker.getJobIdsForGroup(group)):
+        for stage in job.stageIds:
+            with suppress(Py4JJavaError):
+                stages[stage] = metrics.lastStageAttempt(stage)
+        assert len(set(job.stageIds) - set(stages)) <= metrics.job(job.jobId).numSkippedStages()
+    return list(stages.values())
 
 
 def assert_same(

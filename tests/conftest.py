@@ -5,10 +5,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from starloom.session import SETTINGS
 from tests.compare import Duck
-from tests.made_up import write_tables
+from tests.made_up import wordy_tables, write_tables
 from tests.roughened import roughen
 
 # The tests write thousands of tiny tables, for which markers and listing jobs only cost time.
@@ -72,6 +73,18 @@ def as_if_large(configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
 
+@pytest.fixture
+def colliding_hashes(monkeypatch):
+    """Leave the 64-bit hash only two values."""
+    whole = F.xxhash64
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.pmod(whole(*columns), F.lit(2)))
+
+
+@pytest.fixture(scope="session")
+def wordy(tmp_path_factory) -> str:
+    return wordy_tables(tmp_path_factory.mktemp("wordy"))
+
+
 @pytest.fixture(scope="session")
 def rough(sample, tmp_path_factory) -> str:
     return roughen(sample, tmp_path_factory.mktemp("rough"))

@@ -4,6 +4,7 @@ from collections.abc import Iterable
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from pathlib import Path
+from random import Random
 from uuid import uuid4
 
 import pyarrow as pa
@@ -16,6 +17,8 @@ from tests.compare import ALL_TABLES
 
 LONG_AGO = datetime(2022, 1, 1, 2, tzinfo=UTC)
 BIRTHDAY = date(1990, 5, 17)
+WORDY_ORDERS = 4000
+WORDY_BYTES = WORDY_ORDERS * 2000
 
 
 def frame(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
@@ -101,6 +104,17 @@ def star_tables(folder: Path, orders: Iterable[dict], **dimensions: Iterable[dic
     return write_tables(folder, f_order=orders, **(single | dimensions))
 
 
+def wordy_tables(folder: Path) -> str:
+    """The same orders in the warehouse and the wide source, with ``WORDY_BYTES`` of random text."""
+    length = WORDY_BYTES // WORDY_ORDERS
+    products = [product(n, description=Random(n).randbytes(length // 2).hex()) for n in range(400)]
+    customers = [customer(n) for n in range(101)]
+    orders = [order(n, product_id=n % 400, customer_id=n % 101) for n in range(WORDY_ORDERS)]
+    records = [record(o, products[o["product_id"]], customers[o["customer_id"]]) for o in orders]
+    tables = {"d_product": products, "d_customer": customers, "src1_orders_wide": records}
+    return star_tables(folder, orders, **tables)
+
+
 def _prefixed(prefix: str, values: dict) -> dict:
     stamp = values.pop("load_dttm", LONG_AGO)
     return {f"{prefix}_{name}": value for name, value in values.items()} | {"load_dttm": stamp}
