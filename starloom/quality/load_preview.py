@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import report_period
 from starloom.functions.measures import order_count_distinct
-from starloom.functions.nulls import any_null
+from starloom.functions.nulls import any_null, sum_or_zero
 from starloom.operators.joins import Lookup, join_lookups, union_all
 from starloom.operators.merge import UPDATED, merge_rows, pick_winners
+from starloom.operators.repeats import distinct_rows
 from starloom.plans.warehouse.load import id_lookup, resolve_keys
 from starloom.plans.warehouse.model import CUSTOMERS, DIMENSIONS, ORDERS, RECORD_KEY, Entity
 from starloom.plans.warehouse.star import Star, star_join
@@ -138,25 +139,28 @@ def source_id_crosswalk(
 ) -> DataFrame:
     """Map each source's own ids, which a load discards, to the warehouse's ids, null if unknown."""
     read, star = folder_reader(spark, folder), Star.open(spark, warehouse or folder)
-    own_ids = [F.col(d.id_column).alias(f"source_{d.id_column}") for d in DIMENSIONS]
     records = union_all(
         source_records(read, system).withColumn("source", F.lit(system.name)) for system in systems
     )
-    keyed = records.distinct().select("source", *own_ids, *RECORD_KEY)
-    mentions = [
-        F.struct(
+    distinct = distinct_rows(records)
+
+    def mentions(dimension: Entity) -> DataFrame:
+        """Records are counted first, so that a key is looked up once per source id."""
+        own = distinct.withColumnRenamed(dimension.id_column, "source_id")
+        counted = own.dropna(subset="source_id").groupBy("source", "source_id", *dimension.key)
+        lookup = id_lookup(star[dimension], dimension, "left")
+        return join_lookups(counted.count(), [lookup]).select(
+            "source",
             F.lit(dimension.name).alias("entity"),
-            F.col(f"source_{dimension.id_column}").alias("source_id"),
+            "source_id",
             F.col(dimension.id_column).alias("warehouse_id"),
+            "count",
         )
-        for dimension in DIMENSIONS
-    ]
+
     return (
-        join_lookups(keyed, [id_lookup(star[d], d, "left") for d in DIMENSIONS])
-        .select("source", F.inline(F.array(*mentions)))
-        .dropna(subset="source_id")
+        union_all(map(mentions, DIMENSIONS))
         .groupBy("source", "entity", "source_id", "warehouse_id")
-        .agg(F.count("*").alias("records"))
+        .agg(sum_or_zero("count").alias("records"))
     )
 
 
