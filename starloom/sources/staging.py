@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.errors import SourceSchemaError
 from starloom.operators.columns import cast_to_schema
 from starloom.operators.joins import Lookup, join_lookups, narrowed, union_all
+from starloom.operators.repeats import distinct_rows
+from starloom.operators.skew import is_small
 from starloom.schemas import ORDER_RECORD
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.sources.tables import TableReader, read_table, require_columns
@@ -73,7 +75,9 @@ def all_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) ->
 
 def staged_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) -> DataFrame:
     """The distinct records of all systems. Nulls are equal, and text is compared exactly."""
-    return all_records(read, systems).distinct()
+    records = all_records(read, systems)
+    few = all(is_small(read(system.orders)) for system in systems)
+    return records.distinct() if few else distinct_rows(records)
 
 
 def stage_table(rows: DataFrame, store: Store, name: str) -> DataFrame:
