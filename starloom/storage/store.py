@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from starloom.errors import ConcurrentWriteError
 from starloom.operators.constraints import enforce_constraints
 from starloom.operators.joins import narrowed, union_all
-from starloom.operators.skew import estimated_bytes, spread_for_writing
+from starloom.operators.skew import estimated_bytes, is_bulky, spread_for_writing
 from starloom.storage.files import Files
 from starloom.storage.scratch import COMPACT_CODEC
 from starloom.storage.table import PART, Table
@@ -155,9 +155,12 @@ class Draft(Snapshot):
         self.recreate(table)
         self._folders[table.name] = [Files(self.store.spark, path).qualified(path)]
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to the table. Where a partition then has many folders, the small ones merge."""
-        written = self._write(table, rows)
+    def append(self, table: Table, rows: DataFrame, bulky: bool = False) -> None:
+        """Add rows to the table. Where a partition then has many folders, the small ones merge.
+
+        ``bulky`` rows are written by the tasks that hold them, in more files but without a shuffle.
+        """
+        written = self._write(table, rows.limit(0), rows) if bulky else self._write(table, rows)
         self._check(table, written, kept=self.folders(table))
         self._folders[table.name] = self.folders(table) + written
 
@@ -172,12 +175,15 @@ class Draft(Snapshot):
         rows: DataFrame,
         partitions: Collection[str] | None = None,
         unchanged: DataFrame | None = None,
+        added: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` and ``unchanged`` the contents of the table, or of the given partitions.
 
         ``unchanged`` are stored rows that stay as they are. They were checked and grouped when they
         were first written, so they are copied without a shuffle. Other partitions keep their
         folders. Folders that are not split by partition, such as adopted ones, are split now.
+
+        ``added`` are further new rows, read from files. If they are bulky, they need no shuffle.
         """
         stored, rows = self.partitions(table), rows.select(table.columns)
         labels = set(stored) if partitions is None else {None, *partitions}
@@ -188,8 +194,12 @@ class Draft(Snapshot):
             rows = rows.unionByName(self._scan(table, stored[None]).where(others))
         if unchanged is not None and not self._in_good_order(table, replaced):
             rows, unchanged = rows.unionByName(unchanged), None
-        written = self._write(table, rows, unchanged)
-        self._check(table, written, kept, replaced, None if unchanged is None else rows)
+        changed = rows if added is None else rows.unionByName(added)
+        if added is not None and is_bulky(added):
+            written = self._write(table, rows, added, unchanged)
+        else:
+            written = self._write(table, changed, unchanged)
+        self._check(table, written, kept, replaced, None if unchanged is None else changed)
         self._folders[table.name] = kept + written
 
     def reserve_ids(self, table: Table, count: int) -> None:
@@ -214,10 +224,10 @@ class Draft(Snapshot):
             raise ConcurrentWriteError(f"another job has already published {path}")
         self.version += 1
 
-    def _write(self, table: Table, rows: DataFrame, grouped: DataFrame | None = None) -> list[str]:
+    def _write(self, table: Table, rows: DataFrame, *grouped: DataFrame | None) -> list[str]:
         """Write to new folders. The ``grouped`` rows need no shuffle to form large files."""
         folder, columns = f"{self.store.location}/{table.name}/{uuid4().hex}", table.columns
-        more = [] if grouped is None else [grouped]
+        more = [part for part in grouped if part is not None]
         if table.partition is None:
             whole = union_all(part.select(columns) for part in [rows, *more])
             whole.write.parquet(folder, compression=COMPACT_CODEC)

@@ -65,7 +65,7 @@ class StreamJob:
         note = f"{self.name}_batch"
         with temporary_work(store.spark):
             # Even a batch that is skipped must be computed, since that commits the stream's state.
-            rows = materialize(batch, store.spark)
+            rows = materialize(batch, store.spark, compact=True)
             draft = store.begin()
             if number > draft.notes.get(note, -1):
                 self.apply(draft, rows)

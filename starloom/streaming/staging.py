@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import report_period
-from starloom.operators.joins import Lookup, join_lookups, narrowed, new_rows, union_all
+from starloom.operators.joins import Lookup, join_lookups, narrowed, union_all
+from starloom.operators.repeats import unseen_rows
+from starloom.operators.skew import is_bulky
 from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
 from starloom.sources.staging import source_records
@@ -37,7 +39,8 @@ def staging_job(orders: Mapping[SourceSystem, DataFrame], lookups: TableReader)
     def stage(draft: Draft, batch: DataFrame) -> None:
         records = union_all(source_records(lookups, s, _part(batch, s.orders)) for s in orders)
         stored = draft.read(STAGED_RECORDS, STAGED_RECORDS.partitions_of(batch))
-        draft.append(STAGED_RECORDS, new_rows(materialize(records), stored))
+        unseen = unseen_rows(materialize(records, compact=True), stored)
+        draft.append(STAGED_RECORDS, unseen, is_bulky(batch))
 
     streams = {system.orders.name: rows for system, rows in orders.items()}
     return StreamJob("staging", _combined(streams), stage)
