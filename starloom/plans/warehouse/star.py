@@ -30,6 +30,9 @@ _WATCHED_KEYS = (
     ("craftsman_id", "report_period"),
 )
 
+# A product as one craftsman sells it.
+_OFFER = ("product_id", "craftsman_id")
+
 
 class Star:
     """Orders and their dimensions. Tables are opened, and hot keys looked for, on first use.
@@ -106,18 +109,22 @@ class Star:
     def narrowed_to(self, selection: DataFrame) -> "Star":
         """The star with only some of its orders. If it is large, they are written out once."""
         selection = selection.select(ORDERS.table.columns)
-        return self._part(selection if is_small(self.orders) else materialize(selection))
+        if is_small(self.orders):
+            return self._part(selection)
+        return self._part(materialize(selection, compact=True))
 
     def without_unused_rows(self) -> "Star":
         """If the orders are few, drop the dimension rows that none refers to before any shuffle."""
         tables = {d.table: narrowed(self[d], self.orders, [d.id_column]) for d in DIMENSIONS}
         return Star(lambda table: tables.get(table, self.orders), self.generation, self._whole)
 
-    def look_up(self, orders: DataFrame, *lookups: Lookup) -> DataFrame:
+    def look_up(
+        self, orders: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = (ORDERS.id_column,)
+    ) -> DataFrame:
         """Join orders to tables whose keys start with a dimension's id, splitting hot ids."""
         for lookup in shuffles_first(lookups):
             hot = None if lookup.is_small else self.hot(lookup.key[:1])
-            orders = join_salted(orders, lookup, hot, spread_by=[ORDERS.id_column])
+            orders = join_salted(orders, lookup, hot, spread_by)
         return orders
 
     def _part(self, orders: DataFrame) -> "Star":
@@ -140,7 +147,7 @@ def star_join(star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIO
         return Lookup(table.select(*key, *wanted), key, "inner" if wanted else "left_semi")
 
     orders = star.orders.withColumnRenamed("load_dttm", ORDERS.stamp)
-    orders = star.look_up(orders, *map(lookup, dimensions))
+    orders = _join_dimensions(star, orders, [*map(lookup, dimensions)])
     return orders.withColumns(
         {"report_period": report_period(), "diff_order_date": completion_days()}
     )
@@ -156,5 +163,22 @@ def orders_with_attributes(star: Star, with_stamps: bool = False) -> DataFrame:
     """Every order with all attributes of its dimensions, null where a dimension lacks the row."""
     tables = {d.id_column: star[d].withColumnRenamed("load_dttm", d.stamp) for d in DIMENSIONS}
     lookups = [Lookup(table, [id_column], "left") for id_column, table in tables.items()]
-    orders = star.look_up(star.orders, *lookups)
+    orders = _join_dimensions(star, star.orders, lookups)
     return orders if with_stamps else orders.drop(*DIMENSION_STAMPS)
+
+
+def _join_dimensions(star: Star, orders: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+    """``Star.look_up``, such that no order carries a craftsman's or product's text in a shuffle.
+
+    If all three joins need one, that text is joined to the distinct offers, and these come last.
+    """
+
+    def describes_offer(lookup: Lookup) -> bool:
+        return lookup.key[0] in _OFFER and "string" in dict(lookup.table.dtypes).values()
+
+    wide = [lookup for lookup in lookups if describes_offer(lookup)]
+    others = [lookup for lookup in lookups if not describes_offer(lookup)]
+    if len(wide) < len(_OFFER) or not others or any(lookup.is_small for lookup in lookups):
+        return star.look_up(orders, *lookups)
+    offers = star.look_up(orders.select(*_OFFER).distinct(), *wide, spread_by=_OFFER)
+    return star.look_up(orders, *others, Lookup(offers, _OFFER, nulls_match=True))
