@@ -197,7 +197,7 @@ def merge_report_rows(
 
     accepted = rows.where(complete).select(table.columns)
     outdated = accepted if grain.keeps_last_good_row else rows
-    merged = without_ids(stored, outdated, "id").unionByName(accepted)
+    current = without_ids(stored, outdated, "id")
     quarantined = draft.read(grain.quarantine, partitions)
     still_rejected = join_null_safe(quarantined, rows.select(key), key, "left_anti")
     newly_rejected = incomplete_rows(rows, table.required).select(grain.quarantine.columns)
@@ -205,7 +205,7 @@ def merge_report_rows(
     in_parallel(
         draft.store.spark,
         [
-            partial(draft.replace, table, merged, partitions, unchanged),
+            partial(draft.replace, table, current, partitions, unchanged, accepted),
             partial(draft.replace, grain.quarantine, rejected, partitions),
         ],
     )

@@ -10,6 +10,8 @@ from pyspark.sql.types import StructType
 from starloom.functions.dates import report_period
 from starloom.operators.merge import OnMatch
 from starloom.operators.ranking import top_per_group
+from starloom.operators.repeats import split_repeats
+from starloom.operators.skew import is_bulky
 from starloom.plans.mart.delta import restrict_to_keys
 from starloom.plans.mart.model import MONTHLY
 from starloom.plans.mart.refresh import merge_report_rows
@@ -42,7 +44,7 @@ def load_job(records: DataFrame, dimension_buckets: int = 16, month_buckets: int
     def merge(draft: Draft, batch: DataFrame) -> None:
         load = Load(batch, datetime.now(UTC), OnMatch.IF_PREFERRED)
         load.merge_dimensions(draft, dimensions)
-        load.merge_orders(draft, orders)
+        load.merge_orders(draft, orders, all_known=True)
 
     return StreamJob("load", records, merge)
 
@@ -56,13 +58,16 @@ def report_job(orders: DataFrame, dimensions: Star) -> StreamJob:
     """
 
     def refresh(draft: Draft, batch: DataFrame) -> None:
-        draft.append(RECEIVED_ORDERS, batch)
         months = RECEIVED_ORDERS.partitions_of(batch)
         keys = batch.select("customer_id", report_period().alias("report_period")).distinct()
         received = dimensions.with_orders(draft.read(RECEIVED_ORDERS, months))
-        touched = restrict_to_keys(received, keys)
-        latest = top_per_group(touched, [ORDERS.id_column], [F.desc("load_dttm")])
-        affected = received.with_orders(materialize(latest)).without_unused_rows()
+        earlier = materialize(restrict_to_keys(received, keys), compact=True)
+        draft.append(RECEIVED_ORDERS, batch, is_bulky(batch))
+        touched = earlier.unionByName(batch.select(earlier.columns))
+        single, versions = split_repeats(touched, F.col(ORDERS.id_column))
+        latest = top_per_group(versions, [ORDERS.id_column], [F.desc("load_dttm")])
+        current = single.unionByName(materialize(latest, compact=True))
+        affected = received.with_orders(current).without_unused_rows()
         merge_report_rows(draft, MONTHLY, MONTHLY.compute(affected), keys, months)
 
     return StreamJob("report", orders, refresh)
