@@ -17,7 +17,7 @@ from starloom.functions.measures import (
     total_spend,
 )
 from starloom.operators.columns import cast_to_schema
-from starloom.operators.grouping import distinct_count, favourite, median, summarize
+from starloom.operators.grouping import distinct_count, favourite, median, summarize, summary_tasks
 from starloom.operators.joins import Lookup
 from starloom.operators.pagerank import bipartite_pagerank
 from starloom.operators.ranking import top_per_group
@@ -57,6 +57,7 @@ def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
             favourite("product_type", "top_product_category", key),
         ],
         wide=distinct_count("customer_id", "count_customers"),
+        tasks=summary_tasks(star.orders),
     ).withColumns(spend_ratios("gross_money"))
     return cast_to_schema(months.join(star[CRAFTSMEN], "craftsman_id"), CRAFTSMAN_REPORT)
 

@@ -1,14 +1,16 @@
 """Group rows in one pass, when most groups are tiny and a few are enormous."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import HotKeys
+from starloom.operators.skew import HotKeys, is_small
 
 _ROWS = "_rows"
+_ROWS_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -71,6 +73,15 @@ def distinct_count(column: str, name: str) -> WideMeasure:
     return WideMeasure(name, column, share, F.sum, lambda total: total)
 
 
+def summary_tasks(rows: DataFrame) -> int | None:
+    """How many tasks should ``summarize`` this many rows, or None if one could hold them all.
+
+    A task sorts its rows once per window. Spark would size it by their compressed bytes alone.
+    """
+    needed = 0 if is_small(rows) else math.ceil(rows.count() / _ROWS_PER_TASK)
+    return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def summarize(
     rows: DataFrame,
     key: Sequence[str],
@@ -79,6 +90,7 @@ def summarize(
     statistics: Sequence[Statistic],
     wide: WideMeasure,
     greatest: Sequence[str] = (),
+    tasks: int | None = None,
 ) -> DataFrame:
     """Aggregate by ``key``: sums and counts as ``totals``, and the maxima of ``greatest``.
 
@@ -88,10 +100,12 @@ def summarize(
     The rows are shuffled once, and only a hot group is split, by its wide column. An ordinary group
     comes out of that finished. A hot one is reduced to one cell per combination of the statistics'
     values, and these few cells are merged in the task that the key's first column selects. So a
-    join on that column needs no further shuffle.
+    join on that column needs no further shuffle. Both steps run in ``tasks`` tasks, if given.
     """
+    count = [tasks] if tasks else []
     salt = ["_salt"] if hot else []
-    rows = (hot.spread(rows, [wide.column]) if hot else rows).repartition(*hot.columns, *salt)
+    rows = hot.spread(rows, [wide.column]) if hot else rows
+    rows = rows.repartition(*count, *hot.columns, *salt)
     equals = Window.partitionBy(*hot.columns, *salt, wide.column)
     values = {s.name: s.of_rows.over(Window.partitionBy(*s.key, *salt)) for s in statistics}
     if hot:
@@ -108,7 +122,7 @@ def summarize(
     if hot:
         summed = groups.schema.fields[len(groups.columns) - len(totals) :]
         groups = (
-            groups.repartition(key[0])
+            groups.repartition(*count, key[0])
             .withColumns({statistic.name: statistic.of_cells for statistic in statistics})
             .groupBy(*key, *values)
             .agg(*merges, *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in summed])

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from starloom.functions.dates import customer_age
 from starloom.functions.measures import spend_ratios, spend_totals, status_counts
 from starloom.operators.columns import cast_to_schema
-from starloom.operators.grouping import favourite, median, most_frequent, summarize
+from starloom.operators.grouping import favourite, median, most_frequent, summarize, summary_tasks
 from starloom.operators.ranking import rank_within, top_per_group, value_counts
 from starloom.plans.warehouse.model import CRAFTSMEN, CUSTOMERS, PRODUCTS
 from starloom.plans.warehouse.star import DIMENSION_STAMPS, Star, star_join
@@ -113,6 +113,7 @@ def monthly_figures(star: Star, scope: Sequence[str], traced: bool = False) -> D
         ],
         wide=most_frequent("craftsman_id", "top_craftsman_id"),
         greatest=stamps,
+        tasks=summary_tasks(star.orders),
     )
     return months.withColumns(spend_ratios("customer_money") | {"orders": F.col("count_order")})
 
