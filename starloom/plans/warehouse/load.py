@@ -4,7 +4,7 @@ Each half is published in one step, and rows are matched by natural key. A load
 therefore finished by running it again, and the ids that it has already given stay.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, partial
@@ -44,7 +44,8 @@ from starloom.plans.warehouse.model import (
 from starloom.plans.warehouse.star import ORDERS_PENDING, Star
 from starloom.plans.warehouse.store import Warehouse
 from starloom.session import in_parallel
-from starloom.sources.staging import Sources, all_records, check_sources, source_reader
+from starloom.sources.extracts import ORDER_DATE, Extract, Records, as_extracts, from_each
+from starloom.sources.staging import Sources, check_sources, open_records, source_reader
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.storage.scratch import materialize, temporary_work
 from starloom.storage.store import Draft
@@ -67,7 +68,7 @@ class Load:
     overwritten value in the change log.
     """
 
-    records: DataFrame
+    records: Records
     run_ts: datetime
     on_match: OnMatch = OnMatch.ALWAYS
     log_changes: bool = False
@@ -99,7 +100,8 @@ class Load:
     def quarantine(self, draft: Draft, key: Sequence[str] = RECORD_KEY) -> None:
         """Add the records with a null in ``key`` to the quarantine, unless it has them already."""
         known = draft.read(REJECTED_RECORDS, self._months)
-        draft.append(REJECTED_RECORDS, new_rows(incomplete_rows(self.records, key), known))
+        rejected = from_each(self.records, lambda extract: extract.incomplete(key))
+        draft.append(REJECTED_RECORDS, new_rows(incomplete_rows(rejected, key), known))
 
     def merge_table(
         self, draft: Draft, entity: Entity, all_known: bool = False
@@ -109,11 +111,14 @@ class Load:
         Only the partitions into which a record falls are read, and only those in which a row then
         differs are written.
         """
-        table, incoming, partitions = entity.table, self.records, None
+        table, partitions = entity.table, None
         if entity.name == ORDERS.name:
             incoming = resolve_keys(self.records, Star(draft.read), all_known=all_known)
-            if are_few(self.records, draft.read(table), RECORD_KEY):
+            if are_few(self._orders, draft.read(table), [ORDER_DATE]):
                 incoming = materialize(incoming)
+        else:
+            values = [*entity.key, *entity.rule.attributes]
+            incoming = from_each(self.records, lambda extract: extract.ordered(values))
         if table.partition:
             partitions = self._months if table is ORDERS.table else table.partitions_of(incoming)
         concerned, others = split_by_keys(draft.read(table, partitions), incoming, entity.key)
@@ -121,9 +126,13 @@ class Load:
         merged = identify_inserts(merged, entity.rule, draft.last_id(table))
         return merged, _write_changes(draft, entity, merged, others)
 
+    @cached_property
+    def _orders(self) -> DataFrame:
+        return union_all((each.orders for each in as_extracts(self.records)), fill_missing=True)
+
     @cached_property
     def _months(self) -> list[str]:
-        return ORDERS.table.partitions_of(self.records)
+        return ORDERS.table.partitions_of(self._orders)
 
     def _merge(
         self,
@@ -161,15 +170,16 @@ def load_warehouse(
 
 def stage(
     spark: SparkSession, sources: Sources, systems: Sequence[SourceSystem] = SYSTEMS
-) -> DataFrame:
-    """Check the sources and compute their records once, since every step of a load reads them.
+) -> Records:
+    """Check the sources and make their records cheap to read, since every step of a load does so.
 
-    Repeats stay in: each step keeps one row per key, so dropping them would only add a shuffle.
+    Few records are joined and written once. Many stay in their tables, and each step joins only
+    what it needs. Repeats stay in: each step keeps one row per key.
     """
 
-    def compute() -> DataFrame:
-        read = source_reader(spark, sources, systems)
-        return materialize(all_records(read, systems), compact=True)
+    def compute() -> Records:
+        records = open_records(source_reader(spark, sources, systems), systems)
+        return materialize(records, compact=True) if isinstance(records, DataFrame) else records
 
     _, records = in_parallel(spark, [partial(check_sources, spark, sources, systems), compute])
     return records
@@ -182,29 +192,33 @@ def id_lookup(rows: DataFrame, dimension: Entity, how: str = "inner") -> Lookup:
 
 
 def resolve_keys(
-    records: DataFrame, star: Star, *other_columns: str, all_known: bool = False
+    records: Records, star: Star, *other_columns: str, all_known: bool = False
 ) -> DataFrame:
     """Swap the records' natural keys for warehouse ids. Records with an unknown key drop out.
 
     Unless they are few, the records go through the joins with hashes in place of their text. If
     their complete keys are ``all_known`` to the star, its keys alone prove the hashes unambiguous.
+    The lookups of an extract are resolved before they meet its orders.
     """
-    values = [*ORDERS.rule.attributes, *other_columns]
-    keyed = on_disk(records.select(*RECORD_KEY, *values))
-    tables = {d: narrowed(star[d], keyed, d.key) for d in DIMENSIONS}
-
-    def hashed_lookup(dimension: Entity) -> Lookup:
-        asked = [] if all_known else [keyed.select(dimension.key)]
-        lookup = id_lookup(union_all([tables[dimension], *asked], fill_missing=True), dimension)
+    values, few = [*ORDERS.rule.attributes, *other_columns], False
+    if isinstance(records, DataFrame):
+        records = on_disk(records.select(*RECORD_KEY, *values))
+        few = is_small(records)
+    extracts = as_extracts(records)
+
+    def lookup_of(dimension: Entity) -> Lookup:
+        key = dimension.key
+        holders = union_all((extract.table_with(key) for extract in extracts), fill_missing=True)
+        table = narrowed(star[dimension], holders, key)
+        if few:
+            return id_lookup(table, dimension)
+        asked = [] if all_known else [holders.select(key)]
+        lookup = id_lookup(union_all([table, *asked], fill_missing=True), dimension)
         return by_hash(lookup, dimension.id_column, f"{dimension.name}_hash")
 
-    if is_small(keyed):
-        lookups = [id_lookup(tables[d], d) for d in DIMENSIONS]
-    else:
-        lookups = in_parallel(keyed.sparkSession, [partial(hashed_lookup, d) for d in DIMENSIONS])
-    complete = keyed.dropna(subset=[name for d in DIMENSIONS for name in d.key])
-    hashed = complete.withColumns({f"{d.name}_hash": key_hash(d.key) for d in DIMENSIONS})
-    return join_lookups(hashed, lookups).select(*ORDERS.key, *values)
+    spark = extracts[0].orders.sparkSession
+    ids = dict(zip(DIMENSIONS, in_parallel(spark, [partial(lookup_of, d) for d in DIMENSIONS])))
+    return from_each(extracts, partial(_resolve_extract, ids=ids, values=values))
 
 
 def changed_values(entity: Entity, merged: DataFrame) -> DataFrame:
@@ -229,6 +243,29 @@ def changed_values(entity: Entity, merged: DataFrame) -> DataFrame:
     )
 
 
+def _resolve_extract(extract: Extract, ids: dict[Entity, Lookup], values: list[str]) -> DataFrame:
+    """Resolve each table's own natural keys, and then join the tables by the source's ids."""
+    links = {name: f"_source_{name}" for lookup in extract.lookups for name in lookup.key}
+
+    def resolve(table: DataFrame, linked: Iterable[str], *lookups: Lookup) -> DataFrame:
+        held = [d for d in DIMENSIONS if extract.table_with(d.key) is table]
+        text = [name for d in held for name in d.key]
+        complete = table.dropna(subset=text) if held else table
+        hashed = complete.withColumns({f"{d.name}_hash": key_hash(d.key) for d in held})
+        keys = [name for d in held for name in ids[d].key]
+        own = [ORDER_DATE, *values] if table is extract.orders else []
+        rows = hashed.select(*keys, *own, *[F.col(name).alias(links[name]) for name in linked])
+        spread_by = [] if own else [links[name] for name in linked]
+        return join_lookups(rows, [*(ids[d] for d in held), *lookups], spread_by).drop(*keys)
+
+    def resolved_lookup(lookup: Lookup) -> Lookup:
+        table = materialize(resolve(lookup.table, lookup.key), compact=True)
+        return Lookup(table, [links[name] for name in lookup.key])
+
+    orders = resolve(extract.orders, links, *map(resolved_lookup, extract.lookups))
+    return orders.select(*ORDERS.key, *values)
+
+
 def _write_changes(
     draft: Draft, entity: Entity, merged: DataFrame, others: DataFrame | None
 ) -> MergeCounts:

@@ -49,7 +49,7 @@ from starloom.sources.deliveries import delivery_reader
 from starloom.sources.staging import all_records, staged_records
 from starloom.sources.systems import EXT, EXT_CUSTOMERS, SYSTEMS
 from starloom.sources.tables import folder_reader, read_table
-from starloom.storage.scratch import temporary_work, work_folder
+from starloom.storage.scratch import materialize, temporary_work, work_folder
 
 WAREHOUSE_IDS = ("order_id", "product_id", "craftsman_id", "customer_id")
 RECORD_VALUES = tuple(name for name in ORDER_RECORD.fieldNames() if name not in WAREHOUSE_IDS)
@@ -164,10 +164,11 @@ def load_then_replay_changes_only(
 
     rewritten = map(table.partition_in, set(second.folders(table)) - set(first.folders(table)))
     logged = (F.col("table_name") == table.name) & (F.col("load_dttm") == instant(next_run_ts))
-    changed = second.read(CHANGE_LOG).where(logged).select("row_id").distinct()
+    changed = materialize(second.read(CHANGE_LOG).where(logged).select("row_id").distinct())
     action = F.when(order_id > first.last_id(table), INSERTED).when(F.isnotnull("row_id"), UPDATED)
-    orders = orders_with_attributes(Star.published(second), with_stamps=True)
-    return orders.join(changed, order_id == F.col("row_id"), "left").select(
+    star = Star.published(second)
+    marked = star.with_orders(star.orders.join(changed, order_id == F.col("row_id"), "left"))
+    return orders_with_attributes(marked, with_stamps=True).select(
         order_id,
         F.when(order_id <= given.last_id(table), order_id).alias("old_order_id"),
         *RECORD_VALUES,

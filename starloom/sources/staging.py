@@ -1,17 +1,21 @@
 """Rebuild the common order record from each source system and drop duplicates."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.errors import SourceSchemaError
 from starloom.operators.columns import cast_to_schema
-from starloom.operators.joins import Lookup, join_lookups, narrowed, union_all
+from starloom.operators.joins import Lookup, join_lookups, narrowed, on_disk, union_all
 from starloom.operators.repeats import distinct_rows
 from starloom.operators.skew import is_small
-from starloom.schemas import ORDER_RECORD
+from starloom.schemas import CRAFTSMAN, CUSTOMER, ORDER, ORDER_RECORD, PRODUCT
+from starloom.session import in_parallel
+from starloom.sources.extracts import Extract, Records
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.sources.tables import TableReader, read_table, require_columns
+from starloom.storage.scratch import materialize
 from starloom.storage.store import Store
 from starloom.storage.table import Table
 
@@ -73,11 +77,39 @@ def all_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) ->
     return union_all(source_records(read, system) for system in systems)
 
 
+def source_extract(read: TableReader, system: SourceSystem) -> Extract:
+    """``source_records`` as an extract, joined only if its tables do not divide up as one needs."""
+
+    def stored(table: Table) -> DataFrame:
+        return on_disk(cast_to_schema(read(table), table.schema))
+
+    own, *others = [
+        {system.table_with(field.name).name for field in values}
+        for _, *values in (ORDER, CRAFTSMAN, PRODUCT, CUSTOMER)
+    ]
+    if own != {system.orders.name} or any(len(holders) > 1 for holders in others):
+        return Extract(materialize(source_records(read, system), compact=True))
+    lookups = [Lookup(distinct_rows(stored(each.table)), each.key) for each in system.lookups]
+    return Extract(stored(system.orders), lookups)
+
+
+def open_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) -> Records:
+    """``all_records`` if the orders are few, and otherwise the same as one extract per system."""
+    if has_few_orders(read, systems):
+        return all_records(read, systems)
+    spark = read(systems[0].orders).sparkSession
+    return in_parallel(spark, [partial(source_extract, read, system) for system in systems])
+
+
+def has_few_orders(read: TableReader, systems: Sequence[SourceSystem]) -> bool:
+    """Whether the orders of every system are so few that moving their text costs little."""
+    return all(is_small(read(system.orders)) for system in systems)
+
+
 def staged_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) -> DataFrame:
     """The distinct records of all systems. Nulls are equal, and text is compared exactly."""
     records = all_records(read, systems)
-    few = all(is_small(read(system.orders)) for system in systems)
-    return records.distinct() if few else distinct_rows(records)
+    return records.distinct() if has_few_orders(read, systems) else distinct_rows(records)
 
 
 def stage_table(rows: DataFrame, store: Store, name: str) -> DataFrame:
