@@ -285,7 +285,8 @@ def _write_changes(
     if partitions or table.partition and None in draft.partitions(table):
         labels = [partition.label for partition in partitions]
         due = table.partition_label().isin(labels)
+        rows = merged.where(due).select(table.columns)
         unchanged = None if others is None else others.where(due)
         draft.reserve_ids(table, counts.inserted)
-        draft.replace(table, merged.where(due), labels, unchanged)
+        draft.replace(table, merged.limit(0), labels, unchanged, rows)
     return counts

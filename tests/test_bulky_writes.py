@@ -3,11 +3,17 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.defaults import EXTRACT_TIME
 from starloom.errors import ConstraintError
+from starloom.plans.warehouse.load import Load
+from starloom.plans.warehouse.store import Warehouse
+from starloom.sources.systems import SRC1_ORDERS
+from starloom.sources.tables import read_table
 from starloom.storage.scratch import materialize
 from starloom.storage.store import Store
 from starloom.storage.table import Table
 from tests.compare import assert_same, rows_shuffled
+from tests.made_up import order, record, star_tables
 
 
 def test_bulky_rows_are_written_where_they_are(spark, tmp_path, configure):
@@ -21,3 +27,22 @@ def test_bulky_rows_are_written_where_they_are(spark, tmp_path, configure):
     keyed = Table("keyed", rows.schema, "id", partition=table.partition)
     with pytest.raises(ConstraintError, match="unique"):
         draft.replace(keyed, rows.where("id = 7"), added=rows)
+
+
+def test_bulky_merge_is_stored_without_another_shuffle(spark, tmp_path, as_if_large, configure):
+    orders = [order(n, f"2022-0{n % 2 + 1}-03", customer_id=n) for n in range(5000)]
+    arriving = [record(order(1, "2022-01-03")), record(order(2, "2022-02-03", status="done"))]
+    folder = star_tables(tmp_path / "given", orders, src1_orders_wide=arriving)
+
+    def load(name: str) -> tuple:
+        warehouse = Warehouse(spark, str(tmp_path / name)).adopt(folder)
+        run = Load(read_table(spark, folder, SRC1_ORDERS), EXTRACT_TIME)
+        with warehouse.begin() as draft:
+            shuffled = rows_shuffled(spark, lambda: run.merge_orders(draft))
+        return shuffled, warehouse.star().orders
+
+    usual, expected = load("usual")
+    configure("spark.sql.files.maxPartitionBytes", "16384")
+    bulky, stored = load("bulky")
+    assert bulky < usual - 0.9 * len(orders)
+    assert_same(stored, expected)

@@ -37,3 +37,8 @@ def lean(spark, as_if_large):
 def test_load_and_second_delivery(spark, folder, lean):
     rows = lean(queries.load_then_replay_changes_only, spark, folder)
     assert [row.action for row in rows] == ["kept"] * WORDY_ORDERS
+
+
+def test_whole_load(spark, folder, lean):
+    rows = lean(queries.load_warehouse, spark, folder)
+    assert sorted(row.old_order_id for row in rows) == list(range(WORDY_ORDERS))
