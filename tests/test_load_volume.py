@@ -42,3 +42,8 @@ def test_load_and_second_delivery(spark, folder, lean):
 def test_whole_load(spark, folder, lean):
     rows = lean(queries.load_warehouse, spark, folder)
     assert sorted(row.old_order_id for row in rows) == list(range(WORDY_ORDERS))
+
+
+def test_added_source(spark, folder, lean):
+    rows = lean(queries.add_external_source, spark, folder)
+    assert sorted(row.rows_after for row in rows) == [1, 100, 101, WORDY_ORDERS]
