@@ -1,6 +1,6 @@
 """Account for what each source system contributed to a load."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from starloom.functions.nulls import sum_or_zero
 from starloom.operators.joins import union_all
 from starloom.plans.warehouse.load import resolve_keys
-from starloom.plans.warehouse.model import ENTITIES, ORDERS, RECORD_KEY, Entity
+from starloom.plans.warehouse.model import DIMENSIONS, ENTITIES, ORDERS, RECORD_KEY, Entity
 from starloom.plans.warehouse.star import Star
-from starloom.sources.staging import source_records
+from starloom.sources.extracts import Extract
+from starloom.sources.staging import has_few_orders, open_records, source_records
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.sources.tables import TableReader
 from starloom.storage.scratch import materialize
@@ -26,16 +27,11 @@ def source_contributions(
     other has. ``rows_updated`` and ``rows_inserted`` count the old and the new rows with such a
     key. A row counts for every system that offers its key, whichever record won.
     """
-    columns = *RECORD_KEY, *ORDERS.rule.attributes
-    tagged = [
-        source_records(read, system).select(*columns, F.lit(1 << position).alias("systems"))
-        for position, system in enumerate(systems)
-    ]
-    records, star = materialize(union_all(tagged), compact=True), Star.published(after)
+    star = Star.published(after)
+    offers = _offers(read, systems, star)
 
     def tally(entity: Entity) -> DataFrame:
-        incoming = resolve_keys(records, star, "systems") if entity is ORDERS else records
-        complete = incoming.dropna(subset=entity.key)
+        complete = offers[entity].dropna(subset=entity.key)
         offered = complete.groupBy(entity.key).agg(F.bit_or("systems").alias("systems"))
         is_new = F.col(entity.id_column) > before.last_id(entity.table)
         ages = F.count_if(~is_new).alias("old_rows"), F.count_if(is_new).alias("new_rows")
@@ -46,6 +42,27 @@ def source_contributions(
     return union_all(map(tally, ENTITIES))
 
 
+def _offers(
+    read: TableReader, systems: Sequence[SourceSystem], star: Star
+) -> dict[Entity, DataFrame]:
+    """The keys that the records have for each table, with their system's bit as ``systems``."""
+
+    def tagged(parts: Iterable[DataFrame]) -> list[DataFrame]:
+        return [part.withColumn("systems", F.lit(1 << bit)) for bit, part in enumerate(parts)]
+
+    if has_few_orders(read, systems):
+        columns = *RECORD_KEY, *ORDERS.rule.attributes
+        parts = tagged(source_records(read, system).select(*columns) for system in systems)
+        records = materialize(union_all(parts), compact=True)
+        offers = dict.fromkeys(DIMENSIONS, records)
+    else:
+        extracts = open_records(read, systems)
+        orders = tagged(extract.orders for extract in extracts)
+        records = [Extract(rows, extract.lookups) for rows, extract in zip(orders, extracts)]
+        offers = {d: union_all(tagged(e.ordered(d.key) for e in extracts)) for d in DIMENSIONS}
+    return offers | {ORDERS: resolve_keys(records, star, "systems", all_known=True)}
+
+
 def _counts(entity: Entity, position: int, system: SourceSystem) -> Column:
     offers = F.getbit("systems", F.lit(position)) == 1
     return F.struct(

@@ -5,6 +5,9 @@ from random import Random
 import pytest
 
 from starloom.plans.warehouse import queries
+from starloom.plans.warehouse.store import Warehouse
+from starloom.quality.contributions import source_contributions
+from starloom.sources.staging import open_sources
 from tests.compare import bytes_shuffled
 from tests.made_up import WORDY_BYTES, WORDY_ORDERS, customer, order, product, record, star_tables
 
@@ -47,3 +50,9 @@ def test_whole_load(spark, folder, lean):
 def test_added_source(spark, folder, lean):
     rows = lean(queries.add_external_source, spark, folder)
     assert sorted(row.rows_after for row in rows) == [1, 100, 101, WORDY_ORDERS]
+
+
+def test_account_of_contributions(spark, folder, lean, tmp_path):
+    loaded = Warehouse(spark, str(tmp_path)).adopt(folder).snapshot()
+    rows = lean(source_contributions, open_sources(spark, folder), loaded, loaded)
+    assert [row.rows_updated for row in rows if row.source == "ext"] == [1, 100, 101, WORDY_ORDERS]
