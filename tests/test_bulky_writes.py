@@ -46,3 +46,9 @@ def test_bulky_merge_is_stored_without_another_shuffle(spark, tmp_path, as_if_la
     bulky, stored = load("bulky")
     assert bulky < usual - 0.9 * len(orders)
     assert_same(stored, expected)
+
+
+def test_compact_rows_of_one_task_are_read_by_several(spark):
+    rows = materialize(spark.range(0, 600_000, numPartitions=1), compact=True)
+    assert rows.count() == 600_000
+    assert rows.select(F.spark_partition_id()).distinct().count() > 1

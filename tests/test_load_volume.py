@@ -56,3 +56,8 @@ def test_account_of_contributions(spark, folder, lean, tmp_path):
     loaded = Warehouse(spark, str(tmp_path)).adopt(folder).snapshot()
     rows = lean(source_contributions, open_sources(spark, folder), loaded, loaded)
     assert [row.rows_updated for row in rows if row.source == "ext"] == [1, 100, 101, WORDY_ORDERS]
+
+
+def test_first_load(spark, folder, lean):
+    rows = lean(queries.load_warehouse_first, spark, folder)
+    assert sorted(row.order_id for row in rows) == list(range(1, WORDY_ORDERS + 1))
