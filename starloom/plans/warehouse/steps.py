@@ -28,7 +28,7 @@ def distinct_dimension(
 
 def resolve_keys(spark: SparkSession, folder: str) -> DataFrame:
     """What the order merge takes in: the winning state of each order, under warehouse ids."""
-    records = staging.all_records(folder_reader(spark, folder))
+    records = staging.open_records(folder_reader(spark, folder))
     resolved = load.resolve_keys(records, star.Star.open(spark, folder))
     return merge.pick_winners(resolved, ORDERS.key, ORDERS.rule.prefer)
 

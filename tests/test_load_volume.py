@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from starloom.plans.warehouse import queries
+from starloom.plans.warehouse import queries, steps
 from starloom.plans.warehouse.store import Warehouse
 from starloom.quality.contributions import source_contributions
 from starloom.sources.staging import open_sources
@@ -61,3 +61,9 @@ def test_account_of_contributions(spark, folder, lean, tmp_path):
 def test_first_load(spark, folder, lean):
     rows = lean(queries.load_warehouse_first, spark, folder)
     assert sorted(row.order_id for row in rows) == list(range(1, WORDY_ORDERS + 1))
+
+
+def test_resolved_keys(spark, folder, lean):
+    rows = lean(steps.resolve_keys, spark, folder)
+    found = sorted((row.product_id, row.customer_id) for row in rows)
+    assert found == sorted((n % 100, n % 101) for n in range(WORDY_ORDERS))
