@@ -46,7 +46,7 @@ from starloom.plans.warehouse.store import Warehouse
 from starloom.schemas import ORDER_RECORD
 from starloom.session import in_parallel
 from starloom.sources.deliveries import delivery_reader
-from starloom.sources.staging import all_records, staged_records
+from starloom.sources.staging import all_records, open_staged_records
 from starloom.sources.systems import EXT, EXT_CUSTOMERS, SYSTEMS
 from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.scratch import materialize, temporary_work, work_folder
@@ -206,7 +206,7 @@ def upsert_orders(spark: SparkSession, folder: str, run_ts: datetime = EXTRACT_T
 
 def resolve_order_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The staged orders whose people and product the warehouse knows, under the warehouse's ids."""
-    records = staged_records(folder_reader(spark, folder))
+    records = open_staged_records(folder_reader(spark, folder))
     return load.resolve_keys(records, Star.open(spark, folder))
 
 

@@ -4,15 +4,16 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.errors import SourceSchemaError
 from starloom.operators.columns import cast_to_schema
 from starloom.operators.joins import Lookup, join_lookups, narrowed, on_disk, union_all
-from starloom.operators.repeats import distinct_rows
+from starloom.operators.repeats import distinct_rows, split_repeats
 from starloom.operators.skew import is_small
 from starloom.schemas import CRAFTSMAN, CUSTOMER, ORDER, ORDER_RECORD, PRODUCT
 from starloom.session import in_parallel
-from starloom.sources.extracts import Extract, Records
+from starloom.sources.extracts import Extract, Records, from_each
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.sources.tables import TableReader, read_table, require_columns
 from starloom.storage.scratch import materialize
@@ -112,6 +113,27 @@ def staged_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS)
     return records.distinct() if has_few_orders(read, systems) else distinct_rows(records)
 
 
+def open_staged_records(read: TableReader, systems: Sequence[SourceSystem] = SYSTEMS) -> Records:
+    """``staged_records``, as extracts unless the orders are few.
+
+    A record can repeat only if its order does, so only such orders are joined and compared in full.
+    """
+    if has_few_orders(read, systems):
+        return staged_records(read, systems)
+    extracts = open_records(read, systems)
+    shared = sorted(set(ORDER_RECORD.names).intersection(*(e.orders.columns for e in extracts)))
+    tagged = [e.orders.withColumn("_extract", F.lit(n)) for n, e in enumerate(extracts)]
+    single, suspects = split_repeats(union_all(tagged, fill_missing=True), F.xxhash64(*shared))
+
+    def part_of(orders: DataFrame, extract: Extract) -> DataFrame:
+        own = F.col("_extract") == extracts.index(extract)
+        return orders.where(own).select(extract.orders.columns)
+
+    compared = from_each(extracts, lambda e: e.joined(part_of(suspects, e))).distinct()
+    unrepeated = [Extract(part_of(single, e), e.lookups) for e in extracts]
+    return [*unrepeated, Extract(materialize(compared, compact=True))]
+
+
 def stage_table(rows: DataFrame, store: Store, name: str) -> DataFrame:
     """Replace the store's staging table of that name with ``rows`` and return the stored rows."""
     table = Table(name, rows.schema)

@@ -67,3 +67,20 @@ def test_resolved_keys(spark, folder, lean):
     rows = lean(steps.resolve_keys, spark, folder)
     found = sorted((row.product_id, row.customer_id) for row in rows)
     assert found == sorted((n % 100, n % 101) for n in range(WORDY_ORDERS))
+
+
+def test_staging_table(spark, folder, lean):
+    assert len(lean(steps.stage_table, spark, folder)) == WORDY_ORDERS
+
+
+def test_staging_table_drops_copies_but_keeps_versions(spark, tmp_path, as_if_large):
+    mirrored, single = record(order(1, status="done")), record(order(2))
+    folder = star_tables(
+        tmp_path,
+        [],
+        src1_orders_wide=[mirrored],
+        ext_orders=[mirrored, mirrored, single],
+        ext_customers=[customer(1), customer(1), customer(1, address="Moved")],
+    )
+    statuses = sorted(row.order_status for row in steps.stage_table(spark, folder).collect())
+    assert statuses == ["created", "created", "done", "done"]
