@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import EXTRACT_TIME, NEXT_DELIVERY_TIME
 from starloom.functions.dates import instant, latest_stamp, report_period
-from starloom.operators.joins import side_by_side, union_all
+from starloom.operators.joins import join_null_safe, side_by_side, union_all
 from starloom.operators.merge import (
     INSERTED,
     KEPT,
@@ -267,19 +267,26 @@ def order_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merge_one(spark: SparkSession, folder: str, entity: Entity, run_ts: datetime) -> DataFrame:
-    """Merge one table alone; return its stored rows with their ``old_id`` and ``action``."""
+    """Merge one table alone; return its stored rows with their ``old_id`` and ``action``.
+
+    Stamp and id tell the action. Only kept rows that already had the run's stamp are looked up.
+    """
     tables, key = (ENTITIES, RECORD_KEY) if entity is ORDERS else ([entity], entity.key)
     adopt = partial(Warehouse(spark, work_folder(spark)).adopt, folder, tables)
     warehouse, records = in_parallel(spark, [adopt, partial(load.stage, spark, folder)])
-    run = Load(records, run_ts)
+    run, given = Load(records, run_ts), warehouse.snapshot()
     with warehouse.begin() as draft:
         steps = partial(run.merge_table, draft, entity), partial(run.quarantine, draft, key)
         (merged, _), _ = in_parallel(spark, steps)
 
     id_column, *values = entity.table.columns
-    written = merged.where(F.col("action") != KEPT).select(id_column, "action")
-    rows = draft.read(entity.table).join(written, id_column, "left")
-    action = F.coalesce("action", F.lit(KEPT))
+    stamped = F.col("load_dttm") == instant(run_ts)
+    stamped_before = given.read(entity.table).where(stamped).select(id_column).distinct()
+    restamped = merged.where(f"action = '{UPDATED}' AND previous.load_dttm = load_dttm")
+    kept = unmatched(stamped_before, restamped, [id_column]).withColumn("action", F.lit(KEPT))
+    rows = join_null_safe(draft.read(entity.table), materialize(kept), [id_column], "left")
+    is_new = F.col(id_column) > given.last_id(entity.table)
+    action = F.coalesce("action", F.when(is_new, INSERTED).when(stamped, UPDATED).otherwise(KEPT))
     old_id = F.when(action != INSERTED, F.col(id_column))
     return rows.select(id_column, old_id.alias("old_id"), *values, action.alias("action"))
 

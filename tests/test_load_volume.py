@@ -84,3 +84,19 @@ def test_staging_table_drops_copies_but_keeps_versions(spark, tmp_path, as_if_la
     )
     statuses = sorted(row.order_status for row in steps.stage_table(spark, folder).collect())
     assert statuses == ["created", "created", "done", "done"]
+
+
+def test_order_merge(spark, folder, lean):
+    rows = lean(queries.upsert_orders, spark, folder)
+    assert [row.action for row in rows] == ["updated"] * WORDY_ORDERS
+
+
+def test_actions_need_no_shuffle_even_if_a_kept_row_has_the_stamp(spark, tmp_path, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "4096")
+    stored = [order(0, "2022-01-04"), *map(order, range(1, 5000))]
+    arriving = [record(order(1, status="done")), record(order(2, "2022-01-05"))]
+    folder = star_tables(tmp_path, stored, src1_orders_wide=arriving)
+    merged = queries.upsert_orders(spark, folder, stored[0]["load_dttm"])
+    assert bytes_shuffled(spark, merged.collect) == 0
+    actions = [row.action for row in merged.orderBy("order_id").collect()]
+    assert actions == ["kept", *["updated"] * 4999, "inserted"]
