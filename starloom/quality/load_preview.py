@@ -19,7 +19,7 @@ from starloom.plans.warehouse.load import id_lookup, resolve_keys
 from starloom.plans.warehouse.model import CUSTOMERS, DIMENSIONS, ORDERS, RECORD_KEY, Entity
 from starloom.plans.warehouse.star import Star, star_join
 from starloom.schemas import DATE, MONEY
-from starloom.sources.staging import all_records, source_records, staged_records
+from starloom.sources.staging import all_records, open_records, source_records, staged_records
 from starloom.sources.systems import SYSTEMS, SourceSystem
 from starloom.sources.tables import folder_reader, read_table
 from starloom.storage.scratch import materialize
@@ -87,7 +87,7 @@ def order_status_transitions(
 ) -> DataFrame:
     """How a load would move stored orders between statuses, and set or clear completion dates."""
     star = Star.open(spark, warehouse or folder)
-    records = all_records(folder_reader(spark, folder), systems).select(*RECORD_KEY, *_STATE)
+    records = open_records(folder_reader(spark, folder), systems)
     merged = merge_rows(star.orders, resolve_keys(records, star), ORDERS.rule, datetime.now(UTC))
     before, after = F.col("previous.order_completion_date"), F.col("order_completion_date")
     return (

@@ -7,6 +7,7 @@ import pytest
 from starloom.plans.warehouse import queries, steps
 from starloom.plans.warehouse.store import Warehouse
 from starloom.quality.contributions import source_contributions
+from starloom.quality.load_preview import order_status_transitions
 from starloom.sources.staging import open_sources
 from tests.compare import bytes_shuffled
 from tests.made_up import WORDY_BYTES, WORDY_ORDERS, customer, order, product, record, star_tables
@@ -100,3 +101,9 @@ def test_actions_need_no_shuffle_even_if_a_kept_row_has_the_stamp(spark, tmp_pat
     assert bytes_shuffled(spark, merged.collect) == 0
     actions = [row.action for row in merged.orderBy("order_id").collect()]
     assert actions == ["kept", *["updated"] * 4999, "inserted"]
+
+
+def test_status_preview(spark, folder, lean):
+    assert lean(order_status_transitions, spark, folder) == [
+        ("created", "created", WORDY_ORDERS, 0, 0, 0)
+    ]
