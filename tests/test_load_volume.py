@@ -107,3 +107,7 @@ def test_status_preview(spark, folder, lean):
     assert lean(order_status_transitions, spark, folder) == [
         ("created", "created", WORDY_ORDERS, 0, 0, 0)
     ]
+
+
+def test_load_without_changes(spark, folder, lean):
+    assert lean(queries.load_changes_only, spark, folder) == []
