@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import HotKeys, is_small
+from starloom.operators.skew import HotKeys, find_hot_keys, is_small
 
 _ROWS = "_rows"
 _ROWS_PER_TASK = 250_000
@@ -82,6 +82,11 @@ def summary_tasks(rows: DataFrame) -> int | None:
     return max(needed, rows.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
 
 
+def find_hot_groups(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """``find_hot_keys``, with every value that is too heavy for one of the ``summary_tasks``."""
+    return find_hot_keys(rows, keys, _ROWS_PER_TASK)
+
+
 def summarize(
     rows: DataFrame,
     key: Sequence[str],

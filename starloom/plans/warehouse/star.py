@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starloom.errors import WarehouseStateError
 from starloom.functions.dates import completion_days, instant, latest_stamp, report_period
+from starloom.operators.grouping import find_hot_groups
 from starloom.operators.joins import Lookup, join_salted, narrowed, shuffles_first, union_all
-from starloom.operators.skew import HotKeys, find_hot_keys, is_small
+from starloom.operators.skew import HotKeys, is_small
 from starloom.plans.warehouse.model import DIMENSIONS, ENTITIES, ORDERS, Entity
 from starloom.sources.tables import TableReader, folder_reader
 from starloom.storage.scratch import materialize
@@ -82,7 +83,7 @@ class Star:
         whole = self._whole
         if not whole._hot_keys:
             orders = whole.orders.withColumn("report_period", report_period())
-            whole._hot_keys = dict(zip(_WATCHED_KEYS, find_hot_keys(orders, _WATCHED_KEYS)))
+            whole._hot_keys = dict(zip(_WATCHED_KEYS, find_hot_groups(orders, _WATCHED_KEYS)))
         return whole._hot_keys[tuple(key)]
 
     def last_load_time(self) -> datetime | None:

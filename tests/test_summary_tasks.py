@@ -7,10 +7,12 @@ import pytest
 
 from starloom.analytics.craftsmen import craftsman_report
 from starloom.operators import grouping
+from starloom.plans.mart.queries import refresh_customer_snapshot
 from starloom.plans.report.queries import customer_snapshot
 from starloom.plans.report.steps import attach_favourites
 from starloom.plans.warehouse.star import Star
-from tests.compare import assert_same, plan_of
+from tests.compare import assert_same, plan_of, rows_of
+from tests.made_up import craftsman, customer, order, star_tables
 
 
 @pytest.mark.parametrize("query", [customer_snapshot, attach_favourites, craftsman_report])
@@ -21,3 +23,20 @@ def test_tasks_follow_the_number_of_orders(spark, sample, duck, as_if_large, mon
     tasks = set(map(int, re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(report))))
     assert tasks == {max(needed, spark.sparkContext.defaultParallelism)}
     assert_same(report, duck.defined(query.__name__))
+
+
+@pytest.fixture
+def busy_customer(tmp_path, as_if_large, monkeypatch) -> str:
+    """Customer 0 has a small share of the orders, yet three times as many as a task should get."""
+    monkeypatch.setattr(grouping, "_ROWS_PER_TASK", 50)
+    buyers = [0] * 150 + [n % 285 + 1 for n in range(2850)]
+    orders = [order(n, customer_id=buyer, craftsman_id=n % 40) for n, buyer in enumerate(buyers)]
+    people = {"d_customer": map(customer, range(286)), "d_craftsman": map(craftsman, range(40))}
+    return star_tables(tmp_path, orders, **people)
+
+
+def test_customer_with_too_many_orders_for_a_task_is_split(spark, busy_customer):
+    hot = Star.open(spark, busy_customer).hot(["customer_id"])
+    assert len(hot.hashes) == 1 and hot.salts >= 3
+    rows = refresh_customer_snapshot(spark, busy_customer).where("customer_id = 0")
+    assert rows_of(rows, "count_order", "top_craftsman_id") == [(150, "0")]
