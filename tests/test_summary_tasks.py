@@ -40,3 +40,10 @@ def test_customer_with_too_many_orders_for_a_task_is_split(spark, busy_customer)
     assert len(hot.hashes) == 1 and hot.salts >= 3
     rows = refresh_customer_snapshot(spark, busy_customer).where("customer_id = 0")
     assert rows_of(rows, "count_order", "top_craftsman_id") == [(150, "0")]
+
+
+def test_favourites_of_a_split_customer_cover_all_their_orders(spark, busy_customer):
+    favourites = attach_favourites(spark, busy_customer)
+    assert re.search(r"customer_id#\w+, _salt#\w+, \d+\), REPARTITION_BY_NUM", plan_of(favourites))
+    columns = "customer_id", "customer_money", "top_product_category", "top_craftsman_id"
+    assert rows_of(favourites, *columns)[0] == (0, 1500, "pottery", 0)
