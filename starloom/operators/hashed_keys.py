@@ -5,9 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import Lookup
+from starloom.operators.joins import Lookup, PackedLookup
 from starloom.storage.scratch import materialize
 
+# About 80 MB as a broadcast. With more keys, the rows that look them up are shuffled instead.
+_MOST_PACKED_KEYS = 4_000_000
+
 
 def key_hash(key: Sequence[str]) -> Column:
     """The eight bytes that stand for a key without nulls."""
@@ -24,4 +27,7 @@ def by_hash(lookup: Lookup, id_column: str, hash_column: str) -> Lookup:
     ids = materialize(table.select(key_hash(lookup.key).alias(hash_column), id_column))
     if ids.groupBy(hash_column).count().where("count > 1").count():
         return Lookup(table.dropna(subset=id_column), lookup.key)
-    return Lookup(ids.dropna(subset=id_column), [hash_column])
+    known = Lookup(ids.dropna(subset=id_column), [hash_column])
+    if known.is_small or (size := known.table.count()) > _MOST_PACKED_KEYS:
+        return known
+    return PackedLookup.of(known.table, hash_column, id_column, size)

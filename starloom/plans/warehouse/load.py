@@ -32,6 +32,7 @@ from starloom.operators.merge import (
     identify_inserts,
     merge_rows,
 )
+from starloom.operators.repeats import split_repeats
 from starloom.operators.skew import is_small
 from starloom.plans.warehouse.model import (
     CHANGE_LOG,
@@ -212,8 +213,11 @@ def resolve_keys(
         table = narrowed(star[dimension], holders, key)
         if few:
             return id_lookup(table, dimension)
-        asked = [] if all_known else [holders.select(key)]
-        lookup = id_lookup(union_all([table, *asked], fill_missing=True), dimension)
+        if all_known:
+            lookup = _own_id_lookup(table, dimension)
+        else:
+            asked = union_all([table, holders.select(key)], fill_missing=True)
+            lookup = id_lookup(asked, dimension)
         return by_hash(lookup, dimension.id_column, f"{dimension.name}_hash")
 
     spark = extracts[0].orders.sparkSession
@@ -243,6 +247,13 @@ def changed_values(entity: Entity, merged: DataFrame) -> DataFrame:
     )
 
 
+def _own_id_lookup(table: DataFrame, dimension: Entity) -> Lookup:
+    """``id_lookup`` of a dimension's own rows. Only keys that may repeat are shuffled as text."""
+    rows = table.select(*dimension.key, dimension.id_column)
+    single, suspects = split_repeats(rows, key_hash(dimension.key))
+    return Lookup(single.unionByName(id_lookup(suspects, dimension).table), dimension.key)
+
+
 def _resolve_extract(extract: Extract, ids: dict[Entity, Lookup], values: list[str]) -> DataFrame:
     """Resolve each table's own natural keys, and then join the tables by the source's ids."""
     links = {name: f"_source_{name}" for lookup in extract.lookups for name in lookup.key}

@@ -1,8 +1,10 @@
 """Natural keys are resolved exactly, without shuffling every record's text."""
 
-from starloom.plans.warehouse import steps
-from tests.compare import bytes_shuffled, rows_of
-from tests.made_up import WORDY_BYTES, WORDY_ORDERS, customer, order, record, star_tables
+from starloom.operators.joins import PackedLookup, join_lookups
+from starloom.plans.warehouse import load, steps
+from starloom.plans.warehouse.star import Star
+from tests.compare import assert_same, bytes_shuffled, rows_of, rows_shuffled
+from tests.made_up import WORDY_BYTES, WORDY_ORDERS, customer, frame, order, record, star_tables
 
 
 def test_records_are_resolved_without_their_text(spark, wordy, as_if_large):
@@ -22,5 +24,30 @@ def test_key_does_not_match_another_with_its_hash(spark, tmp_path, as_if_large,
     assert (row.customer_id, row.order_created_date.day) == (1, 1)
 
 
+def test_orders_are_shuffled_only_for_too_many_keys(spark, wordy, as_if_large, monkeypatch):
+    records, star = load.stage(spark, wordy), Star.open(spark, wordy)
+    in_place = load.resolve_keys(records, star, all_known=True)
+    assert rows_shuffled(spark, in_place.collect) == 0
+
+    monkeypatch.setattr("starloom.operators.hashed_keys._MOST_PACKED_KEYS", 200)
+    shuffled = load.resolve_keys(records, star, all_known=True)
+    assert WORDY_ORDERS < rows_shuffled(spark, shuffled.collect) < 2 * WORDY_ORDERS
+    assert_same(in_place, shuffled)
+
+
+def test_dimension_text_is_not_shuffled_to_find_repeated_keys(spark, wordy, as_if_large):
+    records, star = load.stage(spark, wordy), Star.open(spark, wordy)
+    shuffled = bytes_shuffled(spark, lambda: load.resolve_keys(records, star, all_known=True))
+    product_text = 400 * WORDY_BYTES / WORDY_ORDERS
+    assert shuffled < product_text / 4
+
+
+def test_packed_lookup_tells_keys_of_any_size_and_sign_apart(spark):
+    known = [(key, value) for value, key in enumerate([-(2**63), -3, 0, 3, 2**63 - 1])]
+    lookup = PackedLookup.of(frame(spark, known, "key long, id long"), "key", "id", 40)
+    asked = frame(spark, [(key,) for key in [*dict(known), 3, 6, 2, None]], "key long")
+    assert rows_of(join_lookups(asked, [lookup])) == sorted([*known, (3, 3)])
+
+
 def _on_day(day: int, buyer: dict) -> dict:
     return record(order(day, f"2022-01-{day:02d}"), buyer)
