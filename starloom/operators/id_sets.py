@@ -6,16 +6,20 @@ from pyspark.sql import functions as F
 from starloom.operators.skew import is_small
 from starloom.storage.scratch import materialize
 
+_MOST_BROADCAST_MASKS = 3_000_000
+
 
 def without_ids(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
     """The rows whose id ``unwanted`` lacks.
 
-    Each 64 neighbouring ids become one bit mask. Spark can thus broadcast far more ids from a
-    sequence before it has to shuffle the rows.
+    Each 64 neighbouring ids become one bit mask. Far more ids from a sequence can thus be
+    broadcast before the rows have to be shuffled.
     """
     if is_small(rows):
         return rows.join(unwanted.select(id_column), id_column, "left_anti")
     word, bit = F.shiftright(id_column, 6), F.expr(f"shiftleft(1L, int(`{id_column}` & 63))")
     masks = materialize(unwanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_mask")))
+    if masks.count() <= _MOST_BROADCAST_MASKS:
+        masks = F.broadcast(masks)
     stays = F.coalesce(F.col("_mask").bitwiseAND(bit), F.lit(0)) == 0
     return rows.join(masks, word == F.col("_word"), "left").where(stays).select(rows.columns)

@@ -12,8 +12,9 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.constraints import incomplete_rows
+from starloom.operators.constraints import enforce_constraints, incomplete_rows
 from starloom.operators.hashed_keys import by_hash, key_hash
+from starloom.operators.id_sets import without_ids
 from starloom.operators.joins import (
     Lookup,
     are_few,
@@ -26,6 +27,7 @@ from starloom.operators.joins import (
 )
 from starloom.operators.merge import (
     INSERTED,
+    KEPT,
     UPDATED,
     OnMatch,
     differs_from_previous,
@@ -33,7 +35,7 @@ from starloom.operators.merge import (
     merge_rows,
 )
 from starloom.operators.repeats import split_repeats
-from starloom.operators.skew import is_small
+from starloom.operators.skew import is_bulky, is_small, writing_portions
 from starloom.plans.warehouse.model import (
     CHANGE_LOG,
     DIMENSIONS,
@@ -107,10 +109,11 @@ class Load:
     def merge_table(
         self, draft: Draft, entity: Entity, all_known: bool = False
     ) -> tuple[DataFrame, MergeCounts]:
-        """Merge the records into one table. Return the rows that took part, and the counts.
+        """Merge the records into one table. Return the merged rows, and the counts.
 
         Only the partitions into which a record falls are read, and only those in which a row then
-        differs are written.
+        differs are written. The kept rows of a bulky table are not among the merged ones: they are
+        copied straight from its files, so that only the changes are numbered and staged.
         """
         table, partitions = entity.table, None
         if entity.name == ORDERS.name:
@@ -124,8 +127,12 @@ class Load:
             partitions = self._months if table is ORDERS.table else table.partitions_of(incoming)
         concerned, others = split_by_keys(draft.read(table, partitions), incoming, entity.key)
         merged = merge_rows(concerned, incoming, entity.rule, self.run_ts, self.on_match)
+        changes_only = others is None and is_bulky(concerned)
+        if changes_only:
+            merged = merged.where(F.col("action") != KEPT)
         merged = identify_inserts(merged, entity.rule, draft.last_id(table))
-        return merged, _write_changes(draft, entity, merged, others)
+        kept = _kept_rows(entity, concerned, merged) if changes_only else None
+        return merged, _write_changes(draft, entity, merged, others, kept)
 
     @cached_property
     def _orders(self) -> DataFrame:
@@ -277,8 +284,21 @@ def _resolve_extract(extract: Extract, ids: dict[Entity, Lookup], values: list[s
     return orders.select(*ORDERS.key, *values)
 
 
+def _kept_rows(entity: Entity, stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored rows that no change overwrites. One that shares a change's id is refused."""
+    updated = changes.where(F.col("action") == UPDATED)
+    kept = without_ids(stored, updated, entity.id_column)
+    if kept.count() + updated.count() != stored.count():
+        enforce_constraints(stored, [], [entity.id_column], entity.table.name)
+    return union_all(map(kept.where, writing_portions(stored, entity.id_column)))
+
+
 def _write_changes(
-    draft: Draft, entity: Entity, merged: DataFrame, others: DataFrame | None
+    draft: Draft,
+    entity: Entity,
+    merged: DataFrame,
+    others: DataFrame | None,
+    kept: DataFrame | None,
 ) -> MergeCounts:
     """Rewrite the partitions in which a merged row differs, and split a table that is not yet."""
     table, attributes = entity.table, entity.rule.attributes
@@ -297,6 +317,8 @@ def _write_changes(
         labels = [partition.label for partition in partitions]
         due = table.partition_label().isin(labels)
         rows = merged.where(due).select(table.columns)
+        if kept is not None:
+            rows = rows.unionByName(kept.where(due))
         unchanged = None if others is None else others.where(due)
         draft.reserve_ids(table, counts.inserted)
         draft.replace(table, merged.limit(0), labels, unchanged, rows)

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from starloom.defaults import EXTRACT_TIME
 from starloom.errors import ConstraintError
-from starloom.plans.warehouse.load import Load
+from starloom.operators.merge import OnMatch
+from starloom.plans.warehouse.load import Load, MergeCounts, load_warehouse
+from starloom.plans.warehouse.model import CHANGE_LOG, DIMENSIONS, ORDERS
 from starloom.plans.warehouse.store import Warehouse
-from starloom.sources.systems import SRC1_ORDERS
+from starloom.sources.systems import SRC1, SRC1_ORDERS
 from starloom.sources.tables import read_table
 from starloom.storage.scratch import materialize
 from starloom.storage.store import Store
 from starloom.storage.table import Table
-from tests.compare import assert_same, rows_shuffled
-from tests.made_up import order, record, star_tables
+from tests.compare import assert_same, rows_of, rows_shuffled
+from tests.made_up import customer, order, record, star_tables
 
 
 def test_bulky_rows_are_written_where_they_are(spark, tmp_path, configure):
@@ -48,6 +50,55 @@ def test_bulky_merge_is_stored_without_another_shuffle(spark, tmp_path, as_if_la
     assert_same(stored, expected)
 
 
+@pytest.fixture
+def as_if_bulky(as_if_large, monkeypatch):
+    monkeypatch.setattr("starloom.operators.skew._BULKY_SHARE_OF_SPLIT", 0)
+    monkeypatch.setattr("starloom.operators.skew._MOST_ROWS_PER_WRITER", 8)
+
+
+def test_bulky_merge_stages_only_its_changes(spark, tmp_path, as_if_bulky):
+    stored = [order(n, f"2022-01-{n:02d}") for n in range(1, 21)]
+    arriving = [stored[0], stored[1] | {"order_status": "done"}, order(0, "2022-02-01")]
+    folder = star_tables(tmp_path / "given", stored, src1_orders_wide=map(record, arriving))
+    draft = Warehouse(spark, str(tmp_path / "warehouse")).adopt(folder).begin()
+    run = Load(read_table(spark, folder, SRC1_ORDERS), EXTRACT_TIME, OnMatch.IF_DIFFERENT)
+    staged, counts = run.merge_table(draft, ORDERS)
+    assert rows_of(staged, "order_id", "action") == [(2, "updated"), (21, "inserted")]
+    assert counts == MergeCounts(inserted=1, changed=1)
+    statuses = rows_of(draft.read(ORDERS.table), "order_id", "order_status")
+    assert statuses == [(n, "done" if n == 2 else "created") for n in range(1, 22)]
+
+
+def test_kept_row_with_the_id_of_a_changed_one_is_refused(spark, tmp_path, as_if_bulky):
+    stored, arriving = [order(1), order(1, "2022-01-04")], [record(order(1, status="done"))]
+    folder = star_tables(tmp_path / "given", stored, src1_orders_wide=arriving)
+    draft = Warehouse(spark, str(tmp_path / "warehouse")).adopt(folder).begin()
+    with pytest.raises(ConstraintError, match="unique"):
+        Load(read_table(spark, folder, SRC1_ORDERS), EXTRACT_TIME).merge_orders(draft)
+
+
+def test_bulky_load_stores_what_any_other_does(spark, tmp_path, request):
+    stored = [order(1), order(2), order(3, None), order(64, "2022-02-03"), order(65, "2022-01-09")]
+    arriving = [
+        record(order(1, status="done"), customer(1, address="Moved")),
+        record(order(2, "2022-03-03"), customer(7)),
+    ]
+    tables = {"src1_orders_wide": arriving, "d_customer": [customer(1), customer(2, email=None)]}
+    folder = star_tables(tmp_path / "given", stored, **tables)
+
+    def load(name: str) -> Warehouse:
+        warehouse = Warehouse(spark, str(tmp_path / name)).adopt(folder)
+        settings = {"on_match": OnMatch.IF_DIFFERENT, "log_changes": True}
+        load_warehouse(spark, folder, warehouse.location, EXTRACT_TIME, [SRC1], **settings)
+        return warehouse
+
+    usual = load("usual")
+    request.getfixturevalue("as_if_bulky")
+    bulky = load("bulky")
+    for table in (ORDERS.table, CHANGE_LOG, *(dimension.table for dimension in DIMENSIONS)):
+        assert_same(bulky.read(table), usual.read(table))
+
+
 def test_compact_rows_of_one_task_are_read_by_several(spark):
     rows = materialize(spark.range(0, 600_000, numPartitions=1), compact=True)
     assert rows.count() == 600_000
