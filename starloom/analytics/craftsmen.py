@@ -47,8 +47,9 @@ def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
     """Sales, fee, buyers, median completion time and top category per craftsman and month."""
     star = Star.open(spark, folder)
     key = "craftsman_id", "report_period"
+    tasks = summary_tasks(star.orders)
     months = summarize(
-        _sales(star),
+        _sales(star, tasks),
         key,
         star.hot(key),
         totals=[*spend_totals("gross_money"), *status_counts("done", "not_done")],
@@ -57,7 +58,7 @@ def craftsman_report(spark: SparkSession, folder: str) -> DataFrame:
             favourite("product_type", "top_product_category", key),
         ],
         wide=distinct_count("customer_id", "count_customers"),
-        tasks=summary_tasks(star.orders),
+        tasks=tasks,
     ).withColumns(spend_ratios("gross_money"))
     return cast_to_schema(months.join(star[CRAFTSMEN], "craftsman_id"), CRAFTSMAN_REPORT)
 
@@ -121,6 +122,7 @@ def craftsman_network_rank(spark: SparkSession, folder: str) -> DataFrame:
     return ranks.withColumnRenamed("neighbours", "count_customers")
 
 
-def _sales(star: Star) -> DataFrame:
+def _sales(star: Star, tasks: int | None = None) -> DataFrame:
     """Orders of known products and customers. Craftsmen are joined after grouping by them."""
-    return star_join(star, "product_type", "product_price", dimensions=(PRODUCTS, CUSTOMERS))
+    columns = "product_type", "product_price"
+    return star_join(star, *columns, dimensions=(PRODUCTS, CUSTOMERS), tasks=tasks)

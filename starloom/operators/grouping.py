@@ -105,7 +105,7 @@ def summarize(
     The rows are shuffled once, and only a hot group is split, by its wide column. An ordinary group
     comes out of that finished. A hot one is reduced to one cell per combination of the statistics'
     values, and these few cells are merged in the task that the key's first column selects. So a
-    join on that column needs no further shuffle. Both steps run in ``tasks`` tasks, if given.
+    join on that column needs no further shuffle. All steps run in ``tasks`` tasks, if given.
     """
     count = [tasks] if tasks else []
     salt = ["_salt"] if hot else []
@@ -121,16 +121,22 @@ def summarize(
     groups = (
         rows.withColumn(wide.name, wide.share(equals))
         .withColumns(values)
-        .groupBy(*key, *values)
+        .groupBy(*key, *salt, *values)
         .agg(*merges, F.count("*").alias(_ROWS), *totals)
     )
     if hot:
         summed = groups.schema.fields[len(groups.columns) - len(totals) :]
+        sums = [F.sum(f.name).cast(f.dataType).alias(f.name) for f in summed]
+        cells = (
+            groups.repartition(*count, *key, *values)
+            .groupBy(*key, *values)
+            .agg(*merges, F.sum(_ROWS).alias(_ROWS), *sums)
+        )
         groups = (
-            groups.repartition(*count, key[0])
+            cells.repartition(*count, key[0])
             .withColumns({statistic.name: statistic.of_cells for statistic in statistics})
             .groupBy(*key, *values)
-            .agg(*merges, *[F.sum(f.name).cast(f.dataType).alias(f.name) for f in summed])
+            .agg(*merges, *sums)
         )
     merged = F.col(wide.name)
     if len(hot.columns) < len(key):

@@ -47,13 +47,13 @@ def customer_snapshot(star: Star, traced: bool = False) -> DataFrame:
     return _as_report(latest, star, traced)
 
 
-def priced_orders(star: Star, *columns: str) -> DataFrame:
+def priced_orders(star: Star, *columns: str, tasks: int | None = None) -> DataFrame:
     """Orders of known craftsmen and products, with type, price and other ``columns`` of theirs.
 
     Reports by customer join the customers after grouping, when even the busiest has few rows.
     """
     columns = "product_type", "product_price", *columns
-    return star_join(star, *columns, dimensions=(CRAFTSMEN, PRODUCTS))
+    return star_join(star, *columns, dimensions=(CRAFTSMEN, PRODUCTS), tasks=tasks)
 
 
 def by_customer(star: Star, key: Sequence[str], *measures: Column) -> DataFrame:
@@ -102,8 +102,9 @@ def rank_craftsmen(star: Star) -> DataFrame:
 def monthly_figures(star: Star, scope: Sequence[str], traced: bool = False) -> DataFrame:
     """The measures of each customer and month, with the favourites of each group of ``scope``."""
     stamps = _STAMPS_BEFORE_GROUPING if traced else ()
+    tasks = summary_tasks(star.orders)
     months = summarize(
-        priced_orders(star, *stamps),
+        priced_orders(star, *stamps, tasks=tasks),
         REPORT_KEY,
         star.hot(scope),
         totals=[*spend_totals("customer_money"), *status_counts()],
@@ -113,7 +114,7 @@ def monthly_figures(star: Star, scope: Sequence[str], traced: bool = False) -> D
         ],
         wide=most_frequent("craftsman_id", "top_craftsman_id"),
         greatest=stamps,
-        tasks=summary_tasks(star.orders),
+        tasks=tasks,
     )
     return months.withColumns(spend_ratios("customer_money") | {"orders": F.col("count_order")})
 

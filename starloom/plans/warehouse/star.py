@@ -120,12 +120,16 @@ class Star:
         return Star(lambda table: tables.get(table, self.orders), self.generation, self._whole)
 
     def look_up(
-        self, orders: DataFrame, *lookups: Lookup, spread_by: Sequence[str] = (ORDERS.id_column,)
+        self,
+        orders: DataFrame,
+        *lookups: Lookup,
+        spread_by: Sequence[str] = (ORDERS.id_column,),
+        tasks: int | None = None,
     ) -> DataFrame:
         """Join orders to tables whose keys start with a dimension's id, splitting hot ids."""
         for lookup in shuffles_first(lookups):
             hot = None if lookup.is_small else self.hot(lookup.key[:1])
-            orders = join_salted(orders, lookup, hot, spread_by)
+            orders = join_salted(orders, lookup, hot, spread_by, tasks)
         return orders
 
     def _part(self, orders: DataFrame) -> "Star":
@@ -134,11 +138,14 @@ class Star:
         return Star(self.with_orders(orders)._read, self.generation, known)
 
 
-def star_join(star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIONS) -> DataFrame:
+def star_join(
+    star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIONS, tasks: int | None = None
+) -> DataFrame:
     """The orders that have a row in each of ``dimensions``, with the named dimension columns.
 
     Every order also gets its ``report_period`` and its duration in days, ``diff_order_date``.
-    Each table's ``load_dttm`` goes by the name in ``Entity.stamp``.
+    Each table's ``load_dttm`` goes by the name in ``Entity.stamp``. Orders that must be shuffled
+    are joined in at least ``tasks`` tasks, if given.
     """
 
     def lookup(dimension: Entity) -> Lookup:
@@ -148,7 +155,7 @@ def star_join(star: Star, *columns: str, dimensions: Sequence[Entity] = DIMENSIO
         return Lookup(table.select(*key, *wanted), key, "inner" if wanted else "left_semi")
 
     orders = star.orders.withColumnRenamed("load_dttm", ORDERS.stamp)
-    orders = _join_dimensions(star, orders, [*map(lookup, dimensions)])
+    orders = _join_dimensions(star, orders, [*map(lookup, dimensions)], tasks)
     return orders.withColumns(
         {"report_period": report_period(), "diff_order_date": completion_days()}
     )
@@ -168,7 +175,9 @@ def orders_with_attributes(star: Star, with_stamps: bool = False) -> DataFrame:
     return orders if with_stamps else orders.drop(*DIMENSION_STAMPS)
 
 
-def _join_dimensions(star: Star, orders: DataFrame, lookups: Sequence[Lookup]) -> DataFrame:
+def _join_dimensions(
+    star: Star, orders: DataFrame, lookups: Sequence[Lookup], tasks: int | None = None
+) -> DataFrame:
     """``Star.look_up``, such that no order carries a craftsman's or product's text in a shuffle.
 
     If all three joins need one, that text is joined to the distinct offers, and these come last.
@@ -180,6 +189,6 @@ def _join_dimensions(star: Star, orders: DataFrame, lookups: Sequence[Lookup]) -
     wide = [lookup for lookup in lookups if describes_offer(lookup)]
     others = [lookup for lookup in lookups if not describes_offer(lookup)]
     if len(wide) < len(_OFFER) or not others or any(lookup.is_small for lookup in lookups):
-        return star.look_up(orders, *lookups)
+        return star.look_up(orders, *lookups, tasks=tasks)
     offers = star.look_up(orders.select(*_OFFER).distinct(), *wide, spread_by=_OFFER)
-    return star.look_up(orders, *others, Lookup(offers, _OFFER, nulls_match=True))
+    return star.look_up(orders, *others, Lookup(offers, _OFFER, nulls_match=True), tasks=tasks)

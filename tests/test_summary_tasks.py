@@ -47,3 +47,10 @@ def test_favourites_of_a_split_customer_cover_all_their_orders(spark, busy_custo
     assert re.search(r"customer_id#\w+, _salt#\w+, \d+\), REPARTITION_BY_NUM", plan_of(favourites))
     columns = "customer_id", "customer_money", "top_product_category", "top_craftsman_id"
     assert rows_of(favourites, *columns)[0] == (0, 1500, "pottery", 0)
+
+
+@pytest.mark.parametrize("query", [attach_favourites, customer_snapshot, craftsman_report])
+def test_no_join_or_merge_is_left_to_the_sessions_few_tasks(spark, busy_customer, query):
+    plan = plan_of(query(spark, busy_customer))
+    tasks = re.findall(r"(\d+)\), (?:REPARTITION_BY_NUM|ENSURE_REQUIREMENTS)", plan)
+    assert set(tasks) == {"60"}
